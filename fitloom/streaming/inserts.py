@@ -1,0 +1,77 @@
+"""A table under a primary key that takes insert requests from a stream, in any order."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from fitloom.operators.merging import first_requests, upsert, with_insert_status
+from fitloom.runtime import concurrently, local_frame
+from fitloom.sources.warehouse import Warehouse
+from fitloom.streaming.sinks import for_each_batch
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """For each new `key`, the request with the lowest `order` wins, even if it arrives last.
+
+    The starting rows, which never change, are stored apart from the winning requests, so a batch
+    never rewrites them. A log of request numbers and keys tells what became of each request.
+    """
+
+    warehouse: Warehouse
+    name: str
+    key: str
+    order: str
+
+    def consume(self, start: DataFrame, requests: DataFrame) -> None:
+        """Apply a stream of `requests`, first storing `start` unless an earlier run has."""
+        warehouse = self.warehouse
+        if not warehouse.exists(self._start):
+            none = local_frame(warehouse.spark, [], requests.schema.toDDL())
+            tables = {self._admitted: none, self._log: none.select(self.order, self.key)}
+            concurrently(warehouse.spark, [partial(warehouse.replace, *t) for t in tables.items()])
+            warehouse.replace(self._start, start)
+        for_each_batch(requests, warehouse, self.name, self._apply)
+
+    def rows(self) -> DataFrame:
+        """The table as it stands, which never holds a null or repeated key."""
+        start = self.warehouse.read(self._start)
+        return start.union(self.warehouse.read(self._admitted).select(*start.columns))
+
+    def outcomes(self) -> DataFrame:
+        """One row per request so far: its order, its key and its present `status`."""
+        requests = self.warehouse.read(self._log).distinct()
+        return with_insert_status(requests, self.warehouse.read(self._admitted), self.key, self.order)
+
+    def _apply(self, batch: DataFrame, _batch_id: int) -> None:
+        """A repeated batch changes nothing: it has the same minimum, and the log is read as a set."""
+        warehouse = self.warehouse
+        admitted = warehouse.read(self._admitted)
+        standing = admitted.join(batch.select(self.key).distinct(), self.key, "semi")
+        winners = first_requests(standing.unionByName(batch), self.key, self.order).join(
+            warehouse.read(self._start).select(self.key), self.key, "anti"
+        )
+        merged = upsert(admitted, winners, [self.key]).hint("rebalance")
+        concurrently(
+            warehouse.spark,
+            [
+                partial(warehouse.replace, self._admitted, merged),
+                partial(warehouse.append, self._log, batch.select(self.order, self.key)),
+            ],
+        )
+        warehouse.drop_superseded(self._admitted)
+
+    @property
+    def _start(self) -> str:
+        return f"{self.name}_start"
+
+    @property
+    def _admitted(self) -> str:
+        return f"{self.name}_admitted"
+
+    @property
+    def _log(self) -> str:
+        return f"{self.name}_requests"
