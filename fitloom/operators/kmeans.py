@@ -83,7 +83,11 @@ class KMeans:
         seeds = self.add_seeds(points, k)
         if len(seeds) < k:
             raise TooFewPoints(f"{k} clusters need {k} distinct points, but there are {len(seeds)}")
-        return self._cluster(points, [seeds]).drop("k")
+        return self.fit_from(points, seeds)
+
+    def fit_from(self, points: VectorBlocks, centres: Sequence) -> DataFrame:
+        """Like `fit`, from the caller's starting centres."""
+        return self._cluster(points, [np.array(centres, float)]).drop("k")
 
     def sweep(self, points: VectorBlocks, ks: Sequence[int]) -> DataFrame:
         """Like `fit` for every `k` at once, leaving out those above the number of distinct points."""
@@ -162,6 +166,8 @@ class KMeans:
     def _refill(self, points: VectorBlocks, run: Run, tally: Tally) -> Run:
         """Seed the empty clusters of a run afresh, and use up the iterations that it has left."""
         centres = self.add_seeds(points, len(run.centres), run.centres[tally.sizes > 0])
+        if len(centres) < len(run.centres):
+            raise TooFewPoints(f"{len(run.centres)} clusters need as many distinct points")
         spent = run.num_iterations >= self.max_iterations
         run = Run(centres, num_iterations=run.num_iterations, finished=spent)
         while not run.finished:

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.formula import Formula
-from fitloom.operators.models import term_report, with_score
+from fitloom.operators.models import store_model, term_report, with_score
 from fitloom.operators.moments import moments, read_moments
 from fitloom.operators.packing import unnest
 from fitloom.runtime import local_frame
 from fitloom.solvers.columnar import to_lists, with_columns
 from fitloom.solvers.distributions import student_two_sided
 from fitloom.solvers.least_squares import solve_least_squares
+from fitloom.sources.warehouse import Warehouse
 
 METHOD = "linregr"
 TERM_RECORD = "variable string, coef_est double, std_error double, t_stat double, p_value double"
@@ -45,6 +46,19 @@ def fit_linear(
     return local_frame(rows.sparkSession, models, _solved_schema(summed)).drop("mean", "cov")
 
 
+def train_linear(
+    source: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    formula: Formula,
+    by: Sequence[str] = (),
+    exact_fit_share: float = 0.0,
+) -> DataFrame:
+    """Fit, replace model table `name` and its summary, and give the model as stored."""
+    model = fit_linear(source, formula, by, exact_fit_share)
+    return store_model(warehouse, name, model, source, METHOD, formula, by)
+
+
 def fit_linear_packed(packed: DataFrame, formula: Formula) -> DataFrame:
     """Fit one model over all chunks of a packed table, whose arrays the formula names."""
     return fit_linear(unnest(packed, [formula.label, *formula.features]), formula)

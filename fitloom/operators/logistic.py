@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from fitloom.operators.blocks import VectorBlocks
 from fitloom.operators.formula import Formula
 from fitloom.operators.joins import lookup
-from fitloom.operators.models import with_score
+from fitloom.operators.models import store_model, with_score
 from fitloom.operators.numbering import number_any
 from fitloom.runtime import cached, local_frame, stage
 from fitloom.solvers.columnar import to_lists, to_matrix, with_columns
 from fitloom.solvers.distributions import normal_two_sided
 from fitloom.solvers.newton import LogisticFit, Trial, likelihood_sums, maximise_likelihood
 from fitloom.solvers.penalised import Penalty
+from fitloom.sources.warehouse import Warehouse
 
 METHOD = "logregr"
 MAX_ITERATIONS = 20
@@ -53,6 +54,13 @@ def fit_logistic(
     return local_frame(spark, [model.values() for model in models if model["num_rows"]], _STATISTICS)
 
 
+def train_logistic(
+    source: DataFrame, warehouse: Warehouse, name: str, formula: Formula, **options
+) -> DataFrame:
+    """Fit with the options of `fit_logistic`, and replace model table `name` and its summary."""
+    return store_model(warehouse, name, fit_logistic(source, formula, **options), source, METHOD, formula)
+
+
 def fit_logistic_groups(
     rows: DataFrame,
     formula: Formula,

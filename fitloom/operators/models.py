@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.formula import INTERCEPT, Formula
@@ -102,5 +102,5 @@ def term_report(
     return named.select(*by, *columns.values()).toDF(*by, *columns)
 
 
-def _strings(values: Sequence[str]) -> F.Column:
-    return F.split(F.lit("\0".join(values)), "\0") if values else F.expr("array_repeat('', 0)")
+def _strings(values: Sequence[str]) -> Column:
+    return F.lit(list(values)).cast("array<string>")

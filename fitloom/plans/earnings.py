@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fitloom.operators import linear
 from fitloom.operators.evaluation import error_summary, percentiles, top_ranked
 from fitloom.operators.formula import Formula
-from fitloom.operators.models import store_model, term_report
+from fitloom.operators.models import term_report
 from fitloom.operators.numbering import number_stored
 from fitloom.operators.packing import pack
 from fitloom.operators.resampling import sample_rows
@@ -23,8 +23,7 @@ EARNINGS_MODEL = "census_linregr"
 
 def train_earnings_model(census: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fit earnings on all usable rows, and replace the stored model and its summary."""
-    model = linear.fit_linear(census, EARNINGS)
-    return store_model(warehouse, EARNINGS_MODEL, model, census, linear.METHOD, EARNINGS)
+    return linear.train_linear(census, warehouse, EARNINGS_MODEL, EARNINGS)
 
 
 def census_regression_job(

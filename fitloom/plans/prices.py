@@ -35,12 +35,11 @@ _TESTED_ESTIMATES = {**_ESTIMATES, "pvalue": "p_values"}
 
 
 def train_price_model(houses: DataFrame, warehouse: Warehouse, name: str = PRICE_MODEL) -> DataFrame:
-    return store_model(warehouse, name, linear.fit_linear(houses, PRICE), houses, linear.METHOD, PRICE)
+    return linear.train_linear(houses, warehouse, name, PRICE)
 
 
 def train_bedroom_models(houses: DataFrame, warehouse: Warehouse) -> DataFrame:
-    models = linear.fit_linear(houses, PRICE, ["bedroom"], _EXACT_FIT_SHARE)
-    return store_model(warehouse, BEDROOM_MODELS, models, houses, linear.METHOD, PRICE, ["bedroom"])
+    return linear.train_linear(houses, warehouse, BEDROOM_MODELS, PRICE, ["bedroom"], _EXACT_FIT_SHARE)
 
 
 def train_penalised_price_model(houses: DataFrame, warehouse: Warehouse) -> DataFrame:

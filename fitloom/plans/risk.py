@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.operators import bagging, evaluation, logistic
 from fitloom.operators.formula import Formula
-from fitloom.operators.models import store_model, term_report
+from fitloom.operators.models import term_report
 from fitloom.operators.numbering import number_any
 from fitloom.operators.resampling import Bags, with_draw_counts
 from fitloom.operators.splitting import IS_TRAINING, split_by_key
@@ -20,8 +20,7 @@ RISK_RESULTS = "patients_logregr_results"
 
 
 def train_risk_model(patients: DataFrame, warehouse: Warehouse, name: str = RISK_MODEL) -> DataFrame:
-    model = logistic.fit_logistic(patients, RISK, discrete=True)
-    return store_model(warehouse, name, model, patients, logistic.METHOD, RISK)
+    return logistic.train_logistic(patients, warehouse, name, RISK, discrete=True)
 
 
 def judge_patients(patients: DataFrame, model: DataFrame) -> DataFrame:

@@ -26,8 +26,7 @@ def array_regression(
 ) -> DataFrame:
     """Fit and store least squares on the feature array, and report each element's significance."""
     cases, warehouse = load(spark, data_dir, "feature_rows"), Warehouse(spark, output_dir)
-    model = linear.fit_linear(cases, NUMERIC)
-    stored = store_model(warehouse, "features_linregr", model, cases, linear.METHOD, NUMERIC)
+    stored = linear.train_linear(cases, warehouse, "features_linregr", NUMERIC)
     tests = {"std_err": "std_err", "t_stat": "t_stats", "p_value": "p_values"}
     return term_report(stored, {**_COEFFICIENTS, **tests})
 
@@ -35,8 +34,7 @@ def array_regression(
 def array_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store logistic regression on the feature array, and give the model's one row."""
     cases, warehouse = load(spark, data_dir, "feature_rows"), Warehouse(spark, output_dir)
-    model = logistic.fit_logistic(cases, BINARY)
-    stored = store_model(warehouse, "features_logregr", model, cases, logistic.METHOD, BINARY)
+    stored = logistic.train_logistic(cases, warehouse, "features_logregr", BINARY)
     return stored.select("coef", "std_err", "log_likelihood", "num_rows", "num_iterations")
 
 

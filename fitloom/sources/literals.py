@@ -22,6 +22,7 @@ _INTEGER = "[+-]?+[0-9]++"
 _DECIMAL = rf"{_INTEGER}(?:\.[0-9]++)?+"
 _QUOTED = "'(?:[^']++|'')*+'"
 _FIELD = f"{_QUOTED}|[^ ,()]++"
+_QUOTE = "chr(39)"
 
 
 def parse_lines(lines: DataFrame, text: str, schema: str) -> DataFrame:
@@ -78,11 +79,11 @@ def _literal_pattern(data_type: DataType) -> str:
 
 def _value_sql(piece: str, data_type: DataType) -> str:
     """SQL for the value of a well-formed literal: null if it is NULL or too large for its type."""
+    unquoted = f"if(startswith({piece}, {_QUOTE}), substr({piece}, 2, length({piece}) - 2), NULL)"
     if isinstance(data_type, StringType):
-        inner = f"substr({piece}, 2, length({piece}) - 2)"
-        return f"if(startswith({piece}, chr(39)), replace({inner}, repeat(chr(39), 2), chr(39)), NULL)"
+        return f"replace({unquoted}, {_QUOTE} || {_QUOTE}, {_QUOTE})"
     if isinstance(data_type, ArrayType):
-        piece = f"regexp_extract_all({piece}, '[-+.0-9A-Za-z]++', 0)"
+        piece = f"regexp_extract_all({unquoted}, '[^{{}}, ]++', 0)"
     return f"try_cast({piece} AS {data_type.simpleString()})"
 
 
