@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom import plans
 from fitloom.operators import elastic_net, linear, logistic
 from fitloom.operators.formula import Formula
+from fitloom.operators.logistic_groups import GroupedLogistic
 from fitloom.operators.models import store_model
 from fitloom.session import build_session
 from fitloom.solvers.penalised import Penalty
@@ -103,7 +104,7 @@ def _train_action(parser: argparse.ArgumentParser, arguments: argparse.Namespace
             penalty = Penalty(arguments.lambda_value, arguments.alpha)
             model = elastic_net.fit_elastic_net(source, formula, penalty)
         elif by:
-            model = logistic.fit_logistic_groups(source, formula, by)
+            model = GroupedLogistic(formula, by).fit(source)
         else:
             model = logistic.fit_logistic(source, formula)
         warehouse = Warehouse(spark, arguments.output_dir)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.formula import Formula
 from fitloom.operators.linear import solve_moments
-from fitloom.operators.logistic import fit_logistic_groups
+from fitloom.operators.logistic_groups import GroupedLogistic
 from fitloom.operators.models import term_report
 from fitloom.operators.moments import weighted_moments
 from fitloom.operators.resampling import Bags
@@ -36,20 +36,19 @@ def fit_linear_bags(usable: DataFrame, bags: Bags, formula: Formula) -> DataFram
     return solve_moments(summed, formula).drop("mean", "cov")
 
 
-def fit_logistic_bags(counted: DataFrame, formula: Formula) -> DataFrame:
-    """One logistic model per bag, keyed by `groupnum`, from usable rows with `draw_counts`."""
+def fit_logistic_bags(counted: DataFrame, num_bags: int, formula: Formula) -> DataFrame:
+    """One logistic model per bag, keyed by `groupnum`, from usable rows with `draw_counts`.
+
+    Rows with equal label and features are pooled first, and each bag then weighs them by its draws.
+    """
     pooled = Formula("_label", [f"_x{at}" for at in range(formula.width)])
     values = zip([formula.label, *formula.features], [pooled.label, *pooled.features])
-    cases = (
-        counted.selectExpr(
-            *[f"{expression} AS {name}" for expression, name in values],
-            "posexplode(draw_counts) AS (groupnum, _draws)",
-        )
-        .where("_draws > 0")
-        .groupBy("groupnum", pooled.label, *pooled.features)
-        .agg(F.expr("sum(_draws) AS _draws"))
+    draws = ", ".join(f"sum(draw_counts[{bag}])" for bag in range(num_bags))
+    patterns = counted.groupBy(*[F.expr(f"{expression} AS {name}") for expression, name in values]).agg(
+        F.expr(f"array({draws}) AS draw_counts")
     )
-    models = fit_logistic_groups(stage(cases), pooled, ["groupnum"], weight="_draws")
+    cases = stage(patterns).selectExpr("*", "posexplode(draw_counts) AS (groupnum, _draws)")
+    models = GroupedLogistic(pooled, ["groupnum"], weight="_draws").fit(cases.where("_draws > 0"))
     return models.withColumn("features", F.lit(formula.terms))
 
 

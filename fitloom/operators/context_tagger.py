@@ -1,8 +1,8 @@
 """A part-of-speech tagger that learns from word form and neighbouring words.
 
-It is a naive Bayes model over a few clues per token, trained by counting. A tagger is two tables:
-`tags`, with each tag's share of the training tokens, and `clues`, with the evidence that each clue
-gives for each tag. A clue that training never saw gives none.
+It is a naive Bayes model over a few clues per token, trained by counting. Clues are hashed into a
+fixed number of buckets, so the model's size is bounded whatever the corpus, and tagging needs
+neither a join nor a shuffle. A clue that training never saw gives no evidence.
 """
 
 from __future__ import annotations
@@ -10,33 +10,27 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.operators.formula import numbers_sql
-from fitloom.operators.joins import lookup
 from fitloom.runtime import local_frame
 from fitloom.sources.warehouse import Warehouse
 
 MAX_TAGS = 2_000
+# The bound on buckets times tags: 64 MB of 32-bit weights.
+MAX_MODEL_CELLS = 2**24
 
 # A clue's tag counts are smoothed by this many imaginary tokens, tagged in the overall proportions.
 _SMOOTHING = 3.0
 _SEGMENT_WORDS = 4_096
 _SENTENCE_ENDS = "('.', '!', '?')"
-_SHAPE = r"""CASE WHEN word RLIKE r'\A[0-9]++\z' THEN '9'
-                  WHEN word RLIKE r'\A\p{Lu}' THEN 'A'
-                  WHEN word RLIKE r'\A\p{L}' THEN 'a' ELSE '.' END"""
-_CLUES = """array(
-    xxhash64(1, _this.folded),
-    xxhash64(2, _this.shape, _before IS NULL, right(_this.folded, 1)),
-    xxhash64(3, _this.shape, _before IS NULL, right(_this.folded, 3)),
-    xxhash64(4, _before.folded),
-    xxhash64(5, _before.shape, right(_before.folded, 2)),
-    xxhash64(6, _after.shape, right(_after.folded, 2)))"""
 
 
 class Tagger(NamedTuple):
+    """The training tokens per `pos` in `tags`, and per `clue` bucket and `pos` in `clues`."""
+
     tags: DataFrame
     clues: DataFrame
 
@@ -50,67 +44,97 @@ class Tagger(NamedTuple):
         return cls(warehouse.read(name, "tags"), warehouse.read(name))
 
 
-def train_tagger(tokens: DataFrame, sequence: str) -> Tagger:
-    """Learn from distinct tokens with `sequence`, `word_no`, `word` and a `pos` that may be null."""
-    counts = sorted(tokens.where("pos IS NOT NULL").groupBy("pos").count().take(MAX_TAGS + 1))
+def with_neighbours(tokens: DataFrame, sequence: str) -> DataFrame:
+    """Add `word_before` and `word_after` to distinct tokens with `sequence`, `word_no` and `word`.
+
+    Neighbours are found within segments of a sequence, so that one of any length is shared among
+    tasks. A token on the edge of a segment is also sent to the next one, as a neighbour only.
+    """
+    segments = ", ".join(f"(bigint(word_no) + {step}) div {_SEGMENT_WORDS}" for step in (-1, 1))
+    in_order = Window.partitionBy(sequence, "_segment").orderBy("word_no")
+    token = F.struct("word_no", "word")
+    return (
+        tokens.selectExpr("*", f"explode(sequence({segments})) AS _segment")
+        .withColumns({"_before": F.lag(token).over(in_order), "_after": F.lead(token).over(in_order)})
+        .where(f"_segment = word_no div {_SEGMENT_WORDS}")
+        .select(
+            *tokens.columns,
+            F.expr("if(_before.word_no + 1L = word_no, _before.word, NULL) AS word_before"),
+            F.expr("if(_after.word_no - 1L = word_no, _after.word, NULL) AS word_after"),
+        )
+    )
+
+
+def train_tagger(tokens: DataFrame) -> Tagger:
+    """Learn from tokens with `word`, its neighbours and a `pos` that may be null."""
+    labelled = tokens.where("pos IS NOT NULL")
+    counts = labelled.groupBy("pos").count().take(MAX_TAGS + 1)
     if len(counts) > MAX_TAGS:
         raise ValueError(f"more than {MAX_TAGS} different tags; is `pos` a part of speech?")
-    total = sum(count for _, count in counts)
-    shares = [(tag_no, pos, count / total) for tag_no, (pos, count) in enumerate(counts, 1)]
-    tags = local_frame(tokens.sparkSession, shares, "tag_no int, pos string, share double")
-
-    evidence = [f"log1p(count_if(tag_no = {no}) / {_SMOOTHING * share}D)" for no, _, share in shares]
     clues = (
-        _clues(tokens, sequence)
-        .join(F.broadcast(tags), "pos")
-        .groupBy("clue")
-        .agg(
-            F.expr("count(*) AS num_tokens"),
-            F.expr(f"CAST(array({', '.join(evidence)}) AS array<float>) AS evidence"),
-        )
+        _folded(labelled)
+        .selectExpr("pos", f"explode(array({', '.join(_clues_sql(len(counts)))})) AS clue")
+        .groupBy("clue", "pos")
+        .agg(F.count("*").alias("num_tokens"))
     )
-    return Tagger(tags.coalesce(1), clues)
+    return Tagger(local_frame(tokens.sparkSession, counts, "pos string, num_tokens bigint").coalesce(1), clues)
 
 
-def tag_in_context(tokens: DataFrame, tagger: Tagger, sequence: str) -> DataFrame:
-    """Add `predicted` to distinct tokens: the likeliest tag, or null if the tagger knows none."""
-    tags = sorted(tagger.tags.select("tag_no", "pos", "share").take(MAX_TAGS))
+def tag_in_context(tokens: DataFrame, tagger: Tagger) -> DataFrame:
+    """Swap the neighbours of tokens for `predicted`: the likeliest tag, or null if none is known."""
+    kept = tokens.drop("word_before", "word_after").columns
+    tags = dict(sorted(tagger.tags.take(MAX_TAGS)))
     if not tags:
-        return tokens.withColumn("predicted", F.lit(None).cast("string"))
-    priors = numbers_sql(np.log([tag.share for tag in tags]))
-    scores = [f"{priors}[{at}] + coalesce(sum(evidence[{at}]), 0)" for at in range(len(tags))]
-    best = F.expr("int(array_position(_scores, array_max(_scores)))")
-    return (
-        lookup(_clues(tokens, sequence), tagger.clues.select("clue", "evidence"), ["clue"])
-        .groupBy("_segment", *tokens.columns)
-        .agg(F.expr(f"array({', '.join(scores)}) AS _scores"))
-        .select(*tokens.columns, F.element_at(F.lit([tag.pos for tag in tags]), best).alias("predicted"))
-    )
+        return tokens.select(*kept, F.lit(None).cast("string").alias("predicted"))
 
+    names, shares = pa.array(list(tags)), np.array(list(tags.values())) / sum(tags.values())
+    model = tokens.sparkSession.sparkContext.broadcast(_evidence(tagger.clues.toArrow(), names, shares))
 
-def _clues(tokens: DataFrame, sequence: str) -> DataFrame:
-    """One row per token and `clue`.
+    def likeliest(*clues: pa.Array) -> pa.Array:
+        line_of_bucket, evidence = model.value
+        scores = sum(evidence[line_of_bucket[clue.to_numpy()]] for clue in clues)
+        return names.take(np.argmax(scores + np.log(shares, dtype=np.float32), axis=1))
 
-    Neighbours are found within segments of a sequence, so that one of any length is shared among
-    tasks. A token on the edge of a segment is also sent to the next one, as a neighbour only.
-    """
-    segments = ", ".join(f"(bigint(word_no) + {step}) div {_SEGMENT_WORDS}" for step in (-1, 1))
-    in_order = Window.partitionBy(sequence, "_segment").orderBy("word_no")
-    return (
-        tokens.selectExpr(
-            "*",
-            f"named_struct('folded', lower(word), 'shape', {_SHAPE}) AS _this",
-            f"explode(sequence({segments})) AS _segment",
-        )
-        .withColumns(
-            {"_before": F.lag("_this").over(in_order), "_after": F.lead("_this").over(in_order)}
-        )
-        .where(f"_segment = word_no div {_SEGMENT_WORDS}")
-        .withColumns(
-            {
-                "_before": F.expr(f"if(_before.folded IN {_SENTENCE_ENDS}, NULL, _before)"),
-                "_after": F.expr(f"if(_this.folded IN {_SENTENCE_ENDS}, NULL, _after)"),
-            }
-        )
-        .select("_segment", *tokens.columns, F.expr(f"explode({_CLUES}) AS clue"))
+    predicted = F.arrow_udf(likeliest, "string")(*map(F.expr, _clues_sql(len(tags))))
+    return _folded(tokens).select(*kept, predicted.alias("predicted"))
+
+
+def _evidence(counts: pa.Table, names: pa.Array, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every bucket its line in a matrix of log-evidence per tag, whose line 0 says nothing."""
+    seen, line = np.unique(counts["clue"].to_numpy(), return_inverse=True)
+    tag = pc.index_in(counts["pos"], names).to_numpy()
+    evidence = np.zeros((len(seen) + 1, len(names)), np.float32)
+    evidence[line + 1, tag] = np.log1p(counts["num_tokens"].to_numpy() / (_SMOOTHING * shares[tag]))
+    line_of_bucket = np.zeros(_num_buckets(len(names)), np.int32)
+    line_of_bucket[seen] = np.arange(1, len(seen) + 1)
+    return line_of_bucket, evidence
+
+
+def _num_buckets(num_tags: int) -> int:
+    return MAX_MODEL_CELLS // max(num_tags, 16)
+
+
+def _folded(tokens: DataFrame) -> DataFrame:
+    """Add the lower-cased word and neighbours. Context does not reach into another sentence."""
+    return tokens.selectExpr(
+        "*",
+        "lower(word) AS _this",
+        f"if(word_before IN {_SENTENCE_ENDS}, NULL, lower(word_before)) AS _before",
+        f"if(word IN {_SENTENCE_ENDS}, NULL, lower(word_after)) AS _after",
     )
+
+
+def _clues_sql(num_tags: int) -> list[str]:
+    def form(word: str, folded: str, letters: int) -> str:
+        """Whether a word has a capital, whether it starts with a digit, and how it ends."""
+        return f"{word} != {folded}, {folded} >= '0' AND {folded} < ':', right({folded}, {letters})"
+
+    clues = [
+        "_this",
+        f"{form('word', '_this', 1)}, _before IS NULL",
+        f"{form('word', '_this', 3)}, _before IS NULL",
+        "_before",
+        form("word_before", "_before", 2),
+        form("word_after", "_after", 2),
+    ]
+    return [f"int(pmod(xxhash64({at}, {clue}), {_num_buckets(num_tags)}))" for at, clue in enumerate(clues)]

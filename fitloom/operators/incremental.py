@@ -42,14 +42,10 @@ class IncrementalModels:
             return models
 
         with cached(moments(rows, self.formula, self.by)) as fresh:
-            touched = fresh.select(*self.by, F.col("num_rows").alias("_new_rows"))
+            touched = fresh.select(*self.by)
             earlier = join_on(models.select(*self.by, *MOMENT_COLUMNS), touched, self.by, "semi")
-            refitted = solve_moments(merge_moments(earlier.union(fresh), self.by), self.formula)
-            changed = (
-                join_on(refitted, touched, self.by)
-                .withColumn("status", F.expr("if(num_rows = _new_rows, 'inserted', 'updated')"))
-                .drop("_new_rows")
-            )
+            status = F.expr("if(count(*) = 1, 'inserted', 'updated') AS status")
+            changed = solve_moments(merge_moments(earlier.union(fresh), self.by, status), self.formula)
             kept = join_on(models, touched, self.by, "anti").withColumn("status", F.lit("kept"))
             applied = loads.union(self._load_ids(load_id)).coalesce(1)
             return self.warehouse.replace(self.name, kept.unionByName(changed), loads=applied)

@@ -20,6 +20,11 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def key_hash_sql(keys: Sequence[str]) -> str:
+    """The SQL for a 64-bit hash of the keys that also tells which of them are null."""
+    return f"xxhash64({', '.join(['0', *[f'`{key}`, `{key}` IS NULL' for key in keys]])})"
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -37,7 +42,7 @@ def lookup(
     if total is None or total <= budget:
         return join_on(rows, F.broadcast(table), keys, "left")
 
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    key_hash = key_hash_sql(keys)
     commonest = (
         rows.groupBy(F.expr(key_hash))
         .count()

@@ -1,9 +1,9 @@
-"""Binary logistic regression by Newton's method, overall or per group."""
+"""Binary logistic regression by Newton's method."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.blocks import VectorBlocks
 from fitloom.operators.formula import Formula
-from fitloom.operators.joins import lookup
 from fitloom.operators.models import store_model, with_score
-from fitloom.operators.numbering import number_any
-from fitloom.runtime import cached, local_frame, stage
-from fitloom.solvers.columnar import to_lists, to_matrix, with_columns
+from fitloom.runtime import local_frame
+from fitloom.solvers.columnar import to_lists
 from fitloom.solvers.distributions import normal_two_sided
 from fitloom.solvers.newton import LogisticFit, Trial, likelihood_sums, maximise_likelihood
 from fitloom.solvers.penalised import Penalty
@@ -25,15 +23,12 @@ from fitloom.sources.warehouse import Warehouse
 METHOD = "logregr"
 MAX_ITERATIONS = 20
 
-_STATISTICS = (
-    "num_rows bigint, features array<string>, coef array<double>, std_err array<double>,"
+STATISTICS = (
+    "features array<string>, coef array<double>, std_err array<double>,"
     " z_stats array<double>, p_values array<double>, odds_ratios array<double>,"
     " log_likelihood double, num_iterations int, converged boolean"
 )
-# The most numbers that the cases of one group may hold for it to be fitted in one place.
 _MAX_LOCAL_NUMBERS = 500_000
-# The most numbers that one pass over the large groups may bring back.
-_MAX_PASS_NUMBERS = 500_000
 
 
 def fit_logistic(
@@ -50,8 +45,8 @@ def fit_logistic(
         fit = fit_by_passes(usable, formula, max_iterations=max_iterations)
     else:
         fit = maximise_likelihood(partial(likelihood_sums, counts), 1, formula.width, max_iterations)
-    models = pa.table(_statistics(fit, formula)).to_pylist()
-    return local_frame(spark, [model.values() for model in models if model["num_rows"]], _STATISTICS)
+    num_rows, [model] = int(np.rint(fit.num_rows[0])), pa.table(model_columns(fit, formula)).to_pylist()
+    return local_frame(spark, [(num_rows, *model.values())] if num_rows else [], f"num_rows bigint, {STATISTICS}")
 
 
 def train_logistic(
@@ -61,54 +56,6 @@ def train_logistic(
     return store_model(warehouse, name, fit_logistic(source, formula, **options), source, METHOD, formula)
 
 
-def fit_logistic_groups(
-    rows: DataFrame,
-    formula: Formula,
-    by: Sequence[str],
-    *,
-    weight: str = "1",
-    only_if: str = "true",
-    max_iterations: int = MAX_ITERATIONS,
-) -> DataFrame:
-    """One model per group whose usable rows meet the aggregate condition `only_if`.
-
-    A small group is shuffled once and fitted inside a task. Large groups stay spread over the
-    cluster and share their passes. `weight` says how many cases a row stands for.
-    """
-    usable = rows.where(formula.usable_binary())
-    large = (
-        usable.groupBy(*by)
-        .agg(F.expr("count(*) AS _size"), F.expr(only_if).alias("_wanted"))
-        .where(f"_size > {_max_local_cases(formula)}")
-        .drop("_size")
-    )
-    with cached(large):
-        if large.isEmpty():
-            return _fit_small_groups(usable, formula, by, weight, only_if, max_iterations)
-        numbered = number_any(large)
-
-    large = numbered.rows.withColumnRenamed("rownum", "_large_no")
-    marked = lookup(usable, large, by)
-    small = marked.where("_large_no IS NULL")
-    models = [_fit_small_groups(small, formula, by, weight, only_if, max_iterations)]
-    per_pass = max(1, _MAX_PASS_NUMBERS // _sums_per_group(formula))
-    for first in range(1, numbered.size + 1, per_pass):
-        count = min(per_pass, numbered.size + 1 - first)
-        fit = fit_by_passes(
-            marked.where(f"_wanted AND _large_no BETWEEN {first} AND {first + count - 1}"),
-            formula,
-            group=f"_large_no - {first}",
-            num_groups=count,
-            weight=weight,
-            max_iterations=max_iterations,
-        )
-        fitted = pa.table({"_large_no": first + np.arange(count), **_statistics(fit, formula)})
-        solved = rows.sparkSession.createDataFrame(fitted, f"_large_no bigint, {_STATISTICS}")
-        keyed = large.where("_wanted").join(solved, "_large_no").drop("_large_no", "_wanted")
-        models.append(stage(keyed))
-    return reduce(DataFrame.unionByName, models)
-
-
 def fit_by_passes(
     usable: DataFrame,
     formula: Formula,
@@ -120,32 +67,15 @@ def fit_by_passes(
     penalty: Penalty | None = None,
 ) -> LogisticFit:
     """Fit groups numbered from 0 by summing gradient and information over the cluster."""
-    with VectorBlocks(usable, _case(formula, group, weight), formula.width + 3) as cases:
+    with VectorBlocks(usable, case_vector(formula, group, weight), formula.width + 3) as cases:
 
         def evaluate(trial: Trial) -> np.ndarray:
             summand = partial(likelihood_sums, trial=trial)
-            return cases.total(summand, num_groups, _sums_per_group(formula))
+            return cases.total(summand, num_groups, sums_per_group(formula))
 
         return maximise_likelihood(evaluate, num_groups, formula.width, max_iterations, penalty)
 
 
-def classes_overlap(formula: Formula) -> str:
-    """An aggregate condition: both labels occur, and no single feature separates them.
-
-    A finite, unique maximum needs it, and with one feature needs nothing else.
-    """
-
-    def bound(extreme: str, feature: str, label: int) -> str:
-        return f"{extreme}(if(double({formula.label}) = {label}, {feature}, NULL))"
-
-    overlaps = [
-        f"{bound('max', feature, label)} > {bound('min', feature, 1 - label)}"
-        for feature in formula.features
-        for label in (0, 1)
-    ]
-    return f"coalesce({' AND '.join(overlaps)}, false)"
-
-
 def classify(
     rows: DataFrame, model: DataFrame, formula: Formula, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -155,66 +85,48 @@ def classify(
     )
 
 
-def _case(formula: Formula, group: str, weight: str) -> Column:
+def case_vector(formula: Formula, group: str = "0", weight: str = "1") -> Column:
+    """A row in the form that `likelihood_sums` takes."""
     return F.expr(formula.vector_sql(before=[group, weight, formula.label]))
 
 
-def _max_local_cases(formula: Formula) -> int:
+def max_local_cases(formula: Formula) -> int:
+    """The most cases that a group may have for it to be fitted in one place."""
     return _MAX_LOCAL_NUMBERS // (formula.width + 3)
 
 
-def _sums_per_group(formula: Formula) -> int:
+def sums_per_group(formula: Formula) -> int:
     return 1 + (formula.width + 1) * (formula.width + 2)
 
 
+def model_columns(fit: LogisticFit, formula: Formula) -> dict[str, pa.Array]:
+    """The `STATISTICS` of every group; null for one that was given no cases."""
+    unfitted = fit.num_rows < 0.5
+    z_stats = fit.coef / np.where(fit.std_err > 0, fit.std_err, np.nan)
+    with np.errstate(over="ignore"):
+        odds_ratios = np.exp(fit.coef)
+    return {
+        "features": pa.repeat(pa.scalar(formula.terms), len(fit.coef)),
+        "coef": to_lists(fit.coef, unfitted),
+        "std_err": to_lists(fit.std_err, unfitted),
+        "z_stats": to_lists(z_stats, unfitted),
+        "p_values": to_lists(normal_two_sided(z_stats), unfitted),
+        "odds_ratios": to_lists(odds_ratios, unfitted),
+        "log_likelihood": pa.array(fit.log_likelihood, mask=unfitted),
+        "num_iterations": pa.array(fit.num_iterations, mask=unfitted),
+        "converged": pa.array(fit.converged, mask=unfitted),
+    }
+
+
 def _few_counts(usable: DataFrame, formula: Formula) -> np.ndarray | None:
     """One weighted case per combination of feature values, or None if there are too many."""
     pooled = Formula("_share", [f"_x{at}" for at in range(formula.width)])
     counts = (
         usable.groupBy(*[F.expr(x).alias(name) for x, name in zip(formula.features, pooled.features)])
         .agg(F.expr("count(*) AS _count"), F.expr(f"avg(double({formula.label})) AS _share"))
-        .select(_case(pooled, "0", "_count"))
-        .take(_max_local_cases(formula) + 1)
+        .select(case_vector(pooled, weight="_count"))
+        .take(max_local_cases(formula) + 1)
     )
-    if len(counts) > _max_local_cases(formula):
+    if len(counts) > max_local_cases(formula):
         return None
     return np.array([row[0] for row in counts]).reshape(-1, formula.width + 3)
-
-
-def _fit_small_groups(
-    usable: DataFrame,
-    formula: Formula,
-    by: Sequence[str],
-    weight: str,
-    only_if: str,
-    max_iterations: int,
-) -> DataFrame:
-    def fit_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cases = to_matrix(batch["_cases"].flatten(), formula.width + 3).copy()
-            cases[:, 0] = np.repeat(np.arange(len(batch)), batch["_cases"].value_lengths())
-            evaluate = partial(likelihood_sums, cases)
-            fit = maximise_likelihood(evaluate, len(batch), formula.width, max_iterations)
-            yield with_columns(batch.select(by), **_statistics(fit, formula))
-
-    cases = F.collect_list(_case(formula, "0", weight)).alias("_cases")
-    groups = usable.groupBy(*by).agg(cases, F.expr(only_if).alias("_wanted")).where("_wanted")
-    return groups.mapInArrow(fit_batches, f"{groups.select(*by).schema.toDDL()}, {_STATISTICS}")
-
-
-def _statistics(fit: LogisticFit, formula: Formula) -> dict[str, pa.Array]:
-    z_stats = fit.coef / np.where(fit.std_err > 0, fit.std_err, np.nan)
-    with np.errstate(over="ignore"):
-        odds_ratios = np.exp(fit.coef)
-    return {
-        "num_rows": pa.array(np.rint(fit.num_rows).astype(np.int64)),
-        "features": pa.repeat(pa.scalar(formula.terms), len(fit.coef)),
-        "coef": to_lists(fit.coef),
-        "std_err": to_lists(fit.std_err),
-        "z_stats": to_lists(z_stats),
-        "p_values": to_lists(normal_two_sided(z_stats)),
-        "odds_ratios": to_lists(odds_ratios),
-        "log_likelihood": pa.array(fit.log_likelihood),
-        "num_iterations": pa.array(fit.num_iterations),
-        "converged": pa.array(fit.converged),
-    }

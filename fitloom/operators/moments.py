@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.formula import Formula
@@ -24,6 +24,8 @@ Weigher = Callable[[Iterable[pa.RecordBatch]], Iterable[tuple[pa.RecordBatch, np
 
 # Wider formulas need more aggregate state than whole-stage code generation allows.
 _MAX_NATIVE_WIDTH = 5
+# The sums of more tasks than this are merged in two steps.
+_MERGE_FAN_IN = 1_000
 _CANCELLATION_NOISE = 1e-13
 
 
@@ -71,46 +73,39 @@ def weighted_moments(
 
     values = F.expr(formula.vector_sql(after=[formula.label])).alias("_values")
     schema = "groupnum int, num_rows bigint, mean array<double>, cov array<double>"
-    parts = usable.select(*weigh_by, values).mapInArrow(summarise_task, schema)
+    inputs = usable.select(*weigh_by, values)
+    parts = inputs.mapInArrow(summarise_task, schema)
+    if inputs.rdd.getNumPartitions() > _MERGE_FAN_IN:
+        branches = parts.withColumn("_branch", F.expr(f"spark_partition_id() div {_MERGE_FAN_IN}"))
+        parts = merge_moments(branches, ["groupnum", "_branch"])
     return merge_moments(parts, ["groupnum"])
 
 
-def merge_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Combine the moments of disjoint sets of rows into those of their union, per group.
+def merge_moments(parts: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
+    """Combine the moments of a bounded number of disjoint sets of rows per group.
 
-    The covariance is the mean covariance within the parts plus the covariance of their means. Each
-    matrix cell is merged on its own, so wide matrices spread over many tasks.
+    The covariance is the mean covariance within the parts plus the covariance of their means.
+    `extra` names further aggregates over the parts.
     """
-    cell = Window.partitionBy(*by, "_cell")
-    share = F.col("num_rows") / F.sum("num_rows").over(cell)
-    cells = (
-        parts.select(*by, "num_rows", "mean", F.posexplode("cov").alias("_cell", "_within"))
-        .select(
-            *by,
-            "num_rows",
-            "_cell",
-            "_within",
-            F.expr("mean[int(_cell div size(mean))] AS _a"),
-            F.expr("mean[_cell % size(mean)] AS _b"),
-        )
-        .withColumn("_share", share)
-        .withColumns({f"{x}_mean": F.expr(f"sum(_share * {x})").over(cell) for x in ("_a", "_b")})
-        .groupBy(*by, "_cell")
+
+    def pooled(value: str) -> str:
+        return f"aggregate(_parts, 0D, (total, p) -> total + p.num_rows * ({value})) / num_rows"
+
+    def gap(place: str) -> str:
+        return f"(p.mean[{place}] - mean[{place}])"
+
+    between = f"{gap('int(cell div size(mean))')} * {gap('cell % size(mean)')}"
+    mean = f"transform(_parts[0].mean, (start, at) -> start + {pooled('p.mean[at] - start')})"
+    cov = f"transform(_parts[0].cov, (unused, cell) -> {pooled(f'p.cov[cell] + {between}')})"
+    return (
+        parts.groupBy(*by)
         .agg(
+            *extra,
             F.expr("sum(num_rows) AS num_rows"),
-            F.expr("max(_b_mean) AS mean"),
-            F.expr("sum(_share * (_within + (_a - _a_mean) * (_b - _b_mean))) AS cov"),
-        )
-    )
-    return (
-        cells.groupBy(*by, "num_rows")
-        .agg(F.expr("sort_array(collect_list(struct(_cell, mean, cov))) AS _cells"))
-        .select(
-            *by,
-            "num_rows",
-            F.expr("slice(_cells.mean, 1, int(sqrt(size(_cells)))) AS mean"),
-            "_cells.cov",
+            F.expr("collect_list(struct(num_rows, mean, cov)) AS _parts"),
         )
+        .selectExpr("*", f"{mean} AS mean")
+        .selectExpr("* EXCEPT (_parts)", f"{cov} AS cov")
     )
 
 

@@ -14,11 +14,20 @@ NUMBER_TAG = "CD"
 DEFAULT_TAG = "NN"
 
 
-def tokenize(passages: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per token of every whole text: `key`, `word_no` from 1, and `word`."""
-    tokens = F.posexplode(word_tokens(text)).alias("_place", "word")
-    exploded = spread(passages.select(key, text)).select(key, tokens)
-    return exploded.select(key, F.expr("_place + 1 AS word_no"), "word")
+def tokenize(passages: DataFrame, key: str, text: str, neighbours: bool = False) -> DataFrame:
+    """One row per token of every whole text: `key`, `word_no` from 1, and `word`.
+
+    With `neighbours`, also `word_before` and `word_after`, which are null at the ends of a text.
+    """
+    context = ["get(_words, _place - 1) AS word_before", "get(_words, _place + 1) AS word_after"]
+    return (
+        spread(passages.select(key, text))
+        .select(key, word_tokens(text).alias("_words"))
+        # An inner explode would make Spark split every text a second time, to test it for tokens.
+        .selectExpr("*", "posexplode_outer(_words) AS (_place, word)")
+        .where("word IS NOT NULL")
+        .selectExpr(f"`{key}`", "_place + 1 AS word_no", "word", *(context if neighbours else []))
+    )
 
 
 def likeliest_tags(lexicon: DataFrame) -> DataFrame:

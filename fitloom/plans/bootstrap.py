@@ -35,8 +35,9 @@ def store_packed_bags(
     """Replace the drawn indices, and table `name` with one row of aligned arrays per bag."""
     drawn = draw_indices(warehouse.spark, pairs.size, num_bags, bag_size, seed)
     indices = warehouse.replace(f"{name}_indices", drawn)
-    draws = take_rows(pairs, indices, num_bags * bag_size).repartition("groupnum")
-    bags = pack(draws, ["x", "y"], by=["groupnum"], position="draw_no", chunk_rows=bag_size)
+    draws = take_rows(pairs, indices, num_bags * bag_size)
+    in_order = draws.repartition("groupnum").sortWithinPartitions("groupnum", "draw_no")
+    bags = pack(in_order, ["x", "y"], by=["groupnum"], position="draw_no", chunk_rows=bag_size)
     return warehouse.replace(name, bags.select("groupnum", "x", "y"))
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.operators import linear, logistic
+from fitloom.operators import linear
 from fitloom.operators.formula import Formula
 from fitloom.operators.incremental import IncrementalModels
-from fitloom.operators.joins import join_on
+from fitloom.operators.logistic_groups import GroupedLogistic
 from fitloom.plans.earnings import EARNINGS
 from fitloom.plans.tables import CENSUS_ANSWERS
 from fitloom.sources.tables import load
@@ -56,11 +56,8 @@ def district_logistic_models(
     A district in which earnings separate the two kinds of people has no finite fit, and is listed
     as not `estimable`.
     """
-    usable = load(spark, data_dir, "census").where(DEGREE.usable_binary())
-    overlap = logistic.classes_overlap(DEGREE)
-    fitted = logistic.fit_logistic_groups(usable, DEGREE, DISTRICT, only_if=overlap, max_iterations=200)
-    districts = usable.groupBy(*DISTRICT).agg(F.count("*").alias("num_rows"))
-    models = join_on(districts, fitted.drop("num_rows"), DISTRICT, "left")
+    census = load(spark, data_dir, "census")
+    models = GroupedLogistic(DEGREE, DISTRICT, require_overlap=True, max_iterations=200).fit(census)
     stored = Warehouse(spark, output_dir).replace("district_logregr", models)
     return stored.selectExpr(
         *DISTRICT,

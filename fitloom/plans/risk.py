@@ -113,11 +113,13 @@ def bagged_logistic_out_of_bag(
     warehouse, patients = Warehouse(spark, output_dir), load(spark, data_dir, "patients")
     usable = number_any(patients.where(RISK.usable_binary()))
     counted = with_draw_counts(usable.rows, Bags.full_size(usable, num_bags, seed))
-    models = warehouse.replace("patients_bagged_logregr", bagging.fit_logistic_bags(counted, RISK))
-    voted = bagging.count_votes(counted, models, RISK)
+    fitted = bagging.fit_logistic_bags(counted, num_bags, RISK)
+    models = warehouse.replace("patients_bagged_logregr", fitted)
+    voted = bagging.count_votes(counted, models, RISK).drop("rownum", "draw_counts")
+    stored = warehouse.replace("patients_bagged_votes", voted)
     majority = evaluation.is_correct("if(oob_bags > 0, 2 * oob_votes > oob_bags, NULL)", RISK.label)
-    warehouse.replace("patients_out_of_bag_accuracy", evaluation.accuracy(voted.select(majority)))
-    return voted.select(*patients.columns, "votes", "oob_bags", "oob_votes")
+    warehouse.replace("patients_out_of_bag_accuracy", evaluation.accuracy(stored.select(majority)))
+    return stored
 
 
 def _fitted(spark: SparkSession, data_dir: str) -> DataFrame:

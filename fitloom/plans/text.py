@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.operators.context_tagger import Tagger, tag_in_context, train_tagger
+from fitloom.operators.context_tagger import Tagger, tag_in_context, train_tagger, with_neighbours
 from fitloom.operators.evaluation import accuracy
 from fitloom.operators.splitting import IS_TRAINING, split_by_key
 from fitloom.operators.tagging import commonest_words, tag_from_lexicon, tokenize
+from fitloom.runtime import stage
 from fitloom.sources.tables import load
 from fitloom.sources.warehouse import Warehouse
 
@@ -37,8 +38,8 @@ def train_context_tagger(
     """Learn a tagger on about 80% of the sentences, tag all of them, and store each set's accuracy."""
     warehouse = Warehouse(spark, output_dir)
     tokens = split_by_key(_labelled_tokens(spark, data_dir), "sentence_id", seed).drop("random")
-    tagger = train_tagger(tokens.where(IS_TRAINING), "sentence_id").store(warehouse, TAGGER)
-    tagged = warehouse.replace(f"{TAGGER}_results", tag_in_context(tokens, tagger, "sentence_id"))
+    tagger = train_tagger(tokens.where(IS_TRAINING)).store(warehouse, TAGGER)
+    tagged = warehouse.replace(f"{TAGGER}_results", tag_in_context(tokens, tagger))
     judged = tagged.withColumn("correct", F.expr("int(predicted = pos)"))
     warehouse.replace(f"{TAGGER}_accuracy", accuracy(judged, ["train_test"]))
     return tagged
@@ -55,10 +56,10 @@ def pretrained_english_tagging(
     """
     warehouse = Warehouse(spark, model_dir)
     if model_dir is None:
-        train_tagger(_labelled_tokens(spark, data_dir), "sentence_id").store(warehouse, TAGGER)
-    tagged = tag_in_context(tokenize_words(spark, data_dir), Tagger.read(warehouse, TAGGER), "id")
-    return tagged.withColumnRenamed("predicted", "pos")
+        train_tagger(_labelled_tokens(spark, data_dir)).store(warehouse, TAGGER)
+    tokens = tokenize(load(spark, data_dir, "texts"), "id", "words", neighbours=True)
+    return tag_in_context(tokens, Tagger.read(warehouse, TAGGER)).withColumnRenamed("predicted", "pos")
 
 
 def _labelled_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "tagged_words").distinct()
+    return stage(with_neighbours(load(spark, data_dir, "tagged_words").distinct(), "sentence_id"))

@@ -84,7 +84,9 @@ def _value_sql(piece: str, data_type: DataType) -> str:
         return f"replace({unquoted}, {_QUOTE} || {_QUOTE}, {_QUOTE})"
     if isinstance(data_type, ArrayType):
         piece = f"regexp_extract_all({unquoted}, '[^{{}}, ]++', 0)"
-    return f"try_cast({piece} AS {data_type.simpleString()})"
+        return f"try_cast({piece} AS {data_type.simpleString()})"
+    # A cast that fails is slow, so NULL, which sorts after signs and digits, is kept from it.
+    return f"try_cast(if({piece} < 'N', {piece}, NULL) AS {data_type.simpleString()})"
 
 
 def _overflow_sql(piece: str, value: str, data_type: DataType) -> str:

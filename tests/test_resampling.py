@@ -59,7 +59,7 @@ def test_logistic_bags_equal_fits_on_the_bags_written_out(spark):
         {"groupnum": bag, "coef": bf.logistic(bf.design(drawn, ["x"]), np.array(column(drawn, "flag"))).coef}
         for bag, drawn in grouped(fetch(draw_bags(rows, bags)), "groupnum").items()
     ]
-    models = fit_logistic_bags(with_draw_counts(rows, bags), Formula("flag", ["x"]))
+    models = fit_logistic_bags(with_draw_counts(rows, bags), 3, Formula("flag", ["x"]))
     assert_same_rows(fetch(models.select("groupnum", "coef")), expected)
 
 

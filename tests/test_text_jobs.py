@@ -6,12 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fitloom.operators import context_tagger, joins
-from fitloom.operators.context_tagger import tag_in_context, train_tagger
+from fitloom.operators import context_tagger
+from fitloom.operators.context_tagger import with_neighbours
 from fitloom.plans import text
 from fitloom.plans.sql import statement
 from fitloom.runtime import local_frame
-from fitloom.sources.schemas import SCHEMAS
 from tests.support.compare import assert_same_rows, column, fetch, grouped, pick
 from tests.support.tables import Tables
 
@@ -62,16 +61,11 @@ def test_a_stored_tagger_tags_other_passages(spark, awkward, warehouse, tmp_path
     assert column(fetch(tagged), "pos") == ["DT", "NN", "MD", "VB", "."] * 2
 
 
-def test_tags_do_not_depend_on_how_the_work_is_divided(spark, awkward, monkeypatch):
-    rows = {tuple(row.values()) for row in awkward.rows("tagged_words")}
-    tokens = local_frame(spark, rows, SCHEMAS["tagged_words"])
-
-    def train_and_tag():
-        tagger = train_tagger(tokens, "sentence_id")
-        return fetch(tagger.clues), fetch(tag_in_context(tokens, tagger, "sentence_id"))
-
-    whole = train_and_tag()
-    monkeypatch.setattr(context_tagger, "_SEGMENT_WORDS", 2)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 500)
-    for divided, expected in zip(train_and_tag(), whole):
-        assert_same_rows(divided, expected)
+@pytest.mark.parametrize("segment_words", [1, 2, 4_096])
+def test_neighbours_are_found_across_segments_but_not_across_gaps(spark, monkeypatch, segment_words):
+    monkeypatch.setattr(context_tagger, "_SEGMENT_WORDS", segment_words)
+    words = {(1, no): f"w{no}" for no in (-2, -1, 0, 1, 2, 3, 5, 6, 2**31 - 1)} | {(2, 4): "alone"}
+    tokens = local_frame(spark, [(*place, word) for place, word in words.items()], "s int, word_no int, word string")
+    assert sorted(with_neighbours(tokens, "s").collect()) == [
+        (s, no, word, words.get((s, no - 1)), words.get((s, no + 1))) for (s, no), word in words.items()
+    ]
