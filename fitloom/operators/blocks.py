@@ -57,9 +57,8 @@ class VectorBlocks:
         """The sum of `summand(matrix)`, an array of the given shape, over all blocks."""
         size = int(np.prod(shape))
         partial = self._per_task(lambda blocks: sum(map(summand, blocks), np.zeros(shape)).ravel())
-        if size * self._num_tasks <= _MAX_COLLECTED_NUMBERS:
-            vectors = partial.toArrow().column(0).combine_chunks()
-            return to_matrix(vectors, *shape).sum(axis=0)
+        if self._collectable(size):
+            return _collect(partial, *shape).sum(axis=0)
         cells = partial.select(F.posexplode("result")).where("NOT col <=> 0").groupBy("pos").sum("col")
         places, sums = (column.to_numpy() for column in cells.toArrow().columns)
         return np.bincount(places, sums, size).reshape(shape)
@@ -85,9 +84,16 @@ class VectorBlocks:
             return np.r_[leader, total]
 
         results = self._per_task(race)
-        [(winner, total)] = results.selectExpr("min(result)", "sum(element_at(result, -1))").collect()
+        if self._collectable(width):
+            leaders = _collect(results, width + 3).tolist()
+            winner, total = min(leaders, default=None), sum(leader[-1] for leader in leaders)
+        else:
+            [(winner, total)] = results.selectExpr("min(result)", "sum(element_at(result, -1))").collect()
         return Pick(np.array(winner[2:-1]), winner[1], total) if total else Pick(None, 0.0, 0.0)
 
+    def _collectable(self, numbers_per_task: int) -> bool:
+        return numbers_per_task * self._num_tasks <= _MAX_COLLECTED_NUMBERS
+
     def _per_task(self, reduce: Callable[[Iterable[np.ndarray]], np.ndarray]) -> DataFrame:
         width = self.width
 
@@ -97,3 +103,7 @@ class VectorBlocks:
             yield pa.record_batch({"result": to_lists(result[None])})
 
         return self._blocks.mapInArrow(run, "result array<double>")
+
+
+def _collect(results: DataFrame, *shape: int) -> np.ndarray:
+    return np.array([row.result for row in results.collect()], float).reshape(-1, *shape)

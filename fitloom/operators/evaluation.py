@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.operators.formula import numbers_sql
+from fitloom.functions.sql_text import numbers_sql
 
 
 def error_summary(scored: DataFrame, by: Sequence[str] = (), *extra: Column) -> DataFrame:

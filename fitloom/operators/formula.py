@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import is_complete_vector
+from fitloom.functions.sql_text import numbers_sql
 
 INTERCEPT = "intercept"
 # Longer sums are folded over arrays, since generated code for them grows too large to compile well.
@@ -82,11 +83,6 @@ class Formula:
         return f"({' + '.join([f'{weights}[0]', *products])})"
 
 
-def numbers_sql(numbers: Sequence[float]) -> str:
-    """The SQL for a constant array of doubles, exact to the last bit."""
-    return f"CAST(split('{' '.join(repr(float(x)) for x in numbers)}', ' ') AS array<double>)"
-
-
 def _array_sql(expressions: Sequence[str]) -> str:
     return f"array({', '.join(f'double({expression})' for expression in expressions)})"
 

@@ -14,17 +14,12 @@ _ROW_OVERHEAD_BYTES = 32
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join on equally named `keys`, on which null matches null."""
+    """Join on equally named `keys`, with null matching null. The result has the left side's keys."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def key_hash_sql(keys: Sequence[str]) -> str:
-    """The SQL for a 64-bit hash of the keys that also tells which of them are null."""
-    return f"xxhash64({', '.join(['0', *[f'`{key}`, `{key}` IS NULL' for key in keys]])})"
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -42,7 +37,7 @@ def lookup(
     if total is None or total <= budget:
         return join_on(rows, F.broadcast(table), keys, "left")
 
-    key_hash = key_hash_sql(keys)
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     commonest = (
         rows.groupBy(F.expr(key_hash))
         .count()

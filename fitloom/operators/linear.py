@@ -42,8 +42,8 @@ def fit_linear(
     if by:
         return solve_moments(summed, formula, exact_fit_share).drop("mean", "cov")
     solved = [_solve(batch, formula, exact_fit_share) for batch in summed.toArrow().to_batches()]
-    models = [model.values() for batch in solved for model in batch.to_pylist()]
-    return local_frame(rows.sparkSession, models, _solved_schema(summed)).drop("mean", "cov")
+    models = [model.values() for batch in solved for model in batch.drop_columns(["mean", "cov"]).to_pylist()]
+    return local_frame(rows.sparkSession, models, f"num_rows bigint, {_STATISTICS}")
 
 
 def train_linear(

@@ -67,7 +67,7 @@ def fit_by_passes(
     penalty: Penalty | None = None,
 ) -> LogisticFit:
     """Fit groups numbered from 0 by summing gradient and information over the cluster."""
-    with VectorBlocks(usable, case_vector(formula, group, weight), formula.width + 3) as cases:
+    with VectorBlocks(usable, _case_vector(formula, group, weight), formula.width + 3) as cases:
 
         def evaluate(trial: Trial) -> np.ndarray:
             summand = partial(likelihood_sums, trial=trial)
@@ -85,7 +85,7 @@ def classify(
     )
 
 
-def case_vector(formula: Formula, group: str = "0", weight: str = "1") -> Column:
+def _case_vector(formula: Formula, group: str = "0", weight: str = "1") -> Column:
     """A row in the form that `likelihood_sums` takes."""
     return F.expr(formula.vector_sql(before=[group, weight, formula.label]))
 
@@ -124,7 +124,7 @@ def _few_counts(usable: DataFrame, formula: Formula) -> np.ndarray | None:
     counts = (
         usable.groupBy(*[F.expr(x).alias(name) for x, name in zip(formula.features, pooled.features)])
         .agg(F.expr("count(*) AS _count"), F.expr(f"avg(double({formula.label})) AS _share"))
-        .select(case_vector(pooled, weight="_count"))
+        .select(_case_vector(pooled, weight="_count"))
         .take(max_local_cases(formula) + 1)
     )
     if len(counts) > max_local_cases(formula):

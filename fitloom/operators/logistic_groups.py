@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.formula import Formula
-from fitloom.operators.joins import key_hash_sql, lookup
+from fitloom.operators.joins import lookup
 from fitloom.operators.logistic import (
     MAX_ITERATIONS,
     STATISTICS,
-    case_vector,
     fit_by_passes,
     max_local_cases,
     model_columns,
@@ -24,13 +23,13 @@ from fitloom.operators.logistic import (
 )
 from fitloom.operators.numbering import number_any
 from fitloom.runtime import stage
-from fitloom.solvers.columnar import to_matrix, with_columns
+from fitloom.solvers.columnar import owners, with_columns
 from fitloom.solvers.newton import likelihood_sums, maximise_likelihood
 
 # The most numbers that one pass over the large groups may bring back.
 _MAX_PASS_NUMBERS = 500_000
-# Small groups are fitted together until they hold about this many rows.
-_ROWS_PER_FIT = 100_000
+# Enough small groups to share the cost of a NumPy call, and few enough to stay in the CPU cache.
+_GROUPS_PER_FIT = 500
 
 
 @dataclass(frozen=True)
@@ -54,11 +53,7 @@ class GroupedLogistic:
         cluster and share their passes.
         """
         usable = rows.where(self.formula.usable_binary())
-        sizes = usable.groupBy(*self.by).agg(
-            F.expr("count(*) AS _size"),
-            F.expr(f"bigint(sum({self.weight})) AS num_rows"),
-            F.expr(f"{self._overlap_sql() if self.require_overlap else 'true'} AS _fitted"),
-        )
+        sizes = self._grouped(usable, "count(*) AS _size")
         oversized = sizes.where(f"_size > {max_local_cases(self.formula)}")
         if oversized.isEmpty():
             return self._fit_in_tasks(usable)
@@ -85,30 +80,27 @@ class GroupedLogistic:
         return stage(marked.sparkSession.createDataFrame(solved, f"rownum bigint, {STATISTICS}"))
 
     def _fit_in_tasks(self, usable: DataFrame) -> DataFrame:
-        formula, by = self.formula, list(self.by)
-        require_overlap, max_iterations = self.require_overlap, self.max_iterations
+        formula, kept, max_iterations = self.formula, [*self.by, "num_rows"], self.max_iterations
 
         def fit_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, starts in _whole_groups(batches):
-                cases = np.array(to_matrix(batch["_case"], formula.width + 3), order="F")
-                sizes = np.diff(starts, append=len(cases))
-                cases[:, 0] = np.repeat(np.arange(len(starts)), sizes)
-                num_rows = pa.array(np.add.reduceat(cases[:, 1], starts).astype(np.int64))
-                if require_overlap:
-                    cases = cases[np.repeat(_overlap(cases, starts), sizes)]
-                evaluate = partial(likelihood_sums, cases)
-                fit = maximise_likelihood(evaluate, len(starts), formula.width, max_iterations)
-                yield with_columns(batch.select(by).take(starts), num_rows=num_rows, **model_columns(fit, formula))
-
-        case = case_vector(formula, weight=self.weight).alias("_case")
-        return (
-            usable.repartition(*by)
-            .sortWithinPartitions(*by)
-            .select(*by, F.expr(f"{key_hash_sql(by)} AS _group"), case)
-            .mapInArrow(fit_batches, f"{usable.select(*by).schema.toDDL()}, num_rows bigint, {STATISTICS}")
+            for whole in batches:
+                for start in range(0, len(whole), _GROUPS_PER_FIT):
+                    batch = whole.slice(start, _GROUPS_PER_FIT)
+                    values = batch["_cases"].flatten().flatten()
+                    cases = np.array([owners(batch["_cases"]), *[column.to_numpy() for column in values]]).T
+                    evaluate = partial(likelihood_sums, cases)
+                    fit = maximise_likelihood(evaluate, len(batch), formula.width, max_iterations)
+                    yield with_columns(batch.select(kept), **model_columns(fit, formula))
+
+        case = ", ".join(f"double({value})" for value in (self.weight, formula.label, *formula.features))
+        groups = self._grouped(usable, f"collect_list(struct({case})) AS _cases")
+        return groups.select(*kept, F.expr("if(_fitted, _cases, NULL) AS _cases")).mapInArrow(
+            fit_batches, f"{groups.select(*kept).schema.toDDL()}, {STATISTICS}"
         )
 
-    def _overlap_sql(self) -> str:
+    def _grouped(self, usable: DataFrame, aggregate: str) -> DataFrame:
+        """Per group: `num_rows`, whether it is to be `_fitted`, and one more aggregate."""
+
         def bound(extreme: str, feature: str, label: int) -> str:
             return f"{extreme}(if(double({self.formula.label}) = {label}, {feature}, NULL))"
 
@@ -117,31 +109,7 @@ class GroupedLogistic:
             for feature in self.formula.features
             for label in (0, 1)
         ]
-        return f"coalesce({' AND '.join(overlaps)}, false)"
-
-
-def _overlap(cases: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Per group, whether in every feature each label's largest value exceeds the other's smallest."""
-    features = [np.where(cases[:, 2:3] == label, cases[:, 3:], np.nan) for label in (0, 1)]
-    low, high = ([extreme.reduceat(x, starts) for x in features] for extreme in (np.fmin, np.fmax))
-    return ((high[0] > low[1]) & (high[1] > low[0])).all(axis=1)
-
-
-def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Regroup rows sorted by group into batches that split none, each with its groups' first rows."""
-
-    def with_starts(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
-        joined = pa.concat_batches(parts)
-        groups = joined["_group"].to_numpy()
-        return joined, np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
-
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= _ROWS_PER_FIT:
-            joined, starts = with_starts(waiting)
-            waiting = [joined.slice(starts[-1])]
-            if len(starts) > 1:
-                yield joined.slice(0, starts[-1]), starts[:-1]
-    if waiting:
-        yield with_starts(waiting)
+        fitted = f"coalesce({' AND '.join(overlaps)}, false)" if self.require_overlap else "true"
+        return usable.groupBy(*self.by).agg(
+            F.expr(f"bigint(sum({self.weight})) AS num_rows"), F.expr(f"{fitted} AS _fitted"), F.expr(aggregate)
+        )

@@ -17,7 +17,9 @@ def union_distinct(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def upsert(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`table` with the rows of `changes` in place of those with the same keys, or added."""
-    return join_on(table, changes.select(*keys), keys, "anti").unionByName(changes)
+    record = F.struct(*table.columns)
+    old, new = table.select(*keys, record.alias("_old")), changes.select(*keys, record.alias("_new"))
+    return join_on(old, new, keys, "full").selectExpr("coalesce(_new, _old) AS _row").select("_row.*")
 
 
 def first_requests(requests: DataFrame, key: str, order: str) -> DataFrame:

@@ -7,18 +7,17 @@ first), `coef` and further statistics as arrays in that order, and `num_rows`.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.sql_text import quoted, string_sql, strings_sql
 from fitloom.operators.formula import INTERCEPT, Formula
 from fitloom.operators.joins import lookup
 from fitloom.operators.packing import unnest
-from fitloom.runtime import cached
 from fitloom.sources.warehouse import Warehouse
 
-SUMMARY = "summary"
-
 
 def training_summary(
     source: DataFrame,
@@ -35,14 +34,14 @@ def training_summary(
     counts = model.selectExpr("1L AS groups", f"`{rows_used}` AS used", "0L AS seen").union(
         source.selectExpr("0L", "0L", "1L")
     )
-    return counts.select(
-        F.lit(method).alias("method"),
-        F.lit(formula and formula.label).cast("string").alias("label"),
-        _strings(formula.terms if formula else ()).alias("features"),
-        _strings(by).alias("group_cols"),
-        F.expr("coalesce(sum(groups), 0) AS num_groups" if by else "1L AS num_groups"),
-        F.expr("coalesce(sum(used), 0) AS num_rows_used"),
-        F.expr("coalesce(sum(seen - used), 0) AS num_rows_skipped"),
+    return counts.selectExpr(
+        f"{string_sql(method)} AS method",
+        f"{string_sql(formula.label) if formula else 'string(NULL)'} AS label",
+        f"{strings_sql(formula.terms if formula else ())} AS features",
+        f"{strings_sql(by)} AS group_cols",
+        f"{'coalesce(sum(groups), 0)' if by else '1L'} AS num_groups",
+        "coalesce(sum(used), 0) AS num_rows_used",
+        "coalesce(sum(seen - used), 0) AS num_rows_skipped",
     )
 
 
@@ -56,9 +55,9 @@ def store_model(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Replace a model table and its summary in one step, and give the model as stored."""
-    with cached(model):
-        summary = training_summary(source, model, method, formula, by)
-        return warehouse.replace(name, model, **{SUMMARY: summary})
+    summarise = partial(training_summary, source, method=method, formula=formula, by=by)
+    # A model that is still to be computed is summarised from its stored rows, so as to fit it once.
+    return warehouse.replace(name, model, summary=summarise(model) if model.isLocal() else summarise)
 
 
 def coefficients(model: DataFrame) -> list[float] | None:
@@ -97,10 +96,6 @@ def term_report(
     """
     arrays = list(dict.fromkeys(["features", *[c for c in columns.values() if c != "term_no"]]))
     terms = unnest(model, arrays, keep=by, position="_term", pad_null_arrays=not drop_incomplete)
-    name = F.when(F.expr("_term = 1"), intercept).otherwise(F.col("features"))
-    named = terms.withColumns({"term_no": F.expr("_term - 1"), "features": name})
-    return named.select(*by, *columns.values()).toDF(*by, *columns)
-
-
-def _strings(values: Sequence[str]) -> Column:
-    return F.lit(list(values)).cast("array<string>")
+    derived = {"term_no": "_term - 1", "features": f"if(_term = 1, {string_sql(intercept)}, features)"}
+    shown = [f"{derived.get(source, source)} AS {quoted(name)}" for name, source in columns.items()]
+    return terms.selectExpr(*map(quoted, by), *shown)

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
 
-from fitloom.operators.joins import key_hash_sql
+from fitloom.functions.sql_text import quoted
 
 CHUNK_ROWS = 1_000
 
@@ -22,46 +19,23 @@ def pack(
     by: Sequence[str] = (),
     position: str = "rownum",
     chunk_rows: int = CHUNK_ROWS,
+    ordered: bool = False,
 ) -> DataFrame:
     """One row per group and chunk: `by`, `chunk_no`, `num_rows` and an array per column.
 
-    `position` numbers each group's rows from 1 and sets their order; nulls stay in place. Each task
-    first cuts its runs of successive rows into arrays, which in Arrow copies nothing. Only those
-    fragments are shuffled, and by chunk, so a group of any size is spread over the cluster. Any row
-    order works, but rows that come in order of `position` are packed many times faster.
+    `position` numbers each group's rows from 1. Rows are shuffled by chunk, so a group of any size
+    is spread over the cluster. Within a chunk they are in no set order unless `ordered`, which
+    about triples the cost.
     """
-    parts = [f"_part{at}" for at in range(len(columns))]
-
-    def cut_fragments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places, groups = batch["_place"].to_numpy(), batch["_group"].to_numpy()
-            breaks = np.r_[True, (np.diff(places) != 1) | (groups[1:] != groups[:-1])]
-            starts = np.flatnonzero(breaks | (places % chunk_rows == 0))
-            offsets = pa.array(np.r_[starts, len(batch)], pa.int32())
-            heads = batch.select([*by, "_place"]).take(starts).columns
-            arrays = [pa.ListArray.from_arrays(offsets, batch[part]) for part in parts]
-            yield pa.record_batch([*heads, *arrays], [*by, "_place", *parts])
-
-    placed = rows.selectExpr(
-        *[f"`{key}`" for key in by],
-        f"bigint(`{position}`) - 1 AS _place",
-        *[f"`{column}` AS {part}" for column, part in zip(columns, parts)],
-        f"{key_hash_sql(by)} AS _group",
-    )
-    fragment = [
-        StructField(field.name, ArrayType(field.dataType) if field.name in parts else field.dataType)
-        for field in placed.schema.fields[:-1]
-    ]
+    # Collecting whole records keeps nulls in place, which collecting each column would drop.
+    if ordered:
+        records = F.sort_array(F.collect_list(F.struct(F.col(position).alias("_position"), *columns)))
+    else:
+        records = F.collect_list(F.struct(*columns))
     return (
-        placed.mapInArrow(cut_fragments, StructType(fragment))
-        .groupBy(*by, F.expr(f"_place div {chunk_rows} AS chunk_no"))
-        .agg(F.expr(f"sort_array(collect_list(struct(_place, {', '.join(parts)}))) AS _fragments"))
-        .selectExpr(
-            *[f"`{key}`" for key in by],
-            "chunk_no",
-            "array_size(flatten(_fragments._part0)) AS num_rows",
-            *[f"flatten(_fragments.{part}) AS `{column}`" for column, part in zip(columns, parts)],
-        )
+        rows.groupBy(*by, F.expr(f"(`{position}` - 1) div {chunk_rows} AS chunk_no"))
+        .agg(F.expr("int(count(*)) AS num_rows"), records.alias("_records"))
+        .select(*by, "chunk_no", "num_rows", *[f"_records.`{column}`" for column in columns])
     )
 
 
@@ -78,9 +52,11 @@ def unnest(
     `position` names a further column that counts places from 1. A row with a null array gives no
     rows, unless `pad_null_arrays` treats that array as empty.
     """
-    sources = [
-        F.coalesce(array, F.array()).alias(array) if pad_null_arrays else array for array in arrays
-    ]
-    expanded = rows.select(*keep, F.posexplode(F.arrays_zip(*sources)).alias("_place", "_values"))
-    counter = [F.expr("_place + 1").alias(position)] if position else []
-    return expanded.select(*keep, *counter, "_values.*")
+    sources = [f"coalesce({quoted(array)}, array())" if pad_null_arrays else quoted(array) for array in arrays]
+    expanded = rows.selectExpr(*map(quoted, keep), f"posexplode(arrays_zip({', '.join(sources)})) AS (_place, _values)")
+    fields = expanded.schema["_values"].dataType.names
+    return expanded.selectExpr(
+        *map(quoted, keep),
+        *([f"_place + 1 AS {quoted(position)}"] if position else []),
+        *[f"_values.{quoted(field)} AS {quoted(array)}" for field, array in zip(fields, arrays)],
+    )

@@ -172,8 +172,8 @@ def draw_bags(rows: DataFrame, bags: Bags) -> DataFrame:
 def with_draw_counts(rows: DataFrame, bags: Bags) -> DataFrame:
     """Add `draw_counts` to numbered `rows`: for each bag, how often it drew the row."""
 
-    def attach_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run, counts, _ in bags.counted(batches):
-            yield with_columns(run, draw_counts=to_lists(counts.T))
+    def count_draws(rownums: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for _, counts, _ in bags.counted(pa.record_batch({"rownum": batch}) for batch in rownums):
+            yield to_lists(counts.T)
 
-    return bags.spread(rows).mapInArrow(attach_counts, f"{rows.schema.toDDL()}, draw_counts array<int>")
+    return bags.spread(rows).withColumn("draw_counts", F.arrow_udf(count_draws, "array<int>")("rownum"))

@@ -26,8 +26,12 @@ def split_by_key(
 
     The label depends on nothing but seed and key, so it holds across runs, layouts and streams.
     """
-    drawn = rows.withColumn("random", random_uniform(key, seed, "split"))
-    return _labelled(drawn, F.col("random") < train_share)
+    return split_by_number(rows.withColumn("random", random_uniform(key, seed, "split")), train_share)
+
+
+def split_by_number(rows: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
+    """Add `train_test` to rows that have a uniform number in `random` already."""
+    return _labelled(rows, F.col("random") < train_share)
 
 
 def split_at_random(rows: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:

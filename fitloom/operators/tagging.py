@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.text import word_tokens
 from fitloom.operators.joins import lookup
+from fitloom.operators.packing import unnest
 from fitloom.runtime import spread
 
 # Tags for tokens that the lexicon lacks: cardinal number for digits, else noun.
@@ -19,15 +20,11 @@ def tokenize(passages: DataFrame, key: str, text: str, neighbours: bool = False)
 
     With `neighbours`, also `word_before` and `word_after`, which are null at the ends of a text.
     """
-    context = ["get(_words, _place - 1) AS word_before", "get(_words, _place + 1) AS word_after"]
-    return (
-        spread(passages.select(key, text))
-        .select(key, word_tokens(text).alias("_words"))
-        # An inner explode would make Spark split every text a second time, to test it for tokens.
-        .selectExpr("*", "posexplode_outer(_words) AS (_place, word)")
-        .where("word IS NOT NULL")
-        .selectExpr(f"`{key}`", "_place + 1 AS word_no", "word", *(context if neighbours else []))
-    )
+    words = spread(passages.select(key, text)).select(key, word_tokens(text).alias("word"))
+    if neighbours:
+        shifted = ["array_prepend(word, NULL) AS word_before", "slice(word, 2, size(word)) AS word_after"]
+        words = words.selectExpr("*", *shifted)
+    return unnest(words, words.columns[1:], keep=[key], position="word_no").where("word IS NOT NULL")
 
 
 def likeliest_tags(lexicon: DataFrame) -> DataFrame:

@@ -36,6 +36,12 @@ def array_add_subtract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def array_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sum of all entries of each row's two arrays, with built-in expressions alone."""
+    total = arrays.array_total("array1", "array2").alias("total")
+    return load(spark, data_dir, "array_pairs").select("id", total)
+
+
 def squared_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The squared Euclidean distance between each row's two arrays."""
     distance = arrays.squared_distance("array1", "array2").alias("distance")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.sql_functions import register_sql_functions
 from fitloom.operators import linear
 from fitloom.operators.evaluation import error_summary, percentiles, top_ranked
 from fitloom.operators.formula import Formula
@@ -44,6 +45,18 @@ def census_scoring_job(
     return linear.with_residuals(census, model, EARNINGS)
 
 
+def census_sql_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the census in plain SQL, from the stored model table and the library's SQL functions."""
+    census = load(spark, data_dir, "census")
+    model = train_earnings_model(census, Warehouse(spark, output_dir))
+    register_sql_functions(spark, ["linear_predict"])
+    query = """SELECT *, earns - predict AS residual
+               FROM (SELECT *,
+                            linear_predict((SELECT coef FROM {model}), array(1, hours, bachelor, married)) AS predict
+                     FROM {census})"""
+    return spark.sql(query, census=census, model=model)
+
+
 def census_packed_fit_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.merging import admitted_requests, union_distinct, with_insert_status
-from fitloom.runtime import cached
+from fitloom.runtime import stage
 from fitloom.sources.literals import NOT_NULL, parse_lines
 from fitloom.sources.schemas import SCHEMAS
 from fitloom.sources.tables import load, load_all
 from fitloom.sources.warehouse import Warehouse
 
-QUARANTINE = "quarantine"
 _LINE_COLUMNS = ("line_id", "row_text", "reason")
 
 
@@ -43,15 +42,15 @@ def text_insert_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     quarantine come into force together, and a rerun builds the same two tables.
     """
     texts, requests = load_all(spark, data_dir, ["texts", "text_inserts"]).values()
-    with cached(admitted_requests(requests, texts, "id", "insert_no")) as admitted:
-        refused = (
-            with_insert_status(requests, admitted, "id", "insert_no")
-            .where("status != 'inserted'")
-            .distinct()
-            .selectExpr("*", "if(id IS NULL, 'NOT NULL', 'PRIMARY KEY') AS broken_constraint")
-        )
-        merged = texts.unionByName(admitted.drop("insert_no"))
-        return Warehouse(spark, output_dir).replace("texts_merged", merged, **{QUARANTINE: refused})
+    admitted = stage(admitted_requests(requests, texts, "id", "insert_no"))
+    refused = (
+        with_insert_status(requests, admitted, "id", "insert_no")
+        .where("status != 'inserted'")
+        .distinct()
+        .selectExpr("*", "if(id IS NULL, 'NOT NULL', 'PRIMARY KEY') AS broken_constraint")
+    )
+    merged = texts.unionByName(admitted.drop("insert_no"))
+    return Warehouse(spark, output_dir).replace("texts_merged", merged, quarantine=refused)
 
 
 def union_distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +60,10 @@ def union_distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_waiting_lines(lines: DataFrame, table: str) -> DataFrame:
-    """Those of the waiting `lines` that are meant for `table`, read by its declared schema."""
+    """Those of the waiting `lines` that are meant for `table`, read once by its declared schema."""
     meant = lines.where(F.col("table_name") == table).select("line_id", "row_text")
-    return parse_lines(meant, "row_text", SCHEMAS[table])
+    parsed = parse_lines(meant, "row_text", SCHEMAS[table])
+    return stage(parsed.withColumn("row_text", F.expr("if(reason IS NULL, NULL, row_text)")))
 
 
 def refused_lines(parsed: DataFrame) -> DataFrame:
@@ -77,5 +77,5 @@ def _load_lines(
     parsed = parse_waiting_lines(load(spark, data_dir, "value_rows"), table)
     accepted = parsed.where("reason IS NULL").drop(*_LINE_COLUMNS)
     warehouse = Warehouse(spark, output_dir)
-    warehouse.replace(f"{table}_loaded", accepted, **{QUARANTINE: refused_lines(parsed)})
+    warehouse.replace(f"{table}_loaded", accepted, quarantine=refused_lines(parsed))
     return parsed.selectExpr("line_id", outcome, *accepted.columns)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators.constraints import stack_named
 from fitloom.operators.kmeans import TooFewPoints
-from fitloom.operators.models import SUMMARY
 from fitloom.operators.numbering import number_stored
 from fitloom.plans import bootstrap, clusters, earnings, prices, risk, splits
 from fitloom.runtime import concurrently, local_frame
@@ -70,7 +69,7 @@ def training_summaries(
         risk.RISK_MODEL: partial(risk.train_risk_model, patients, warehouse),
     }
     concurrently(spark, [train for name, train in trainers.items() if not warehouse.exists(name)])
-    summaries = {name: warehouse.read(name, SUMMARY) for name in trainers}
+    summaries = {name: warehouse.read(name, "summary") for name in trainers}
     return stack_named(summaries, "model").drop("features", "group_cols")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.draws import random_uniform
 from fitloom.operators.numbering import number_stored
-from fitloom.operators.splitting import split_at_random, split_by_key, split_exactly
+from fitloom.operators.splitting import split_at_random, split_by_key, split_by_number, split_exactly
 from fitloom.sources.layout import place_evenly
 from fitloom.sources.tables import load, series
 from fitloom.sources.warehouse import Warehouse
@@ -51,3 +51,16 @@ def seeded_random_vector(
     ids = warehouse.replace("patient_row_ids", series(spark, 1, num_rows, "row_id"))
     drawn = ids.withColumn("random", random_uniform("row_id", seed, "vector"))
     return warehouse.replace("patient_random_numbers", drawn)
+
+
+def random_vector_split_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+) -> DataFrame:
+    """Split row by row, repeatably, by joining each stored row's place to the stored random vector.
+
+    This suits a table without a key, and keeps the numbers behind the split for an audit.
+    """
+    numbers = seeded_random_vector(spark, data_dir, output_dir, seed)
+    patients = number_stored(load(spark, data_dir, "patients")).rows.withColumnRenamed("rownum", "row_id")
+    labelled = split_by_number(numbers.join(patients, "row_id"))
+    return Warehouse(spark, output_dir).replace("patients_row_split", labelled)

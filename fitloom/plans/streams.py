@@ -23,6 +23,9 @@ from fitloom.streaming.inserts import KeyedTable
 from fitloom.streaming.sinks import append_stream, upsert_stream
 from fitloom.streaming.sources import arrivals
 
+# State per day or month is a few short rows, however many rows the tasks have summed into it.
+_CALENDAR_PARTITIONS = 2
+
 
 def stream_census_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -48,7 +51,7 @@ def stream_daily_residuals(
     days = error_summary(dated, ["survey_day"], late).select(
         "survey_day", "num_rows", "late_rows", "mean_residual", "rmse"
     )
-    return upsert_stream(days, warehouse, "daily_residuals", ["survey_day"])
+    return upsert_stream(days, warehouse, "daily_residuals", ["survey_day"], state_partitions=_CALENDAR_PARTITIONS)
 
 
 def stream_monthly_regressions(
@@ -67,6 +70,7 @@ def stream_monthly_regressions(
         "monthly_linregr",
         ["survey_month"],
         finish=lambda touched: solve_moments(touched, EARNINGS),
+        state_partitions=_CALENDAR_PARTITIONS,
     )
     return models.select("survey_month", "num_rows", "coef", "r2")
 

@@ -58,7 +58,8 @@ def append_by_position(
     """Start a table as a copy of the x-y pairs and append the census hours and earnings to it."""
     warehouse = Warehouse(spark, output_dir)
     warehouse.replace("observations", load(spark, data_dir, "xy_pairs"))
-    return warehouse.append("observations", load(spark, data_dir, "census").select("hours", "earns"))
+    warehouse.append("observations", load(spark, data_dir, "census").select("hours", "earns"))
+    return warehouse.read("observations")
 
 
 def write_by_key(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

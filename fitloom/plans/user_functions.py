@@ -18,6 +18,7 @@ from fitloom.functions.user_defined import (
     define_table_function,
 )
 from fitloom.plans.tables import pack_columns
+from fitloom.solvers.columnar import owners
 from fitloom.sources.tables import load
 
 TWO_ARRAYS = "x array<double>, y array<double>"
@@ -35,7 +36,7 @@ def total_of_entries(x: pa.Array, y: pa.Array) -> pa.Array:
     """The sum of the non-null entries of both arrays; null if either array is."""
 
     def row_sums(lists: pa.Array) -> pa.Array:
-        sums = np.bincount(_owners(lists), lists.flatten().fill_null(0), len(lists))
+        sums = np.bincount(owners(lists), lists.flatten().fill_null(0), len(lists))
         return pc.if_else(lists.is_valid(), sums.astype(float), None)
 
     return pc.add(row_sums(x), row_sums(y))
@@ -47,7 +48,7 @@ def line_through(x: pa.Array, y: pa.Array) -> pa.Array:
     x, y = x.filter(aligned), y.filter(aligned)
     pairs = np.stack([values.flatten().to_numpy(zero_copy_only=False) for values in (x, y)])
     complete = ~np.isnan(pairs).any(axis=0)
-    owner, pairs = np.flatnonzero(aligned)[_owners(x)][complete], pairs[:, complete]
+    owner, pairs = np.flatnonzero(aligned)[owners(x)][complete], pairs[:, complete]
 
     def row_sums(values: np.ndarray | None) -> np.ndarray:
         return np.bincount(owner, values, len(aligned))
@@ -113,8 +114,3 @@ def table_function_rows(
     define_table_function(spark, "fitted_line", function, TWO_ARRAYS, record)
     pairs = load(spark, data_dir, "array_pairs")
     return apply_table_function(pairs, "fitted_line", ["array1", "array2"], keep=["id"])
-
-
-def _owners(lists: pa.Array) -> np.ndarray:
-    """For each element of the flattened lists, the row that it belongs to."""
-    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))

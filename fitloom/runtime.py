@@ -1,12 +1,11 @@
-"""Helpers that every operator shares: scratch space, caching and small local tables."""
+"""Helpers that every operator shares: scratch space, parallelism and small local tables."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -54,19 +53,6 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a `with` block."""
-    if rows.isLocal():
-        yield rows
-        return
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def spread(rows: DataFrame, *keys: Column) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of heavy per-row work.
 

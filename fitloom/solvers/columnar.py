@@ -20,6 +20,11 @@ def to_lists(matrix: np.ndarray, null_rows: np.ndarray | None = None) -> pa.Arra
     return pa.ListArray.from_arrays(offsets, values, mask=mask)
 
 
+def owners(lists: pa.Array) -> np.ndarray:
+    """For each element of the flattened lists, the row that it belongs to."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))
+
+
 def with_columns(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
     """`batch` with further columns on its right."""
     return pa.record_batch([*batch.columns, *columns.values()], [*batch.schema.names, *columns])

@@ -7,10 +7,12 @@ stack.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, StringType, StructType
 
+from fitloom.functions.sql_text import quoted
+
 # Why a line is refused.
 EMPTY = "empty"
 MALFORMED = "malformed"
@@ -61,6 +63,15 @@ def parse_lines(lines: DataFrame, text: str, schema: str) -> DataFrame:
     )
 
 
+def array_from_text(text: str, element_type: str = "double") -> Column:
+    """Read a column in brace notation, such as `{3, -1, NULL}`; null if malformed or out of range."""
+    data_type = ArrayType(DataType.fromDDL(element_type))
+    literal = f"concat({_QUOTE}, {quoted(text)}, {_QUOTE})"
+    value = _value_sql(literal, data_type)
+    in_range = F.expr(f"if({_overflow_sql(literal, value, data_type)}, NULL, {value})")
+    return F.when(F.expr(literal).rlike(rf"\A{_literal_pattern(data_type)}\z"), in_range)
+
+
 def _literal_pattern(data_type: DataType) -> str:
     match data_type:
         case IntegralType():

@@ -14,7 +14,7 @@ which object stores cannot do in one step. One job at a time may write a given t
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -58,23 +58,37 @@ class Warehouse:
         rows: DataFrame,
         *,
         partition_by: Sequence[str] = (),
-        **companions: DataFrame,
+        max_rows_per_file: int = 0,
+        **companions: DataFrame | Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
         """Create or replace a table and give it back as stored.
 
-        `companions`, such as a model's summary, come into force together with the rows.
+        `companions`, such as a model's summary, come into force together with the rows. Each is a
+        DataFrame, or a function that derives one from the stored rows.
         """
-        folder = self._write(name, "replace", rows, partition_by, companions)
-        stored = self._scan([folder], ROWS)
+        writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
+        if max_rows_per_file:
+            writer = writer.option("maxRecordsPerFile", max_rows_per_file)
+        folder = self._next_folder(name, "replace")
+        parts = {part: table for part, table in companions.items() if isinstance(table, DataFrame)}
+        writers = {ROWS: writer, **{part: table.write for part, table in parts.items()}}
+        concurrently(self.spark, [partial(w.parquet, f"{folder}/{part}") for part, w in writers.items()])
+
+        stored = self.spark.read.schema(rows.schema).parquet(f"{folder}/{ROWS}")
+        for part in companions.keys() - parts.keys():
+            parts[part] = companions[part](stored)
+            parts[part].write.parquet(f"{folder}/{part}")
+        self._publish(folder, {ROWS: rows, **parts})
         return stored.select(*rows.columns) if partition_by else stored
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame) -> None:
         """Add all of `rows` or none to an unpartitioned table, matching columns by position."""
-        table = self.read(name)
-        if len(rows.columns) != len(table.columns):
-            raise SchemaMismatch(f"cannot append {rows.columns} to {name}{table.columns}")
-        self._write(name, "append", rows.toDF(*table.columns).to(table.schema), (), {})
-        return self.read(name)
+        schema = self._scan([self._in_force(name)[0].folder], ROWS).schema
+        if len(rows.columns) != len(schema):
+            raise SchemaMismatch(f"cannot append {rows.columns} to {name}{schema.names}")
+        folder, matched = self._next_folder(name, "append"), rows.toDF(*schema.names).to(schema)
+        matched.write.parquet(f"{folder}/{ROWS}")
+        self._publish(folder, {ROWS: matched})
 
     def read(self, name: str, part: str = ROWS) -> DataFrame:
         """A table, or the companion `part` that was stored with it."""
@@ -106,27 +120,14 @@ class Warehouse:
                 file_system, path = hadoop_path(self.spark, version.folder)
                 file_system.delete(path, True)
 
-    def _write(
-        self,
-        name: str,
-        kind: str,
-        rows: DataFrame,
-        partition_by: Sequence[str],
-        companions: dict[str, DataFrame],
-    ) -> str:
+    def _next_folder(self, name: str, kind: str) -> str:
         number = max((version.number for version in self._versions(name)), default=0) + 1
-        folder = f"{self.root}/{name}/{number:06d}-{kind}-{uuid.uuid4().hex[:8]}-{self.label}"
-        writers = {part: table.write for part, table in companions.items()}
-        writers[ROWS] = rows.write.partitionBy(*partition_by) if partition_by else rows.write
-        concurrently(
-            self.spark,
-            [partial(writer.parquet, f"{folder}/{part}") for part, writer in writers.items()],
-        )
+        return f"{self.root}/{name}/{number:06d}-{kind}-{uuid.uuid4().hex[:8]}-{self.label}"
+
+    def _publish(self, folder: str, parts: Mapping[str, DataFrame]) -> None:
         file_system, marker = hadoop_path(self.spark, f"{folder}/{MARKER}")
         file_system.create(marker).close()
-        parts = {ROWS: rows, **companions}
         self._written[folder] = {part: table.schema for part, table in parts.items()}
-        return folder
 
     def _scan(self, folders: Sequence[str], part: str) -> DataFrame:
         schema = self._written.get(folders[0], {}).get(part)

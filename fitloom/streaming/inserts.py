@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from fitloom.operators.merging import first_requests, upsert, with_insert_status
+from fitloom.operators.merging import admitted_requests, with_insert_status
 from fitloom.runtime import concurrently, local_frame
 from fitloom.sources.warehouse import Warehouse
 from fitloom.streaming.sinks import for_each_batch
@@ -29,11 +29,10 @@ class KeyedTable:
     def consume(self, start: DataFrame, requests: DataFrame) -> None:
         """Apply a stream of `requests`, first storing `start` unless an earlier run has."""
         warehouse = self.warehouse
-        if not warehouse.exists(self._start):
-            none = local_frame(warehouse.spark, [], requests.schema.toDDL())
-            tables = {self._admitted: none, self._log: none.select(self.order, self.key)}
-            concurrently(warehouse.spark, [partial(warehouse.replace, *t) for t in tables.items()])
-            warehouse.replace(self._start, start)
+        none = local_frame(warehouse.spark, [], requests.schema.toDDL())
+        initial = {self._start: start, self._admitted: none, self._log: none.select(self.order, self.key)}
+        missing = [name for name in initial if not warehouse.exists(name)]
+        concurrently(warehouse.spark, [partial(warehouse.replace, name, initial[name]) for name in missing])
         for_each_batch(requests, warehouse, self.name, self._apply)
 
     def rows(self) -> DataFrame:
@@ -49,12 +48,12 @@ class KeyedTable:
     def _apply(self, batch: DataFrame, _batch_id: int) -> None:
         """A repeated batch changes nothing: it has the same minimum, and the log is read as a set."""
         warehouse = self.warehouse
-        admitted = warehouse.read(self._admitted)
-        standing = admitted.join(batch.select(self.key).distinct(), self.key, "semi")
-        winners = first_requests(standing.unionByName(batch), self.key, self.order).join(
-            warehouse.read(self._start).select(self.key), self.key, "anti"
-        )
-        merged = upsert(admitted, winners, [self.key]).hint("rebalance")
+        admitted, asked = warehouse.read(self._admitted), batch.select(self.key).distinct()
+        # Both stored tables are cut down to the batch's keys first, so a small batch shuffles neither.
+        taken = warehouse.read(self._start).join(asked, self.key, "semi")
+        rivals = admitted.join(asked, self.key, "semi").unionByName(batch)
+        winners = admitted_requests(rivals, taken, self.key, self.order)
+        merged = admitted.join(asked, self.key, "anti").unionByName(winners)
         concurrently(
             warehouse.spark,
             [

@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fitloom.operators.merging import upsert
-from fitloom.runtime import cached, local_frame
+from fitloom.runtime import local_frame
 from fitloom.sources.warehouse import Warehouse
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -21,7 +21,7 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 def append_stream(stream: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     """Append rows to a Parquet folder through Spark's exactly-once file sink, and read it back."""
     folder = f"{_stream_folder(warehouse, name)}/rows"
-    _run(stream.writeStream.format("parquet").option("path", folder), warehouse, name)
+    _start(stream.writeStream.format("parquet").option("path", folder), warehouse, name).awaitTermination()
     return warehouse.spark.read.schema(stream.schema).parquet(folder)
 
 
@@ -31,24 +31,33 @@ def upsert_stream(
     name: str,
     keys: Sequence[str],
     finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep table `name` equal to `finish` of a streaming aggregation by `keys`.
 
     Each batch brings the running totals of the keys it touched, so writing a batch twice is
-    harmless. There is no watermark: a row counts however late it is.
+    harmless. There is no watermark: a row counts however late it is. Every state partition commits
+    in each batch, so there is one per core unless few keys call for fewer `state_partitions`.
     """
+    spark = warehouse.spark
 
     def write_batch(changed: DataFrame, _batch_id: int) -> None:
-        if not warehouse.exists(name):
-            warehouse.replace(name, finish(changed))
-            return
-        with cached(finish(changed)) as changes:
-            warehouse.replace(name, upsert(warehouse.read(name), changes, keys).hint("rebalance"))
+        rows = finish(changed)
+        if warehouse.exists(name):
+            rows = upsert(warehouse.read(name), rows, keys)
+        warehouse.replace(name, rows)
         warehouse.drop_superseded(name)
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(write_batch), warehouse, name)
+    # A query takes its number of state partitions from this setting when it first starts.
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or spark.sparkContext.defaultParallelism)
+    try:
+        query = _start(totals.writeStream.outputMode("update").foreachBatch(write_batch), warehouse, name)
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+    query.awaitTermination()
     if not warehouse.exists(name):
-        write_batch(local_frame(warehouse.spark, [], totals.schema.toDDL()), 0)
+        write_batch(local_frame(spark, [], totals.schema.toDDL()), 0)
     return warehouse.read(name)
 
 
@@ -56,22 +65,13 @@ def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None]
 ) -> None:
     """Call `handle(rows, batch_id)` per batch. After a stop, the last batch may be given again."""
-    _run(stream.writeStream.foreachBatch(handle), warehouse, name)
+    _start(stream.writeStream.foreachBatch(handle), warehouse, name).awaitTermination()
 
 
 def _stream_folder(warehouse: Warehouse, name: str) -> str:
     return f"{warehouse.root}/streams/{name}"
 
 
-def _run(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
-    # Every shuffle partition becomes a state store that commits in each batch, and Spark cannot
-    # coalesce those, so the query starts with no more of them than there are cores.
-    spark = warehouse.spark
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        progress = f"{_stream_folder(warehouse, name)}/checkpoint"
-        query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
-    query.awaitTermination()
+def _start(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> StreamingQuery:
+    progress = f"{_stream_folder(warehouse, name)}/checkpoint"
+    return writer.option("checkpointLocation", progress).trigger(availableNow=True).start()

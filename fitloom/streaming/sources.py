@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from fitloom.runtime import hadoop_path
 from fitloom.sources.tables import load, table_source
 from fitloom.sources.warehouse import Warehouse
 
-MIN_BATCHES = 3
+# A backlog is worked off in about this many batches, or in more if it has very many files.
+NUM_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
 
 
@@ -24,8 +27,9 @@ def arrivals(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
     if file_system.getFileStatus(path).isFile():
         pieces = f"{name}_arrivals"
         if not warehouse.exists(pieces):
-            count = MIN_BATCHES * max(1, table.rdd.getNumPartitions())
-            warehouse.replace(pieces, table.repartition(count))
+            warehouse.replace(pieces, table, max_rows_per_file=math.ceil(table.count() / NUM_BATCHES))
         table, [folder] = warehouse.read(pieces), warehouse.locations(pieces)
-    per_batch = min(MAX_FILES_PER_BATCH, max(1, len(table.inputFiles()) // MIN_BATCHES))
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    per_batch = min(MAX_FILES_PER_BATCH, max(1, (len(table.inputFiles()) + 1) // NUM_BATCHES))
+    # By default Spark skips a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+    return reader.schema(table.schema).parquet(folder)

@@ -1,7 +1,7 @@
 import pytest
 
 from fitloom.runtime import local_frame
-from fitloom.sources.literals import parse_lines
+from fitloom.sources.literals import array_from_text, parse_lines
 
 SCHEMA = "id smallint not null, note string, readings array<double>"
 # Lines made up for the test, some of them corrupted on purpose.
@@ -30,3 +30,10 @@ def test_values_and_reasons(spark, configure, ansi):
 def test_an_unsupported_type_is_refused_before_any_row_is_read(spark):
     with pytest.raises(ValueError, match="map"):
         parse_lines(local_frame(spark, [], "line string"), "line", "m map<int,int>")
+
+
+def test_brace_notation_in_a_column(spark):
+    good = {"{1, -2,NULL}": [1, -2, None], " { } ": []}
+    texts = good | dict.fromkeys(["{1.5}", "{3000000000}", "{1", "1,2", "{1}''{2}", "NULL", None])
+    parsed = local_frame(spark, zip(texts), "text string").select("text", array_from_text("text", "int"))
+    assert dict(parsed.collect()) == texts
