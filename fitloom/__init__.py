@@ -4,7 +4,70 @@ import sys
 
 from pyspark import cloudpickle
 
+from fitloom.functions.sql_functions import register_sql_functions
+from fitloom.functions.user_defined import define_function, define_table_function, row_by_row
+from fitloom.operators.bagging import coefficient_intervals, fit_linear_bags
+from fitloom.operators.elastic_net import fit_elastic_net, fit_elastic_net_logistic
+from fitloom.operators.evaluation import accuracy, error_summary, ranking_quality
+from fitloom.operators.formula import Formula
+from fitloom.operators.kmeans import KMeans, nearest_cluster, usable_points
+from fitloom.operators.linear import fit_linear, predict, train_linear, with_residuals
+from fitloom.operators.logistic import classify, fit_logistic, train_logistic
+from fitloom.operators.logistic_groups import GroupedLogistic
+from fitloom.operators.models import store_model, term_report
+from fitloom.operators.numbering import number_any, number_stored
+from fitloom.operators.packing import pack, unnest
+from fitloom.operators.resampling import Bags, draw_bags, sample_rows
+from fitloom.operators.splitting import split_at_random, split_by_key, split_exactly
+from fitloom.session import build_session
+from fitloom.solvers.geometry import Geometry
+from fitloom.solvers.penalised import Penalty
+from fitloom.sources.tables import read_table
+from fitloom.sources.warehouse import Warehouse
+
 __version__ = "0.1.0"
+__all__ = [
+    "Bags",
+    "Formula",
+    "Geometry",
+    "GroupedLogistic",
+    "KMeans",
+    "Penalty",
+    "Warehouse",
+    "accuracy",
+    "build_session",
+    "classify",
+    "coefficient_intervals",
+    "define_function",
+    "define_table_function",
+    "draw_bags",
+    "error_summary",
+    "fit_elastic_net",
+    "fit_elastic_net_logistic",
+    "fit_linear",
+    "fit_linear_bags",
+    "fit_logistic",
+    "nearest_cluster",
+    "number_any",
+    "number_stored",
+    "pack",
+    "predict",
+    "ranking_quality",
+    "read_table",
+    "register_sql_functions",
+    "row_by_row",
+    "sample_rows",
+    "split_at_random",
+    "split_by_key",
+    "split_exactly",
+    "store_model",
+    "term_report",
+    "train_linear",
+    "train_logistic",
+    "unnest",
+    "usable_points",
+    "with_residuals",
+]
 
 # The few functions that run inside tasks travel with the task, so executors need only NumPy and
 # PyArrow and not an installed copy of this package.

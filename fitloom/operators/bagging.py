@@ -41,14 +41,11 @@ def fit_logistic_bags(counted: DataFrame, num_bags: int, formula: Formula) -> Da
 
     Rows with equal label and features are pooled first, and each bag then weighs them by its draws.
     """
-    pooled = Formula("_label", [f"_x{at}" for at in range(formula.width)])
-    values = zip([formula.label, *formula.features], [pooled.label, *pooled.features])
+    columns, plain = formula.evaluated()
     draws = ", ".join(f"sum(draw_counts[{bag}])" for bag in range(num_bags))
-    patterns = counted.groupBy(*[F.expr(f"{expression} AS {name}") for expression, name in values]).agg(
-        F.expr(f"array({draws}) AS draw_counts")
-    )
-    cases = stage(patterns).selectExpr("*", "posexplode(draw_counts) AS (groupnum, _draws)")
-    models = GroupedLogistic(pooled, ["groupnum"], weight="_draws").fit(cases.where("_draws > 0"))
+    pooled = counted.groupBy(*map(F.expr, columns)).agg(F.expr(f"array({draws}) AS draw_counts"))
+    cases = stage(pooled).selectExpr("*", "posexplode(draw_counts) AS (groupnum, _draws)")
+    models = GroupedLogistic(plain, ["groupnum"], weight="_draws").fit(cases.where("_draws > 0"))
     return models.withColumn("features", F.lit(formula.terms))
 
 

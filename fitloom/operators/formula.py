@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,13 @@ INTERCEPT = "intercept"
 _MAX_UNROLLED_TERMS = 32
 
 
+class Evaluated(NamedTuple):
+    """The SQL that computes label and features, in that order, and the formula over its results."""
+
+    columns: list[str]
+    formula: Formula
+
+
 @dataclass(frozen=True)
 class Formula:
     """A label and its features as SQL expressions. Every model also has an intercept, listed first.
@@ -57,6 +65,12 @@ class Formula:
         """Like `usable`, for a label that has to be 0 or 1, or a boolean."""
         return self.has_features() & F.expr(f"double({self.label}) IN (0, 1)")
 
+    def evaluated(self) -> Evaluated:
+        """Label and features as named columns of doubles, so that later steps need not repeat them."""
+        plain = Formula("_label", [f"_x{at}" for at in range(self.width)])
+        pairs = zip([self.label, *self.features], [plain.label, *plain.features])
+        return Evaluated([f"double({expression}) AS {name}" for expression, name in pairs], plain)
+
     def vector_sql(self, before: Sequence[str] = (), after: Sequence[str] = ()) -> str:
         """The features as an array of doubles, between further expressions."""
         if not self.array:

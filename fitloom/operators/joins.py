@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
-MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 _MAX_HOT_KEYS = 10_000
 _ROW_OVERHEAD_BYTES = 32
 

@@ -28,7 +28,7 @@ STATISTICS = (
     " z_stats array<double>, p_values array<double>, odds_ratios array<double>,"
     " log_likelihood double, num_iterations int, converged boolean"
 )
-_MAX_LOCAL_NUMBERS = 500_000
+_MAX_LOCAL_NUMBERS = 250_000
 
 
 def fit_logistic(
@@ -120,11 +120,12 @@ def model_columns(fit: LogisticFit, formula: Formula) -> dict[str, pa.Array]:
 
 def _few_counts(usable: DataFrame, formula: Formula) -> np.ndarray | None:
     """One weighted case per combination of feature values, or None if there are too many."""
-    pooled = Formula("_share", [f"_x{at}" for at in range(formula.width)])
+    columns, plain = formula.evaluated()
     counts = (
-        usable.groupBy(*[F.expr(x).alias(name) for x, name in zip(formula.features, pooled.features)])
-        .agg(F.expr("count(*) AS _count"), F.expr(f"avg(double({formula.label})) AS _share"))
-        .select(_case_vector(pooled, weight="_count"))
+        usable.selectExpr(*columns)
+        .groupBy(*plain.features)
+        .agg(F.expr("count(*) AS _count"), F.expr(f"avg({plain.label}) AS {plain.label}"))
+        .select(_case_vector(plain, weight="_count"))
         .take(max_local_cases(formula) + 1)
     )
     if len(counts) > max_local_cases(formula):

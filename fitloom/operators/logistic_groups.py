@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.sql_text import quoted
 from fitloom.operators.formula import Formula
 from fitloom.operators.joins import lookup
 from fitloom.operators.logistic import (
@@ -21,12 +22,13 @@ from fitloom.operators.logistic import (
     model_columns,
     sums_per_group,
 )
-from fitloom.operators.numbering import number_any
+from fitloom.operators.numbering import Numbered, number_any
 from fitloom.runtime import stage
 from fitloom.solvers.columnar import owners, with_columns
 from fitloom.solvers.newton import likelihood_sums, maximise_likelihood
+from fitloom.sources.layout import sort_rows
 
-# The most numbers that one pass over the large groups may bring back.
+# The most numbers that one pass over large groups may bring back; more groups take turns.
 _MAX_PASS_NUMBERS = 500_000
 # Enough small groups to share the cost of a NumPy call, and few enough to stay in the CPU cache.
 _GROUPS_PER_FIT = 500
@@ -49,67 +51,68 @@ class GroupedLogistic:
     def fit(self, rows: DataFrame) -> DataFrame:
         """One row per group with a usable row. Statistics are null if the group was not fitted.
 
-        A small group is shuffled once and fitted inside a task. Large groups stay spread over the
-        cluster and share their passes.
+        Groups are counted first. A small one is shuffled once and fitted inside a task. Large ones
+        stay spread over the cluster and share their passes.
         """
+        columns, _ = self.formula.evaluated()
         usable = rows.where(self.formula.usable_binary())
-        sizes = self._grouped(usable, "count(*) AS _size")
-        oversized = sizes.where(f"_size > {max_local_cases(self.formula)}")
+        cases = usable.selectExpr(*map(quoted, self.by), f"double({self.weight}) AS _weight", *columns)
+        oversized = self._grouped(cases, "count(*) AS _size").where(f"_size > {max_local_cases(self.formula)}")
         if oversized.isEmpty():
-            return self._fit_in_tasks(usable)
-
-        large, num_large = number_any(oversized)
-        marked = lookup(usable, large.select(*self.by, "_fitted", F.expr("rownum AS _large_no")), self.by)
-        per_pass = max(1, _MAX_PASS_NUMBERS // sums_per_group(self.formula))
-        models = [self._fit_in_tasks(marked.where("_large_no IS NULL"))]
-        for first in range(1, num_large + 1, per_pass):
-            solved = self._fit_by_passes(marked, range(first, min(first + per_pass, num_large + 1)))
-            models.append(large.join(solved, "rownum").drop("rownum", "_size", "_fitted"))
-        return reduce(DataFrame.unionByName, models)
-
-    def _fit_by_passes(self, marked: DataFrame, numbers: range) -> DataFrame:
-        fit = fit_by_passes(
-            marked.where(f"_fitted AND _large_no BETWEEN {numbers[0]} AND {numbers[-1]}"),
-            self.formula,
-            group=f"_large_no - {numbers[0]}",
-            num_groups=len(numbers),
-            weight=self.weight,
-            max_iterations=self.max_iterations,
-        )
-        solved = pa.table({"rownum": np.array(numbers), **model_columns(fit, self.formula)})
-        return stage(marked.sparkSession.createDataFrame(solved, f"rownum bigint, {STATISTICS}"))
+            return self._fit_in_tasks(cases)
+
+        large = number_any(oversized.drop("_size"))
+        marked = lookup(cases, large.rows.drop("num_rows"), self.by)
+        small = self._fit_in_tasks(marked.where("rownum IS NULL").select(*cases.columns))
+        return small.unionByName(self._fit_by_passes(marked.where("_fitted"), large))
 
-    def _fit_in_tasks(self, usable: DataFrame) -> DataFrame:
+    def _fit_in_tasks(self, cases: DataFrame) -> DataFrame:
         formula, kept, max_iterations = self.formula, [*self.by, "num_rows"], self.max_iterations
 
         def fit_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for whole in batches:
-                for start in range(0, len(whole), _GROUPS_PER_FIT):
-                    batch = whole.slice(start, _GROUPS_PER_FIT)
-                    values = batch["_cases"].flatten().flatten()
-                    cases = np.array([owners(batch["_cases"]), *[column.to_numpy() for column in values]]).T
-                    evaluate = partial(likelihood_sums, cases)
-                    fit = maximise_likelihood(evaluate, len(batch), formula.width, max_iterations)
-                    yield with_columns(batch.select(kept), **model_columns(fit, formula))
-
-        case = ", ".join(f"double({value})" for value in (self.weight, formula.label, *formula.features))
-        groups = self._grouped(usable, f"collect_list(struct({case})) AS _cases")
-        return groups.select(*kept, F.expr("if(_fitted, _cases, NULL) AS _cases")).mapInArrow(
-            fit_batches, f"{groups.select(*kept).schema.toDDL()}, {STATISTICS}"
-        )
-
-    def _grouped(self, usable: DataFrame, aggregate: str) -> DataFrame:
+            for batch in batches:
+                for start in range(0, len(batch), _GROUPS_PER_FIT):
+                    groups = batch.slice(start, _GROUPS_PER_FIT)
+                    fields = [field.to_numpy() for field in groups["_cases"].flatten().flatten()]
+                    evaluate = partial(likelihood_sums, np.array([owners(groups["_cases"]), *fields]).T)
+                    fit = maximise_likelihood(evaluate, len(groups), formula.width, max_iterations)
+                    yield with_columns(groups.select(kept), **model_columns(fit, formula))
+
+        case = ", ".join(cases.columns[len(self.by) :])
+        gathered = self._grouped(cases, f"collect_list(struct({case})) AS _cases")
+        schema = f"{gathered.select(*kept).schema.toDDL()}, {STATISTICS}"
+        return gathered.withColumn("_cases", F.expr("if(_fitted, _cases, NULL)")).mapInArrow(fit_batches, schema)
+
+    def _fit_by_passes(self, cases: DataFrame, large: Numbered) -> DataFrame:
+        """Fit the `large` groups, whose `cases` carry their group's `rownum`."""
+        per_turn = max(1, _MAX_PASS_NUMBERS // sums_per_group(self.formula))
+        if large.size > per_turn:
+            # Once they are stored in order of group, each turn reads only its own rows.
+            cases = stage(sort_rows(cases, ["rownum"]))
+        turns = []
+        for first in range(1, large.size + 1, per_turn):
+            numbers = np.arange(first, min(first + per_turn, large.size + 1))
+            fit = fit_by_passes(
+                cases.where(f"rownum >= {first} AND rownum <= {numbers[-1]}"),
+                self.formula.evaluated().formula,
+                group=f"rownum - {first}",
+                num_groups=len(numbers),
+                weight="_weight",
+                max_iterations=self.max_iterations,
+            )
+            solved = pa.table({"rownum": numbers, **model_columns(fit, self.formula)})
+            turns.append(stage(cases.sparkSession.createDataFrame(solved, f"rownum bigint, {STATISTICS}")))
+        return large.rows.join(reduce(DataFrame.union, turns), "rownum").drop("rownum", "_fitted")
+
+    def _grouped(self, cases: DataFrame, aggregate: str) -> DataFrame:
         """Per group: `num_rows`, whether it is to be `_fitted`, and one more aggregate."""
-
-        def bound(extreme: str, feature: str, label: int) -> str:
-            return f"{extreme}(if(double({self.formula.label}) = {label}, {feature}, NULL))"
-
+        plain = self.formula.evaluated().formula
         overlaps = [
-            f"{bound('max', feature, label)} > {bound('min', feature, 1 - label)}"
-            for feature in self.formula.features
+            f"max(if({plain.label} = {label}, {x}, NULL)) > min(if({plain.label} != {label}, {x}, NULL))"
+            for x in plain.features
             for label in (0, 1)
         ]
         fitted = f"coalesce({' AND '.join(overlaps)}, false)" if self.require_overlap else "true"
-        return usable.groupBy(*self.by).agg(
-            F.expr(f"bigint(sum({self.weight})) AS num_rows"), F.expr(f"{fitted} AS _fitted"), F.expr(aggregate)
+        return cases.groupBy(*self.by).agg(
+            F.expr("bigint(sum(_weight)) AS num_rows"), F.expr(f"{fitted} AS _fitted"), F.expr(aggregate)
         )

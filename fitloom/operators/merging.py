@@ -1,4 +1,4 @@
-"""Bring new rows into a table: set union, upsert, and inserts under a primary key."""
+"""Combine old and new rows: set union, upsert, and the first row of each key."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.operators.joins import join_on, lookup
+from fitloom.operators.joins import join_on
 
 
 def union_distinct(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -16,37 +16,24 @@ def union_distinct(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def upsert(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`table` with the rows of `changes` in place of those with the same keys, or added."""
+    """`table` with the rows of `changes` in place of those with the same keys, or added.
+
+    Each side is evaluated once, as a batch of a stateful stream has to be.
+    """
     record = F.struct(*table.columns)
     old, new = table.select(*keys, record.alias("_old")), changes.select(*keys, record.alias("_new"))
     return join_on(old, new, keys, "full").selectExpr("coalesce(_new, _old) AS _row").select("_row.*")
 
 
-def first_requests(requests: DataFrame, key: str, order: str) -> DataFrame:
-    """For each non-null `key`, the request with the lowest `order`.
+def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """For each non-null `key`, the row with the lowest `order`.
 
-    This is an aggregate and not a window, so a key asked for very often shrinks before the shuffle.
+    This is an aggregate and not a window, so a very common key shrinks before the shuffle.
     """
-    others = [column for column in requests.columns if column != key]
+    others = [column for column in rows.columns if column != key]
     return (
-        requests.where(F.col(key).isNotNull())
+        rows.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.min_by(F.struct(*others), order).alias("_first"))
         .select(key, "_first.*")
-        .select(*requests.columns)
     )
-
-
-def admitted_requests(requests: DataFrame, table: DataFrame, key: str, order: str) -> DataFrame:
-    """The insert requests that a primary key on `table` lets in, when made in ascending `order`."""
-    return first_requests(requests, key, order).join(table.select(key), key, "anti")
-
-
-def with_insert_status(requests: DataFrame, admitted: DataFrame, key: str, order: str) -> DataFrame:
-    """Add `status`: 'inserted', or why not: 'null_id', 'exists', or 'duplicate' of an earlier one."""
-    winners = admitted.select(key, F.col(order).alias("_winner"))
-    status = f"""CASE WHEN `{key}` IS NULL THEN 'null_id'
-                      WHEN _winner IS NULL THEN 'exists'
-                      WHEN _winner = `{order}` THEN 'inserted'
-                      ELSE 'duplicate' END"""
-    return lookup(requests, winners, [key]).withColumn("status", F.expr(status)).drop("_winner")

@@ -27,7 +27,7 @@ def training_summary(
     by: Sequence[str] = (),
     rows_used: str = "num_rows",
 ) -> DataFrame:
-    """One row that describes a training run, with its groups and its rows used and skipped.
+    """One row that describes a training run, with its groups and its rows read, used and skipped.
 
     Rows used come from the model, so of the source only the row count is read.
     """
@@ -40,6 +40,7 @@ def training_summary(
         f"{strings_sql(formula.terms if formula else ())} AS features",
         f"{strings_sql(by)} AS group_cols",
         f"{'coalesce(sum(groups), 0)' if by else '1L'} AS num_groups",
+        "coalesce(sum(seen), 0) AS num_rows",
         "coalesce(sum(used), 0) AS num_rows_used",
         "coalesce(sum(seen - used), 0) AS num_rows_skipped",
     )

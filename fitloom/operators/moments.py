@@ -8,21 +8,25 @@ shuffles one short row per task. Moments are centred, which keeps large means fr
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.sql_text import quoted
 from fitloom.operators.formula import Formula
-from fitloom.solvers.columnar import to_lists, to_matrix
+from fitloom.solvers.columnar import to_lists, to_matrix, with_columns
 
 MOMENT_COLUMNS = ("num_rows", "mean", "cov")
 
-# Gives, for each batch of rows, a matrix with one line of row weights per group.
-Weigher = Callable[[Iterable[pa.RecordBatch]], Iterable[tuple[pa.RecordBatch, np.ndarray]]]
+# Batches of rows, each with a matrix that holds one line of row weights per group.
+WeightedBatches = Iterable[tuple[pa.RecordBatch, np.ndarray]]
 
-# Wider formulas need more aggregate state than whole-stage code generation allows.
+_MOMENTS = "num_rows bigint, mean array<double>, cov array<double>"
+# Wider formulas need more aggregate state than whole-stage code generation allows, and are summed
+# far faster as matrix products.
 _MAX_NATIVE_WIDTH = 5
 # The sums of more tasks than this are merged in two steps.
 _MERGE_FAN_IN = 1_000
@@ -32,53 +36,31 @@ _CANCELLATION_NOISE = 1e-13
 def moments(rows: DataFrame, formula: Formula, by: Sequence[str] = ()) -> DataFrame:
     """The moments of each group that has a usable row. Works on streams too."""
     usable = rows.where(formula.usable())
-    if formula.width > _MAX_NATIVE_WIDTH and not by and not rows.isStreaming:
-        return weighted_moments(usable, formula, _weigh_equally).drop("groupnum")
-
-    columns = [*formula.features, formula.label]
-    places = range(len(columns))
-    means = ", ".join(f"avg(_v{i})" for i in places)
-    covariances = ", ".join(f"covar_pop(_v{min(i, j)}, _v{max(i, j)})" for i in places for j in places)
-    return (
-        usable.select(*by, *[F.expr(f"double({columns[i]}) AS _v{i}") for i in places])
-        .groupBy(*by)
-        .agg(
-            F.expr("count(*) AS num_rows"),
-            F.expr(f"array({means}) AS mean"),
-            F.expr(f"array({covariances}) AS cov"),
-        )
-        .where("num_rows > 0")
-    )
+    if formula.width <= _MAX_NATIVE_WIDTH or rows.isStreaming:
+        return _native_moments(usable, formula, by)
+    if by:
+        return _wide_group_moments(usable, formula, by)
+    return weighted_moments(usable, formula, _weigh_equally).drop("groupnum")
 
 
 def weighted_moments(
-    usable: DataFrame, formula: Formula, weigh: Weigher, weigh_by: Sequence[str] = ()
+    usable: DataFrame,
+    formula: Formula,
+    weigh: Callable[[Iterable[pa.RecordBatch]], WeightedBatches],
+    weigh_by: Sequence[str] = (),
 ) -> DataFrame:
     """Moments per `groupnum` for a few groups that may overlap, such as folds or bootstrap bags.
 
-    `weigh` sees the `weigh_by` columns and says how often each row counts in each group. Sums are
-    matrix products over Arrow batches, and rows are never copied per group.
+    `weigh` sees the `weigh_by` columns and says how often each row counts in each group, so rows
+    are never copied per group.
     """
-    width = formula.width + 1
 
     def summarise_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        origin, sums = None, 0.0
-        for batch, weights in weigh(batches):
-            values = to_matrix(batch["_values"], width)
-            origin = np.median(values, axis=0) if origin is None else origin
-            terms = np.vstack([np.ones(len(values)), (values - origin).T]).copy()
-            sums = sums + np.stack([(terms * weight) @ terms.T for weight in weights])
-        if origin is not None:
-            yield _moments_about(origin, sums)
-
-    values = F.expr(formula.vector_sql(after=[formula.label])).alias("_values")
-    schema = "groupnum int, num_rows bigint, mean array<double>, cov array<double>"
-    inputs = usable.select(*weigh_by, values)
-    parts = inputs.mapInArrow(summarise_task, schema)
-    if inputs.rdd.getNumPartitions() > _MERGE_FAN_IN:
-        branches = parts.withColumn("_branch", F.expr(f"spark_partition_id() div {_MERGE_FAN_IN}"))
-        parts = merge_moments(branches, ["groupnum", "_branch"])
-    return merge_moments(parts, ["groupnum"])
+        return _summarise(weigh(batches), formula.width + 1)
+
+    inputs = usable.select(*weigh_by, _values(formula))
+    parts = inputs.mapInArrow(summarise_task, f"groupnum int, {_MOMENTS}")
+    return _merge_tasks(parts, ["groupnum"], inputs.rdd.getNumPartitions())
 
 
 def merge_moments(parts: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
@@ -119,12 +101,72 @@ def read_moments(batch: pa.RecordBatch, formula: Formula) -> tuple[np.ndarray, .
     )
 
 
-def _weigh_equally(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _native_moments(usable: DataFrame, formula: Formula, by: Sequence[str]) -> DataFrame:
+    columns, plain = formula.evaluated()
+    names = [*plain.features, plain.label]
+    means = ", ".join(f"avg({name})" for name in names)
+    # With its arguments in one order, Spark computes each mirrored pair of cells once.
+    covariances = ", ".join(f"covar_pop({min(a, b)}, {max(a, b)})" for a in names for b in names)
+    return (
+        usable.selectExpr(*map(quoted, by), *columns)
+        .groupBy(*by)
+        .agg(
+            F.expr("count(*) AS num_rows"),
+            F.expr(f"array({means}) AS mean"),
+            F.expr(f"array({covariances}) AS cov"),
+        )
+        .where("num_rows > 0")
+    )
+
+
+def _wide_group_moments(usable: DataFrame, formula: Formula, by: Sequence[str]) -> DataFrame:
+    def summarise_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(_runs_of_one_group(batches), lambda run: run["_group"][0].as_py()):
+            first = next(runs)
+            [summed] = _summarise(_weigh_equally(chain([first], runs)), formula.width + 1)
+            yield with_columns(first.select(by).slice(0, 1), **{name: summed[name] for name in MOMENT_COLUMNS})
+
+    group = F.xxhash64(*by, *map(F.isnull, by)).alias("_group")
+    inputs = usable.select(*by, group, _values(formula)).sortWithinPartitions(*by)
+    parts = inputs.mapInArrow(summarise_task, f"{usable.select(*by).schema.toDDL()}, {_MOMENTS}")
+    return _merge_tasks(parts, by, inputs.rdd.getNumPartitions())
+
+
+def _merge_tasks(parts: DataFrame, by: Sequence[str], num_tasks: int) -> DataFrame:
+    if num_tasks > _MERGE_FAN_IN:
+        branches = parts.withColumn("_branch", F.expr(f"spark_partition_id() div {_MERGE_FAN_IN}"))
+        parts = merge_moments(branches, [*by, "_branch"])
+    return merge_moments(parts, by)
+
+
+def _values(formula: Formula) -> Column:
+    return F.expr(formula.vector_sql(after=[formula.label])).alias("_values")
+
+
+def _runs_of_one_group(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        breaks = np.flatnonzero(np.diff(batch["_group"].to_numpy())) + 1
+        for start, stop in zip([0, *breaks], [*breaks, len(batch)]):
+            yield batch.slice(start, stop - start)
+
+
+def _weigh_equally(batches: Iterable[pa.RecordBatch]) -> WeightedBatches:
     return ((batch, np.ones((1, len(batch)))) for batch in batches)
 
 
-def _moments_about(origin: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-    """Turn per-group sums of the products of (1, values - origin) into rows of a moments table."""
+def _summarise(weighted: WeightedBatches, width: int) -> Iterator[pa.RecordBatch]:
+    """One batch with the moments of every group that has weight, or none without rows."""
+    origin, sums = None, 0.0
+    for batch, weights in weighted:
+        values = to_matrix(batch["_values"], width)
+        # Products are summed about a typical row, so that little cancels when they are centred.
+        origin = np.median(values, axis=0) if origin is None else origin
+        terms = np.ones((width + 1, len(values)))
+        terms[1:] = (values - origin).T
+        sums = sums + np.stack([(terms * weight) @ terms.T for weight in weights])
+    if origin is None:
+        return
+
     groups = np.flatnonzero(sums[:, 0, 0])
     num_rows = sums[groups, 0, 0]
     averages = sums[groups] / num_rows[:, None, None]
@@ -132,11 +174,11 @@ def _moments_about(origin: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
     cov = averages[:, 1:, 1:] - shift[:, :, None] * shift[:, None, :]
     varies = np.diagonal(cov, axis1=1, axis2=2) > _CANCELLATION_NOISE * shift**2
     cov *= varies[:, :, None] & varies[:, None, :]
-    return pa.record_batch(
+    yield pa.record_batch(
         {
             "groupnum": groups.astype(np.int32),
             "num_rows": num_rows.astype(np.int64),
             "mean": to_lists(origin + shift),
-            "cov": to_lists(cov.reshape(len(groups), len(origin) ** 2)),
+            "cov": to_lists(cov.reshape(len(groups), width**2)),
         }
     )

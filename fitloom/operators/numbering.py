@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.operators.joins import join_on
+from fitloom.operators.joins import lookup
 from fitloom.runtime import local_frame, stage
 from fitloom.sources.layout import sort_rows
 
@@ -98,7 +98,7 @@ def number_within_groups(
     )
     in_piece = F.row_number().over(Window.partitionBy(*by, "_offset").orderBy("_file", "_place"))
     rownum = (in_piece + F.expr("coalesce(_offset, 0)")).alias("rownum")
-    return join_on(placed, offsets, piece, "left").select(rownum, *table.columns)
+    return lookup(placed, stage(offsets), piece).select(rownum, *table.columns)
 
 
 def _natural_order(path: str) -> list:

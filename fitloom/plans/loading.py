@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.operators.merging import admitted_requests, union_distinct, with_insert_status
+from fitloom.operators.keyed_table import KeyedTable
+from fitloom.operators.merging import union_distinct
 from fitloom.runtime import stage
 from fitloom.sources.literals import NOT_NULL, parse_lines
 from fitloom.sources.schemas import SCHEMAS
@@ -38,19 +39,18 @@ def arrays_load_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 def text_insert_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge insert requests into a stored copy of the texts, keeping `id` a primary key.
 
-    Refused requests are quarantined with the constraint they break. The merged table and its
-    quarantine come into force together, and a rerun builds the same two tables.
+    Refused requests are quarantined with the constraint they break. The accepted ones come into
+    force all at once, and a rerun adds nothing.
     """
     texts, requests = load_all(spark, data_dir, ["texts", "text_inserts"]).values()
-    admitted = stage(admitted_requests(requests, texts, "id", "insert_no"))
-    refused = (
-        with_insert_status(requests, admitted, "id", "insert_no")
-        .where("status != 'inserted'")
-        .distinct()
-        .selectExpr("*", "if(id IS NULL, 'NOT NULL', 'PRIMARY KEY') AS broken_constraint")
-    )
-    merged = texts.unionByName(admitted.drop("insert_no"))
-    return Warehouse(spark, output_dir).replace("texts_merged", merged, quarantine=refused)
+    warehouse = Warehouse(spark, output_dir)
+    table = KeyedTable(warehouse, "texts_merged", key="id", order="insert_no")
+    table.start_from(texts)
+    table.insert(requests)
+    refused = table.with_status(requests).where("status != 'inserted'").distinct()
+    constraint = "if(id IS NULL, 'NOT NULL', 'PRIMARY KEY') AS broken_constraint"
+    warehouse.replace("texts_merged_quarantine", refused.selectExpr("*", constraint))
+    return table.rows()
 
 
 def union_distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:

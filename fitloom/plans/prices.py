@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators import bagging, elastic_net, linear
@@ -48,12 +50,18 @@ def train_penalised_price_model(houses: DataFrame, warehouse: Warehouse) -> Data
 
 
 def houses_regression_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    source: str = "houses",
+    name: str = PRICE_MODEL,
+    label: str = PRICE.label,
+    features: Sequence[str] = PRICE.features,
 ) -> DataFrame:
     """Store the price model with its summary and a report per term, and give the model's one row."""
     warehouse = Warehouse(spark, output_dir)
-    model = train_price_model(load(spark, data_dir, "houses"), warehouse)
-    warehouse.replace(f"{PRICE_MODEL}_report", term_report(model, _TESTED_ESTIMATES))
+    model = linear.train_linear(load(spark, data_dir, source), warehouse, name, Formula(label, features))
+    warehouse.replace(f"{name}_report", term_report(model, _TESTED_ESTIMATES))
     return model.select("features", "coef", "std_err", "t_stats", "p_values", "r2", "num_rows")
 
 

@@ -70,7 +70,7 @@ def training_summaries(
     }
     concurrently(spark, [train for name, train in trainers.items() if not warehouse.exists(name)])
     summaries = {name: warehouse.read(name, "summary") for name in trainers}
-    return stack_named(summaries, "model").drop("features", "group_cols")
+    return stack_named(summaries, "model").drop("features", "group_cols", "num_rows")
 
 
 def _build_chain(chain: Chain, warehouse: Warehouse) -> dict[str, int | None]:

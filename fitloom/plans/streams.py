@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.evaluation import accuracy, error_summary
+from fitloom.operators.keyed_table import KeyedTable
 from fitloom.operators.linear import solve_moments, with_residuals
 from fitloom.operators.moments import moments
 from fitloom.operators.splitting import split_by_key
@@ -19,8 +20,7 @@ from fitloom.sources.schemas import POINT_WIDTH
 from fitloom.sources.tables import load
 from fitloom.sources.warehouse import Warehouse
 from fitloom.streaming.clustering import track_clusters
-from fitloom.streaming.inserts import KeyedTable
-from fitloom.streaming.sinks import append_stream, upsert_stream
+from fitloom.streaming.sinks import append_stream, for_each_batch, upsert_stream
 from fitloom.streaming.sources import arrivals
 
 # State per day or month is a few short rows, however many rows the tasks have summed into it.
@@ -102,7 +102,9 @@ def stream_text_inserts(
     """Apply arriving insert requests to a stored copy of the texts, and say what became of each."""
     warehouse = Warehouse(spark, output_dir)
     table = KeyedTable(warehouse, "texts_live", key="id", order="insert_no")
-    table.consume(load(spark, data_dir, "texts"), arrivals(warehouse, data_dir, "text_inserts"))
+    table.start_from(load(spark, data_dir, "texts"))
+    requests = arrivals(warehouse, data_dir, "text_inserts")
+    for_each_batch(requests, warehouse, table.name, lambda batch, _batch_id: table.insert(batch))
     return table.outcomes()
 
 

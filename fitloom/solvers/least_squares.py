@@ -75,13 +75,15 @@ def solve_least_squares(
     parts = decompose(num_rows, x_mean, cov[:, :-1, :-1])
 
     # `factor @ factor.T / num_rows` is a generalised inverse of X'X.
-    factor = _bordered(parts.whitening)
-    factor[:, 0, 1:] = -np.einsum("gi,gij->gj", x_mean, parts.whitening)
+    factor = np.pad(parts.whitening, ((0, 0), (1, 0), (1, 0)))
+    factor[:, 0, 0], factor[:, 0, 1:] = 1.0, -np.einsum("gi,gij->gj", x_mean, parts.whitening)
     effects = np.einsum("gi,gij->gj", cov[:, :-1, -1], parts.whitening) * (y_variance > 0)[:, None]
+    coef = np.einsum("gij,gj->gi", factor, np.column_stack([y_mean, effects]))
+
     deficient = parts.rank < x_mean.shape[1]
     projector = _row_space(x_mean[deficient], parts.directions[deficient], parts.rank[deficient])
     factor[deficient] = projector @ factor[deficient]
-    coef = np.einsum("gij,gj->gi", factor, np.column_stack([y_mean, effects]))
+    coef[deficient] = np.einsum("gij,gj->gi", projector, coef[deficient])
 
     unexplained = y_variance - np.sum(effects**2, axis=1)
     negligible = np.maximum(
@@ -101,15 +103,13 @@ def solve_least_squares(
 
 def _row_space(mean: np.ndarray, directions: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """The projector onto the span of the rows (1, x), which holds the shortest solution."""
-    basis = _bordered(directions)
-    basis[:, 1:, 0] = mean
-    orthonormal = np.linalg.qr(basis).Q * (np.arange(basis.shape[2]) <= rank[:, None])[:, None, :]
-    orthonormal[~basis.any(axis=2)] = 0.0
-    return orthonormal @ orthonormal.transpose(0, 2, 1)
-
-
-def _bordered(matrices: np.ndarray) -> np.ndarray:
-    """Add a first row and column, for the intercept, that are zero but for a 1 in the corner."""
-    result = np.pad(matrices, ((0, 0), (1, 0), (1, 0)))
-    result[:, 0, 0] = 1.0
-    return result
+    varying = np.linalg.qr(directions).Q * (np.arange(mean.shape[1]) < rank[:, None])[:, None, :]
+    varying[~directions.any(axis=2)] = 0.0
+    # The span is the varying directions and what the mean adds to them. Removing them from the mean
+    # twice clears what cancellation leaves behind the first time.
+    for _ in range(2):
+        mean = mean - np.einsum("gij,gj->gi", varying, np.einsum("gij,gi->gj", varying, mean))
+    basis = np.pad(varying, ((0, 0), (1, 0), (1, 0)))
+    basis[:, 0, 0], basis[:, 1:, 0] = 1.0, mean
+    basis[:, :, 0] /= np.linalg.norm(basis[:, :, 0], axis=1, keepdims=True)
+    return basis @ basis.transpose(0, 2, 1)

@@ -41,6 +41,7 @@ def save_bucketed(
     return rows.sparkSession.table(table)
 
 
-def place_evenly(rows: DataFrame) -> DataFrame:
-    """Deal rows, without regard to any column, into as many even partitions as their size needs."""
-    return rows.hint("rebalance")
+def place_evenly(table: DataFrame) -> DataFrame:
+    """Deal rows in turn, without regard to any column, to one partition per split or per core."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(max(cores, table.rdd.getNumPartitions()))

@@ -64,7 +64,8 @@ def test_groups_are_numbered_in_pieces_and_survive_packing(skewed, piece_rows):
 
 def test_packing_keeps_the_order_of_the_positions(spark):
     rows = local_frame(spark, [(3, "c"), (1, None), (5, "e"), (2, "b"), (4, "d")], "rownum bigint, v string")
-    assert sorted(pack(rows, ["v"], chunk_rows=3, ordered=True).collect()) == [(0, 3, [None, "b", "c"]), (1, 2, ["d", "e"])]
+    packed = pack(rows, ["v"], chunk_rows=3, ordered=True)
+    assert sorted(packed.collect()) == [(0, 3, [None, "b", "c"]), (1, 2, ["d", "e"])]
 
 
 def test_a_null_array_hides_its_row_unless_it_is_padded(spark):

@@ -47,9 +47,10 @@ def test_weighted_bags_equal_the_same_bags_written_out(spark, size):
         [{"groupnum": bag, "coef": fit.coef, "rank": fit.rank} for bag, fit in fits.items()],
     )
     values = {bag: sorted(column(drawn, "x")) for bag, drawn in written_out.items()}
+    middle = (size - 1) // 2
     assert_same_rows(
         fetch(bag_statistics(rows, bags, "x")),
-        [{"groupnum": bag, "num_rows": size, "mean": np.mean(x), "median": x[(size - 1) // 2]} for bag, x in values.items()],
+        [{"groupnum": bag, "num_rows": size, "mean": np.mean(x), "median": x[middle]} for bag, x in values.items()],
     )
 
 

@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fitloom.operators.keyed_table import KeyedTable
 from fitloom.plans import splits, streams
 from fitloom.plans.sql import statement
 from fitloom.sources.warehouse import Warehouse
-from fitloom.streaming.inserts import KeyedTable
 from tests.support import brute_force as bf
 from tests.support.compare import assert_same_rows, column, fetch, grouped, pick
 from tests.support.tables import Tables

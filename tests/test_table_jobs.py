@@ -86,12 +86,12 @@ def test_every_line_is_stored_or_quarantined_once_even_after_a_rerun(spark, awkw
 
 def test_refused_inserts_are_quarantined_with_their_constraint(spark, awkward, warehouse):
     for _rerun in range(2):
-        loading.text_insert_job(spark, awkward.dir, warehouse.root)
-    assert_same_rows(fetch(warehouse.read("texts_merged")), awkward.sql(statement("merged_texts")))
+        merged = loading.text_insert_job(spark, awkward.dir, warehouse.root)
+    assert_same_rows(fetch(merged), awkward.sql(statement("merged_texts")))
     expected = [
         {"insert_no": row["insert_no"], "broken_constraint": "NOT NULL" if row["id"] is None else "PRIMARY KEY"}
         for row in awkward.sql(statement("insert_outcomes"))
         if row["status"] != "inserted"
     ]
-    quarantine = warehouse.read("texts_merged", "quarantine")
+    quarantine = warehouse.read("texts_merged_quarantine")
     assert_same_rows(fetch(quarantine.select("insert_no", "broken_constraint")), expected)
