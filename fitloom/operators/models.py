@@ -31,9 +31,8 @@ def training_summary(
 
     Rows used come from the model, so of the source only the row count is read.
     """
-    counts = model.selectExpr("1L AS groups", f"`{rows_used}` AS used", "0L AS seen").union(
-        source.selectExpr("0L", "0L", "1L")
-    )
+    fitted = model.selectExpr("count(*) AS groups", f"sum({quoted(rows_used)}) AS used", "0L AS seen")
+    counts = fitted.union(source.selectExpr("0L", "0L", "count(*)"))
     return counts.selectExpr(
         f"{string_sql(method)} AS method",
         f"{string_sql(formula.label) if formula else 'string(NULL)'} AS label",

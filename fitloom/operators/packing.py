@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from fitloom.functions.sql_text import quoted
 
 CHUNK_ROWS = 1_000
+# Spark reads thousands of rows of a row group at once, which for long arrays takes hundreds of megabytes.
+PACKED_FILE_OPTIONS = {"parquet.block.row.count.limit": 250}
 
 
 def pack(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom.operators.formula import Formula
 from fitloom.operators.linear import fit_linear
 from fitloom.operators.numbering import Numbered, number_stored
-from fitloom.operators.packing import pack
+from fitloom.operators.packing import PACKED_FILE_OPTIONS, pack
 from fitloom.operators.resampling import Bags, draw_bags, draw_indices, sample_rows, take_rows
 from fitloom.plans.tables import series_table
 from fitloom.runtime import concurrently
@@ -115,7 +115,7 @@ def full_size_packed_bags_job(
     pairs, warehouse = number_stored(load(spark, data_dir, "xy_pairs")), Warehouse(spark, output_dir)
     draws = draw_bags(pairs.rows, Bags.full_size(pairs, num_bags, seed))
     packed = pack(draws, _DRAWN, by=["groupnum"], position="draw_no")
-    return warehouse.replace("xy_full_bags", packed, partition_by=["groupnum"])
+    return warehouse.replace("xy_full_bags", packed, partition_by=["groupnum"], options=PACKED_FILE_OPTIONS)
 
 
 def bag_regressions(

@@ -11,7 +11,7 @@ from fitloom.operators.evaluation import error_summary, percentiles, top_ranked
 from fitloom.operators.formula import Formula
 from fitloom.operators.models import term_report
 from fitloom.operators.numbering import number_stored
-from fitloom.operators.packing import pack
+from fitloom.operators.packing import PACKED_FILE_OPTIONS, pack
 from fitloom.operators.resampling import sample_rows
 from fitloom.operators.validation import assign_folds, cross_validate_linear
 from fitloom.plans.tables import CENSUS_ANSWERS
@@ -113,7 +113,7 @@ def sampled_regression(
 
 def _fit_packed(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     packed = pack(number_stored(load(spark, data_dir, "census")).rows, CENSUS_ANSWERS)
-    stored = Warehouse(spark, output_dir).replace("census_packed", packed)
+    stored = Warehouse(spark, output_dir).replace("census_packed", packed, options=PACKED_FILE_OPTIONS)
     return linear.fit_linear_packed(stored, EARNINGS)
 
 

@@ -13,7 +13,7 @@ from fitloom.operators.numbering import (
     number_stored,
     number_within_groups,
 )
-from fitloom.operators.packing import pack
+from fitloom.operators.packing import PACKED_FILE_OPTIONS, pack
 from fitloom.sources.layout import place_by_key, sort_rows
 from fitloom.sources.tables import load, load_all, series
 from fitloom.sources.warehouse import Warehouse
@@ -106,8 +106,8 @@ def round_robin_groups(spark: SparkSession, data_dir: str, num_groups: int = 15)
 
 def pack_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the house columns as aligned arrays of bounded length, for functions of whole columns."""
-    houses = number_stored(load(spark, data_dir, "houses")).rows
-    return Warehouse(spark, output_dir).replace("houses_packed", pack(houses, HOUSE_MEASURES))
+    packed = pack(number_stored(load(spark, data_dir, "houses")).rows, HOUSE_MEASURES)
+    return Warehouse(spark, output_dir).replace("houses_packed", packed, options=PACKED_FILE_OPTIONS)
 
 
 def pack_by_district(spark: SparkSession, data_dir: str) -> DataFrame:

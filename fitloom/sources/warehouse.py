@@ -58,17 +58,17 @@ class Warehouse:
         rows: DataFrame,
         *,
         partition_by: Sequence[str] = (),
-        max_rows_per_file: int = 0,
+        options: Mapping[str, object] | None = None,
         **companions: DataFrame | Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
         """Create or replace a table and give it back as stored.
 
-        `companions`, such as a model's summary, come into force together with the rows. Each is a
-        DataFrame, or a function that derives one from the stored rows.
+        `options` go to the Parquet writer. `companions`, such as a model's summary, come into force
+        together with the rows. Each is a DataFrame, or a function that derives one from the stored rows.
         """
-        writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
-        if max_rows_per_file:
-            writer = writer.option("maxRecordsPerFile", max_rows_per_file)
+        writer = rows.write.options(**options or {})
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         folder = self._next_folder(name, "replace")
         parts = {part: table for part, table in companions.items() if isinstance(table, DataFrame)}
         writers = {ROWS: writer, **{part: table.write for part, table in parts.items()}}

@@ -27,7 +27,7 @@ def arrivals(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
     if file_system.getFileStatus(path).isFile():
         pieces = f"{name}_arrivals"
         if not warehouse.exists(pieces):
-            warehouse.replace(pieces, table, max_rows_per_file=math.ceil(table.count() / NUM_BATCHES))
+            warehouse.replace(pieces, table, options={"maxRecordsPerFile": math.ceil(table.count() / NUM_BATCHES)})
         table, [folder] = warehouse.read(pieces), warehouse.locations(pieces)
     per_batch = min(MAX_FILES_PER_BATCH, max(1, (len(table.inputFiles()) + 1) // NUM_BATCHES))
     # By default Spark skips a file that is dated a week before the newest one it has seen.
