@@ -18,8 +18,9 @@ from fitloom.sources.warehouse import Warehouse
 class KeyedTable:
     """For each new `key`, the request with the lowest `order` wins, even if it arrives last.
 
-    The starting rows, which never change, are stored apart from the winning requests, so a batch
-    never rewrites them. A log of request numbers and keys tells what became of each request.
+    The starting rows never change and are stored apart. Winning requests are appended, and are
+    rewritten only by a batch that displaces one. A log of request numbers and keys tells what
+    became of each request.
     """
 
     warehouse: Warehouse
@@ -34,26 +35,9 @@ class KeyedTable:
 
     def insert(self, requests: DataFrame) -> None:
         """Merge requests into the table in one step. Repeating a request changes nothing."""
-        warehouse, asked = self.warehouse, requests.select(self.key).distinct()
-        # Stored rows are first cut down to the requested keys, so a small batch shuffles none of them.
-        taken = warehouse.read(self._start).select(self.key).join(asked, self.key, "semi")
-
-        def winners(rivals: DataFrame) -> DataFrame:
-            return first_per_key(rivals, self.key, self.order).join(taken, self.key, "anti")
-
-        if warehouse.exists(self._admitted):
-            earlier = warehouse.read(self._admitted)
-            contested = earlier.join(asked, self.key, "semi").unionByName(requests)
-            admitted = earlier.join(asked, self.key, "anti").unionByName(winners(contested))
-        else:
-            admitted = winners(requests)
-        log = warehouse.append if warehouse.exists(self._log) else warehouse.replace
-        writes = [
-            partial(warehouse.replace, self._admitted, admitted),
-            partial(log, self._log, requests.select(self.order, self.key)),
-        ]
-        concurrently(warehouse.spark, writes)
-        warehouse.drop_superseded(self._admitted)
+        log = partial(self._add, self._log, requests.select(self.order, self.key))
+        concurrently(self.warehouse.spark, [partial(self._admit, requests), log])
+        self.warehouse.drop_superseded(self._admitted)
 
     def rows(self) -> DataFrame:
         """The table as it stands, which never holds a null or repeated key."""
@@ -75,6 +59,25 @@ class KeyedTable:
         """One row per request so far: its order, its key and its present `status`."""
         return self.with_status(self._requests(self._log).select(self.order, self.key).distinct())
 
+    def _admit(self, requests: DataFrame) -> None:
+        warehouse, key = self.warehouse, self.key
+        asked = requests.groupBy(key).agg(F.min(self.order).alias("_asked"))
+        # Stored keys are first cut down to the requested ones, so a small batch shuffles none of them.
+        taken = warehouse.read(self._start).select(key).join(asked, key, "semi")
+        new = first_per_key(requests, key, self.order).join(taken, key, "anti")
+        if warehouse.exists(self._admitted):
+            earlier = warehouse.read(self._admitted)
+            contested = earlier.join(asked, key).select(key, (F.col(self.order) <= F.col("_asked")).alias("_holds"))
+            new, displaced = new.join(contested.where("_holds"), key, "anti"), contested.where("NOT _holds")
+            if not displaced.isEmpty():
+                warehouse.replace(self._admitted, earlier.join(displaced, key, "anti").unionByName(new))
+                return
+        self._add(self._admitted, new)
+
+    def _add(self, table: str, rows: DataFrame) -> None:
+        write = self.warehouse.append if self.warehouse.exists(table) else self.warehouse.replace
+        write(table, rows)
+
     def _requests(self, table: str) -> DataFrame:
         """A stored table of requests, which is empty until the first batch."""
         if self.warehouse.exists(table):

@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.draws import derive_seed, random_index
+from fitloom.functions.sql_text import quoted
 from fitloom.operators.numbering import Numbered, number_any
+from fitloom.operators.packing import CHUNK_ROWS
 from fitloom.runtime import spread, stage
 from fitloom.solvers.columnar import to_lists, with_columns
 
@@ -86,7 +88,8 @@ class Bags:
 
     Rows form blocks, and each bag's draws are halved down a tree over the blocks by binomial
     variates seeded with the tree node (Sanders et al., "Efficient parallel random sampling",
-    2018). Tasks thus agree on every block's share without talking to each other.
+    2018). Tasks thus agree on every block's share without talking to each other. A block is drawn
+    as a whole, so rows should lie in order of `rownum`, as numbering leaves them.
     """
 
     num_rows: int
@@ -127,6 +130,12 @@ class Bags:
                     earlier + counts[:, :offset].sum(axis=1),
                 )
 
+    def drawn(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+        """For each run and each bag that draws from it: the bag, its earlier draws, and the rows drawn."""
+        for run, counts, earlier in self.counted(batches):
+            for bag in np.flatnonzero(counts.any(axis=1)):
+                yield bag, earlier[bag], run.take(np.repeat(np.arange(len(run)), counts[bag]))
+
     def _draw_block(self, block: int) -> tuple[np.ndarray, np.ndarray]:
         def rows_between(first: int, last: int) -> int:
             return min(last * self.block_rows, self.num_rows) - first * self.block_rows
@@ -155,18 +164,39 @@ def draw_bags(rows: DataFrame, bags: Bags) -> DataFrame:
     Draws depend on `rownum` alone, so equally numbered tables give bags that agree.
     """
 
-    def repeat_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run, counts, earlier in bags.counted(batches):
-            for bag in range(bags.num_bags):
-                drawn = np.repeat(np.arange(len(run)), counts[bag])
-                yield with_columns(
-                    run.take(drawn),
-                    groupnum=pa.array(np.full(len(drawn), bag, np.int32)),
-                    draw_no=pa.array(np.arange(1, len(drawn) + 1) + earlier[bag]),
-                )
+    def list_draws(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bag, earlier, drawn in bags.drawn(batches):
+            groupnum, draw_no = np.full(len(drawn), bag, np.int32), earlier + 1 + np.arange(len(drawn))
+            yield with_columns(drawn, groupnum=pa.array(groupnum), draw_no=pa.array(draw_no))
+
+    return bags.spread(rows).mapInArrow(list_draws, f"{rows.schema.toDDL()}, groupnum int, draw_no bigint")
+
 
-    schema = f"{rows.schema.toDDL()}, groupnum int, draw_no bigint"
-    return bags.spread(rows).mapInArrow(repeat_rows, schema)
+def draw_packed_bags(rows: DataFrame, bags: Bags, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """The draws of `draw_bags` as `pack` would give them by bag, without a row per draw in between.
+
+    Tasks cut their draws into arrays at the chunk limits, and only those arrays are shuffled.
+    """
+
+    def cut_draws(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bag, earlier, drawn in bags.drawn(batches):
+            chunks = np.arange(earlier // chunk_rows, (earlier + len(drawn) - 1) // chunk_rows + 1)
+            limits = pa.array(np.r_[0, chunks[1:] * chunk_rows - earlier, len(drawn)], pa.int32())
+            arrays = [pa.ListArray.from_arrays(limits, column) for column in drawn.columns]
+            names = ["groupnum", "chunk_no", *drawn.schema.names]
+            yield pa.record_batch([np.full(len(chunks), bag, np.int32), chunks, *arrays], names)
+
+    columns = [quoted(name) for name in rows.columns]
+    arrays = ", ".join(f"{column} array<{kind}>" for column, (_, kind) in zip(columns, rows.dtypes))
+    return (
+        bags.spread(rows)
+        .mapInArrow(cut_draws, f"groupnum int, chunk_no bigint, {arrays}")
+        .repartition("groupnum", "chunk_no")
+        .groupBy("groupnum", "chunk_no")
+        .agg(F.collect_list(F.struct(*columns)).alias("_pieces"))
+        .selectExpr("groupnum", "chunk_no", *[f"flatten(_pieces.{column}) AS {column}" for column in columns])
+        .selectExpr("groupnum", "chunk_no", "array_size(rownum) AS num_rows", *columns)
+    )
 
 
 def with_draw_counts(rows: DataFrame, bags: Bags) -> DataFrame:

@@ -10,7 +10,7 @@ from fitloom.operators.formula import Formula
 from fitloom.operators.linear import fit_linear
 from fitloom.operators.numbering import Numbered, number_stored
 from fitloom.operators.packing import PACKED_FILE_OPTIONS, pack
-from fitloom.operators.resampling import Bags, draw_bags, draw_indices, sample_rows, take_rows
+from fitloom.operators.resampling import Bags, draw_bags, draw_indices, draw_packed_bags, sample_rows, take_rows
 from fitloom.plans.tables import series_table
 from fitloom.runtime import concurrently
 from fitloom.sources.tables import load, series
@@ -45,9 +45,9 @@ def bootstrap_sample_job(
 ) -> DataFrame:
     """Store one sample with replacement of exactly the table's size, and a packed copy of it."""
     pairs, warehouse = number_stored(load(spark, data_dir, "xy_pairs")), Warehouse(spark, output_dir)
-    draws = draw_bags(pairs.rows, Bags.full_size(pairs, 1, seed))
-    packed = pack(draws, _DRAWN, position="draw_no")
-    return warehouse.replace("xy_sample", draws.select(*_DRAWN), packed=packed)
+    bag = Bags.full_size(pairs, 1, seed)
+    sample, packed = draw_bags(pairs.rows, bag), draw_packed_bags(pairs.rows, bag)
+    return warehouse.replace("xy_sample", sample.select(*_DRAWN), packed=packed.drop("groupnum"))
 
 
 def bootstrap_bags_job(
@@ -113,8 +113,7 @@ def full_size_packed_bags_job(
 ) -> DataFrame:
     """Store full-size bags as aligned arrays, a folder per bag, in chunks so that any size fits."""
     pairs, warehouse = number_stored(load(spark, data_dir, "xy_pairs")), Warehouse(spark, output_dir)
-    draws = draw_bags(pairs.rows, Bags.full_size(pairs, num_bags, seed))
-    packed = pack(draws, _DRAWN, by=["groupnum"], position="draw_no")
+    packed = draw_packed_bags(pairs.rows, Bags.full_size(pairs, num_bags, seed))
     return warehouse.replace("xy_full_bags", packed, partition_by=["groupnum"], options=PACKED_FILE_OPTIONS)
 
 

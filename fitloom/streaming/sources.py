@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.runtime import hadoop_path
-from fitloom.sources.tables import load, table_source
+from fitloom.sources.tables import CATALOG_PREFIX, load, table_source
 from fitloom.sources.warehouse import Warehouse
 
 # A backlog is worked off in about this many batches, or in more if it has very many files.
@@ -22,14 +22,21 @@ def arrivals(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
     table in one file cannot be streamed, so it is cut into pieces in the warehouse, once.
     """
     spark = warehouse.spark
-    table, folder = load(spark, data_dir, name), table_source(data_dir, name)
-    file_system, path = hadoop_path(spark, folder)
-    if file_system.getFileStatus(path).isFile():
+    table, source = load(spark, data_dir, name), table_source(data_dir, name)
+    in_catalog = source.startswith(CATALOG_PREFIX)
+    if not in_catalog and _is_file(spark, source):
         pieces = f"{name}_arrivals"
         if not warehouse.exists(pieces):
             warehouse.replace(pieces, table, options={"maxRecordsPerFile": math.ceil(table.count() / NUM_BATCHES)})
-        table, [folder] = warehouse.read(pieces), warehouse.locations(pieces)
+        table, [source] = warehouse.read(pieces), warehouse.locations(pieces)
     per_batch = min(MAX_FILES_PER_BATCH, max(1, (len(table.inputFiles()) + 1) // NUM_BATCHES))
     # By default Spark skips a file that is dated a week before the newest one it has seen.
     reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
-    return reader.schema(table.schema).parquet(folder)
+    if in_catalog:
+        return reader.table(source.removeprefix(CATALOG_PREFIX))
+    return reader.schema(table.schema).parquet(source)
+
+
+def _is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = hadoop_path(spark, location)
+    return file_system.getFileStatus(path).isFile()

@@ -6,10 +6,10 @@ import pytest
 
 from fitloom.operators.bagging import bag_statistics, fit_linear_bags, fit_logistic_bags
 from fitloom.operators.formula import Formula
-from fitloom.operators.resampling import Bags, draw_bags, sample_rows, with_draw_counts
+from fitloom.operators.resampling import Bags, draw_bags, draw_packed_bags, sample_rows, with_draw_counts
 from fitloom.sources.tables import series
 from tests.support import brute_force as bf
-from tests.support.compare import assert_same_rows, assert_uniform, column, fetch, grouped
+from tests.support.compare import assert_full_chunks, assert_same_rows, assert_uniform, column, fetch, grouped, unpacked
 
 
 def numbered(spark, size):
@@ -27,6 +27,15 @@ def test_bags_have_their_exact_size_across_blocks_in_any_layout(spark, configure
     assert_same_rows(fetch(draw_bags(rows.repartition(7), bags)), drawn)
 
 
+def test_packed_bags_hold_the_same_draws_in_the_same_chunks(spark):
+    rows, bags = numbered(spark, 20_000).selectExpr("rownum", "nullif(x, 100) AS x"), Bags(20_000, 3, 2_050)
+    chunks = fetch(draw_packed_bags(rows, bags, chunk_rows=100))
+    for own in grouped(chunks, "groupnum").values():
+        assert_full_chunks(own, 2_050, 100)
+    listed = draw_bags(rows, bags).selectExpr("groupnum", "(draw_no - 1) div 100 AS chunk_no", "rownum", "x")
+    assert_same_rows(unpacked(chunks, ["rownum", "x"], ["groupnum", "chunk_no"]), fetch(listed))
+
+
 def test_blocks_of_a_huge_table_agree_on_their_shares():
     bags = Bags(num_rows=10**13, num_bags=3, bag_size=10**13)
     tail = pa.record_batch({"rownum": np.arange(10**13 - 50_000, 10**13) + 1})

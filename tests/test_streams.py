@@ -81,6 +81,13 @@ def test_a_restart_splits_only_the_new_files_and_agrees_with_the_batch_split(spa
     assert_same_rows(found, fetch(splits.seeded_split_job(spark, awkward.dir).drop("random")))
 
 
+def test_a_catalog_table_is_streamed_in_place(spark, awkward, tmp_path):
+    spark.sql(f"CREATE DATABASE clinic LOCATION '{tmp_path}'")
+    spark.read.parquet(f"{awkward.dir}/patients.parquet").repartition(2).write.saveAsTable("clinic.patients")
+    found = streams.stream_seeded_split(spark, "catalog:clinic")
+    assert_same_rows(fetch(found.drop("train_test")), awkward.rows("patients"))
+
+
 def test_an_earlier_request_that_arrives_last_displaces_the_accepted_one(spark, warehouse, tmp_path, run_with_a_stop):
     landing = Tables.write(tmp_path / "landing", texts=[(1, "stored")])
     table = KeyedTable(warehouse, "texts_live", "id", "insert_no")
