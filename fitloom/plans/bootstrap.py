@@ -114,7 +114,9 @@ def full_size_packed_bags_job(
     """Store full-size bags as aligned arrays, a folder per bag, in chunks so that any size fits."""
     pairs, warehouse = number_stored(load(spark, data_dir, "xy_pairs")), Warehouse(spark, output_dir)
     packed = draw_packed_bags(pairs.rows, Bags.full_size(pairs, num_bags, seed))
-    return warehouse.replace("xy_full_bags", packed, partition_by=["groupnum"], options=PACKED_FILE_OPTIONS)
+    # Drawn rows seldom repeat within a row group, so building dictionaries would be wasted work.
+    options = {**PACKED_FILE_OPTIONS, "parquet.enable.dictionary": False}
+    return warehouse.replace("xy_full_bags", packed, partition_by=["groupnum"], options=options)
 
 
 def bag_regressions(
