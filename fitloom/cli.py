@@ -6,6 +6,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -35,6 +36,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or save its result."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
@@ -43,6 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     action = _job_action(parser, arguments) if arguments.command == "run" else _train_action(parser, arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("fitloom").setLevel(logging.INFO)
     result = action(build_session(arguments.master))
     if arguments.save:
         result.write.parquet(arguments.save)

@@ -12,10 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fitloom.functions.sql_text import quoted
+
 ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
+    """The column itself, or the one with this name."""
     return F.col(column) if isinstance(column, str) else column
 
 
@@ -36,6 +39,7 @@ def array_total(first: ColumnOrName, second: ColumnOrName) -> Column:
 
 
 def array_mean(array: ColumnOrName) -> Column:
+    """The mean of the elements; null if there are none."""
     return F.try_divide(array_sum(array), F.array_size(F.array_compact(array)))
 
 
@@ -88,4 +92,4 @@ def is_complete_vector(array: ColumnOrName, width: int) -> Column:
 
 def vector_mean(array: str, width: int) -> Column:
     """Aggregate: the mean of arrays of `width` numbers, place by place."""
-    return F.expr(f"array({', '.join(f'avg(`{array}`[{at}])' for at in range(width))})")
+    return F.expr(f"array({', '.join(f'avg({quoted(array)}[{at}])' for at in range(width))})")

@@ -10,14 +10,17 @@ from collections.abc import Iterable
 
 
 def quoted(name: str) -> str:
+    """An identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def string_sql(text: str) -> str:
+    """A string constant."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def strings_sql(texts: Iterable[str]) -> str:
+    """A constant array of strings, which may be empty."""
     return f"CAST(array({', '.join(map(string_sql, texts))}) AS array<string>)"
 
 

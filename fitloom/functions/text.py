@@ -24,7 +24,7 @@ def word_tokens(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(separated.otherwise(text), F.lit(f"{_WORD}|{_SYMBOL}"), 0)
 
 
-def coordinate_text(x: ColumnOrName, y: ColumnOrName) -> Column:
-    """`(x, y)`, each number printed as its type prints; null if either is."""
-    x, y = as_column(x).cast("string"), as_column(y).cast("string")
+def coordinate_text(x: ColumnOrName, y: ColumnOrName, decimals: int = 0) -> Column:
+    """`(x, y)` in plain digits with `decimals` places; null if either number is null or not finite."""
+    x, y = (as_column(number).try_cast(f"decimal(38, {decimals})").cast("string") for number in (x, y))
     return F.concat(F.lit("("), x, F.lit(", "), y, F.lit(")"))

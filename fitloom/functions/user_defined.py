@@ -15,26 +15,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from fitloom.functions.sql_text import quoted
+
 BatchFunction = Callable[..., pa.Array | Sequence]
 
 
-def define_function(
-    spark: SparkSession, name: str, function: BatchFunction, arguments: str, returns: str
-) -> None:
+def define_function(spark: SparkSession, name: str, function: BatchFunction, arguments: str, returns: str) -> None:
     """Define a function with one result per row, callable by `name` in any SQL expression.
 
     `arguments` reads like "x double, y array<double>" and `returns` is a type such as "string".
     """
     call = _register_batches(spark, name, function, arguments, DataType.fromDDL(returns))
     spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`({arguments})"
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {quoted(name)}({arguments})"
         f" RETURNS {returns} RETURN {call}"
     )
 
 
-def define_table_function(
-    spark: SparkSession, name: str, function: BatchFunction, arguments: str, record: str
-) -> None:
+def define_table_function(spark: SparkSession, name: str, function: BatchFunction, arguments: str, record: str) -> None:
     """Define a function that gives a list of records per row, for `LATERAL name(...)` in SQL.
 
     `record` declares the fields, as in "word string, pos string".
@@ -42,17 +40,15 @@ def define_table_function(
     records = DataType.fromDDL(f"array<struct<{record}>>")
     call = _register_batches(spark, name, function, arguments, records)
     spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`({arguments})"
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {quoted(name)}({arguments})"
         f" RETURNS TABLE({record}) RETURN SELECT inline({call})"
     )
 
 
-def apply_table_function(
-    rows: DataFrame, name: str, arguments: Sequence[str], keep: Sequence[str] = ()
-) -> DataFrame:
+def apply_table_function(rows: DataFrame, name: str, arguments: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The `keep` columns of each row beside the fields of every record that the function gives."""
-    columns = ", ".join([*[f"source.`{column}`" for column in keep], "records.*"])
-    call = f"`{name}`({', '.join(f'source.`{column}`' for column in arguments)})"
+    columns = ", ".join([*[f"source.{quoted(column)}" for column in keep], "records.*"])
+    call = f"{quoted(name)}({', '.join(f'source.{quoted(column)}' for column in arguments)})"
     query = f"SELECT {columns} FROM {{rows}} source, LATERAL {call} records"
     return rows.sparkSession.sql(query, rows=rows)
 
@@ -66,9 +62,7 @@ def row_by_row(function: Callable) -> BatchFunction:
     return on_batch
 
 
-def _register_batches(
-    spark: SparkSession, name: str, function: BatchFunction, arguments: str, result: DataType
-) -> str:
+def _register_batches(spark: SparkSession, name: str, function: BatchFunction, arguments: str, result: DataType) -> str:
     """Register the Arrow side of a function and give the SQL that calls it."""
     arrow_type = to_arrow_type(result)
 
@@ -78,4 +72,4 @@ def _register_batches(
 
     spark.udf.register(f"{name}_batches", F.arrow_udf(on_batch, result))
     names = DataType.fromDDL(f"struct<{arguments}>").names
-    return f"`{name}_batches`({', '.join(f'`{argument}`' for argument in names)})"
+    return f"`{name}_batches`({', '.join(map(quoted, names))})"

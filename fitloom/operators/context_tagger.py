@@ -41,6 +41,7 @@ class Tagger(NamedTuple):
 
     @classmethod
     def read(cls, warehouse: Warehouse, name: str) -> Tagger:
+        """The tagger that was stored under `name`."""
         return cls(warehouse.read(name, "tags"), warehouse.read(name))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.sql_text import numbers_sql
+from fitloom.functions.sql_text import numbers_sql, quoted
 
 
 def error_summary(scored: DataFrame, by: Sequence[str] = (), *extra: Column) -> DataFrame:
@@ -38,7 +38,7 @@ def percentiles(
     shares = numbers_sql([percent / 100 for percent in percents])
     summed = rows.groupBy(*by).agg(
         F.count(column).alias("num_rows"),
-        F.expr(f"approx_percentile(`{column}`, {shares}, {accuracy}) AS _values"),
+        F.expr(f"approx_percentile({quoted(column)}, {shares}, {accuracy}) AS _values"),
     )
     pairs = F.inline(F.arrays_zip(F.lit(list(percents)), "_values")).alias("pct", column)
     return summed.select(*by, "num_rows", pairs).select(*by, "pct", "num_rows", column)
@@ -100,6 +100,7 @@ def ranking_quality(classified: DataFrame, label: str) -> DataFrame:
         .selectExpr("*", "0.5D * positives * negatives AS wins", "spark_partition_id() AS band")
     )
     per_band = _pool_ranked(per_score, ["band"], "log_odds")
+    # This last window has no partition key, but sees only one row per shuffle partition.
     return _pool_ranked(per_band, [], "band").selectExpr(
         "coalesce(positives + negatives, 0) AS num_rows",
         "try_divide(wins, double(positives) * negatives) AS auc",

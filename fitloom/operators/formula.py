@@ -47,18 +47,22 @@ class Formula:
 
     @property
     def width(self) -> int:
+        """The number of features."""
         return len(self.features)
 
     @property
     def terms(self) -> list[str]:
+        """The names that go with the coefficients."""
         return [INTERCEPT, *self.features]
 
     def has_features(self) -> Column:
+        """True for rows that can be scored, else false or null."""
         if self.array:
             return is_complete_vector(F.expr(self.vector_sql()), self.width)
         return F.expr(" AND ".join(map(_finite_sql, self.features)))
 
     def usable(self) -> Column:
+        """True for rows that can be learnt from, else false or null."""
         return self.has_features() & F.expr(_finite_sql(self.label))
 
     def usable_binary(self) -> Column:

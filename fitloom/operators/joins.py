@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
+from fitloom.functions.sql_text import quoted
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 _MAX_HOT_KEYS = 10_000
 _ROW_OVERHEAD_BYTES = 32
@@ -16,7 +18,7 @@ _ROW_OVERHEAD_BYTES = 32
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named `keys`, with null matching null. The result has the left side's keys."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    matches = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -37,7 +39,7 @@ def lookup(
     if total is None or total <= budget:
         return join_on(rows, F.broadcast(table), keys, "left")
 
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     commonest = (
         rows.groupBy(F.expr(key_hash))
         .count()
@@ -53,11 +55,11 @@ def lookup(
 def _bytes_sql(field: StructField) -> str:
     match field.dataType:
         case StringType() | BinaryType():
-            payload = f"octet_length(`{field.name}`)"
+            payload = f"octet_length({quoted(field.name)})"
         case ArrayType(elementType=NumericType()):
-            payload = f"16 + 8 * array_size(`{field.name}`)"
+            payload = f"16 + 8 * array_size({quoted(field.name)})"
         case AtomicType():
             return "8"
         case _:
-            payload = f"2 * octet_length(to_json(`{field.name}`))"
+            payload = f"2 * octet_length(to_json({quoted(field.name)}))"
     return f"8 + coalesce({payload}, 0)"

@@ -6,6 +6,7 @@ cluster. Several runs, such as one per k, share their passes.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -31,6 +32,8 @@ _CLUSTERS = (
     " num_iterations int"
 )
 
+_log = logging.getLogger(__name__)
+
 
 class TooFewPoints(ValueError):
     """There are fewer distinct points than clusters."""
@@ -55,9 +58,7 @@ class Tally(NamedTuple):
     sums: np.ndarray
 
 
-def usable_points(
-    rows: DataFrame, vector: ColumnOrName, width: int, prepare: Prepare = np.asarray
-) -> VectorBlocks:
+def usable_points(rows: DataFrame, vector: ColumnOrName, width: int, prepare: Prepare = np.asarray) -> VectorBlocks:
     """The vectors of exactly `width` finite numbers, to be clustered inside a `with` block.
 
     `prepare` may rescale them, a matrix at a time.
@@ -140,9 +141,9 @@ class KMeans:
 
     def _advance(self, run: Run, tally: Tally) -> Run:
         centres = self.geometry.recentre(run.centres, tally.sums, tally.sizes)
-        settled = tally.arrivals.sum() / max(tally.sizes.sum(), 1) < self.min_moved
-        count = run.num_iterations + 1
-        return Run(centres, run.centres, tally.sizes, count, bool(settled) or count >= self.max_iterations)
+        moved, count = float(tally.arrivals.sum() / max(tally.sizes.sum(), 1)), run.num_iterations + 1
+        _log.info("k = %d, iteration %d: a share of %.4f changed cluster", len(centres), count, moved)
+        return Run(centres, run.centres, tally.sizes, count, moved < self.min_moved or count >= self.max_iterations)
 
     def _cluster(self, points: VectorBlocks, starts: Sequence[np.ndarray]) -> DataFrame:
         runs = [Run(centres) for centres in starts]

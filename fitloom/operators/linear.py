@@ -28,9 +28,7 @@ _STATISTICS = (
 )
 
 
-def fit_linear(
-    rows: DataFrame, formula: Formula, by: Sequence[str] = (), exact_fit_share: float = 0.0
-) -> DataFrame:
+def fit_linear(rows: DataFrame, formula: Formula, by: Sequence[str] = (), exact_fit_share: float = 0.0) -> DataFrame:
     """One model per group with a usable row; null is a group too.
 
     No group stops the fit. Collinear terms get the shortest coefficient vector, intercept included.
@@ -72,16 +70,12 @@ def solve_moments(summed: DataFrame, formula: Formula, exact_fit_share: float =
     )
 
 
-def predict(
-    rows: DataFrame, model: DataFrame, formula: Formula, by: Sequence[str] = ()
-) -> DataFrame:
+def predict(rows: DataFrame, model: DataFrame, formula: Formula, by: Sequence[str] = ()) -> DataFrame:
     """Add `predict`, which is null where a feature or the model is missing."""
     return with_score(rows, model, formula, "predict", by)
 
 
-def with_residuals(
-    rows: DataFrame, model: DataFrame, formula: Formula, by: Sequence[str] = ()
-) -> DataFrame:
+def with_residuals(rows: DataFrame, model: DataFrame, formula: Formula, by: Sequence[str] = ()) -> DataFrame:
     """Add `predict`, and `residual`: the label minus the prediction."""
     residual = F.expr(f"double({formula.label}) - predict")
     return predict(rows, model, formula, by).withColumn("residual", residual)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -30,6 +31,8 @@ STATISTICS = (
 )
 _MAX_LOCAL_NUMBERS = 250_000
 
+_log = logging.getLogger(__name__)
+
 
 def fit_logistic(
     rows: DataFrame, formula: Formula, *, max_iterations: int = MAX_ITERATIONS, discrete: bool = False
@@ -45,13 +48,13 @@ def fit_logistic(
         fit = fit_by_passes(usable, formula, max_iterations=max_iterations)
     else:
         fit = maximise_likelihood(partial(likelihood_sums, counts), 1, formula.width, max_iterations)
+    if not fit.converged[0]:
+        _log.warning("the fit of %s did not converge; the features may separate the labels", formula.label)
     num_rows, [model] = int(np.rint(fit.num_rows[0])), pa.table(model_columns(fit, formula)).to_pylist()
     return local_frame(spark, [(num_rows, *model.values())] if num_rows else [], f"num_rows bigint, {STATISTICS}")
 
 
-def train_logistic(
-    source: DataFrame, warehouse: Warehouse, name: str, formula: Formula, **options
-) -> DataFrame:
+def train_logistic(source: DataFrame, warehouse: Warehouse, name: str, formula: Formula, **options) -> DataFrame:
     """Fit with the options of `fit_logistic`, and replace model table `name` and its summary."""
     return store_model(warehouse, name, fit_logistic(source, formula, **options), source, METHOD, formula)
 
@@ -76,9 +79,7 @@ def fit_by_passes(
         return maximise_likelihood(evaluate, num_groups, formula.width, max_iterations, penalty)
 
 
-def classify(
-    rows: DataFrame, model: DataFrame, formula: Formula, by: Sequence[str] = ()
-) -> DataFrame:
+def classify(rows: DataFrame, model: DataFrame, formula: Formula, by: Sequence[str] = ()) -> DataFrame:
     """Add `log_odds`, `probability` and `predicted`, which is true above a probability of 0.5."""
     return with_score(rows, model, formula, "log_odds", by).withColumns(
         {"probability": F.expr("1 / (1 + exp(-log_odds))"), "predicted": F.expr("log_odds > 0")}
@@ -96,6 +97,7 @@ def max_local_cases(formula: Formula) -> int:
 
 
 def sums_per_group(formula: Formula) -> int:
+    """How many numbers `likelihood_sums` gives for one group."""
     return 1 + (formula.width + 1) * (formula.width + 2)
 
 

@@ -58,10 +58,10 @@ class GroupedLogistic:
         usable = rows.where(self.formula.usable_binary())
         cases = usable.selectExpr(*map(quoted, self.by), f"double({self.weight}) AS _weight", *columns)
         oversized = self._grouped(cases, "count(*) AS _size").where(f"_size > {max_local_cases(self.formula)}")
-        if oversized.isEmpty():
+        large = number_any(oversized.drop("_size"))
+        if not large.size:
             return self._fit_in_tasks(cases)
 
-        large = number_any(oversized.drop("_size"))
         marked = lookup(cases, large.rows.drop("num_rows"), self.by)
         small = self._fit_in_tasks(marked.where("rownum IS NULL").select(*cases.columns))
         return small.unionByName(self._fit_by_passes(marked.where("_fitted"), large))

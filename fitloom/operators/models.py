@@ -68,9 +68,7 @@ def coefficients(model: DataFrame) -> list[float] | None:
     return found[0].coef if found else None
 
 
-def with_score(
-    rows: DataFrame, model: DataFrame, formula: Formula, name: str, by: Sequence[str] = ()
-) -> DataFrame:
+def with_score(rows: DataFrame, model: DataFrame, formula: Formula, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the linear score of each row under the model of its group, as column `name`.
 
     A single model becomes constants in the expression, so it needs no join and works on streams.

@@ -7,6 +7,7 @@ makes that a row number, with no shuffle, and the same on every evaluation and r
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -32,17 +33,9 @@ class Numbered(NamedTuple):
 
 def number_stored(table: DataFrame) -> Numbered:
     """Number a table as read from Parquet, in stored order. Columns may have been selected."""
-    files = (
-        table.selectExpr(_FILE, "_metadata.file_path", "_metadata.row_index")
-        .groupBy("_file", "file_path")
-        .agg(F.expr("count(*) AS num_rows"), F.expr("max(row_index) + 1 AS extent"))
-        .collect()
-    )
-    if any(file.num_rows != file.extent for file in files):
-        raise ValueError("rows were dropped or added after reading; use number_any")
-    files.sort(key=lambda file: _natural_order(file.file_path))
-    *starts, end = accumulate((file.num_rows for file in files), initial=1)
-    first_rownums = [(file["_file"], start) for file, start in zip(files, starts)] or [(0, 1)]
+    files = _rows_per_file(table)
+    *starts, end = accumulate(files.values(), initial=1)
+    first_rownums = list(zip(files, starts)) or [(0, 1)]
 
     placed = table.selectExpr("*", _FILE, "_metadata.row_index AS _place")
     if len(files) <= _MAX_INLINED_FILES:
@@ -75,9 +68,7 @@ def cut_into_slices(numbered: Numbered, num_slices: int) -> DataFrame:
     return numbered.rows.withColumn("slice_no", slice_no).drop("rownum")
 
 
-def number_within_groups(
-    table: DataFrame, by: Sequence[str], piece_rows: int = 250_000
-) -> DataFrame:
+def number_within_groups(table: DataFrame, by: Sequence[str], piece_rows: int = 250_000) -> DataFrame:
     """Add `rownum`, from 1 within each group, to a table as read from Parquet.
 
     A group of more than `piece_rows` rows is numbered in pieces, one per stretch of a file, each
@@ -101,6 +92,25 @@ def number_within_groups(
     return lookup(placed, stage(offsets), piece).select(rownum, *table.columns)
 
 
+def _rows_per_file(table: DataFrame) -> dict[int, int]:
+    """Row counts by `_file`, in order of path. This is no larger than Spark's own list of the files."""
+    # Only a file's first row carries its path, which spares hashing that text again for every row.
+    path_of_first = "if(_metadata.row_index = 0, _metadata.file_path, '') AS path"
+    parts = (
+        table.selectExpr(_FILE, path_of_first, "_metadata.row_index")
+        .groupBy("_file", "path")
+        .agg(F.expr("count(*)"), F.expr("max(row_index) + 1"))
+    )
+    paths, sizes, extents = {}, Counter(), Counter()
+    for file, path, num_rows, extent in parts.collect():
+        paths[file] = paths.get(file) or path
+        sizes[file] += num_rows
+        extents[file] = max(extents[file], extent)
+    if sizes != extents:
+        raise ValueError("rows were dropped or added after reading; use number_any")
+    return {file: sizes[file] for file in sorted(paths, key=lambda file: _natural_order(paths[file]))}
+
+
 def _natural_order(path: str) -> list:
     """A sort key under which part-99999 comes before part-100000."""
     return [int(part) if at % 2 else part for at, part in enumerate(re.split("([0-9]+)", path))]

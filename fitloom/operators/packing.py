@@ -35,9 +35,9 @@ def pack(
     else:
         records = F.collect_list(F.struct(*columns))
     return (
-        rows.groupBy(*by, F.expr(f"(`{position}` - 1) div {chunk_rows} AS chunk_no"))
+        rows.groupBy(*by, F.expr(f"({quoted(position)} - 1) div {chunk_rows} AS chunk_no"))
         .agg(F.expr("int(count(*)) AS num_rows"), records.alias("_records"))
-        .select(*by, "chunk_no", "num_rows", *[f"_records.`{column}`" for column in columns])
+        .select(*by, "chunk_no", "num_rows", *[f"_records.{quoted(column)}" for column in columns])
     )
 
 

@@ -32,9 +32,7 @@ _MAX_BLOCK_ROWS = 8_192
 _POOLING_RATIO = 10
 
 
-def draw_indices(
-    spark: SparkSession, num_rows: int, num_bags: int, bag_size: int, seed: int = 0
-) -> DataFrame:
+def draw_indices(spark: SparkSession, num_rows: int, num_bags: int, bag_size: int, seed: int = 0) -> DataFrame:
     """One row per draw: `groupnum` from 0, `draw_no` from 1 and a uniform `rownum` of `num_rows`."""
     total = num_bags * bag_size if num_rows else 0
     tasks = max(spark.sparkContext.defaultParallelism, total // _DRAWS_PER_TASK)
@@ -52,9 +50,7 @@ def take_rows(numbered: Numbered, indices: DataFrame, num_draws: int) -> DataFra
     return indices.join(numbered.rows, "rownum")
 
 
-def sample_rows(
-    rows: DataFrame, num_rows: int, num_bags: int, bag_size: int, seed: int = 0
-) -> DataFrame:
+def sample_rows(rows: DataFrame, num_rows: int, num_bags: int, bag_size: int, seed: int = 0) -> DataFrame:
     """Draw bags from any DataFrame of `num_rows` rows: `groupnum`, `draw_no` and its columns.
 
     From a table much larger than the sample, only a random pool is numbered. Each distinct index
@@ -99,19 +95,19 @@ class Bags:
 
     @classmethod
     def full_size(cls, numbered: Numbered, num_bags: int, seed: int = 0) -> Bags:
+        """Bags that are as large as the table."""
         return cls(numbered.size, num_bags, numbered.size, seed)
 
     @property
     def block_rows(self) -> int:
+        """Rows per block: fewer for many bags, so that the counts of a block fit in memory."""
         return max(1, min(_MAX_BLOCK_ROWS, _COUNTS_PER_BLOCK // self.num_bags))
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Make sure that all cores have work, keeping each block of numbered rows in one task."""
         return spread(rows, F.expr(f"(rownum - 1) div {self.block_rows}"))
 
-    def counted(
-        self, batches: Iterable[pa.RecordBatch]
-    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    def counted(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Cut batches of numbered rows into runs of successive rows of one block.
 
         With each run come its draw counts (bags by rows) and each bag's draws of all earlier rows.

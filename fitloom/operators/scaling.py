@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import is_complete_vector, vector_mean
+from fitloom.functions.sql_text import quoted
 from fitloom.runtime import local_frame
 from fitloom.solvers.least_squares import deviations, reciprocal
 
@@ -22,7 +23,7 @@ class Scaling(NamedTuple):
     @classmethod
     def fit(cls, rows: DataFrame, vector: str, width: int) -> Scaling:
         """Measure the complete vectors in one pass. Without any, all values are 0."""
-        variances = ", ".join(f"var_pop(`{vector}`[{at}])" for at in range(width))
+        variances = ", ".join(f"var_pop({quoted(vector)}[{at}])" for at in range(width))
         complete = rows.where(is_complete_vector(vector, width))
         [measured] = complete.agg(vector_mean(vector, width), F.expr(f"array({variances})")).collect()
         mean, variance = np.nan_to_num(np.array(measured, float))
@@ -30,9 +31,11 @@ class Scaling(NamedTuple):
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Scaling:
+        """Read back what `to_table` gave."""
         return cls(*np.array(table.select(*cls._fields).first()))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """The scaling as one row, to be stored beside the model that depends on it."""
         row = (self.mean.tolist(), self.deviation.tolist())
         return local_frame(spark, [row], "mean array<double>, deviation array<double>")
 

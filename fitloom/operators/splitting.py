@@ -19,9 +19,7 @@ _HISTOGRAM_BITS = 10
 _MAX_SORTED = 100_000
 
 
-def split_by_key(
-    rows: DataFrame, key: str, seed: int = 0, train_share: float = TRAIN_SHARE
-) -> DataFrame:
+def split_by_key(rows: DataFrame, key: str, seed: int = 0, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Add `random` and `train_test`, drawn once per key, so rows of one key never straddle the sets.
 
     The label depends on nothing but seed and key, so it holds across runs, layouts and streams.

@@ -27,9 +27,7 @@ class PenaltyChoice(NamedTuple):
     model: DataFrame
 
 
-def assign_folds(
-    rows: DataFrame, formula: Formula, order_by: Sequence[str], num_folds: int
-) -> DataFrame:
+def assign_folds(rows: DataFrame, formula: Formula, order_by: Sequence[str], num_folds: int) -> DataFrame:
     """The usable rows, dealt in ascending `order_by` into equally large folds numbered in `fold`."""
     numbered = number_any(rows.where(formula.usable()), order_by)
     return deal_into_groups(numbered, num_folds, "fold").drop("rownum")
@@ -45,9 +43,7 @@ def cross_validate_linear(folded: DataFrame, formula: Formula, num_folds: int) -
     return errors.join(models, "fold", "left").select("fold", "num_rows", "coef", "rmse", "mae")
 
 
-def choose_penalty(
-    folded: DataFrame, formula: Formula, num_folds: int, penalties: Sequence[Penalty]
-) -> PenaltyChoice:
+def choose_penalty(folded: DataFrame, formula: Formula, num_folds: int, penalties: Sequence[Penalty]) -> PenaltyChoice:
     """Score elastic-net penalties by held-out error, in one pass. Ties go to the stronger penalty."""
 
     def weigh_by_fold(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

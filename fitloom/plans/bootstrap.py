@@ -40,9 +40,7 @@ def store_packed_bags(
     return warehouse.replace(name, bags.select("groupnum", "x", "y"))
 
 
-def bootstrap_sample_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
-) -> DataFrame:
+def bootstrap_sample_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Store one sample with replacement of exactly the table's size, and a packed copy of it."""
     pairs, warehouse = number_stored(load(spark, data_dir, "xy_pairs")), Warehouse(spark, output_dir)
     bag = Bags.full_size(pairs, 1, seed)
@@ -87,17 +85,13 @@ def bag_indices(
     return Warehouse(spark, output_dir).replace("xy_oversized_indices", drawn.drop("draw_no"))
 
 
-def packed_bags_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
-) -> DataFrame:
+def packed_bags_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Store 500 bags of 750 draws, each as one row of aligned arrays, placed by bag."""
     pairs = number_stored(load(spark, data_dir, "xy_pairs"))
     return store_packed_bags(pairs, Warehouse(spark, output_dir), seed=seed)
 
 
-def series_bags_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
-) -> DataFrame:
+def series_bags_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Store packed bags of the generated series. In every bag, y is twice x at each place."""
     generated = series_table(spark, data_dir, output_dir)
     numbered = Numbered(generated, generated.count())
@@ -119,9 +113,7 @@ def full_size_packed_bags_job(
     return warehouse.replace("xy_full_bags", packed, partition_by=["groupnum"], options=options)
 
 
-def bag_regressions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
-) -> DataFrame:
+def bag_regressions(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Fit a line in each of 500 small bags at once, to see how much the line varies."""
     usable, warehouse = load(spark, data_dir, "xy_pairs").where(LINE.usable()), Warehouse(spark, output_dir)
     drawn = sample_rows(usable, usable.count(), NUM_SMALL_BAGS, SMALL_BAG_SIZE, seed)

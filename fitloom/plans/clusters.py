@@ -47,9 +47,7 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str, max_k: int = 6, seed: int
     return clusters.withColumnRenamed("total_distance", "sse")
 
 
-def kmeans_resumable(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def kmeans_resumable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the samples in two from centres one standard deviation below and above their mean.
 
     Every iteration is stored, so a stopped job carries on where it was when given the same
@@ -79,9 +77,7 @@ def kmeans_assign_samples(
     centres = sorted(stored.take(k))
     scaling = Scaling.from_table(warehouse.read("km_standardised", "scaling"))
     cluster = nearest_cluster("points", [row.centroid for row in centres], prepare=scaling.apply)
-    return samples.withColumns(
-        {"cluster_id": cluster, "num_iterations": F.lit(centres[0].num_iterations)}
-    )
+    return samples.withColumns({"cluster_id": cluster, "num_iterations": F.lit(centres[0].num_iterations)})
 
 
 def kmeans_custom_distance(

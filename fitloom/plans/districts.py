@@ -18,17 +18,13 @@ DISTRICT = ("district_id",)
 DEGREE = Formula("bachelor", ("earns / 10000",))
 
 
-def district_regressions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def district_regressions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store an earnings model per district, with the number of its independent terms."""
     models = _train_district_models(load(spark, data_dir, "census"), Warehouse(spark, output_dir))
     return models.selectExpr(*DISTRICT, "num_rows", "rank AS num_independent", "coef")
 
 
-def district_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def district_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every census row with the stored model of its own district."""
     census = load(spark, data_dir, "census").select("person_id", *DISTRICT, *CENSUS_ANSWERS)
     models = _train_district_models(census, Warehouse(spark, output_dir))
@@ -48,9 +44,7 @@ def district_model_upsert(
     return updated.select(*DISTRICT, "num_rows", "coef", "status")
 
 
-def district_logistic_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def district_logistic_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Relate holding a degree to earnings in every district.
 
     A district in which earnings separate the two kinds of people has no finite fit, and is listed

@@ -27,18 +27,14 @@ def train_earnings_model(census: DataFrame, warehouse: Warehouse) -> DataFrame:
     return linear.train_linear(census, warehouse, EARNINGS_MODEL, EARNINGS)
 
 
-def census_regression_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def census_regression_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store the earnings model, and report each term's significance."""
     model = train_earnings_model(load(spark, data_dir, "census"), Warehouse(spark, output_dir))
     statistics = {name: name for name in ("coef", "std_err", "t_stats", "p_values")}
     return term_report(model, {"attribute": "features", **statistics}, intercept="1")
 
 
-def census_scoring_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def census_scoring_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every census row its prediction and residual under the stored earnings model."""
     census = load(spark, data_dir, "census")
     model = train_earnings_model(census, Warehouse(spark, output_dir))
@@ -57,16 +53,12 @@ def census_sql_scoring(spark: SparkSession, data_dir: str, output_dir: str | Non
     return spark.sql(query, census=census, model=model)
 
 
-def census_packed_fit_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def census_packed_fit_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the answers as packed arrays, fit earnings from those, and give one record per term."""
     return linear.term_records(_fit_packed(spark, data_dir, output_dir)).select("term.*")
 
 
-def census_packed_coefficients_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def census_packed_coefficients_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit earnings from the packed census and give the bare coefficients, intercept first."""
     model = _fit_packed(spark, data_dir, output_dir)
     return term_report(model, {"term_no": "term_no", "coef": "coef"})
@@ -90,9 +82,7 @@ def residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return percentiles(_residuals(spark, data_dir), "residual", percents, by=["bachelor"])
 
 
-def regression_cross_validation(
-    spark: SparkSession, data_dir: str, num_folds: int = 10
-) -> DataFrame:
+def regression_cross_validation(spark: SparkSession, data_dir: str, num_folds: int = 10) -> DataFrame:
     """Measure the earnings model on each fold of the census when it is trained on the others."""
     identity = ["person_id", *CENSUS_ANSWERS]
     census = load(spark, data_dir, "census").select(*identity)
@@ -100,9 +90,7 @@ def regression_cross_validation(
     return cross_validate_linear(folded, EARNINGS, num_folds)
 
 
-def sampled_regression(
-    spark: SparkSession, data_dir: str, sample_size: int = 100_000, seed: int = 0
-) -> DataFrame:
+def sampled_regression(spark: SparkSession, data_dir: str, sample_size: int = 100_000, seed: int = 0) -> DataFrame:
     """Fit earnings on a fixed number of rows drawn with replacement, for a first look."""
     usable = load(spark, data_dir, "census").select(*CENSUS_ANSWERS).where(EARNINGS.usable())
     num_rows = usable.count()

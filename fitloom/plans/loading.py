@@ -21,9 +21,7 @@ def houses_load_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _load_lines(spark, data_dir, output_dir, "houses", "reason IS NULL AS accepted")
 
 
-def patients_load_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def patients_load_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the waiting patient lines, and quarantine those that are malformed or lack an id."""
     status = f"""CASE WHEN reason IS NULL THEN 'loaded'
                       WHEN reason = '{NOT_NULL}' THEN 'null_id'
@@ -67,12 +65,11 @@ def parse_waiting_lines(lines: DataFrame, table: str) -> DataFrame:
 
 
 def refused_lines(parsed: DataFrame) -> DataFrame:
+    """The id, text and reason of every line that could not be loaded."""
     return parsed.where("reason IS NOT NULL").select(*_LINE_COLUMNS)
 
 
-def _load_lines(
-    spark: SparkSession, data_dir: str, output_dir: str | None, table: str, outcome: str
-) -> DataFrame:
+def _load_lines(spark: SparkSession, data_dir: str, output_dir: str | None, table: str, outcome: str) -> DataFrame:
     """Store the good lines and the quarantine, and give every line with its `outcome` and values."""
     parsed = parse_waiting_lines(load(spark, data_dir, "value_rows"), table)
     accepted = parsed.where("reason IS NULL").drop(*_LINE_COLUMNS)

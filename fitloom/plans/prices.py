@@ -37,14 +37,17 @@ _TESTED_ESTIMATES = {**_ESTIMATES, "pvalue": "p_values"}
 
 
 def train_price_model(houses: DataFrame, warehouse: Warehouse, name: str = PRICE_MODEL) -> DataFrame:
+    """Fit prices on all usable sales, and replace the stored model and its summary."""
     return linear.train_linear(houses, warehouse, name, PRICE)
 
 
 def train_bedroom_models(houses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Fit prices per bedroom count, and replace the stored models and their summary."""
     return linear.train_linear(houses, warehouse, BEDROOM_MODELS, PRICE, ["bedroom"], _EXACT_FIT_SHARE)
 
 
 def train_penalised_price_model(houses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Fit prices with an elastic net, and replace the stored model and its summary."""
     model = elastic_net.fit_elastic_net(houses, PRICE, PRICE_PENALTY)
     return store_model(warehouse, PENALISED_PRICE_MODEL, model, houses, elastic_net.METHOD, PRICE)
 
@@ -65,49 +68,37 @@ def houses_regression_job(
     return model.select("features", "coef", "std_err", "t_stats", "p_values", "r2", "num_rows")
 
 
-def houses_packed_fit_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def houses_packed_fit_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit prices from the packed houses and give one typed record per term, spread into columns."""
     model = linear.fit_linear_packed(pack_columns(spark, data_dir, output_dir), PRICE)
     return linear.term_records(model).select("term.*")
 
 
-def houses_packed_coefficients_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def houses_packed_coefficients_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit prices from the packed houses and give the bare coefficients, intercept first."""
     model = linear.fit_linear_packed(pack_columns(spark, data_dir, output_dir), PRICE)
     return term_report(model, {"term_no": "term_no", "coef": "coef"})
 
 
-def bedroom_regression_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def bedroom_regression_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a price model per bedroom count, and report the groups that are large enough to test."""
     models = train_bedroom_models(load(spark, data_dir, "houses"), Warehouse(spark, output_dir))
     return term_report(models, _TESTED_ESTIMATES, by=["bedroom"], drop_incomplete=True)
 
 
-def bedroom_report_all_groups(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def bedroom_report_all_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the per-bedroom models without p-values, so that even a one-row group appears."""
     models = train_bedroom_models(load(spark, data_dir, "houses"), Warehouse(spark, output_dir))
     return term_report(models, _ESTIMATES, by=["bedroom"])
 
 
-def houses_elastic_net_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def houses_elastic_net_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store an elastic-net price model, and list the features it selects and its intercept."""
     houses = load(spark, data_dir, "houses")
     return elastic_net.selected_terms(train_penalised_price_model(houses, Warehouse(spark, output_dir)))
 
 
-def holdout_regression(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
-) -> DataFrame:
+def holdout_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Fit prices on a training set alone, score both sets, and store the error of each."""
     warehouse = Warehouse(spark, output_dir)
     sales = _usable_sales(load(spark, data_dir, "houses"), "id")
@@ -118,9 +109,7 @@ def holdout_regression(
     return scored
 
 
-def price_new_houses(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def price_new_houses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Price the house lines that wait to be loaded with the model of the stored sales."""
     warehouse = Warehouse(spark, output_dir)
     model = train_price_model(load(spark, data_dir, "houses"), warehouse)
@@ -161,9 +150,7 @@ def bootstrap_coefficient_intervals(
     return estimates.join(bagging.coefficient_intervals(models), "attribute")
 
 
-def bootstrap_price_statistics(
-    spark: SparkSession, data_dir: str, num_bags: int = 100, seed: int = 0
-) -> DataFrame:
+def bootstrap_price_statistics(spark: SparkSession, data_dir: str, num_bags: int = 100, seed: int = 0) -> DataFrame:
     """The bootstrap distribution of the mean and the median house price."""
     prices = load(spark, data_dir, "houses").select("price").where("price IS NOT NULL")
     ordered = number_any(prices, ["price"])

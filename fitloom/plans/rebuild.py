@@ -24,9 +24,7 @@ Chain = Mapping[str, Callable[[Warehouse], DataFrame]]
 _log = logging.getLogger(__name__)
 
 
-def rebuild_all_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
-) -> DataFrame:
+def rebuild_all_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Rebuild nine tables and give the row count of each, or null if it had no usable input.
 
     All inputs are checked before anything is written. The report is stored last and closes the
@@ -56,9 +54,7 @@ def rebuild_all_job(
     return warehouse.replace(REBUILD_REPORT, report.coalesce(1))
 
 
-def training_summaries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def training_summaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the summaries stored beside the regression models, first training any that is missing."""
     census, houses, patients = load_all(spark, data_dir, ["census", "houses", "patients"]).values()
     warehouse = Warehouse(spark, output_dir)

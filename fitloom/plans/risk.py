@@ -20,6 +20,7 @@ RISK_RESULTS = "patients_logregr_results"
 
 
 def train_risk_model(patients: DataFrame, warehouse: Warehouse, name: str = RISK_MODEL) -> DataFrame:
+    """Fit the risk on all usable patients, and replace the stored model and its summary."""
     return logistic.train_logistic(patients, warehouse, name, RISK, discrete=True)
 
 
@@ -36,9 +37,7 @@ def store_predictions(patients: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(RISK_RESULTS, judged.select("id", "logr_predict", RISK.label))
 
 
-def patients_logistic_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def patients_logistic_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store the risk model, and report each term's significance and odds ratio."""
     model = train_risk_model(load(spark, data_dir, "patients"), Warehouse(spark, output_dir))
     columns = {
@@ -52,9 +51,7 @@ def patients_logistic_job(
     return term_report(model, columns)
 
 
-def patients_prediction_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def patients_prediction_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each patient's predicted class, and flag the stored predictions that are correct."""
     patients, warehouse = load(spark, data_dir, "patients"), Warehouse(spark, output_dir)
     train_risk_model(patients, warehouse)
@@ -67,9 +64,7 @@ def patients_prediction_job(
     )
 
 
-def patients_accuracy_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def patients_accuracy_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The share of the stored predictions that equal the patient's label."""
     measured = evaluation.accuracy(patients_prediction_job(spark, data_dir, output_dir))
     return measured.selectExpr("accuracy", "num_judged AS num_rows")
@@ -85,9 +80,7 @@ def logistic_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ranking_quality(_fitted(spark, data_dir), RISK.label)
 
 
-def holdout_logistic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
-) -> DataFrame:
+def holdout_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Fit the risk model on a training set alone, classify both sets, and store their accuracy."""
     warehouse = Warehouse(spark, output_dir)
     usable = load(spark, data_dir, "patients").where(RISK.usable_binary())

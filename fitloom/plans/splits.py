@@ -15,36 +15,29 @@ SEEDED_SPLIT = "patients_train_test"
 
 
 def store_seeded_split(patients: DataFrame, warehouse: Warehouse, seed: int = 0) -> DataFrame:
+    """Replace the labelled patients, spread evenly, with one draw per id."""
     return warehouse.replace(SEEDED_SPLIT, split_by_key(place_evenly(patients), "id", seed))
 
 
-def seeded_split_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
-) -> DataFrame:
+def seeded_split_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Store a split of about 80 to 20 that a seed repeats, with all rows of a patient in one set."""
     return store_seeded_split(load(spark, data_dir, "patients"), Warehouse(spark, output_dir), seed)
 
 
-def unseeded_split_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def unseeded_split_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split about 80 to 20 row by row, and store that one draw so that every reader sees it."""
     # Drawing after the shuffle means that a repeated task can neither lose nor double a row.
     labelled = split_at_random(place_evenly(load(spark, data_dir, "patients")))
     return Warehouse(spark, output_dir).replace("patients_random_split", labelled)
 
 
-def exact_split_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
-) -> DataFrame:
+def exact_split_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Store a split in which exactly the 80% of rows with the lowest random numbers train."""
     labelled = split_exactly(number_stored(load(spark, data_dir, "patients")), seed)
     return Warehouse(spark, output_dir).replace("patients_exact_split", labelled)
 
 
-def seeded_random_vector(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
-) -> DataFrame:
+def seeded_random_vector(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Store row numbers for the patients and a repeatable uniform number for each."""
     warehouse = Warehouse(spark, output_dir)
     num_rows = load(spark, data_dir, "patients").count()

@@ -6,6 +6,9 @@ carries on with what has arrived since, using the model that it stored the first
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from fitloom.operators.moments import moments
 from fitloom.operators.splitting import split_by_key
 from fitloom.plans.earnings import EARNINGS, EARNINGS_MODEL, train_earnings_model
 from fitloom.plans.risk import RISK_MODEL, judge_patients, train_risk_model
+from fitloom.runtime import concurrently
 from fitloom.sources.schemas import POINT_WIDTH
 from fitloom.sources.tables import load
 from fitloom.sources.warehouse import Warehouse
@@ -27,9 +31,7 @@ from fitloom.streaming.sources import arrivals
 _CALENDAR_PARTITIONS = 2
 
 
-def stream_census_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_census_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score census rows with the stored earnings model as they arrive, appending them to a table."""
     warehouse = Warehouse(spark, output_dir)
     scored = _scored_arrivals(warehouse, data_dir)
@@ -54,9 +56,7 @@ def stream_daily_residuals(
     return upsert_stream(days, warehouse, "daily_residuals", ["survey_day"], state_partitions=_CALENDAR_PARTITIONS)
 
 
-def stream_monthly_regressions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_monthly_regressions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep an earnings model per month of interview up to date, from moments held as stream state."""
     warehouse = Warehouse(spark, output_dir)
     dated = (
@@ -75,30 +75,22 @@ def stream_monthly_regressions(
     return models.select("survey_month", "num_rows", "coef", "r2")
 
 
-def stream_prediction_accuracy(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_prediction_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify patients as they arrive and keep the stored model's running accuracy per treatment."""
     warehouse = Warehouse(spark, output_dir)
-    if not warehouse.exists(RISK_MODEL):
-        train_risk_model(load(spark, data_dir, "patients"), warehouse)
-    judged = judge_patients(arrivals(warehouse, data_dir, "patients"), warehouse.read(RISK_MODEL))
-    running = accuracy(judged, ["treatment"])
+    patients, model = _stream_and_model(warehouse, data_dir, "patients", RISK_MODEL, train_risk_model)
+    running = accuracy(judge_patients(patients, model), ["treatment"])
     return upsert_stream(running, warehouse, "accuracy_by_treatment", ["treatment"])
 
 
-def stream_seeded_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
-) -> DataFrame:
+def stream_seeded_split(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Label arriving patients as training or test rows, just as the seeded batch split would."""
     warehouse = Warehouse(spark, output_dir)
     labelled = split_by_key(arrivals(warehouse, data_dir, "patients"), "id", seed)
     return append_stream(labelled.drop("random"), warehouse, "patients_split")
 
 
-def stream_text_inserts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_text_inserts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply arriving insert requests to a stored copy of the texts, and say what became of each."""
     warehouse = Warehouse(spark, output_dir)
     table = KeyedTable(warehouse, "texts_live", key="id", order="insert_no")
@@ -108,9 +100,7 @@ def stream_text_inserts(
     return table.outcomes()
 
 
-def stream_kmeans(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2
-) -> DataFrame:
+def stream_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2) -> DataFrame:
     """Keep cluster centres up to date as samples arrive, never reading earlier batches again."""
     warehouse = Warehouse(spark, output_dir)
     samples = arrivals(warehouse, data_dir, "point_samples")
@@ -119,7 +109,18 @@ def stream_kmeans(
 
 
 def _scored_arrivals(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    if not warehouse.exists(EARNINGS_MODEL):
-        train_earnings_model(load(warehouse.spark, data_dir, "census"), warehouse)
-    census = arrivals(warehouse, data_dir, "census")
-    return with_residuals(census, warehouse.read(EARNINGS_MODEL), EARNINGS)
+    census, model = _stream_and_model(warehouse, data_dir, "census", EARNINGS_MODEL, train_earnings_model)
+    return with_residuals(census, model, EARNINGS)
+
+
+def _stream_and_model(
+    warehouse: Warehouse, data_dir: str, table: str, model: str, train: Callable[[DataFrame, Warehouse], DataFrame]
+) -> list[DataFrame]:
+    """The arrivals of a table, not yet started, and its stored model, trained first if there is none."""
+
+    def stored_model() -> DataFrame:
+        if warehouse.exists(model):
+            return warehouse.read(model)
+        return train(load(warehouse.spark, data_dir, table), warehouse)
+
+    return concurrently(warehouse.spark, [partial(arrivals, warehouse, data_dir, table), stored_model])

@@ -52,9 +52,7 @@ def sorted_export(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return sort_rows(stored, keys)
 
 
-def append_by_position(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def append_by_position(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Start a table as a copy of the x-y pairs and append the census hours and earnings to it."""
     warehouse = Warehouse(spark, output_dir)
     warehouse.replace("observations", load(spark, data_dir, "xy_pairs"))

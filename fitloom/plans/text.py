@@ -32,9 +32,7 @@ def top_words_by_tag(spark: SparkSession, data_dir: str, count: int = 20) -> Dat
     return commonest_words(tokenize_words(spark, data_dir), lexicon, count)
 
 
-def train_context_tagger(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
-) -> DataFrame:
+def train_context_tagger(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Learn a tagger on about 80% of the sentences, tag all of them, and store each set's accuracy."""
     warehouse = Warehouse(spark, output_dir)
     tokens = split_by_key(_labelled_tokens(spark, data_dir), "sentence_id", seed).drop("random")
@@ -45,9 +43,7 @@ def train_context_tagger(
     return tagged
 
 
-def pretrained_english_tagging(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
-) -> DataFrame:
+def pretrained_english_tagging(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Tag every passage in context with a tagger that was trained beforehand.
 
     `model_dir` is the output folder of an earlier `train_context_tagger` run, on any labelled

@@ -74,17 +74,13 @@ def line_through(x: pa.Array, y: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, records.to_struct_array())
 
 
-def coordinate_function_job(
-    spark: SparkSession, data_dir: str, function: BatchFunction = coordinate
-) -> DataFrame:
+def coordinate_function_job(spark: SparkSession, data_dir: str, function: BatchFunction = coordinate) -> DataFrame:
     """Apply a text function of two doubles to each house's tax and size."""
     define_function(spark, "coordinate", function, "x double, y double", "string")
     return load(spark, data_dir, "houses").selectExpr("coordinate(tax, size) AS coord", "tax", "size")
 
 
-def array_function_rows(
-    spark: SparkSession, data_dir: str, function: BatchFunction = total_of_entries
-) -> DataFrame:
+def array_function_rows(spark: SparkSession, data_dir: str, function: BatchFunction = total_of_entries) -> DataFrame:
     """Apply a numeric function of two arrays of doubles to each row's arrays."""
     define_function(spark, "entries_total", function, TWO_ARRAYS, "double")
     pairs = load(spark, data_dir, "array_pairs")
@@ -106,9 +102,7 @@ def packed_total_job(
     )
 
 
-def table_function_rows(
-    spark: SparkSession, data_dir: str, function: BatchFunction = line_through
-) -> DataFrame:
+def table_function_rows(spark: SparkSession, data_dir: str, function: BatchFunction = line_through) -> DataFrame:
     """Apply a function that gives several typed records per row, and spread them into columns."""
     record = "variable string, coef_est double, num_pairs int"
     define_table_function(spark, "fitted_line", function, TWO_ARRAYS, record)

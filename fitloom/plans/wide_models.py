@@ -21,9 +21,7 @@ BINARY = Formula.of_array("outcome", "x", FEATURE_WIDTH)
 _COEFFICIENTS = {"term_no": "term_no", "coef": "coef"}
 
 
-def array_regression(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def array_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store least squares on the feature array, and report each element's significance."""
     cases, warehouse = load(spark, data_dir, "feature_rows"), Warehouse(spark, output_dir)
     stored = linear.train_linear(cases, warehouse, "features_linregr", NUMERIC)
@@ -38,9 +36,7 @@ def array_logistic(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored.select("coef", "std_err", "log_likelihood", "num_rows", "num_iterations")
 
 
-def elastic_net_path(
-    spark: SparkSession, data_dir: str, lambdas: Sequence[float] = (3.0, 1.0, 0.1)
-) -> DataFrame:
+def elastic_net_path(spark: SparkSession, data_dir: str, lambdas: Sequence[float] = (3.0, 1.0, 0.1)) -> DataFrame:
     """Trace which features the elastic net selects as its penalty falls."""
     cases = load(spark, data_dir, "feature_rows")
     models = elastic_net.fit_elastic_net(cases, NUMERIC, *map(Penalty, lambdas))

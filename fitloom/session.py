@@ -16,9 +16,7 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("fitloom")
     if master:

@@ -12,10 +12,12 @@ _MAX_TERMS = 2_000
 
 
 def normal_two_sided(z: np.ndarray) -> np.ndarray:
+    """The probability of a standard normal value at least as far from 0 as `z`."""
     return np.vectorize(math.erfc, otypes=[float])(np.abs(z) / math.sqrt(2))
 
 
 def student_two_sided(t: np.ndarray, df: np.ndarray) -> np.ndarray:
+    """The probability of a t value with `df` degrees of freedom at least as far from 0 as `t`."""
     t, df = np.broadcast_arrays(np.asarray(t, float), np.asarray(df, float))
     result = np.where(t == 0, 1.0, np.nan)
     known = (np.abs(t) > 0) & (df > 0)

@@ -43,20 +43,24 @@ class Geometry:
 
 
 def squared_euclidean(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """The summed squared differences, exactly 0 for a point on the centre."""
     gaps = points - centre
     return np.einsum("ij,ij->i", gaps, gaps)
 
 
 def cosine_distance(unit_points: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """1 minus the dot product, for points and a centre of length 1."""
     distance = 1 - unit_points @ centre
     return np.where(distance < _SAME_DIRECTION, 0.0, distance)
 
 
 def plain_mean(mean: np.ndarray) -> np.ndarray:
+    """The centre that minimises the squared Euclidean distance."""
     return mean
 
 
 def unit_mean(mean: np.ndarray) -> np.ndarray:
+    """The centre that minimises the cosine distance."""
     return mean / np.linalg.norm(mean)
 
 

@@ -28,6 +28,8 @@ class Trial(NamedTuple):
 
 
 class LogisticFit(NamedTuple):
+    """Statistics per group, intercept first. Row counts are sums of weights."""
+
     coef: np.ndarray
     std_err: np.ndarray
     log_likelihood: np.ndarray
@@ -75,58 +77,74 @@ def maximise_likelihood(
 ) -> LogisticFit:
     """Fit every group, calling `evaluate` for the `likelihood_sums` over all of its rows.
 
-    A step that lowers the objective is halved. Features are centred afresh at each iteration,
-    which keeps the equations well conditioned when means are large or values lie far out.
+    It is called once to find the starting point and then once per iteration.
     """
-    centre, coef = np.zeros((num_groups, width)), np.zeros((num_groups, width + 1))
-    active = np.ones(num_groups, bool)
-    at_zero = _Quadratic.of(evaluate(Trial(centre, coef, active)), width)
-    num_rows = 4 * at_zero.curvature
-    num_positive = at_zero.level_pull * at_zero.curvature + num_rows / 2
-    centre += at_zero.shift
-    coef[:, 0] = np.log((num_positive + 0.5) / (num_rows - num_positive + 0.5))
-
-    step, variance = np.zeros_like(coef), np.zeros_like(coef)
-    best, log_likelihood = np.full(num_groups, -np.inf), np.zeros(num_groups)
-    scale, num_iterations = np.zeros_like(centre), np.zeros(num_groups, np.int32)
-    for iteration in range(max_iterations):
-        sums = evaluate(Trial(centre, coef, active))
-        num_iterations += active
-        objective = sums[:, 0] - (num_rows * penalty.cost(coef[:, 1:] * scale) if penalty else 0)
-        better = active & (objective >= best * (1 + _OBJECTIVE_NOISE))
-        overshot = active & ~better
-        step[overshot] /= 2
-        coef[overshot] -= step[overshot]
-
-        best[better], log_likelihood[better] = objective[better], sums[better, 0]
-        local = _Quadratic.of(sums[better], width)
-        slopes = coef[better, 1:]
-        centre[better] += local.shift
-        coef[better, 0] += np.sum(slopes * local.shift, axis=1)
-        whitening = decompose(num_rows[better], centre[better], local.cov).whitening
+    origin = Trial(np.zeros((num_groups, width)), np.zeros((num_groups, width + 1)), np.ones(num_groups, bool))
+    ascent = _Ascent(_Quadratic.of(evaluate(origin), width), penalty)
+    for _ in range(max_iterations):
+        ascent.respond(evaluate(Trial(ascent.centre, ascent.coef + ascent.step, ascent.active)))
+        if not ascent.active.any():
+            break
+    return ascent.result()
+
+
+class _Ascent:
+    """For every group, the best coefficients so far and the step from them that is being tried."""
+
+    def __init__(self, at_origin: _Quadratic, penalty: Penalty | None):
+        # At the origin every probability is one half, so the sums there give counts and means.
+        self.num_rows = 4 * at_origin.curvature
+        self.num_positive = at_origin.level_pull * at_origin.curvature + self.num_rows / 2
+        self.centre = at_origin.shift.copy()
+        self.penalty = penalty
+        num_groups, width = self.centre.shape
+        self.coef, self.step, self.variance = np.zeros((3, num_groups, width + 1))
+        self.coef[:, 0] = np.log((self.num_positive + 0.5) / (self.num_rows - self.num_positive + 0.5))
+        self.scale = np.zeros((num_groups, width))
+        self.objective, self.log_likelihood = np.full((2, num_groups), -np.inf)
+        self.num_iterations = np.zeros(num_groups, np.int32)
+        self.active = np.ones(num_groups, bool)
+
+    def respond(self, sums: np.ndarray) -> None:
+        """Take each step that does not lower the objective and plan the next; halve the others."""
+        tried, objective = self.coef + self.step, sums[:, 0]
+        if self.penalty:
+            objective = objective - self.num_rows * self.penalty.cost(tried[:, 1:] * self.scale)
+        taken = self.active & (objective >= self.objective * (1 + _OBJECTIVE_NOISE))
+        self.num_iterations += self.active
+        self.step[self.active & ~taken] /= 2
+        self.coef[taken] = tried[taken]
+        self.objective[taken], self.log_likelihood[taken] = objective[taken], sums[taken, 0]
+        self._plan_steps(taken, _Quadratic.of(sums[taken], self.centre.shape[1]))
+
+    def result(self) -> LogisticFit:
+        """The fit on the original scale. A converged group also takes its last, tiny step."""
+        converged = ~self.active
+        coef = np.where(converged[:, None], self.coef + self.step, self.coef)
+        coef[:, 0] -= np.sum(coef[:, 1:] * self.centre, axis=1)
+        counts = self.num_rows, self.num_positive, self.num_iterations
+        return LogisticFit(coef, np.sqrt(self.variance), self.log_likelihood, *counts, converged)
+
+    def _plan_steps(self, groups: np.ndarray, local: _Quadratic) -> None:
+        # Centring afresh keeps the equations well conditioned when means are large or values lie far out.
+        slopes, num_rows, centre = self.coef[groups, 1:], self.num_rows[groups], self.centre[groups] + local.shift
+        self.centre[groups] = centre
+        self.coef[groups, 0] += np.sum(slopes * local.shift, axis=1)
+
+        whitening = decompose(num_rows, centre, local.cov).whitening
         inverse = whitening @ whitening.transpose(0, 2, 1)
-        level_variance = 1 + _quadratic_form(inverse, centre[better])
-        variances = np.column_stack([level_variance, np.diagonal(inverse, axis1=1, axis2=2)])
-        variance[better] = variances / local.curvature[:, None]
-
-        if iteration == 0:
-            scale[better] = deviations(centre[better], local.cov)
-        if penalty:
-            change = local.penalised_change(slopes, scale[better], num_rows[better], penalty)
+        variances = np.column_stack([1 + _quadratic_form(inverse, centre), np.diagonal(inverse, axis1=1, axis2=2)])
+        self.variance[groups] = variances / local.curvature[:, None]
+
+        if self.penalty:
+            # While all slopes are 0, rows weigh the same and the covariance is that of the features.
+            if self.num_iterations.max() == 1:
+                self.scale[groups] = deviations(centre, local.cov)
+            change = local.penalised_change(slopes, self.scale[groups], num_rows, self.penalty)
         else:
             change = np.einsum("gij,gj->gi", inverse, local.slope_pull)
-        step[better] = np.column_stack([local.level_pull, change])
-        coef[better] += step[better]
-        moved = local.level_pull**2 + _quadratic_form(local.cov, change)
-        active[better] = moved >= _STEP_TOLERANCE**2
-        if not active.any():
-            break
-
-    coef[active] -= step[active]
-    coef[:, 0] -= np.sum(coef[:, 1:] * centre, axis=1)
-    return LogisticFit(
-        coef, np.sqrt(variance), log_likelihood, num_rows, num_positive, num_iterations, ~active
-    )
+        self.step[groups] = np.column_stack([local.level_pull, change])
+        self.active[groups] = local.level_pull**2 + _quadratic_form(local.cov, change) >= _STEP_TOLERANCE**2
 
 
 class _Quadratic(NamedTuple):

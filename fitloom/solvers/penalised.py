@@ -30,13 +30,16 @@ class Penalty:
 
     @property
     def l1(self) -> float:
+        """The factor on the summed absolute weights."""
         return self.lambda_value * self.alpha
 
     @property
     def l2(self) -> float:
+        """The factor on half the summed squared weights."""
         return self.lambda_value * (1 - self.alpha)
 
     def cost(self, weights: np.ndarray) -> np.ndarray:
+        """The penalty for each line of standardised weights."""
         return np.sum(self.l1 * np.abs(weights) + self.l2 * weights**2 / 2, axis=-1)
 
     def minimise(self, gram: np.ndarray, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
@@ -61,9 +64,7 @@ class Penalty:
                 break
         return weights
 
-    def _minimum_with_signs(
-        self, curvature: np.ndarray, target: np.ndarray, signs: np.ndarray
-    ) -> np.ndarray | None:
+    def _minimum_with_signs(self, curvature: np.ndarray, target: np.ndarray, signs: np.ndarray) -> np.ndarray | None:
         """The minimum, if its weights have these signs."""
         used = signs != 0
         weights = np.zeros(len(target))

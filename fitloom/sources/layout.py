@@ -32,9 +32,7 @@ def place_by_key(rows: DataFrame, key: str, num_buckets: int) -> DataFrame:
     return rows.withColumn("bucket_no", bucket_of(key, num_buckets)).hint("rebalance", "bucket_no")
 
 
-def save_bucketed(
-    rows: DataFrame, table: str, location: str, key: str, num_buckets: int
-) -> DataFrame:
+def save_bucketed(rows: DataFrame, table: str, location: str, key: str, num_buckets: int) -> DataFrame:
     """Store a new catalog table that Spark can join and group on `key` without a shuffle."""
     placed = place_by_key(rows, key, num_buckets).drop("bucket_no")
     placed.write.bucketBy(num_buckets, key).saveAsTable(table, format="parquet", path=location)

@@ -48,7 +48,7 @@ def parse_lines(lines: DataFrame, text: str, schema: str) -> DataFrame:
         overflows.append(_overflow_sql(piece, value, field.dataType))
         if not field.nullable:
             missing.append(f"{value} IS NULL")
-    reason = f"""CASE WHEN coalesce(trim(`{text}`), '') = '' THEN '{EMPTY}'
+    reason = f"""CASE WHEN coalesce(trim({quoted(text)}), '') = '' THEN '{EMPTY}'
                       WHEN _pieces IS NULL THEN '{MALFORMED}'
                       WHEN {" OR ".join(overflows)} THEN '{OUT_OF_RANGE}'
                       WHEN {" OR ".join(missing)} THEN '{NOT_NULL}' END AS reason"""
@@ -56,8 +56,8 @@ def parse_lines(lines: DataFrame, text: str, schema: str) -> DataFrame:
         cut.selectExpr("*", *values)
         .selectExpr("*", reason)
         .selectExpr(
-            *[f"`{column}`" for column in lines.columns],
-            *[f"if(reason IS NULL, _value{at}, NULL) AS `{f.name}`" for at, f in enumerate(fields)],
+            *map(quoted, lines.columns),
+            *[f"if(reason IS NULL, _value{at}, NULL) AS {quoted(f.name)}" for at, f in enumerate(fields)],
             "reason",
         )
     )

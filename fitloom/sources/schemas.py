@@ -15,9 +15,7 @@ SCHEMAS = {
     "value_rows": "line_id bigint not null, table_name string not null, row_text string",
     "texts": "id bigint not null, words string",
     "text_inserts": "insert_no bigint not null, id bigint, words string",
-    "tagged_words": (
-        "sentence_id bigint not null, word_no int not null, word string not null, pos string"
-    ),
+    "tagged_words": ("sentence_id bigint not null, word_no int not null, word string not null, pos string"),
     "pos_lexicon": "word string, pos string, freq int",
 }
 

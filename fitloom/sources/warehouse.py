@@ -13,6 +13,7 @@ which object stores cannot do in one step. One job at a time may write a given t
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -27,6 +28,8 @@ from fitloom.sources.tables import SchemaMismatch
 ROWS = "rows"
 MARKER = "_COMPLETE"
 
+_log = logging.getLogger(__name__)
+
 
 class MissingTable(LookupError):
     """No complete version of a table has been stored."""
@@ -96,6 +99,7 @@ class Warehouse:
         return self._scan(folders if part == ROWS else folders[:1], part)
 
     def exists(self, name: str) -> bool:
+        """Whether a complete version of a table has been stored."""
         return bool(self._versions(name))
 
     def label_of(self, name: str) -> str | None:
@@ -128,6 +132,7 @@ class Warehouse:
         file_system, marker = hadoop_path(self.spark, f"{folder}/{MARKER}")
         file_system.create(marker).close()
         self._written[folder] = {part: table.schema for part, table in parts.items()}
+        _log.info("stored %s", folder)
 
     def _scan(self, folders: Sequence[str], part: str) -> DataFrame:
         schema = self._written.get(folders[0], {}).get(part)

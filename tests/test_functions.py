@@ -5,6 +5,7 @@ from fitloom.functions import arrays
 from fitloom.functions.draws import bits_to_uniform, random_index
 from fitloom.functions.sql_functions import register_sql_functions
 from fitloom.functions.sql_text import numbers_sql, quoted, strings_sql
+from fitloom.functions.text import coordinate_text
 from fitloom.runtime import local_frame
 from fitloom.sources.tables import load
 from tests.support.compare import assert_same_rows, fetch
@@ -32,6 +33,12 @@ def test_population_standard_deviation(spark):
     assert spark.range(1).select(arrays.array_stddev(F.lit([1, None, 5]), ddof=0)).collect() == [(2.0,)]
 
 
+def test_coordinates_never_show_an_exponent(spark):
+    points = local_frame(spark, [(1e7, -2.0), (float("nan"), 1.0)], "x double, y double")
+    texts = points.select(coordinate_text("x", "y"), coordinate_text("x", "y", decimals=1))
+    assert texts.collect() == [("(10000000, -2)", "(10000000.0, -2.0)"), (None, None)]
+
+
 def test_draws_stay_within_their_ends(spark):
     extremes = local_frame(spark, [(-(2**63),), (2**63 - 1,)], "bits bigint")
     assert extremes.select(bits_to_uniform(F.col("bits"))).collect() == [(0.0,), (1 - 2.0**-53,)]
