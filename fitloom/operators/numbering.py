@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.operators.joins import lookup
@@ -20,6 +20,7 @@ from fitloom.runtime import local_frame, stage
 from fitloom.sources.layout import sort_rows
 
 _FILE = "xxhash64(_metadata.file_path) AS _file"
+_PLACE = "_metadata.row_index AS _place"
 _MAX_INLINED_FILES = 32
 _MAX_BROADCAST_FILES = 2_000_000
 
@@ -37,7 +38,7 @@ def number_stored(table: DataFrame) -> Numbered:
     *starts, end = accumulate(files.values(), initial=1)
     first_rownums = list(zip(files, starts)) or [(0, 1)]
 
-    placed = table.selectExpr("*", _FILE, "_metadata.row_index AS _place")
+    placed = table.selectExpr("*", _FILE, _PLACE)
     if len(files) <= _MAX_INLINED_FILES:
         entries = ", ".join(f"{file}L, {start}L" for file, start in first_rownums)
         placed = placed.withColumn("_start", F.expr(f"map({entries})[_file]"))
@@ -68,28 +69,30 @@ def cut_into_slices(numbered: Numbered, num_slices: int) -> DataFrame:
     return numbered.rows.withColumn("slice_no", slice_no).drop("rownum")
 
 
-def number_within_groups(table: DataFrame, by: Sequence[str], piece_rows: int = 250_000) -> DataFrame:
-    """Add `rownum`, from 1 within each group, to a table as read from Parquet.
+def number_within_groups(table: DataFrame, by: Sequence[str], piece_rows: int = 50_000) -> DataFrame:
+    """Add `rownum`, from 1 within each group and in no set order, to a table as read from Parquet.
 
-    A group of more than `piece_rows` rows is numbered in pieces, one per stretch of a file, each
-    starting where the one before it ends. No window ever holds more than `piece_rows` rows.
+    A group of more than `piece_rows` rows is salted into pieces of about that size, each numbered
+    from where the one before it ends. The salt is a hash of the stored place, so it parts even
+    equal rows and is the same when a task runs again.
     """
-    piece = [*by, "_file", "_stretch"]
-    placed = table.selectExpr(
-        "*", _FILE, f"_metadata.row_index div {piece_rows} AS _stretch", "_metadata.row_index AS _place"
-    )
-    group = Window.partitionBy(*by)
-    rows_so_far = F.sum("count").over(group.orderBy("_file", "_stretch"))
-    offsets = (
-        placed.groupBy(*piece)
-        .count()
-        .withColumns({"_offset": rows_so_far - F.col("count"), "_size": F.sum("count").over(group)})
-        .where(f"_size > {piece_rows}")
-        .select(*piece, "_offset")
-    )
-    in_piece = F.row_number().over(Window.partitionBy(*by, "_offset").orderBy("_file", "_place"))
-    rownum = (in_piece + F.expr("coalesce(_offset, 0)")).alias("rownum")
-    return lookup(placed, stage(offsets), piece).select(rownum, *table.columns)
+    placed = table.selectExpr("*", _FILE, _PLACE)
+    sizes = table.groupBy(*by).agg(F.expr(f"ceil(count(*) / {piece_rows}) AS _num_pieces"))
+    large = stage(sizes.where("_num_pieces > 1"))
+    if large.isEmpty():
+        return placed.select(_stored_rank(by).alias("rownum"), *table.columns)
+
+    piece = [*by, "_piece"]
+    pieced = lookup(placed, large, by).withColumn("_piece", F.expr("pmod(xxhash64(_file, _place), _num_pieces)"))
+    earlier_rows = F.sum("count").over(Window.partitionBy(*by).orderBy("_piece")) - F.col("count")
+    offsets = pieced.where("_piece IS NOT NULL").groupBy(*piece).count().select(*piece, earlier_rows.alias("_offset"))
+    rownum = _stored_rank(piece) + F.expr("coalesce(_offset, 0)")
+    return lookup(pieced, stage(offsets), piece).select(rownum.alias("rownum"), *table.columns)
+
+
+def _stored_rank(keys: Sequence[str]) -> Column:
+    # Spark sorts fast on the first key alone, so a hash of all keys goes first.
+    return F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy("_file", "_place")).cast("bigint")
 
 
 def _rows_per_file(table: DataFrame) -> dict[int, int]:

@@ -26,14 +26,17 @@ def bucket_of(key: str, num_buckets: int) -> Column:
 def place_by_key(rows: DataFrame, key: str, num_buckets: int) -> DataFrame:
     """Add `bucket_no`, equal for equal keys, and gather each bucket for a partitioned write.
 
-    Rebalancing cuts an oversized bucket into several tasks, so a hot key makes more files in its
-    bucket and not one slow writer.
+    Tasks get equally large ranges of the buckets, so a hot key makes more files in its bucket and
+    not one slow writer. Within a file, the rows of a key follow each other.
     """
-    return rows.withColumn("bucket_no", bucket_of(key, num_buckets)).hint("rebalance", "bucket_no")
+    return sort_rows(rows.withColumn("bucket_no", bucket_of(key, num_buckets)), ["bucket_no", key])
 
 
 def save_bucketed(rows: DataFrame, table: str, location: str, key: str, num_buckets: int) -> DataFrame:
-    """Store a new catalog table that Spark can join and group on `key` without a shuffle."""
+    """Store a new catalog table that Spark can join and group on `key` without a shuffle.
+
+    Such a query reads each bucket in one task, so this suits keys of which none is very common.
+    """
     placed = place_by_key(rows, key, num_buckets).drop("bucket_no")
     placed.write.bucketBy(num_buckets, key).saveAsTable(table, format="parquet", path=location)
     return rows.sparkSession.table(table)
