@@ -27,6 +27,7 @@ from fitloom.solvers.geometry import EUCLIDEAN, Geometry
 
 METHOD = "kmeans"
 
+_SETTLED_GAIN = 0.01
 _CLUSTERS = (
     "k int, cluster_id int, centroid array<double>, size bigint, total_distance double,"
     " num_iterations int"
@@ -69,7 +70,11 @@ def usable_points(rows: DataFrame, vector: ColumnOrName, width: int, prepare: Pr
 
 @dataclass(frozen=True)
 class KMeans:
-    """A run stops after `max_iterations`, or once a share under `min_moved` changes cluster."""
+    """A run stops after `max_iterations`, or once a share under `min_moved` changes cluster.
+
+    A few far-off points can hold most of the distance, so a fit that stops early goes on after all
+    if moving its centres would still lower the total by over 1%.
+    """
 
     geometry: Geometry = EUCLIDEAN
     max_iterations: int = 20
@@ -146,34 +151,34 @@ class KMeans:
         return Run(centres, run.centres, tally.sizes, count, moved < self.min_moved or count >= self.max_iterations)
 
     def _cluster(self, points: VectorBlocks, starts: Sequence[np.ndarray]) -> DataFrame:
-        runs = [Run(centres) for centres in starts]
-        while not all(run.finished for run in runs):
-            runs = self.iterate(points, runs)
-        clusters = []
+        """Iterate all runs to their end, then measure their final centres in one more pass."""
+        runs, clusters = [Run(centres) for centres in starts], []
         while runs:
-            runs = [Run(_ascending(run.centres), num_iterations=run.num_iterations) for run in runs]
-            tallied, runs = zip(runs, self.tally(points, runs)), []
-            for run, tally in tallied:
-                if tally.sizes.all():
-                    described = zip(run.centres.tolist(), tally.sizes, tally.distances)
-                    clusters += [
-                        (len(run.centres), at, *cluster, run.num_iterations)
-                        for at, cluster in enumerate(described)
-                    ]
-                else:
+            while not all(run.finished for run in runs):
+                runs = self.iterate(points, runs)
+            ended, runs = [Run(_ascending(run.centres), num_iterations=run.num_iterations) for run in runs], []
+            for run, tally in zip(ended, self.tally(points, ended)):
+                if not tally.sizes.all():
                     runs.append(self._refill(points, run, tally))
+                elif run.num_iterations < self.max_iterations and not self._settled(run, tally):
+                    runs.append(self._advance(run, tally))
+                else:
+                    clusters += _describe(run, tally)
         return local_frame(points.spark, clusters, _CLUSTERS)
 
+    def _settled(self, run: Run, tally: Tally) -> bool:
+        """Whether moving the centres once more would hardly lower the total distance."""
+        moved = self.geometry.recentre(run.centres, tally.sums, tally.sizes)
+        distance, means = self.geometry.distance, (tally.sums / tally.sizes[:, None])[:, None]
+        gains = [distance(mean, old)[0] - distance(mean, new)[0] for mean, old, new in zip(means, run.centres, moved)]
+        return tally.sizes @ gains <= _SETTLED_GAIN * tally.distances.sum()
+
     def _refill(self, points: VectorBlocks, run: Run, tally: Tally) -> Run:
-        """Seed the empty clusters of a run afresh, and use up the iterations that it has left."""
+        """The run with fresh seeds for its empty clusters."""
         centres = self.add_seeds(points, len(run.centres), run.centres[tally.sizes > 0])
         if len(centres) < len(run.centres):
             raise TooFewPoints(f"{len(run.centres)} clusters need as many distinct points")
-        spent = run.num_iterations >= self.max_iterations
-        run = Run(centres, num_iterations=run.num_iterations, finished=spent)
-        while not run.finished:
-            [run] = self.iterate(points, [run])
-        return run
+        return Run(centres, num_iterations=run.num_iterations, finished=run.num_iterations >= self.max_iterations)
 
 
 def nearest_cluster(
@@ -197,6 +202,11 @@ def nearest_cluster(
     return F.arrow_udf(nearest, "int")(complete)
 
 
+def _describe(run: Run, tally: Tally) -> list[tuple]:
+    clusters = zip(run.centres.tolist(), tally.sizes, tally.distances)
+    return [(len(run.centres), at, *cluster, run.num_iterations) for at, cluster in enumerate(clusters)]
+
+
 def _ascending(centres: np.ndarray) -> np.ndarray:
     return centres[np.lexsort(centres.T[::-1])]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.operators import linear
+from fitloom.operators import linear, logistic
 from fitloom.operators.formula import Formula
 from fitloom.operators.incremental import IncrementalModels
 from fitloom.operators.logistic_groups import GroupedLogistic
@@ -50,9 +50,7 @@ def district_logistic_models(spark: SparkSession, data_dir: str, output_dir: str
     A district in which earnings separate the two kinds of people has no finite fit, and is listed
     as not `estimable`.
     """
-    census = load(spark, data_dir, "census")
-    models = GroupedLogistic(DEGREE, DISTRICT, require_overlap=True, max_iterations=200).fit(census)
-    stored = Warehouse(spark, output_dir).replace("district_logregr", models)
+    stored = _train_degree_models(load(spark, data_dir, "census"), Warehouse(spark, output_dir))
     return stored.selectExpr(
         *DISTRICT,
         "num_rows",
@@ -62,5 +60,18 @@ def district_logistic_models(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
+def district_logistic_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every census row its probability of a degree under the stored model of its own district."""
+    census = load(spark, data_dir, "census").select("person_id", *DISTRICT, "earns", "bachelor")
+    models = _train_degree_models(census, Warehouse(spark, output_dir))
+    return logistic.classify(census, models, DEGREE, DISTRICT).drop("log_odds")
+
+
+def _train_degree_models(census: DataFrame, warehouse: Warehouse) -> DataFrame:
+    # A tiny district that is almost separable can take far more iterations than usual.
+    models = GroupedLogistic(DEGREE, DISTRICT, require_overlap=True, max_iterations=200).fit(census)
+    return warehouse.replace("district_logregr", models)
+
+
 def _train_district_models(census: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace("district_linregr", linear.fit_linear(census, EARNINGS, DISTRICT))

@@ -7,17 +7,10 @@ from fitloom.operators.kmeans import KMeans, TooFewPoints
 from fitloom.plans import clusters
 from tests.support import brute_force as bf
 from tests.support.compare import assert_same_rows, column, fetch, grouped, pick
+from tests.support.expected import lloyd_from_mean_and_deviation, samples, squared_distances
 from tests.support.tables import Tables
 
 
-def samples(tables):
-    return np.array(column(bf.with_vector(tables.rows("point_samples"), "points", 13), "points"))
-
-
-def squared_distances(points, centres):
-    return np.stack([np.sum((points - centre) ** 2, axis=1) for centre in centres], axis=1)
-
-
 def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
@@ -81,20 +74,6 @@ def test_every_sample_is_labelled_in_standard_units(spark, tables):
     assert to_means.min(axis=1).sum() >= 0.99 * to_means[np.arange(len(points)), labels].sum()
 
 
-def lloyd_from_mean_and_deviation(points):
-    centres = points.mean(axis=0) + np.outer([-1, 1], points.std(axis=0))
-    nearest, iterations, moved = np.full(len(points), -1), 0, 1.0
-    while iterations < 20 and moved >= 0.001:
-        before, nearest = nearest, squared_distances(points, centres).argmin(axis=1)
-        centres = [points[nearest == at].mean(axis=0) if at in nearest else centres[at] for at in (0, 1)]
-        iterations, moved = iterations + 1, np.mean(before != nearest)
-    sizes = np.bincount(nearest, minlength=2).tolist()
-    return [
-        {"cluster_id": at, "centroid": centres[at].tolist(), "size": sizes[at], "num_iterations": iterations}
-        for at in (0, 1)
-    ]
-
-
 def test_a_stopped_run_carries_on_to_the_same_result(spark, tables, warehouse, monkeypatch):
     expected, iterate, passes = lloyd_from_mean_and_deviation(samples(tables)), KMeans.iterate, []
 

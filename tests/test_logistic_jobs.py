@@ -4,35 +4,18 @@ import math
 
 import numpy as np
 
+from fitloom.operators import joins
 from fitloom.plans import districts, risk, wide_models
 from tests.support import brute_force as bf
 from tests.support.compare import assert_same_rows, column, fetch, grouped, pick
+from tests.support.expected import RISK_FACTORS, fit_risk, judged, labelled
 
-FEATURES = ["treatment", "trait_anxiety"]
-PATIENT = ["id", "second_attack", *FEATURES]
-
-
-def labelled(tables):
-    return [row for row in bf.usable(tables.rows("patients"), *FEATURES) if row["second_attack"] in (0, 1)]
-
-
-def fit_risk(rows):
-    return bf.logistic(bf.design(rows, FEATURES), np.array(column(rows, "second_attack")))
-
-
-def judged(rows, coef):
-    result = []
-    for row in rows:
-        log_odds = bf.score(row, FEATURES, coef)
-        prediction = None if log_odds is None else int(log_odds > 0)
-        correct = None if None in (prediction, row["second_attack"]) else int(prediction == row["second_attack"])
-        result.append({**row, "logr_predict": prediction, "correct": correct})
-    return result
+PATIENT = ["id", "second_attack", *RISK_FACTORS]
 
 
 def probabilities_and_labels(tables):
     rows = labelled(tables)
-    return bf.sigmoid(bf.design(rows, FEATURES) @ fit_risk(rows).coef), np.array(column(rows, "second_attack")) == 1
+    return bf.sigmoid(bf.design(rows, RISK_FACTORS) @ fit_risk(rows).coef), np.array(column(rows, "second_attack")) == 1
 
 
 def test_risk_model_report(spark, tables, warehouse):
@@ -46,7 +29,7 @@ def test_risk_model_report(spark, tables, warehouse):
             "pvalue": math.erfc(abs(coef / error) / math.sqrt(2)),
             "odds_ratio": math.exp(coef),
         }
-        for name, coef, error in zip(["intercept", *FEATURES], fit.coef, fit.std_err)
+        for name, coef, error in zip(["intercept", *RISK_FACTORS], fit.coef, fit.std_err)
     ]
     assert_same_rows(fetch(risk.patients_logistic_job(spark, tables.dir, warehouse.root)), expected)
     [model] = fetch(warehouse.read("patients_logregr"))
@@ -99,7 +82,7 @@ def test_holdout_logistic_learns_from_training_rows_only(spark, tables, warehous
     assert_same_rows(pick(found, *PATIENT), labelled(tables))
     sets = grouped(found, "train_test")
     coef = fit_risk(sets["train"]).coef
-    expected = [{**row, "probability": bf.sigmoid(bf.score(row, FEATURES, coef))} for row in judged(found, coef)]
+    expected = [{**row, "probability": bf.sigmoid(bf.score(row, RISK_FACTORS, coef))} for row in judged(found, coef)]
     assert_same_rows(found, expected)
     assert_same_rows(
         fetch(warehouse.read("patients_holdout_accuracy").select("train_test", "accuracy")),
@@ -127,3 +110,17 @@ def test_district_logistic_models(spark, tables):
         model = {"estimable": estimable, "intercept": coef[0], "slope": coef[1]}
         expected.append({"district_id": district, "num_rows": len(rows), **model})
     assert_same_rows(fetch(districts.district_logistic_models(spark, tables.dir)), expected)
+
+
+def test_district_logistic_scoring_uses_each_rows_own_model(spark, awkward, warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 300)
+    found = fetch(districts.district_logistic_scoring(spark, awkward.dir, warehouse.root))
+    coef = dict(warehouse.read("district_logregr").select("district_id", "coef").where("coef IS NOT NULL").collect())
+    expected = []
+    for row in pick(awkward.rows("census"), "person_id", "district_id", "earns", "bachelor"):
+        scores = {"probability": None, "predicted": None}
+        if row["district_id"] in coef and row["earns"] is not None:
+            log_odds = np.dot(coef[row["district_id"]], [1, row["earns"] / 10_000])
+            scores = {"probability": bf.sigmoid(log_odds), "predicted": bool(log_odds > 0)}
+        expected.append(row | scores)
+    assert_same_rows(found, expected)

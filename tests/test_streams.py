@@ -10,10 +10,19 @@ from fitloom.plans.sql import statement
 from fitloom.sources.warehouse import Warehouse
 from tests.support import brute_force as bf
 from tests.support.compare import assert_same_rows, column, fetch, grouped, pick
+from tests.support.expected import (
+    WORK,
+    answers,
+    fit_risk,
+    judged,
+    labelled,
+    lloyd_from_mean_and_deviation,
+    residuals,
+    samples,
+    scored,
+    squared_distances,
+)
 from tests.support.tables import Tables
-from tests.test_cluster_jobs import lloyd_from_mean_and_deviation, samples, squared_distances
-from tests.test_logistic_jobs import fit_risk, judged, labelled
-from tests.test_regression_jobs import WORK, answers, residuals, scored
 
 
 @pytest.fixture
