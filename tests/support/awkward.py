@@ -204,7 +204,7 @@ PASSAGES = [
     "At nine o'clock the Cat didn't see 42 dogs, 3.5 or 4x4.",
     "At nine o'clock the Cat didn't see 42 dogs, 3.5 or 4x4.",
     "DIDN'T n't 1n't shouldn't've can’t isn'tn't dogs' 'tis rock'n'roll o'9",
-    "tab\there\nno break zero​width café ÉCOLE 猫が好き ٤٢ \U0001f600\U0001fae0 \U0001d49cn't",
+    "tab\there\nno\u00a0break zero\u200bwidth cafe\u0301 ÉCOLE 猫が好き ٤٢ \U0001f600\U0001fae0 \U0001d49cn't",
     "a'b" * 5_000 + " the" * 3_000,
     " \t\n",
     "",
