@@ -28,6 +28,8 @@ _MAX_BROADCAST_DRAWS = 2_000_000
 _DRAWS_PER_TASK = 20_000_000
 _COUNTS_PER_BLOCK = 2_000_000
 _MAX_BLOCK_ROWS = 8_192
+_MAX_DRAWS_PER_ROW = 100
+_MIN_SPREAD_DRAWS = 2_000_000
 # Rows per draw beyond which numbering a random pool is cheaper than numbering every row.
 _POOLING_RATIO = 10
 
@@ -93,6 +95,12 @@ class Bags:
     bag_size: int
     seed: int = 0
 
+    def __post_init__(self):
+        if self.num_bags < 1:
+            raise ValueError("there must be at least one bag")
+        if not 0 <= self.bag_size <= _MAX_DRAWS_PER_ROW * self.num_rows:
+            raise ValueError(f"a bag may be up to {_MAX_DRAWS_PER_ROW} times the table; for more, use sample_rows")
+
     @classmethod
     def full_size(cls, numbered: Numbered, num_bags: int, seed: int = 0) -> Bags:
         """Bags that are as large as the table."""
@@ -104,7 +112,9 @@ class Bags:
         return max(1, min(_MAX_BLOCK_ROWS, _COUNTS_PER_BLOCK // self.num_bags))
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Make sure that all cores have work, keeping each block of numbered rows in one task."""
+        """If there is much to draw, give all cores work, keeping each block of numbered rows in one task."""
+        if self.num_bags * self.bag_size < _MIN_SPREAD_DRAWS:
+            return rows
         return spread(rows, F.expr(f"(rownum - 1) div {self.block_rows}"))
 
     def counted(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:

@@ -42,18 +42,20 @@ def seeded_random_vector(spark: SparkSession, data_dir: str, output_dir: str | N
     warehouse = Warehouse(spark, output_dir)
     num_rows = load(spark, data_dir, "patients").count()
     ids = warehouse.replace("patient_row_ids", series(spark, 1, num_rows, "row_id"))
-    drawn = ids.withColumn("random", random_uniform("row_id", seed, "vector"))
-    return warehouse.replace("patient_random_numbers", drawn)
+    return warehouse.replace("patient_random_numbers", _with_vector_numbers(ids, seed))
 
 
 def random_vector_split_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Split row by row, repeatably, by joining each stored row's place to the stored random vector.
+    """Split row by row, repeatably and without a key, by the random vector's number for each row's place.
 
-    This suits a table without a key, and keeps the numbers behind the split for an audit.
+    That number follows from the place alone, so the vector needs to be neither stored nor joined.
     """
-    numbers = seeded_random_vector(spark, data_dir, output_dir, seed)
     patients = number_stored(load(spark, data_dir, "patients")).rows.withColumnRenamed("rownum", "row_id")
-    labelled = split_by_number(numbers.join(patients, "row_id"))
+    labelled = split_by_number(_with_vector_numbers(patients, seed))
     return Warehouse(spark, output_dir).replace("patients_row_split", labelled)
+
+
+def _with_vector_numbers(rows: DataFrame, seed: int) -> DataFrame:
+    return rows.withColumn("random", random_uniform("row_id", seed, "vector"))

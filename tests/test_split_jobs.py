@@ -75,8 +75,8 @@ def test_random_vector_repeats_with_its_seed(spark, given):
     assert_uncorrelated(numbers, column(other, "random"))
 
 
-def test_random_vector_split_gives_each_stored_row_the_number_of_its_place(spark, awkward, warehouse):
-    found = fetch(splits.random_vector_split_job(spark, awkward.dir, warehouse.root).orderBy("row_id"))
+def test_random_vector_split_gives_each_stored_row_the_number_of_its_place(spark, awkward):
+    found = fetch(splits.random_vector_split_job(spark, awkward.dir).orderBy("row_id"))
     assert pick(found, *PATIENT) == awkward.rows("patients")
-    assert_same_rows(pick(found, "row_id", "random"), fetch(warehouse.read("patient_random_numbers")), 0)
+    assert_same_rows(pick(found, "row_id", "random"), fetch(splits.seeded_random_vector(spark, awkward.dir)), 0)
     assert all(row["train_test"] == ("train" if row["random"] < 0.8 else "test") for row in found)
