@@ -30,7 +30,7 @@ def feature_vector(*columns: ColumnOrName, intercept: bool = True) -> Column:
 
 def array_sum(array: ColumnOrName) -> Column:
     """The sum of the elements as a double; 0 if there are none."""
-    return F.aggregate(F.array_compact(array), F.lit(0.0), lambda total, value: total + value)
+    return F.aggregate(array, F.lit(0.0), _add_if_known)
 
 
 def array_total(first: ColumnOrName, second: ColumnOrName) -> Column:
@@ -40,7 +40,7 @@ def array_total(first: ColumnOrName, second: ColumnOrName) -> Column:
 
 def array_mean(array: ColumnOrName) -> Column:
     """The mean of the elements; null if there are none."""
-    return F.try_divide(array_sum(array), F.array_size(F.array_compact(array)))
+    return _from_sum_and_count(array, F.try_divide)
 
 
 def array_stddev(array: ColumnOrName, ddof: int = 1) -> Column:
@@ -49,10 +49,12 @@ def array_stddev(array: ColumnOrName, ddof: int = 1) -> Column:
     It is measured from the mean in a second pass, so large values with little spread keep their
     accuracy.
     """
-    values = F.array_compact(array)
-    count = F.array_size(values)
-    squares = squared_distance(values, F.array_repeat(array_mean(array), count))
-    return F.when(count > ddof, F.sqrt(squares / (count - ddof)))
+
+    def deviation(total: Column, count: Column) -> Column:
+        squares = F.aggregate(array, F.lit(0.0), lambda so_far, x: _add_if_known(so_far, (x - total / count) ** 2))
+        return F.when(count > ddof, F.sqrt(squares / (count - ddof)))
+
+    return _from_sum_and_count(array, deviation)
 
 
 def array_add(first: ColumnOrName, second: ColumnOrName, element_type: str = "double") -> Column:
@@ -70,16 +72,6 @@ def squared_distance(first: ColumnOrName, second: ColumnOrName) -> Column:
     return F.aggregate(array_sub(first, second), F.lit(0.0), lambda total, gap: total + gap * gap)
 
 
-def _elementwise(
-    first: ColumnOrName,
-    second: ColumnOrName,
-    element_type: str,
-    combine: Callable[[Column, Column], Column],
-) -> Column:
-    combined = F.zip_with(first, second, lambda a, b: combine(a.cast(element_type), b))
-    return F.when(F.array_size(first) == F.array_size(second), combined)
-
-
 def is_complete_vector(array: ColumnOrName, width: int) -> Column:
     """True for arrays of exactly `width` finite numbers, else false or null."""
     # NaN sorts above infinity, and array_contains is null when it misses and meets a null element.
@@ -93,3 +85,26 @@ def is_complete_vector(array: ColumnOrName, width: int) -> Column:
 def vector_mean(array: str, width: int) -> Column:
     """Aggregate: the mean of arrays of `width` numbers, place by place."""
     return F.expr(f"array({', '.join(f'avg({quoted(array)}[{at}])' for at in range(width))})")
+
+
+def _add_if_known(total: Column, value: Column) -> Column:
+    return F.coalesce(total + value, total)
+
+
+def _from_sum_and_count(array: ColumnOrName, result: Callable[[Column, Column], Column]) -> Column:
+    """`result` of the sum and count of the elements, each computed once however often it is used."""
+
+    def with_count(total: Column) -> Column:
+        return F.aggregate(array, F.lit(0), lambda n, x: n + x.isNotNull().cast("int"), lambda n: result(total, n))
+
+    return F.aggregate(array, F.lit(0.0), _add_if_known, with_count)
+
+
+def _elementwise(
+    first: ColumnOrName,
+    second: ColumnOrName,
+    element_type: str,
+    combine: Callable[[Column, Column], Column],
+) -> Column:
+    combined = F.zip_with(first, second, lambda a, b: combine(a.cast(element_type), b))
+    return F.when(F.array_size(first) == F.array_size(second), combined)

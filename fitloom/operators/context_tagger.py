@@ -78,7 +78,7 @@ def train_tagger(tokens: DataFrame) -> Tagger:
         .groupBy("clue", "pos")
         .agg(F.count("*").alias("num_tokens"))
     )
-    return Tagger(local_frame(tokens.sparkSession, counts, "pos string, num_tokens bigint").coalesce(1), clues)
+    return Tagger(local_frame(tokens.sparkSession, counts, "pos string, num_tokens bigint"), clues)
 
 
 def tag_in_context(tokens: DataFrame, tagger: Tagger) -> DataFrame:
@@ -89,6 +89,7 @@ def tag_in_context(tokens: DataFrame, tagger: Tagger) -> DataFrame:
         return tokens.select(*kept, F.lit(None).cast("string").alias("predicted"))
 
     names, shares = pa.array(list(tags)), np.array(list(tags.values())) / sum(tags.values())
+    # Hashing bounds the counts, and the matrix made from them, by MAX_MODEL_CELLS.
     model = tokens.sparkSession.sparkContext.broadcast(_evidence(tagger.clues.toArrow(), names, shares))
 
     def likeliest(*clues: pa.Array) -> pa.Array:

@@ -47,7 +47,7 @@ class IncrementalModels:
         status = F.expr("if(count(*) = 1, 'inserted', 'updated') AS status")
         changed = solve_moments(merge_moments(earlier.union(fresh), self.by, status), self.formula)
         kept = join_on(models, touched, self.by, "anti").withColumn("status", F.lit("kept"))
-        applied = loads.union(self._load_ids(load_id)).coalesce(1)
+        applied = loads.union(self._load_ids(load_id))
         return self.warehouse.replace(self.name, kept.unionByName(changed), loads=applied)
 
     def _load_ids(self, *ids: str) -> DataFrame:

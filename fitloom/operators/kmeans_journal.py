@@ -34,8 +34,7 @@ def run_to_end(
         [run] = kmeans.iterate(points, [run])
         clusters = zip(run.centres.tolist(), run.previous.tolist(), run.sizes)
         rows = [(at, *cluster, run.num_iterations, run.finished) for at, cluster in enumerate(clusters)]
-        state = local_frame(points.spark, rows if run.sizes.any() else [], _STATE)
-        stored = warehouse.replace(name, state.coalesce(1))
+        stored = warehouse.replace(name, local_frame(points.spark, rows if run.sizes.any() else [], _STATE))
     return stored
 
 

@@ -63,6 +63,17 @@ def weighted_moments(
     return _merge_tasks(parts, ["groupnum"], inputs.rdd.getNumPartitions())
 
 
+def covariance_along(rows: DataFrame, formula: Formula, origin: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """The covariance matrix of `(features and label - origin) @ axes` over the usable rows."""
+
+    def rotate(batches: Iterable[pa.RecordBatch]) -> WeightedBatches:
+        rotated = ((to_matrix(batch["_values"], len(origin)) - origin) @ axes for batch in batches)
+        return _weigh_equally(pa.record_batch({"_values": to_lists(values)}) for values in rotated)
+
+    [summed] = weighted_moments(rows.where(formula.usable()), formula, rotate).collect()
+    return np.reshape(summed["cov"], axes.shape)
+
+
 def merge_moments(parts: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
     """Combine the moments of a bounded number of disjoint sets of rows per group.
 

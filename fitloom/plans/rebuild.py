@@ -51,7 +51,7 @@ def rebuild_all_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     built = concurrently(spark, [partial(_build_chain, chain, warehouse) for chain in chains])
     counts = [count for chain in built for count in chain.items()]
     report = local_frame(spark, counts, "table_name string, num_rows bigint")
-    return warehouse.replace(REBUILD_REPORT, report.coalesce(1))
+    return warehouse.replace(REBUILD_REPORT, report)
 
 
 def training_summaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +10,8 @@ import numpy as np
 _EPSILON = float(np.finfo(float).eps)
 # A deviation below this share of the mean is floating-point noise on a constant column.
 _CONSTANT_SHARE = 1e-14
+# With an eigenvalue of the correlation matrix below this, coefficients may be off in the seventh digit.
+_WEAK_DIRECTION = 1e-7
 
 
 class Decomposition(NamedTuple):
@@ -46,19 +49,7 @@ def decompose(num_rows: np.ndarray, mean: np.ndarray, cov: np.ndarray) -> Decomp
     Rank is judged on the correlation matrix, so it does not depend on the units of the columns.
     """
     scale = deviations(mean, cov)
-    inverse_scale = reciprocal(scale)
-    correlation = cov * inverse_scale[:, :, None] * inverse_scale[:, None, :]
-    values, vectors = np.linalg.eigh(np.where(np.isfinite(correlation), correlation, 0.0))
-    values, vectors = values[:, ::-1], vectors[:, :, ::-1]
-    offset = np.max(np.abs(mean) * inverse_scale, axis=1)
-    noise = _EPSILON * (64 * mean.shape[1] + 4 * np.sqrt(num_rows) + 4 * offset)
-    kept = np.where(values > noise[:, None], values, 0.0)
-    return Decomposition(
-        directions=scale[:, :, None] * vectors,
-        whitening=inverse_scale[:, :, None] * vectors * reciprocal(np.sqrt(kept))[:, None, :],
-        rank=np.count_nonzero(kept, axis=1),
-        noise=noise,
-    )
+    return _keep_above(_noise(num_rows, mean, scale), scale, *_principal_axes(scale, cov))
 
 
 def solve_least_squares(
@@ -69,15 +60,81 @@ def solve_least_squares(
     A residual sum of squares counts as 0 if it is within floating-point noise, or below
     `exact_fit_share` of the summed squared labels.
     """
-    x_mean, y_mean = mean[:, :-1], mean[:, -1]
+    scale, parts = deviations(mean, cov), decompose(num_rows, mean[:, :-1], cov[:, :-1, :-1])
+    effects = np.einsum("gi,gij->gj", cov[:, :-1, -1], parts.whitening) * (scale[:, -1:] > 0)
+    unexplained = scale[:, -1] ** 2 - np.sum(effects**2, axis=1)
+    return _statistics(num_rows, mean, scale, parts, effects, unexplained, exact_fit_share)
+
+
+def solve_one_carefully(
+    num_rows: np.ndarray,
+    mean: np.ndarray,
+    cov: np.ndarray,
+    remeasure: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    exact_fit_share: float = 0.0,
+) -> LeastSquares:
+    """`solve_least_squares` for a single group whose rows can be read again.
+
+    Covariances keep only half the digits of a direction in which the columns hardly vary. If there
+    is one, `remeasure(origin, axes)` is asked for the covariance of `(row - origin) @ axes`, where
+    that direction is a column of its own. The result is then as accurate as a QR factorisation's.
+    """
     scale = deviations(mean, cov)
-    y_variance = scale[:, -1] ** 2
-    parts = decompose(num_rows, x_mean, cov[:, :-1, :-1])
+    [variances], [axes] = _principal_axes(scale, cov)
+    if np.count_nonzero(variances > _WEAK_DIRECTION) == np.count_nonzero(scale) or not np.isfinite(cov).all():
+        return solve_least_squares(num_rows, mean, cov, exact_fit_share)
+
+    rotated = remeasure(mean[0], reciprocal(scale).T * axes)[None]
+    lengths = deviations(0.0, rotated)
+    [variances], [turn] = _principal_axes(lengths, rotated)
+    # A few artificial rows with the same products as the standardised columns.
+    root = (np.sqrt(np.maximum(variances, 0))[:, None] * turn.T * lengths) @ axes.T * (scale > 0)
+    left, singular, right = np.linalg.svd(root[:, :-1], full_matrices=False)
+    parts = _keep_above(_noise(num_rows, mean, scale) ** 2, scale[:, :-1], singular[None] ** 2, right.T[None])
+    label = root[:, -1] * scale[0, -1]
+    effects = label @ left * (np.arange(len(singular)) < parts.rank)
+    unexplained = np.sum((label - left @ effects) ** 2, keepdims=True)
+    return _statistics(num_rows, mean, scale, parts, effects[None], unexplained, exact_fit_share)
+
+
+def _principal_axes(scale: np.ndarray, cov: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues and eigenvectors of the correlation matrices, largest first."""
+    inverse_scale = reciprocal(scale)
+    correlation = cov * inverse_scale[:, :, None] * inverse_scale[:, None, :]
+    variances, axes = np.linalg.eigh(np.where(np.isfinite(correlation), correlation, 0.0))
+    return variances[:, ::-1], axes[:, :, ::-1]
 
+
+def _noise(num_rows: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """A safe bound on the relative error of sums over this many rows, this far from 0."""
+    offset = np.max(np.abs(mean) * reciprocal(scale), axis=1)
+    return _EPSILON * (64 * mean.shape[1] + 4 * np.sqrt(num_rows) + 4 * offset)
+
+
+def _keep_above(noise: np.ndarray, scale: np.ndarray, variances: np.ndarray, axes: np.ndarray) -> Decomposition:
+    kept = np.where(variances > noise[:, None], variances, 0.0)
+    return Decomposition(
+        directions=scale[:, :, None] * axes,
+        whitening=reciprocal(scale)[:, :, None] * axes * reciprocal(np.sqrt(kept))[:, None, :],
+        rank=np.count_nonzero(kept, axis=1),
+        noise=noise,
+    )
+
+
+def _statistics(
+    num_rows: np.ndarray,
+    mean: np.ndarray,
+    scale: np.ndarray,
+    parts: Decomposition,
+    effects: np.ndarray,
+    unexplained: np.ndarray,
+    exact_fit_share: float,
+) -> LeastSquares:
+    """Finish a fit from the label's slopes on the whitened features and the variance they leave."""
+    x_mean, y_mean, y_variance = mean[:, :-1], mean[:, -1], scale[:, -1] ** 2
     # `factor @ factor.T / num_rows` is a generalised inverse of X'X.
     factor = np.pad(parts.whitening, ((0, 0), (1, 0), (1, 0)))
     factor[:, 0, 0], factor[:, 0, 1:] = 1.0, -np.einsum("gi,gij->gj", x_mean, parts.whitening)
-    effects = np.einsum("gi,gij->gj", cov[:, :-1, -1], parts.whitening) * (y_variance > 0)[:, None]
     coef = np.einsum("gij,gj->gi", factor, np.column_stack([y_mean, effects]))
 
     deficient = parts.rank < x_mean.shape[1]
@@ -85,12 +142,11 @@ def solve_least_squares(
     factor[deficient] = projector @ factor[deficient]
     coef[deficient] = np.einsum("gij,gj->gi", projector, coef[deficient])
 
-    unexplained = y_variance - np.sum(effects**2, axis=1)
     negligible = np.maximum(
         parts.noise * (y_variance + np.sum((coef[:, 1:] * scale[:, :-1]) ** 2, axis=1)),
         exact_fit_share * (y_variance + y_mean**2),
     )
-    unexplained[unexplained < negligible] = 0.0
+    unexplained = np.where(unexplained < negligible, 0.0, unexplained)
     df = num_rows - parts.rank - 1
     error_variance = np.where(df > 0, unexplained * reciprocal(df), np.nan)
     return LeastSquares(

@@ -19,7 +19,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from fitloom.runtime import concurrently, hadoop_path, scratch_folder
@@ -69,12 +69,12 @@ class Warehouse:
         `options` go to the Parquet writer. `companions`, such as a model's summary, come into force
         together with the rows. Each is a DataFrame, or a function that derives one from the stored rows.
         """
-        writer = rows.write.options(**options or {})
+        writer = _writer(rows).options(**options or {})
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         folder = self._next_folder(name, "replace")
         parts = {part: table for part, table in companions.items() if isinstance(table, DataFrame)}
-        writers = {ROWS: writer, **{part: table.write for part, table in parts.items()}}
+        writers = {ROWS: writer, **{part: _writer(table) for part, table in parts.items()}}
         concurrently(self.spark, [partial(w.parquet, f"{folder}/{part}") for part, w in writers.items()])
 
         stored = self.spark.read.schema(rows.schema).parquet(f"{folder}/{ROWS}")
@@ -154,3 +154,8 @@ class Warehouse:
             number, kind, _, label = folder_name.split("-", 3)
             versions.append(_Version(int(number), kind, label, f"{self.root}/{name}/{folder_name}"))
         return sorted(versions)
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """A few local rows, such as cluster centres, go to one file and not to a file each."""
+    return (rows.coalesce(1) if rows.isLocal() else rows).write

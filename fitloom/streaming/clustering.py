@@ -52,7 +52,7 @@ def track_clusters(
         centres = kmeans.geometry.recentre(centres, totals, weights)
         clusters = zip(centres.tolist(), sizes, weights, totals.tolist())
         rows = [(at, *cluster, batch_id) for at, cluster in enumerate(clusters)]
-        warehouse.replace(name, local_frame(warehouse.spark, rows, _CENTRES).coalesce(1))
+        warehouse.replace(name, local_frame(warehouse.spark, rows, _CENTRES))
         warehouse.drop_superseded(name)
 
     for_each_batch(stream, warehouse, name, absorb)

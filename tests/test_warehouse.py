@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -59,6 +60,12 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert folder.startswith(shared) and folder != scratch_folder(spark)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
+
+
 @pytest.mark.parametrize("schema", ["x int", "x int, y bigint", "y int, x int", "x int, y int, z int"])
 def test_a_table_that_differs_from_its_declaration_is_refused(spark, awkward, schema):
     with pytest.raises(SchemaMismatch):
