@@ -83,8 +83,10 @@ def is_complete_vector(array: ColumnOrName, width: int) -> Column:
 
 
 def vector_mean(array: str, width: int) -> Column:
-    """Aggregate: the mean of arrays of `width` numbers, place by place."""
-    return F.expr(f"array({', '.join(f'avg({quoted(array)}[{at}])' for at in range(width))})")
+    """Aggregate: the mean of complete vectors of `width` numbers, place by place."""
+    # Sums that share one count need half the state of averages, so wider vectors stay in generated code.
+    means = [f"sum({quoted(array)}[{at}]) / count({quoted(array)})" for at in range(width)]
+    return F.expr(f"array({', '.join(means)})")
 
 
 def _add_if_known(total: Column, value: Column) -> Column:

@@ -28,10 +28,7 @@ from fitloom.solvers.geometry import EUCLIDEAN, Geometry
 METHOD = "kmeans"
 
 _SETTLED_GAIN = 0.01
-_CLUSTERS = (
-    "k int, cluster_id int, centroid array<double>, size bigint, total_distance double,"
-    " num_iterations int"
-)
+_CLUSTERS = "k int, cluster_id int, centroid array<double>, size bigint, total_distance double, num_iterations int"
 
 _log = logging.getLogger(__name__)
 
@@ -129,7 +126,7 @@ class KMeans:
     def tally(self, points: VectorBlocks, runs: Sequence[Run]) -> list[Tally]:
         """Assign all points to the centres of each run, in one pass."""
         ends = np.cumsum([len(run.centres) for run in runs])
-        summand = partial(_tally_block, geometry=self.geometry, runs=[run[:2] for run in runs])
+        summand = partial(_tally_block, geometry=self.geometry, runs=runs)
         totals = np.split(points.total(summand, ends[-1], points.width + 3), ends[:-1])
         return [Tally(part[:, 0].astype(np.int64), *part.T[1:3], part[:, 3:]) for part in totals]
 
@@ -215,16 +212,16 @@ def _seeding_weights(block: np.ndarray, geometry: Geometry, centres: Sequence) -
     return geometry.nearest(block, centres)[1] if centres else np.ones(len(block))
 
 
-def _tally_block(block: np.ndarray, geometry: Geometry, runs: Sequence[tuple]) -> np.ndarray:
-    """The `Tally` columns of one block for every pair of current and previous centres.
+def _tally_block(block: np.ndarray, geometry: Geometry, runs: Sequence[Run]) -> np.ndarray:
+    """The `Tally` columns of one block for the clusters of every run.
 
     A point's former cluster is worked out again from the previous centres, so no assignment has to
     be stored between passes.
     """
     parts = []
-    for centres, previous in runs:
-        cluster, distance = geometry.nearest(block, centres)
-        former = -1 if previous is None else geometry.nearest(block, previous)[0]
+    for run in runs:
+        cluster, distance = geometry.nearest(block, run.centres)
+        former = -1 if run.previous is None else geometry.nearest(block, run.previous)[0]
         summands = (None, distance, cluster != former, *block.T)
-        parts.append(np.column_stack([np.bincount(cluster, x, len(centres)) for x in summands]))
+        parts.append(np.column_stack([np.bincount(cluster, x, len(run.centres)) for x in summands]))
     return np.vstack(parts)

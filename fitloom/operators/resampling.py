@@ -24,11 +24,14 @@ from fitloom.operators.packing import CHUNK_ROWS
 from fitloom.runtime import spread, stage
 from fitloom.solvers.columnar import to_lists, with_columns
 
+# An index row has three numbers, so this many take about 100 MB when broadcast.
 _MAX_BROADCAST_DRAWS = 2_000_000
 _DRAWS_PER_TASK = 20_000_000
+# These three bound the memory that drawing one block of rows takes.
 _COUNTS_PER_BLOCK = 2_000_000
 _MAX_BLOCK_ROWS = 8_192
 _MAX_DRAWS_PER_ROW = 100
+# One core makes fewer draws than this in less time than a shuffle would take.
 _MIN_SPREAD_DRAWS = 2_000_000
 # Rows per draw beyond which numbering a random pool is cheaper than numbering every row.
 _POOLING_RATIO = 10
@@ -181,7 +184,8 @@ def draw_bags(rows: DataFrame, bags: Bags) -> DataFrame:
 def draw_packed_bags(rows: DataFrame, bags: Bags, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """The draws of `draw_bags` as `pack` would give them by bag, without a row per draw in between.
 
-    Tasks cut their draws into arrays at the chunk limits, and only those arrays are shuffled.
+    Tasks cut their draws into arrays at the chunk limits, and only those arrays are shuffled. A chunk
+    holds draws of neighbouring rows, so only a whole bag is a uniform sample.
     """
 
     def cut_draws(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

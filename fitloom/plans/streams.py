@@ -100,11 +100,13 @@ def stream_text_inserts(spark: SparkSession, data_dir: str, output_dir: str | No
     return table.outcomes()
 
 
-def stream_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2) -> DataFrame:
+def stream_kmeans(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2, decay: float = 1.0
+) -> DataFrame:
     """Keep cluster centres up to date as samples arrive, never reading earlier batches again."""
     warehouse = Warehouse(spark, output_dir)
     samples = arrivals(warehouse, data_dir, "point_samples")
-    centres = track_clusters(samples, "points", POINT_WIDTH, k, warehouse, "km_live")
+    centres = track_clusters(samples, "points", POINT_WIDTH, k, warehouse, "km_live", decay=decay)
     return centres.select("cluster_id", "centroid", "size")
 
 

@@ -11,10 +11,7 @@ from fitloom.runtime import local_frame
 from fitloom.sources.warehouse import Warehouse
 from fitloom.streaming.sinks import for_each_batch
 
-_CENTRES = (
-    "cluster_id int, centroid array<double>, size bigint, weight double, total array<double>,"
-    " batch_id bigint"
-)
+_CENTRES = "cluster_id int, centroid array<double>, size bigint, weight double, total array<double>, batch_id bigint"
 
 
 def track_clusters(
@@ -35,7 +32,9 @@ def track_clusters(
     """
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        stored = sorted(warehouse.read(name).take(k)) if warehouse.exists(name) else []
+        stored = sorted(warehouse.read(name).take(k + 1)) if warehouse.exists(name) else []
+        if len(stored) > k:
+            raise ValueError(f"{name} was started with more than {k} clusters")
         if stored and stored[0].batch_id >= batch_id:
             return
         with usable_points(batch, vector, width) as points:

@@ -1,8 +1,11 @@
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from fitloom.operators.bagging import bag_statistics, fit_linear_bags, fit_logistic_bags
 from fitloom.operators.formula import Formula
@@ -80,3 +83,10 @@ def test_a_small_sample_of_a_large_table_is_uniform_and_has_repeats(spark):
         assert_uniform(np.array(column(bag, "id")) / 200_000)
     expected_distinct = 200_000 * (1 - (1 - 1 / 200_000) ** 16_000)
     assert len(set(column(drawn, "id"))) == pytest.approx(expected_distinct, abs=120)
+
+
+def test_task_code_runs_where_the_package_is_not_installed():
+    worker = "import pickle, sys; sys.modules['fitloom'] = None; print(pickle.load(sys.stdin.buffer)())"
+    bags, batch = Bags(5, 2, 5), pa.record_batch({"rownum": range(1, 6)})
+    task = cloudpickle.dumps(lambda: sum(len(drawn) for _, _, drawn in bags.drawn([batch])))
+    assert subprocess.check_output([sys.executable, "-c", worker], input=task).strip() == b"10"

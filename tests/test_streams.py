@@ -127,3 +127,11 @@ def test_streamed_centres_wait_for_enough_distinct_points(spark, warehouse, tmp_
     for vectors, sizes in [([None], []), ([[1.0] * 13] * 3, [3]), ([[1.0] * 13, [9.0] * 13], [4, 1])]:
         landing.deliver("point_samples", [(None, vector) for vector in vectors])
         assert column(fetch(streams.stream_kmeans(spark, landing.dir, warehouse.root)), "size") == sizes
+
+
+def test_decay_lets_a_centre_follow_newer_points(spark, tmp_path):
+    landing = Tables(tmp_path / "landing")
+    for value in (0.0, 10.0):
+        landing.deliver("point_samples", [(1, [value] * 13)] * 4)
+        found = fetch(streams.stream_kmeans(spark, landing.dir, str(tmp_path / "output"), k=1, decay=0.25))
+    assert found == [{"cluster_id": 0, "centroid": [8.0] * 13, "size": 8}]
