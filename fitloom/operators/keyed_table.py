@@ -13,6 +13,9 @@ from fitloom.operators.merging import first_per_key
 from fitloom.runtime import concurrently
 from fitloom.sources.warehouse import Warehouse
 
+# Appended batches are merged into one folder when there are this many, so that reads stay quick.
+_MAX_FOLDERS = 100
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -37,7 +40,8 @@ class KeyedTable:
         """Merge requests into the table in one step. Repeating a request changes nothing."""
         log = partial(self._add, self._log, requests.select(self.order, self.key))
         concurrently(self.warehouse.spark, [partial(self._admit, requests), log])
-        self.warehouse.drop_superseded(self._admitted)
+        for table in (self._admitted, self._log):
+            self.warehouse.drop_superseded(table)
 
     def rows(self) -> DataFrame:
         """The table as it stands, which never holds a null or repeated key."""
@@ -75,8 +79,13 @@ class KeyedTable:
         self._add(self._admitted, new)
 
     def _add(self, table: str, rows: DataFrame) -> None:
-        write = self.warehouse.append if self.warehouse.exists(table) else self.warehouse.replace
-        write(table, rows)
+        warehouse = self.warehouse
+        if not warehouse.exists(table):
+            warehouse.replace(table, rows)
+        elif len(warehouse.locations(table)) < _MAX_FOLDERS:
+            warehouse.append(table, rows)
+        else:
+            warehouse.replace(table, warehouse.read(table).unionByName(rows))
 
     def _requests(self, table: str) -> DataFrame:
         """A stored table of requests, which is empty until the first batch."""

@@ -109,7 +109,7 @@ class _Ascent:
         """Take each step that does not lower the objective and plan the next; halve the others."""
         tried, objective = self.coef + self.step, sums[:, 0]
         if self.penalty:
-            objective = objective - self.num_rows * self.penalty.cost(tried[:, 1:] * self.scale)
+            objective = objective - self.num_rows * self.penalty.cost(tried[:, 1:], self.scale)
         taken = self.active & (objective >= self.objective * (1 + _OBJECTIVE_NOISE))
         self.num_iterations += self.active
         self.step[self.active & ~taken] /= 2

@@ -15,12 +15,15 @@ _RANK_TOLERANCE = 1e-12
 class Penalty:
     """`lambda_value * (alpha * sum|w| + (1 - alpha) * sum(w²) / 2)` on standardised weights w.
 
+    Without `standardize`, it applies to the coefficients of the features as they are.
+
     `max_sweeps` and `tolerance` bound the coordinate descent (Friedman, Hastie and Tibshirani,
     2010). It usually ends earlier, as soon as the signs it has found lead to the exact minimum.
     """
 
     lambda_value: float
     alpha: float = 0.5
+    standardize: bool = True
     max_sweeps: int = 10_000
     tolerance: float = 1e-6
 
@@ -38,16 +41,20 @@ class Penalty:
         """The factor on half the summed squared weights."""
         return self.lambda_value * (1 - self.alpha)
 
-    def cost(self, weights: np.ndarray) -> np.ndarray:
-        """The penalty for each line of standardised weights."""
+    def cost(self, slopes: np.ndarray, deviations: np.ndarray) -> np.ndarray:
+        """The penalty for each line of slopes, on features with these standard deviations."""
+        weights = slopes * self._units(deviations)
         return np.sum(self.l1 * np.abs(weights) + self.l2 * weights**2 / 2, axis=-1)
 
-    def minimise(self, gram: np.ndarray, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
-        """The slopes b that minimise `b'·gram·b / 2 - target'·b + cost(scale * b)`."""
-        inverse_scale = reciprocal(scale)
-        curvature = gram * np.outer(inverse_scale, inverse_scale) + self.l2 * np.eye(len(scale))
+    def minimise(self, gram: np.ndarray, target: np.ndarray, deviations: np.ndarray) -> np.ndarray:
+        """The slopes b that minimise `b'·gram·b / 2 - target'·b + cost(b, deviations)`."""
+        inverse_scale = reciprocal(self._units(deviations))
+        curvature = gram * np.outer(inverse_scale, inverse_scale) + self.l2 * np.eye(len(target))
         return self._descend(curvature, target * inverse_scale) * inverse_scale
 
+    def _units(self, deviations: np.ndarray) -> np.ndarray:
+        return deviations if self.standardize else np.sign(deviations)
+
     def _descend(self, curvature: np.ndarray, target: np.ndarray) -> np.ndarray:
         if self.l1 == 0:
             return np.linalg.lstsq(curvature, target, rcond=_RANK_TOLERANCE)[0]
