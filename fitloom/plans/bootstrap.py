@@ -11,7 +11,6 @@ from fitloom.operators.linear import fit_linear
 from fitloom.operators.numbering import Numbered, number_stored
 from fitloom.operators.packing import PACKED_FILE_OPTIONS, pack
 from fitloom.operators.resampling import Bags, draw_bags, draw_indices, draw_packed_bags, sample_rows, take_rows
-from fitloom.plans.tables import series_table
 from fitloom.runtime import concurrently
 from fitloom.sources.tables import load, series
 from fitloom.sources.warehouse import Warehouse
@@ -27,17 +26,16 @@ _DRAWN = ("rownum", "x", "y")
 def store_packed_bags(
     pairs: Numbered,
     warehouse: Warehouse,
-    name: str = PACKED_BAGS,
     num_bags: int = NUM_SMALL_BAGS,
     bag_size: int = SMALL_BAG_SIZE,
     seed: int = 0,
 ) -> DataFrame:
-    """Replace the drawn indices, and table `name` with one row of aligned arrays per bag."""
+    """Replace the drawn indices, and the bag table with one row of aligned arrays per bag."""
     drawn = draw_indices(warehouse.spark, pairs.size, num_bags, bag_size, seed)
-    indices = warehouse.replace(f"{name}_indices", drawn)
+    indices = warehouse.replace(f"{PACKED_BAGS}_indices", drawn)
     draws = take_rows(pairs, indices, num_bags * bag_size).repartition("groupnum")
     bags = pack(draws, ["x", "y"], by=["groupnum"], position="draw_no", chunk_rows=bag_size)
-    return warehouse.replace(name, bags.select("groupnum", "x", "y"))
+    return warehouse.replace(PACKED_BAGS, bags.select("groupnum", "x", "y"))
 
 
 def bootstrap_sample_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
@@ -85,17 +83,17 @@ def bag_indices(
     return Warehouse(spark, output_dir).replace("xy_oversized_indices", drawn.drop("draw_no"))
 
 
-def packed_bags_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
-    """Store 500 bags of 750 draws, each as one row of aligned arrays, placed by bag."""
+def packed_bags_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    num_bags: int = NUM_SMALL_BAGS,
+    bag_size: int = SMALL_BAG_SIZE,
+    seed: int = 0,
+) -> DataFrame:
+    """Store many small bags, each as one row of aligned arrays, placed by bag."""
     pairs = number_stored(load(spark, data_dir, "xy_pairs"))
-    return store_packed_bags(pairs, Warehouse(spark, output_dir), seed=seed)
-
-
-def series_bags_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
-    """Store packed bags of the generated series. In every bag, y is twice x at each place."""
-    generated = series_table(spark, data_dir, output_dir)
-    numbered = Numbered(generated, generated.count())
-    return store_packed_bags(numbered, Warehouse(spark, output_dir), "series_bags", seed=seed)
+    return store_packed_bags(pairs, Warehouse(spark, output_dir), num_bags, bag_size, seed)
 
 
 def full_size_packed_bags_job(

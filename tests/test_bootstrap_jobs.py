@@ -91,13 +91,6 @@ def test_small_packed_bags_follow_the_table(spark, tables):
             assert shares.std() == pytest.approx(math.sqrt(share * (1 - share) / 750), rel=0.15)
 
 
-def test_bags_of_the_series_stay_aligned(spark, awkward):
-    bags = fetch(bootstrap.series_bags_job(spark, awkward.dir))
-    x, y = np.array(column(bags, "x")), np.array(column(bags, "y"))
-    assert x.shape == (500, 750) and (y == 2 * x).all()
-    assert np.unique(x).tolist() == list(range(1, len(awkward.rows("census")) + 1))
-
-
 def test_lines_vary_across_bags_as_theory_says(spark, tables):
     num_rows, coef, covariance = robust_fit(tables.rows("xy_pairs"), "y", ["x"])
     lines = fetch(bootstrap.bag_regressions(spark, tables.dir))
