@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.formula import INTERCEPT, Formula
-from fitloom.operators.logistic import fit_by_passes
+from fitloom.operators.logistic import fit_by_passes, warn_if_unconverged
 from fitloom.operators.moments import moments
 from fitloom.operators.packing import unnest
 from fitloom.runtime import local_frame
@@ -64,6 +64,7 @@ def fit_elastic_net_logistic(
     """
     usable = rows.where(formula.usable_binary())
     fit = fit_by_passes(usable, formula, max_iterations=max_iterations, penalty=penalty)
+    warn_if_unconverged(fit, formula)
     num_rows, num_positive = np.rint([fit.num_rows[0], fit.num_positive[0]]).astype(int).tolist()
     models = [_model(formula, penalty, num_rows, fit.coef[0])] if 0 < num_positive < num_rows else []
     return local_frame(rows.sparkSession, models, _MODEL)

@@ -48,8 +48,7 @@ def fit_logistic(
         fit = fit_by_passes(usable, formula, max_iterations=max_iterations)
     else:
         fit = maximise_likelihood(partial(likelihood_sums, counts), 1, formula.width, max_iterations)
-    if not fit.converged[0]:
-        _log.warning("the fit of %s did not converge; the features may separate the labels", formula.label)
+    warn_if_unconverged(fit, formula)
     num_rows, [model] = int(np.rint(fit.num_rows[0])), pa.table(model_columns(fit, formula)).to_pylist()
     return local_frame(spark, [(num_rows, *model.values())] if num_rows else [], f"num_rows bigint, {STATISTICS}")
 
@@ -86,9 +85,10 @@ def classify(rows: DataFrame, model: DataFrame, formula: Formula, by: Sequence[s
     )
 
 
-def _case_vector(formula: Formula, group: str = "0", weight: str = "1") -> Column:
-    """A row in the form that `likelihood_sums` takes."""
-    return F.expr(formula.vector_sql(before=[group, weight, formula.label]))
+def warn_if_unconverged(fit: LogisticFit, formula: Formula) -> None:
+    """Log that a fit ended at its iteration limit."""
+    if not fit.converged.all():
+        _log.warning("the fit of %s did not converge; the features may separate the labels", formula.label)
 
 
 def max_local_cases(formula: Formula) -> int:
@@ -120,6 +120,11 @@ def model_columns(fit: LogisticFit, formula: Formula) -> dict[str, pa.Array]:
     }
 
 
+def _case_vector(formula: Formula, group: str = "0", weight: str = "1") -> Column:
+    """A row in the form that `likelihood_sums` takes."""
+    return F.expr(formula.vector_sql(before=[group, weight, formula.label]))
+
+
 def _few_counts(usable: DataFrame, formula: Formula) -> np.ndarray | None:
     """One weighted case per combination of feature values, or None if there are too many."""
     columns, plain = formula.evaluated()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,7 +28,7 @@ def read_table(spark: SparkSession, source: str, schema: str | None = None) -> D
     if source.startswith(CATALOG_PREFIX):
         table = spark.table(source.removeprefix(CATALOG_PREFIX))
     else:
-        table = spark.read.parquet(source)
+        table = _read_parquet(spark, source, schema)
     if schema is not None:
         declared, found = StructType.fromDDL(schema).simpleString(), table.schema.simpleString()
         if found != declared:
@@ -55,3 +56,13 @@ def load_all(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[s
 def series(spark: SparkSession, first: int, last: int, name: str = "id") -> DataFrame:
     """The integers from `first` to `last`, both included. Empty if `last` is the smaller."""
     return spark.range(first, max(first, last + 1)).toDF(name)
+
+
+def _read_parquet(spark: SparkSession, location: str, schema: str | None) -> DataFrame:
+    """A folder to which no file has been delivered yet is an empty table of the declared schema."""
+    try:
+        return spark.read.parquet(location)
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(schema).parquet(location)

@@ -1,6 +1,7 @@
 """Every job has a defined outcome when its tables hold no rows."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from fitloom.cli import jobs
 from fitloom.sources.schemas import SCHEMAS
@@ -40,3 +41,15 @@ def test_job_on_empty_tables(spark, empty, name):
         return
     count, ending = FIXED_REPORTS.get(name, (0, ()))
     assert [row[-len(ending) :] for row in jobs()[name](spark, empty.dir).collect()] == [ending] * count
+
+
+@pytest.mark.parametrize("name", ["stream_monthly_regressions", "stream_seeded_split", "stream_text_inserts"])
+def test_a_stream_may_start_before_its_first_file_arrives(spark, tmp_path, name):
+    for table in SCHEMAS:
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert jobs()[name](spark, str(tmp_path)).collect() == []
+
+
+def test_a_missing_table_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        jobs()["preview_rows"](spark, str(tmp_path))
