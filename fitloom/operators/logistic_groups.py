@@ -25,13 +25,15 @@ from fitloom.operators.logistic import (
 from fitloom.operators.numbering import Numbered, number_any
 from fitloom.runtime import stage
 from fitloom.solvers.columnar import owners, with_columns
-from fitloom.solvers.newton import likelihood_sums, maximise_likelihood
+from fitloom.solvers.newton import LogisticFit, likelihood_sums, maximise_likelihood
 from fitloom.sources.layout import sort_rows
 
 # The most numbers that one pass over large groups may bring back; more groups take turns.
 _MAX_PASS_NUMBERS = 500_000
 # Enough small groups to share the cost of a NumPy call, and few enough to stay in the CPU cache.
 _GROUPS_PER_FIT = 500
+# One far-off row can make a tiny group's likelihood very flat, and iterations inside a task are cheap.
+_TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -73,9 +75,7 @@ class GroupedLogistic:
             for batch in batches:
                 for start in range(0, len(batch), _GROUPS_PER_FIT):
                     groups = batch.slice(start, _GROUPS_PER_FIT)
-                    fields = [field.to_numpy() for field in groups["_cases"].flatten().flatten()]
-                    evaluate = partial(likelihood_sums, np.array([owners(groups["_cases"]), *fields]).T)
-                    fit = maximise_likelihood(evaluate, len(groups), formula.width, max_iterations)
+                    fit = _fit_gathered(groups["_cases"], formula.width, max_iterations)
                     yield with_columns(groups.select(kept), **model_columns(fit, formula))
 
         case = ", ".join(cases.columns[len(self.by) :])
@@ -116,3 +116,10 @@ class GroupedLogistic:
         return cases.groupBy(*self.by).agg(
             F.expr("bigint(sum(_weight)) AS num_rows"), F.expr(f"{fitted} AS _fitted"), F.expr(aggregate)
         )
+
+
+def _fit_gathered(groups: pa.Array, width: int, max_iterations: int) -> LogisticFit:
+    """Fit groups that are each a list of records of weight, label and features."""
+    fields = [field.to_numpy() for field in groups.flatten().flatten()]
+    evaluate = partial(likelihood_sums, np.array([owners(groups), *fields]).T)
+    return maximise_likelihood(evaluate, len(groups), width, max_iterations, tolerance=_TOLERANCE)

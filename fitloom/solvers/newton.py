@@ -14,8 +14,7 @@ import numpy as np
 from fitloom.solvers.least_squares import decompose, deviations
 from fitloom.solvers.penalised import Penalty
 
-# A fit has converged when a step moves the log-odds by less than this, in root mean square.
-_STEP_TOLERANCE = 1e-8
+# A relative loss of objective below this is floating-point noise, not an overshoot.
 _OBJECTIVE_NOISE = 1e-10
 
 
@@ -74,13 +73,15 @@ def maximise_likelihood(
     width: int,
     max_iterations: int,
     penalty: Penalty | None = None,
+    tolerance: float = 1e-8,
 ) -> LogisticFit:
     """Fit every group, calling `evaluate` for the `likelihood_sums` over all of its rows.
 
-    It is called once to find the starting point and then once per iteration.
+    It is called once to find the starting point and then once per iteration. A group has converged
+    when a step moves its log-odds by less than `tolerance`, in root mean square.
     """
     origin = Trial(np.zeros((num_groups, width)), np.zeros((num_groups, width + 1)), np.ones(num_groups, bool))
-    ascent = _Ascent(_Quadratic.of(evaluate(origin), width), penalty)
+    ascent = _Ascent(_Quadratic.of(evaluate(origin), width), penalty, tolerance)
     for _ in range(max_iterations):
         ascent.respond(evaluate(Trial(ascent.centre, ascent.coef + ascent.step, ascent.active)))
         if not ascent.active.any():
@@ -91,12 +92,12 @@ def maximise_likelihood(
 class _Ascent:
     """For every group, the best coefficients so far and the step from them that is being tried."""
 
-    def __init__(self, at_origin: _Quadratic, penalty: Penalty | None):
+    def __init__(self, at_origin: _Quadratic, penalty: Penalty | None, tolerance: float):
         # At the origin every probability is one half, so the sums there give counts and means.
         self.num_rows = 4 * at_origin.curvature
         self.num_positive = at_origin.level_pull * at_origin.curvature + self.num_rows / 2
         self.centre = at_origin.shift.copy()
-        self.penalty = penalty
+        self.penalty, self.tolerance = penalty, tolerance
         num_groups, width = self.centre.shape
         self.coef, self.step, self.variance = np.zeros((3, num_groups, width + 1))
         self.coef[:, 0] = np.log((self.num_positive + 0.5) / (self.num_rows - self.num_positive + 0.5))
@@ -144,7 +145,7 @@ class _Ascent:
         else:
             change = np.einsum("gij,gj->gi", inverse, local.slope_pull)
         self.step[groups] = np.column_stack([local.level_pull, change])
-        self.active[groups] = local.level_pull**2 + _quadratic_form(local.cov, change) >= _STEP_TOLERANCE**2
+        self.active[groups] = local.level_pull**2 + _quadratic_form(local.cov, change) >= self.tolerance**2
 
 
 class _Quadratic(NamedTuple):
