@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -35,22 +36,45 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fitloom-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write `rows` to shared scratch space and read them back.
+    """Write `rows` to shared scratch space and read them back. The copy lasts as long as the application.
 
     Unlike a cache, the copy is never recomputed, so its content and row order stay fixed even
     when executors are lost.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Scratch(rows.sparkSession).stage(rows)
+
+
+class Scratch:
+    """Intermediate tables in shared scratch space, which are removed when the `with` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = scratch_folder(spark)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` and read them back, which cuts their lineage."""
+        folder = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        file_system, path = hadoop_path(self.spark, self._folder)
+        file_system.cancelDeleteOnExit(path)
+        file_system.delete(path, True)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Among how many tasks the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: Column) -> DataFrame:
