@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ class WordMemo:
         unknown = np.flatnonzero(entries < 0)
         entries[unknown] = len(self._words) + np.arange(len(unknown))
         fresh = vocabulary.take(unknown)
-        calls = (fresh.slice(at, _WORDS_PER_CALL).to_pylist() for at in range(0, len(fresh), _WORDS_PER_CALL))
+        calls = map(list, batched(fresh.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
         ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
         self._words, self._ids = pa.concat_arrays([self._words, fresh]), ids
         return ids.take(entries)
