@@ -22,6 +22,18 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute path with its scheme."""
+    file_system, path = hadoop_path(spark, str(location))
+    return file_system.makeQualified(path).toString()
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under `folder`."""
+    file_system, path = hadoop_path(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under `spark.checkpoint.dir`, to be removed when the application ends."""
     folder = f"{_shared_folder(spark).rstrip('/')}/fitloom-{uuid.uuid4().hex}"
@@ -72,6 +84,12 @@ class Scratch:
         file_system.delete(path, True)
 
 
+def share_shuffle(rows: DataFrame) -> DataFrame:
+    """The same rows and partitions, such that all actions on them read one shuffle and do not each run their own."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Among how many tasks the session deals a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
