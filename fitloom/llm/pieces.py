@@ -9,7 +9,6 @@ read from that table backwards, in time linear in the text (Berglund and van der
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -27,8 +26,6 @@ from fitloom.llm.batches import Words, bounded_ranges, per_worker, text_slices
 from fitloom.llm.rows import texts_of
 from fitloom.llm.word_memo import ID_LISTS, WordMemo
 
-SPACE_MARK = "\u2581"
-
 _IDS_PER_SLICE = 2**20
 
 
@@ -42,7 +39,10 @@ class PrefixTable:
         self.ids = {library.id_to_piece(i): i for i in ordinary}
         self._scores = {piece: library.get_score(i) for piece, i in self.ids.items()}
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self._spans_words = any(map(re.compile(f"[^{SPACE_MARK}]{SPACE_MARK}").search, self.ids))
+
+        # A text may be cut between two bytes if the second starts a character and no piece holds the pair.
+        self._may_cut = np.tile(np.arange(256) >> 6 != 0b10, 256)
+        self._may_cut[[a << 8 | b for piece in self.ids for a, b in pairwise(piece.encode())]] = False
 
         self._automaton = ahocorasick.Automaton()
         for piece in self.ids:
@@ -90,15 +90,14 @@ class PrefixTable:
         return symbols == ([left, right] if left else [right])
 
     def _cut(self, normalised: pa.Array) -> Words:
-        """Cut before each run of space marks, unless some piece of the model reaches across such a place."""
+        """Cut wherever no piece can reach across, which leaves words that recur and are encoded once."""
         _, offset_buffer, data_buffer = normalised.buffers()
-        cuts = text_offsets = np.frombuffer(offset_buffer, np.int32, len(normalised) + 1)
-        if not self._spans_words:
-            data = np.frombuffer(data_buffer, np.uint8, text_offsets[-1])
-            first, second, third = SPACE_MARK.encode()
-            marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
-            run_starts = marks[np.diff(marks, prepend=-1) != 3]
-            cuts = np.sort(np.concatenate([text_offsets, run_starts.astype(np.int32)]))
+        text_offsets = np.frombuffer(offset_buffer, np.int32, len(normalised) + 1)
+        data = np.frombuffer(data_buffer, np.uint8, text_offsets[-1])
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self._may_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), data_buffer])
         encoded = words.dictionary_encode()
         return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, text_offsets))
