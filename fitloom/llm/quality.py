@@ -117,7 +117,7 @@ def quantile_cutoff(
     rejected, good_rejected, bad_rejected = (histogram.cumsum(axis=0) - histogram).T
     if reject_share is None:
         errors = good_rejected - bad_rejected
-        best = np.flatnonzero(errors == errors.min() if bad_rejected[-1] else rejected == 0)
+        best = np.flatnonzero(errors == errors.min() if good_rejected[-1] and bad_rejected[-1] else rejected == 0)
     else:
         best = np.flatnonzero(rejected == rejected[rejected <= reject_share * rejected[-1]][-1])
     return float(lowest + best[len(best) // 2]) / _BINS_PER_UNIT
@@ -128,8 +128,8 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from `labels.quality`, where 1 is good and 0 bad.
 
-    Other and null labels are ignored, and so are documents labelled both ways. Without a bad label
-    nothing is rejected.
+    Other and null labels are ignored, and so are documents labelled both ways. Without both kinds
+    of label nothing is rejected.
     """
     votes = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("vote"))
     verdicts = stage(votes.where("vote IN (0, 1)").selectExpr("CAST(doc_id AS long) AS doc_id", "vote = 1 AS good"))
