@@ -15,12 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom.runtime import hadoop_path
 
 
-def qualified(spark: SparkSession, folder: str) -> str:
-    """The location with its scheme, so that executors reach the same storage as Spark."""
-    file_system, path = hadoop_path(spark, str(folder))
-    return file_system.makeQualified(path).toString()
-
-
 def new_file_name() -> str:
     """A name that no other attempt of any task uses."""
     return f"shard-{uuid.uuid4().hex}"

@@ -27,6 +27,7 @@ from fitloom.llm.batches import bounded_ranges, offsets_of, per_worker, split_wo
 from fitloom.llm.elias_fano import EliasFano
 from fitloom.llm.rows import one_row_per_id, texts_of
 from fitloom.llm.word_memo import ID_LISTS, WordMemo
+from fitloom.runtime import qualified
 
 MAGIC = b"EFTOKEN1"
 
@@ -81,7 +82,7 @@ def write_token_store(
     by `one_row_per_id`. An empty table gives a store without shards.
     """
     spark = docs.sparkSession
-    folder, model = files.qualified(spark, folder), Path(tokenizer_file).read_bytes()
+    folder, model = qualified(spark, folder), Path(tokenizer_file).read_bytes()
     largest_id = max(end_id, *TextEncoder(model, by_word).tokenizer.get_vocab().values())
     id_type = np.dtype("<u2" if largest_id < 2**16 else "<u4")
     encoder = per_worker(spark, model, partial(TextEncoder, by_word=by_word))
@@ -106,7 +107,7 @@ def read_token_store(spark: SparkSession, folder: str, *, as_bytes: bool = False
 
     With `as_bytes`, `ids` holds little-endian unsigned 32-bit integers in place of an array.
     """
-    folder = files.qualified(spark, folder)
+    folder = qualified(spark, folder)
     tokens_so_far = F.sum("n_tokens").over(Window.orderBy("first_doc_id"))
     shards = files.read_manifest(spark, folder).select("name", (tokens_so_far - F.col("n_tokens")).alias("start"))
 

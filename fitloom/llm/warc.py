@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fitloom.llm import files
 from fitloom.llm.batches import SLICE_BYTES, text_slices
 from fitloom.llm.rows import attach, one_row_per_id, with_group_totals
-from fitloom.runtime import Scratch
+from fitloom.runtime import Scratch, qualified
 
 RECORDS = pa.schema(
     [
@@ -67,7 +67,7 @@ def write_archives(pages: DataFrame, folder: str, crawl: Crawl) -> DataFrame:
     unique by `one_row_per_id`. An empty table gives no files.
     """
     spark = pages.sparkSession
-    folder = files.qualified(spark, folder)
+    folder = qualified(spark, folder)
     typed = pages.selectExpr(
         "CAST(page_id AS long) AS page_id",
         "make_valid_utf8(coalesce(url, concat('urn:page:', page_id))) AS url",
@@ -95,7 +95,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     `payload_digest` is the SHA-256 of the payload as read. Where a file is cut off or malformed, its
     records up to there are followed by one of type "damaged", whose `start_line` says why.
     """
-    folder = files.qualified(spark, folder)
+    folder = qualified(spark, folder)
     if files.has_manifest(spark, folder):
         archives = files.read_manifest(spark, folder).select(F.concat(F.lit(f"{folder}/"), "name").alias("path"))
     else:
