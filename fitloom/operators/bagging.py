@@ -19,7 +19,7 @@ from fitloom.operators.formula import Formula
 from fitloom.operators.linear import solve_moments
 from fitloom.operators.logistic_groups import GroupedLogistic
 from fitloom.operators.models import term_report
-from fitloom.operators.moments import weighted_moments
+from fitloom.operators.moments import SUM_COLUMNS, weighted_moments
 from fitloom.operators.resampling import Bags
 from fitloom.runtime import stage
 
@@ -33,7 +33,7 @@ def fit_linear_bags(usable: DataFrame, bags: Bags, formula: Formula) -> DataFram
         return ((run, counts) for run, counts, _ in bags.counted(batches))
 
     summed = weighted_moments(bags.spread(usable), formula, weigh_by_draws, ["rownum"])
-    return solve_moments(summed, formula).drop("mean", "cov")
+    return solve_moments(summed, formula).drop(*SUM_COLUMNS)
 
 
 def fit_logistic_bags(counted: DataFrame, num_bags: int, formula: Formula) -> DataFrame:

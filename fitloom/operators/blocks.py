@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fitloom.solvers.columnar import to_lists, to_matrix
+from fitloom.solvers.columnar import to_matrix
 
 # Maps a matrix of vectors to another of the same shape.
 Prepare = Callable[[np.ndarray], np.ndarray]
@@ -91,6 +92,15 @@ class VectorBlocks:
             [(winner, total)] = results.selectExpr("min(result)", "sum(element_at(result, -1))").collect()
         return Pick(np.array(winner[2:-1]), winner[1], total) if total else Pick(None, 0.0, 0.0)
 
+    def to_rows(self, columns_of: Callable[[np.ndarray], list[np.ndarray]], schema: str) -> DataFrame:
+        """A table with the columns that `columns_of(matrix)` gives for each block."""
+        width, names = self.width, StructType.fromDDL(schema).names
+
+        def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch(columns_of(block), names) for block in _matrices(batches, width))
+
+        return self._blocks.mapInArrow(expand, schema)
+
     def _collectable(self, numbers_per_task: int) -> bool:
         return numbers_per_task * self._num_tasks <= _MAX_COLLECTED_NUMBERS
 
@@ -98,12 +108,15 @@ class VectorBlocks:
         width = self.width
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            buffers = (block.as_buffer() for batch in batches for block in batch.column(0))
-            result = reduce(np.frombuffer(buffer).reshape(width, -1).T for buffer in buffers)
-            yield pa.record_batch({"result": to_lists(result[None])})
+            result = reduce(_matrices(batches, width))
+            yield pa.record_batch({"result": pa.array([result], pa.list_(pa.float64()))})
 
         return self._blocks.mapInArrow(run, "result array<double>")
 
 
+def _matrices(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    return (np.frombuffer(block.as_buffer()).reshape(width, -1).T for batch in batches for block in batch.column(0))
+
+
 def _collect(results: DataFrame, *shape: int) -> np.ndarray:
     return np.array([row.result for row in results.collect()], float).reshape(-1, *shape)

@@ -6,19 +6,23 @@ penalised, and coefficients are reported on the original scale. A constant featu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from fitloom.operators.formula import INTERCEPT, Formula
 from fitloom.operators.logistic import fit_by_passes, warn_if_unconverged
-from fitloom.operators.moments import moments
+from fitloom.operators.moments import moments, read_moments
 from fitloom.operators.packing import unnest
 from fitloom.runtime import local_frame
-from fitloom.solvers.least_squares import deviations
-from fitloom.solvers.penalised import Penalty
+from fitloom.solvers.columnar import with_columns
+from fitloom.solvers.extended import Extended
+from fitloom.solvers.penalised import Penalty, penalised_coefficients
 
 METHOD = "elastic_net"
 
@@ -29,30 +33,31 @@ _MODEL = (
 )
 
 
-def fit_elastic_net(rows: DataFrame, formula: Formula, *penalties: Penalty) -> DataFrame:
-    """One model per penalty, minimising RSS / 2n plus the penalty. All share one pass over the rows."""
-    summed = moments(rows, formula).collect()
-    return elastic_net_models(rows.sparkSession, summed, formula, penalties)
+def fit_elastic_net(rows: DataFrame, formula: Formula, *penalties: Penalty, by: Sequence[str] = ()) -> DataFrame:
+    """One model per penalty and group, minimising RSS / 2n plus the penalty. All share one pass over the rows.
 
+    Each group is standardised by its own rows, and null is a group too.
+    """
+    _require_intercept(formula)
+    summed = moments(rows, formula, by)
+    if not by:
+        return elastic_net_models(rows.sparkSession, read_moments(summed.toArrow(), formula), formula, penalties)
+    record = to_arrow_type(StructType.fromDDL(_MODEL))
 
-def elastic_net_models(
-    spark: SparkSession, summed: Sequence[Row], formula: Formula, penalties: Sequence[Penalty]
-) -> DataFrame:
-    """The models for an ungrouped moments table that has been collected already."""
-    models = [
-        _model(formula, penalty, row.num_rows, penalised_coefficients(row, penalty))
-        for row in summed
-        for penalty in penalties
-    ]
-    return local_frame(spark, models, _MODEL)
+    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for penalty in penalties:
+                models = pa.array(_models(read_moments(batch, formula), formula, penalty), record)
+                yield with_columns(batch.select(by), **dict(zip(record.names, models.flatten())))
 
+    return summed.mapInArrow(solve, f"{summed.select(*by).schema.toDDL()}, {_MODEL}")
 
-def penalised_coefficients(summed: Row, penalty: Penalty) -> np.ndarray:
-    """The coefficients, intercept first, for one row of a moments table."""
-    mean = np.array(summed["mean"])
-    cov = np.reshape(summed["cov"], (len(mean), len(mean)))
-    slopes = penalty.minimise(cov[:-1, :-1], cov[:-1, -1], deviations(mean, cov)[:-1])
-    return np.r_[mean[-1] - slopes @ mean[:-1], slopes]
+
+def elastic_net_models(
+    spark: SparkSession, gram: Extended, formula: Formula, penalties: Sequence[Penalty]
+) -> DataFrame:
+    """The models for ungrouped moments that have been collected already."""
+    return local_frame(spark, [model for penalty in penalties for model in _models(gram, formula, penalty)], _MODEL)
 
 
 def fit_elastic_net_logistic(
@@ -62,6 +67,7 @@ def fit_elastic_net_logistic(
 
     Each pass over the rows gives a quadratic model that is solved exactly, so a handful suffice.
     """
+    _require_intercept(formula)
     usable = rows.where(formula.usable_binary())
     fit = fit_by_passes(usable, formula, max_iterations=max_iterations, penalty=penalty)
     warn_if_unconverged(fit, formula)
@@ -70,10 +76,20 @@ def fit_elastic_net_logistic(
     return local_frame(rows.sparkSession, models, _MODEL)
 
 
-def selected_terms(model: DataFrame) -> DataFrame:
-    """`attributes` and `coef`: a row for each feature with a non-zero weight, and the intercept."""
-    selected = unnest(model, ["features_selected", "coef_nonzero"]).toDF("attributes", "coef")
-    return selected.union(model.select(F.lit(INTERCEPT), "intercept"))
+def selected_terms(model: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns, `attributes` and `coef`: a row for each feature with a non-zero weight, and the intercept."""
+    selected = unnest(model, ["features_selected", "coef_nonzero"], keep=keep).toDF(*keep, "attributes", "coef")
+    return selected.union(model.select(*keep, F.lit(INTERCEPT), "intercept"))
+
+
+def _require_intercept(formula: Formula) -> None:
+    if not formula.intercept:
+        raise ValueError("the elastic net centres its features, so its formula needs an intercept")
+
+
+def _models(gram: Extended, formula: Formula, penalty: Penalty) -> list[tuple]:
+    fitted = zip(gram.high[:, 0, 0], penalised_coefficients(gram, penalty))
+    return [_model(formula, penalty, int(num_rows), coef) for num_rows, coef in fitted]
 
 
 def _model(formula: Formula, penalty: Penalty, num_rows: int, coef: np.ndarray) -> tuple:

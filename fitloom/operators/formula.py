@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -26,7 +26,7 @@ class Evaluated(NamedTuple):
 
 @dataclass(frozen=True)
 class Formula:
-    """A label and its features as SQL expressions. Every model also has an intercept, listed first.
+    """A label and its features as SQL expressions. A model with an `intercept` lists it first.
 
     For example `Formula("price", ("tax", "ln(size)"))`, or `Formula.of_array("y", "x", 24)`.
     A row is usable if label and features are all non-null and finite.
@@ -35,6 +35,7 @@ class Formula:
     label: str
     features: Sequence[str]
     array: str | None = None
+    intercept: bool = True
 
     def __post_init__(self):
         if not self.features or isinstance(self.features, str):
@@ -45,6 +46,17 @@ class Formula:
         """Features that are the elements of an array; arrays of another length are unusable."""
         return cls(label, tuple(f"{array}[{at}]" for at in range(width)), array)
 
+    def without(self, excluded: Sequence[str]) -> Formula:
+        """The formula without some features, whose values and nulls then play no part."""
+        if unknown := set(excluded) - set(self.features):
+            raise ValueError(f"cannot exclude {sorted(unknown)}: the features are {list(self.features)}")
+        if not excluded:
+            return self
+        # An element that is picked out by itself has to be null, not an error, in an array that is too short.
+        features = [f"get({self.array}, {at})" for at in range(self.width)] if self.array else self.features
+        kept = [x for x, name in zip(features, self.features) if name not in excluded]
+        return replace(self, features=kept, array=None)
+
     @property
     def width(self) -> int:
         """The number of features."""
@@ -53,7 +65,7 @@ class Formula:
     @property
     def terms(self) -> list[str]:
         """The names that go with the coefficients."""
-        return [INTERCEPT, *self.features]
+        return [INTERCEPT, *self.features] if self.intercept else list(self.features)
 
     def has_features(self) -> Column:
         """True for rows that can be scored, else false or null."""
@@ -71,7 +83,7 @@ class Formula:
 
     def evaluated(self) -> Evaluated:
         """Label and features as named columns of doubles, so that later steps need not repeat them."""
-        plain = Formula("_label", [f"_x{at}" for at in range(self.width)])
+        plain = Formula("_label", [f"_x{at}" for at in range(self.width)], intercept=self.intercept)
         pairs = zip([self.label, *self.features], [plain.label, *plain.features])
         return Evaluated([f"double({expression}) AS {name}" for expression, name in pairs], plain)
 
@@ -83,7 +95,7 @@ class Formula:
         return f"concat({', '.join(parts)})" if before or after else parts[1]
 
     def score(self, coef: Sequence[float] | str | None) -> Column:
-        """Intercept plus features times coefficients; null without complete features or `coef`.
+        """The terms times their coefficients; null without complete features or `coef`.
 
         `coef` holds numbers, or is the SQL for an array of them.
         """
@@ -94,11 +106,12 @@ class Formula:
     def score_sql(self, coef: Sequence[float] | str) -> str:
         """The SQL for `score` on rows that are known to have complete features."""
         weights = coef if isinstance(coef, str) else numbers_sql(coef)
+        constant = ["1"] if self.intercept else []
         if self.width > _MAX_UNROLLED_TERMS:
-            products = f"zip_with({self.vector_sql(['1'])}, {weights}, (a, b) -> a * b)"
+            products = f"zip_with({self.vector_sql(constant)}, {weights}, (a, b) -> a * b)"
             return f"aggregate({products}, 0D, (total, product) -> total + product)"
-        products = [f"{weights}[{at}] * double({x})" for at, x in enumerate(self.features, 1)]
-        return f"({' + '.join([f'{weights}[0]', *products])})"
+        products = [f"{weights}[{at}] * double({x})" for at, x in enumerate([*constant, *self.features])]
+        return f"({' + '.join(products)})"
 
 
 def _array_sql(expressions: Sequence[str]) -> str:

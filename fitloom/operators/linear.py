@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +11,12 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.formula import Formula
 from fitloom.operators.models import store_model, term_report, with_score
-from fitloom.operators.moments import covariance_along, moments, read_moments
+from fitloom.operators.moments import SUM_COLUMNS, moments, read_moments
 from fitloom.operators.packing import unnest
 from fitloom.runtime import local_frame
 from fitloom.solvers.columnar import to_lists, with_columns
 from fitloom.solvers.distributions import student_two_sided
-from fitloom.solvers.least_squares import solve_least_squares, solve_one_carefully
+from fitloom.solvers.least_squares import solve_least_squares
 from fitloom.sources.warehouse import Warehouse
 
 METHOD = "linregr"
@@ -36,17 +35,12 @@ def fit_linear(rows: DataFrame, formula: Formula, by: Sequence[str] = (), exact_
     Without residual degrees of freedom, `std_err`, `t_stats` and `p_values` are null. After an
     exact fit the errors are 0 and the tests null; residual squares below `exact_fit_share` of the
     summed squared labels count as exact.
-
-    An ungrouped fit whose columns are almost collinear reads the rows a second time, for accuracy.
     """
     summed = moments(rows, formula, by)
     if by:
-        return solve_moments(summed, formula, exact_fit_share).drop("mean", "cov")
-    models = []
-    for batch in filter(len, summed.toArrow().to_batches()):
-        num_rows, mean, cov = read_moments(batch, formula)
-        fit = solve_one_carefully(num_rows, mean, cov, partial(covariance_along, rows, formula), exact_fit_share)
-        models += [model.values() for model in _with_statistics(batch.select(["num_rows"]), fit, formula).to_pylist()]
+        return solve_moments(summed, formula, exact_fit_share).drop(*SUM_COLUMNS)
+    solved = [_with_statistics(batch, formula, exact_fit_share) for batch in filter(len, summed.toArrow().to_batches())]
+    models = [model.values() for batch in solved for model in batch.drop_columns(SUM_COLUMNS).to_pylist()]
     return local_frame(rows.sparkSession, models, f"num_rows bigint, {_STATISTICS}")
 
 
@@ -73,7 +67,7 @@ def solve_moments(summed: DataFrame, formula: Formula, exact_fit_share: float =
 
     def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _with_statistics(batch, solve_least_squares(*read_moments(batch, formula), exact_fit_share), formula)
+            yield _with_statistics(batch, formula, exact_fit_share)
 
     return summed.mapInArrow(solve, f"{summed.schema.toDDL()}, {_STATISTICS}")
 
@@ -96,7 +90,8 @@ def term_records(model: DataFrame) -> DataFrame:
     return terms.select(F.struct(*arrays).cast(f"struct<{TERM_RECORD}>").alias("term"))
 
 
-def _with_statistics(batch: pa.RecordBatch, fit: LeastSquares, formula: Formula) -> pa.RecordBatch:
+def _with_statistics(batch: pa.RecordBatch, formula: Formula, exact_fit_share: float) -> pa.RecordBatch:
+    fit = solve_least_squares(read_moments(batch, formula), formula.intercept, exact_fit_share)
     df = batch["num_rows"].to_numpy() - fit.rank
     t_stats = fit.coef / np.where(fit.std_err > 0, fit.std_err, np.nan)
     return with_columns(

@@ -47,7 +47,8 @@ def fit_logistic(
     if counts is None:
         fit = fit_by_passes(usable, formula, max_iterations=max_iterations)
     else:
-        fit = maximise_likelihood(partial(likelihood_sums, counts), 1, formula.width, max_iterations)
+        evaluate = partial(likelihood_sums, counts)
+        fit = maximise_likelihood(evaluate, 1, formula.width, max_iterations, intercept=formula.intercept)
     warn_if_unconverged(fit, formula)
     num_rows, [model] = int(np.rint(fit.num_rows[0])), pa.table(model_columns(fit, formula)).to_pylist()
     return local_frame(spark, [(num_rows, *model.values())] if num_rows else [], f"num_rows bigint, {STATISTICS}")
@@ -75,7 +76,7 @@ def fit_by_passes(
             summand = partial(likelihood_sums, trial=trial)
             return cases.total(summand, num_groups, sums_per_group(formula))
 
-        return maximise_likelihood(evaluate, num_groups, formula.width, max_iterations, penalty)
+        return maximise_likelihood(evaluate, num_groups, formula.width, max_iterations, penalty, formula.intercept)
 
 
 def classify(rows: DataFrame, model: DataFrame, formula: Formula, by: Sequence[str] = ()) -> DataFrame:
@@ -86,7 +87,7 @@ def classify(rows: DataFrame, model: DataFrame, formula: Formula, by: Sequence[s
 
 
 def warn_if_unconverged(fit: LogisticFit, formula: Formula) -> None:
-    """Log that a fit ended at its iteration limit."""
+    """Log that a fit found no maximum."""
     if not fit.converged.all():
         _log.warning("the fit of %s did not converge; the features may separate the labels", formula.label)
 

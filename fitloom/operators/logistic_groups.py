@@ -32,8 +32,6 @@ from fitloom.sources.layout import sort_rows
 _MAX_PASS_NUMBERS = 500_000
 # Enough small groups to share the cost of a NumPy call, and few enough to stay in the CPU cache.
 _GROUPS_PER_FIT = 500
-# One far-off row can make a tiny group's likelihood very flat, and iterations inside a task are cheap.
-_TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -75,7 +73,7 @@ class GroupedLogistic:
             for batch in batches:
                 for start in range(0, len(batch), _GROUPS_PER_FIT):
                     groups = batch.slice(start, _GROUPS_PER_FIT)
-                    fit = _fit_gathered(groups["_cases"], formula.width, max_iterations)
+                    fit = _fit_gathered(groups["_cases"], formula, max_iterations)
                     yield with_columns(groups.select(kept), **model_columns(fit, formula))
 
         case = ", ".join(cases.columns[len(self.by) :])
@@ -118,8 +116,8 @@ class GroupedLogistic:
         )
 
 
-def _fit_gathered(groups: pa.Array, width: int, max_iterations: int) -> LogisticFit:
+def _fit_gathered(groups: pa.Array, formula: Formula, max_iterations: int) -> LogisticFit:
     """Fit groups that are each a list of records of weight, label and features."""
     fields = [field.to_numpy() for field in groups.flatten().flatten()]
     evaluate = partial(likelihood_sums, np.array([owners(groups), *fields]).T)
-    return maximise_likelihood(evaluate, len(groups), width, max_iterations, tolerance=_TOLERANCE)
+    return maximise_likelihood(evaluate, len(groups), formula.width, max_iterations, intercept=formula.intercept)

@@ -1,7 +1,7 @@
 """Models as tables: storing them with a summary, reading coefficients, and reports per term.
 
-A regression model has one row per group, with its group columns, `features` (term names, intercept
-first), `coef` and further statistics as arrays in that order, and `num_rows`.
+A regression model has one row per group, with its group columns, `features` (term names, any
+intercept first), `coef` and further statistics as arrays in that order, and `num_rows`.
 """
 
 from __future__ import annotations
@@ -89,11 +89,12 @@ def term_report(
 ) -> DataFrame:
     """One row per group and term.
 
-    `columns` maps output names to arrays of the model, or to "term_no", which is 0 for the
-    intercept. A group that lacks one of these statistics shows nulls, unless `drop_incomplete`.
+    `columns` maps output names to arrays of the model, or to "term_no", which counts
+    from 0. A group that lacks one of these statistics shows nulls, unless `drop_incomplete`.
     """
     arrays = list(dict.fromkeys(["features", *[c for c in columns.values() if c != "term_no"]]))
     terms = unnest(model, arrays, keep=by, position="_term", pad_null_arrays=not drop_incomplete)
-    derived = {"term_no": "_term - 1", "features": f"if(_term = 1, {string_sql(intercept)}, features)"}
+    is_intercept = f"_term = 1 AND features = {string_sql(INTERCEPT)}"
+    derived = {"term_no": "_term - 1", "features": f"if({is_intercept}, {string_sql(intercept)}, features)"}
     shown = [f"{derived.get(source, source)} AS {quoted(name)}" for name, source in columns.items()]
     return terms.selectExpr(*map(quoted, by), *shown)

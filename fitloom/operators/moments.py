@@ -1,14 +1,15 @@
-"""Row counts, means and covariances: all that a least-squares or elastic-net fit needs of the data.
+"""Sums of products: all that a least-squares or elastic-net fit needs of the data.
 
-A moments table has the group columns, `num_rows`, `mean` (features, then label) and `cov` (their
-population covariance matrix, flattened). Tasks aggregate their own rows first, so a huge group
-shuffles one short row per task. Moments are centred, which keeps large means from costing accuracy.
+A moments table has the group columns, `num_rows`, and the upper triangle of Z'Z, where a row of Z
+holds 1, the features and the label. Each cell has about 32 digits, as `sums` plus `sums_low`, so
+extreme rows and large means cost no accuracy, and parts merge in any order. Tasks aggregate their
+own rows first, so a huge group shuffles one short row per task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, groupby
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -18,28 +19,34 @@ from pyspark.sql import functions as F
 from fitloom.functions.sql_text import quoted
 from fitloom.operators.formula import Formula
 from fitloom.solvers.columnar import to_lists, to_matrix, with_columns
+from fitloom.solvers.extended import Extended, run_products, weighted_products
 
-MOMENT_COLUMNS = ("num_rows", "mean", "cov")
+SUM_COLUMNS = ("sums", "sums_low")
+MOMENT_COLUMNS = ("num_rows", *SUM_COLUMNS)
 
-# Batches of rows, each with a matrix that holds one line of row weights per group.
+# Batches of rows, each with a matrix that holds one line of whole-number row weights per group.
 WeightedBatches = Iterable[tuple[pa.RecordBatch, np.ndarray]]
 
-_MOMENTS = "num_rows bigint, mean array<double>, cov array<double>"
+_MOMENTS = "num_rows bigint, sums array<double>, sums_low array<double>"
+# The product of any two such values fits in a bigint.
+_NATIVE_TYPES = {"boolean", "tinyint", "smallint", "int"}
 # Wider formulas need more aggregate state than whole-stage code generation allows, and are summed
 # far faster as matrix products.
 _MAX_NATIVE_WIDTH = 5
 # The sums of more tasks than this are merged in two steps.
 _MERGE_FAN_IN = 1_000
-_CANCELLATION_NOISE = 1e-13
 
 
 def moments(rows: DataFrame, formula: Formula, by: Sequence[str] = ()) -> DataFrame:
-    """The moments of each group that has a usable row. Works on streams too."""
+    """The moments of each group that has a usable row. Works on streams too, if all columns are integers."""
     usable = rows.where(formula.usable())
     if formula.width <= _MAX_NATIVE_WIDTH or rows.isStreaming:
-        return _native_moments(usable, formula, by)
+        if {kind for _, kind in rows.selectExpr(formula.label, *formula.features).dtypes} <= _NATIVE_TYPES:
+            return _integer_moments(usable, formula, by)
+    if rows.isStreaming:
+        raise ValueError("only integer columns are summed as stream state; give each batch to IncrementalModels")
     if by:
-        return _wide_group_moments(usable, formula, by)
+        return _group_moments(usable, formula, by)
     return weighted_moments(usable, formula, _weigh_equally).drop("groupnum")
 
 
@@ -56,86 +63,91 @@ def weighted_moments(
     """
 
     def summarise_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _summarise(weigh(batches), formula.width + 1)
+        sums = Extended(np.zeros((1, 1)))
+        for batch, weights in weigh(batches):
+            sums += weighted_products(to_matrix(batch["_values"], formula.width + 1), weights)
+        groups = np.flatnonzero(sums.high[:, 0])
+        yield pa.record_batch({"groupnum": groups.astype(np.int32), **_moment_columns(sums[groups])})
 
     inputs = usable.select(*weigh_by, _values(formula))
     parts = inputs.mapInArrow(summarise_task, f"groupnum int, {_MOMENTS}")
     return _merge_tasks(parts, ["groupnum"], inputs.rdd.getNumPartitions())
 
 
-def covariance_along(rows: DataFrame, formula: Formula, origin: np.ndarray, axes: np.ndarray) -> np.ndarray:
-    """The covariance matrix of `(features and label - origin) @ axes` over the usable rows."""
-
-    def rotate(batches: Iterable[pa.RecordBatch]) -> WeightedBatches:
-        rotated = ((to_matrix(batch["_values"], len(origin)) - origin) @ axes for batch in batches)
-        return _weigh_equally(pa.record_batch({"_values": to_lists(values)}) for values in rotated)
-
-    [summed] = weighted_moments(rows.where(formula.usable()), formula, rotate).collect()
-    return np.reshape(summed["cov"], axes.shape)
-
-
 def merge_moments(parts: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
-    """Combine the moments of a bounded number of disjoint sets of rows per group.
+    """Add up the moments of a bounded number of disjoint sets of rows per group.
 
-    The covariance is the mean covariance within the parts plus the covariance of their means.
-    `extra` names further aggregates over the parts.
+    What each addition of `sums` rounds off goes to `sums_low`. `extra` names further aggregates over the parts.
     """
-
-    def pooled(value: str) -> str:
-        return f"aggregate(_parts, 0D, (total, p) -> total + p.num_rows * ({value})) / num_rows"
-
-    def gap(place: str) -> str:
-        return f"(p.mean[{place}] - mean[{place}])"
-
-    between = f"{gap('int(cell div size(mean))')} * {gap('cell % size(mean)')}"
-    mean = f"transform(_parts[0].mean, (start, at) -> start + {pooled('p.mean[at] - start')})"
-    cov = f"transform(_parts[0].cov, (unused, cell) -> {pooled(f'p.cov[cell] + {between}')})"
+    total = "(so_far.high + p.sums[cell])"
+    share = f"({total} - so_far.high)"
+    rounded_off = f"((so_far.high - ({total} - {share})) + (p.sums[cell] - {share}))"
+    step = f"(so_far, p) -> struct({total} AS high, so_far.low + p.sums_low[cell] + {rounded_off} AS low)"
+    cells = f"transform(_parts[0].sums, (unused, cell) -> aggregate(_parts, struct(0D AS high, 0D AS low), {step}))"
     return (
         parts.groupBy(*by)
-        .agg(
-            *extra,
-            F.expr("sum(num_rows) AS num_rows"),
-            F.expr("collect_list(struct(num_rows, mean, cov)) AS _parts"),
-        )
-        .selectExpr("*", f"{mean} AS mean")
-        .selectExpr("* EXCEPT (_parts)", f"{cov} AS cov")
+        .agg(*extra, F.expr("sum(num_rows) AS num_rows"), F.expr("collect_list(struct(sums, sums_low)) AS _parts"))
+        .selectExpr("* EXCEPT (_parts)", f"{cells} AS _cells")
+        .selectExpr("* EXCEPT (_cells)", "_cells.high AS sums", "_cells.low AS sums_low")
     )
 
 
-def read_moments(batch: pa.RecordBatch, formula: Formula) -> tuple[np.ndarray, ...]:
-    """Row counts, mean vectors and covariance matrices of a batch from a moments table."""
-    width = formula.width + 1
-    return (
-        batch["num_rows"].to_numpy().astype(float),
-        to_matrix(batch["mean"], width),
-        to_matrix(batch["cov"], width, width),
-    )
-
-
-def _native_moments(usable: DataFrame, formula: Formula, by: Sequence[str]) -> DataFrame:
-    columns, plain = formula.evaluated()
-    names = [*plain.features, plain.label]
-    means = ", ".join(f"avg({name})" for name in names)
-    # With its arguments in one order, Spark computes each mirrored pair of cells once.
-    covariances = ", ".join(f"covar_pop({min(a, b)}, {max(a, b)})" for a in names for b in names)
+def read_moments(batch: pa.RecordBatch | pa.Table, formula: Formula) -> Extended:
+    """The Gram matrix of each row from a moments table."""
+    size = formula.width + 2
+    cell, upper = np.zeros((size, size), int), np.triu_indices(size)
+    cell[upper] = cell.T[upper] = np.arange(len(upper[0]))
+    return Extended.sum_of(*(to_matrix(batch[name], len(upper[0])) for name in SUM_COLUMNS))[:, cell]
+
+
+def _integer_moments(usable: DataFrame, formula: Formula, by: Sequence[str]) -> DataFrame:
+    """Each product is summed as three digits of 21 bits, which cannot overflow before 2^42 rows."""
+    names = [f"_z{at}" for at in range(formula.width + 1)]
+    columns = [f"bigint({value}) AS {name}" for value, name in zip([*formula.features, formula.label], names)]
+    digit = 2**21 - 1
+    products = [f"{a} * {b}" for a, b in combinations_with_replacement(names, 2)]
+    digit_sums = [
+        "array(count(*), 0L, 0L)",
+        *[f"array(sum({z} & {digit}), sum(shiftright({z}, 21)), 0L)" for z in names],
+        *[f"array(sum({z} & {digit}), sum(shiftright({z}, 21) & {digit}), sum(shiftright({z}, 42)))" for z in products],
+    ]
+    # After carrying, the digits are regrouped into two numbers of 52 bits, which doubles hold exactly.
+    middle = "(d[1] + shiftright(d[0], 21))"
+    top = f"(d[2] + shiftright({middle}, 21))"
+    upper = f"double(shiftright({top}, 10)) * {2**52}D"
+    lower = f"double(shiftleft({top} & 1023, 42) + shiftleft({middle} & {digit}, 21) + (d[0] & {digit}))"
     return (
         usable.selectExpr(*map(quoted, by), *columns)
         .groupBy(*by)
         .agg(
             F.expr("count(*) AS num_rows"),
-            F.expr(f"array({means}) AS mean"),
-            F.expr(f"array({covariances}) AS cov"),
+            F.expr(f"transform(array({', '.join(digit_sums)}), d -> array({upper}, {lower})) AS _cells"),
         )
         .where("num_rows > 0")
+        .selectExpr(
+            "* EXCEPT (_cells)",
+            "transform(_cells, c -> c[0] + c[1]) AS sums",
+            "transform(_cells, c -> c[1] - (c[0] + c[1] - c[0])) AS sums_low",
+        )
     )
 
 
-def _wide_group_moments(usable: DataFrame, formula: Formula, by: Sequence[str]) -> DataFrame:
+def _group_moments(usable: DataFrame, formula: Formula, by: Sequence[str]) -> DataFrame:
     def summarise_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, runs in groupby(_runs_of_one_group(batches), lambda run: run["_group"][0].as_py()):
-            first = next(runs)
-            [summed] = _summarise(_weigh_equally(chain([first], runs)), formula.width + 1)
-            yield with_columns(first.select(by).slice(0, 1), **{name: summed[name] for name in MOMENT_COLUMNS})
+        """Rows come sorted by group. A batch's last group stays open, as the next batch may continue it."""
+        open_key, open_sums = None, None
+        for batch in filter(len, batches):
+            starts = np.r_[0, np.flatnonzero(np.diff(batch["_group"].to_numpy())) + 1]
+            keys = batch.drop_columns("_values").take(starts)
+            sums = run_products(to_matrix(batch["_values"], formula.width + 1), starts)
+            if open_key and open_key["_group"][0] == keys["_group"][0]:
+                sums[:1] += open_sums
+            elif open_key:
+                yield with_columns(open_key.select(by), **_moment_columns(open_sums))
+            yield with_columns(keys[:-1].select(by), **_moment_columns(sums[:-1]))
+            open_key, open_sums = keys[-1:], sums[-1:]
+        if open_key:
+            yield with_columns(open_key.select(by), **_moment_columns(open_sums))
 
     group = F.xxhash64(*by, *map(F.isnull, by)).alias("_group")
     inputs = usable.select(*by, group, _values(formula)).sortWithinPartitions(*by)
@@ -154,42 +166,10 @@ def _values(formula: Formula) -> Column:
     return F.expr(formula.vector_sql(after=[formula.label])).alias("_values")
 
 
-def _runs_of_one_group(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        breaks = np.flatnonzero(np.diff(batch["_group"].to_numpy())) + 1
-        for start, stop in zip([0, *breaks], [*breaks, len(batch)]):
-            yield batch.slice(start, stop - start)
-
-
 def _weigh_equally(batches: Iterable[pa.RecordBatch]) -> WeightedBatches:
     return ((batch, np.ones((1, len(batch)))) for batch in batches)
 
 
-def _summarise(weighted: WeightedBatches, width: int) -> Iterator[pa.RecordBatch]:
-    """One batch with the moments of every group that has weight, or none without rows."""
-    origin, sums = None, 0.0
-    for batch, weights in weighted:
-        values = to_matrix(batch["_values"], width)
-        # Products are summed about a typical row, so that little cancels when they are centred.
-        origin = np.median(values, axis=0) if origin is None else origin
-        terms = np.ones((width + 1, len(values)))
-        terms[1:] = (values - origin).T
-        sums = sums + np.stack([(terms * weight) @ terms.T for weight in weights])
-    if origin is None:
-        return
-
-    groups = np.flatnonzero(sums[:, 0, 0])
-    num_rows = sums[groups, 0, 0]
-    averages = sums[groups] / num_rows[:, None, None]
-    shift = averages[:, 0, 1:]
-    cov = averages[:, 1:, 1:] - shift[:, :, None] * shift[:, None, :]
-    varies = np.diagonal(cov, axis1=1, axis2=2) > _CANCELLATION_NOISE * shift**2
-    cov *= varies[:, :, None] & varies[:, None, :]
-    yield pa.record_batch(
-        {
-            "groupnum": groups.astype(np.int32),
-            "num_rows": num_rows.astype(np.int64),
-            "mean": to_lists(origin + shift),
-            "cov": to_lists(cov.reshape(len(groups), width**2)),
-        }
-    )
+def _moment_columns(sums: Extended) -> dict[str, pa.Array]:
+    num_rows = pa.array(sums.high[:, 0].astype(np.int64))
+    return {"num_rows": num_rows, "sums": to_lists(sums.high), "sums_low": to_lists(sums.low)}

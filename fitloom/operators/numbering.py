@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.operators.joins import lookup
-from fitloom.runtime import local_frame, stage
+from fitloom.runtime import Scratch, local_frame, stage
 from fitloom.sources.layout import sort_rows
 
 _FILE = "xxhash64(_metadata.file_path) AS _file"
@@ -49,9 +49,13 @@ def number_stored(table: DataFrame) -> Numbered:
     return Numbered(placed.select(F.expr("_start + _place AS rownum"), *table.columns), end - 1)
 
 
-def number_any(rows: DataFrame, order_by: Sequence[str] = ()) -> Numbered:
-    """Number any DataFrame: by ascending `order_by` with nulls last, or else in no set order."""
-    return number_stored(stage(sort_rows(rows, order_by) if order_by else rows))
+def number_any(rows: DataFrame, order_by: Sequence[str] = (), scratch: Scratch | None = None) -> Numbered:
+    """Number any DataFrame: by ascending `order_by` with nulls last, or else in no set order.
+
+    This stores a copy, which lasts as long as `scratch`, or else as long as the application.
+    """
+    scratch = scratch or Scratch(rows.sparkSession)
+    return number_stored(scratch.stage(sort_rows(rows, order_by) if order_by else rows))
 
 
 def deal_into_groups(numbered: Numbered, num_groups: int, name: str = "groupnum") -> DataFrame:

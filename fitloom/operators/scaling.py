@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.arrays import is_complete_vector, vector_mean
 from fitloom.functions.sql_text import quoted
 from fitloom.runtime import local_frame
-from fitloom.solvers.least_squares import deviations, reciprocal
+from fitloom.solvers.covariance import deviations, reciprocal
 
 
 class Scaling(NamedTuple):

@@ -7,17 +7,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.operators.elastic_net import elastic_net_models, penalised_coefficients
+from fitloom.operators.elastic_net import elastic_net_models
 from fitloom.operators.evaluation import error_summary
 from fitloom.operators.formula import Formula
 from fitloom.operators.linear import solve_moments, with_residuals
-from fitloom.operators.moments import merge_moments, moments, weighted_moments
+from fitloom.operators.moments import merge_moments, moments, read_moments, weighted_moments
 from fitloom.operators.numbering import deal_into_groups, number_any
-from fitloom.runtime import local_frame
-from fitloom.solvers.penalised import Penalty
+from fitloom.runtime import Scratch, local_frame
+from fitloom.solvers.extended import Extended
+from fitloom.solvers.penalised import Penalty, penalised_coefficients
 
 
 class PenaltyChoice(NamedTuple):
@@ -27,9 +28,11 @@ class PenaltyChoice(NamedTuple):
     model: DataFrame
 
 
-def assign_folds(rows: DataFrame, formula: Formula, order_by: Sequence[str], num_folds: int) -> DataFrame:
+def assign_folds(
+    rows: DataFrame, formula: Formula, order_by: Sequence[str], num_folds: int, scratch: Scratch | None = None
+) -> DataFrame:
     """The usable rows, dealt in ascending `order_by` into equally large folds numbered in `fold`."""
-    numbered = number_any(rows.where(formula.usable()), order_by)
+    numbered = number_any(rows.where(formula.usable()), order_by, scratch)
     return deal_into_groups(numbered, num_folds, "fold").drop("rownum")
 
 
@@ -57,18 +60,15 @@ def choose_penalty(folded: DataFrame, formula: Formula, num_folds: int, penaltie
         .withColumn("trial", F.explode(F.expr(f"sequence(0, {num_folds})")))
         .withColumn("held_out", F.expr("trial = groupnum"))
     )
-    merged = merge_moments(trials, ["trial", "held_out"]).collect()
-    training = {row.trial: row for row in merged if not row.held_out}
-    held_out = sorted((row for row in merged if row.held_out), key=lambda row: row.trial)
+    merged = merge_moments(trials, ["trial", "held_out"]).toArrow().sort_by("trial")
+    gram, is_held_out = read_moments(merged, formula), np.array(merged["held_out"], bool)
+    training, held_out = gram[~is_held_out], gram[is_held_out]
     if len(held_out) < num_folds:
         raise ValueError(f"{num_folds} folds need at least {num_folds} usable rows")
 
     def rmse(penalty: Penalty) -> float:
-        squares = sum(
-            _squared_error(fold, penalised_coefficients(training[fold.trial], penalty))
-            for fold in held_out
-        )
-        return float(np.sqrt(squares / training[num_folds].num_rows))
+        squares = _squared_errors(held_out, penalised_coefficients(training[:-1], penalty))
+        return float(np.sqrt(squares.sum() / training.high[-1, 0, 0]))
 
     errors = {penalty: rmse(penalty) for penalty in penalties}
     best = min(errors, key=lambda penalty: (errors[penalty], -penalty.lambda_value))
@@ -76,12 +76,11 @@ def choose_penalty(folded: DataFrame, formula: Formula, num_folds: int, penaltie
     spark = folded.sparkSession
     return PenaltyChoice(
         local_frame(spark, scores, "lambda_value double, rmse double, best boolean"),
-        elastic_net_models(spark, [training[num_folds]], formula, [best]),
+        elastic_net_models(spark, training[-1:], formula, [best]),
     )
 
 
-def _squared_error(summed: Row, coef: np.ndarray) -> float:
-    """The residual sum of squares of `coef` on the rows that a row of moments stands for."""
-    weights = np.r_[-coef[1:], 1.0]
-    variance = weights @ np.reshape(summed["cov"], (len(weights), -1)) @ weights
-    return summed.num_rows * (max(variance, 0.0) + (weights @ summed["mean"] - coef[0]) ** 2)
+def _squared_errors(gram: Extended, coef: np.ndarray) -> np.ndarray:
+    """The residual sum of squares of each line of `coef`, on the rows that its Gram matrix stands for."""
+    weights = Extended(np.pad(-coef, ((0, 0), (0, 1)), constant_values=1.0)[:, None, :])
+    return np.maximum((weights @ gram @ weights.transposed()).high[:, 0, 0], 0.0)

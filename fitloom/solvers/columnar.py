@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
-def to_matrix(lists: pa.Array, *shape: int) -> np.ndarray:
+def to_matrix(lists: pa.Array | pa.ChunkedArray, *shape: int) -> np.ndarray:
     """A column of equally long lists of numbers, as an array with rows of the given shape."""
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, *shape)
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(-1, *shape)
 
 
 def to_lists(matrix: np.ndarray, null_rows: np.ndarray | None = None) -> pa.Array:

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+Distance = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 # Unit vectors closer than this differ only by floating-point noise.
 _SAME_DIRECTION = 1e-14
 
@@ -19,7 +21,7 @@ class Geometry:
     on the centre. `centre(mean)` turns the mean of a cluster's points into its centre.
     """
 
-    distance: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    distance: Distance
     centre: Callable[[np.ndarray], np.ndarray]
 
     def nearest(self, points: np.ndarray, centres: Sequence) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +50,11 @@ def squared_euclidean(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", gaps, gaps)
 
 
+def manhattan(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """The summed absolute differences."""
+    return np.abs(points - centre).sum(axis=1)
+
+
 def cosine_distance(unit_points: np.ndarray, centre: np.ndarray) -> np.ndarray:
     """1 minus the dot product, for points and a centre of length 1."""
     distance = 1 - unit_points @ centre

@@ -1,30 +1,23 @@
-"""Least squares with an intercept, from row counts, means and covariances."""
+"""Least squares for many groups at once, from their sums of products in extended precision.
+
+A Gram matrix here is Z'Z, where a row of Z holds 1, the features and the label.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-_EPSILON = float(np.finfo(float).eps)
-# A deviation below this share of the mean is floating-point noise on a constant column.
-_CONSTANT_SHARE = 1e-14
-# With an eigenvalue of the correlation matrix below this, coefficients may be off in the seventh digit.
-_WEAK_DIRECTION = 1e-7
-
-
-class Decomposition(NamedTuple):
-    """The independent directions of a covariance matrix, strongest first."""
+from fitloom.solvers.extended import Extended
 
-    directions: np.ndarray
-    whitening: np.ndarray
-    rank: np.ndarray
-    noise: np.ndarray
+# A column that others give to within this share of their lengths differs from them only by the
+# rounding of the input to doubles. The sums add no error of that size, however many rows they have.
+_INPUT_NOISE = 1e-14
 
 
 class LeastSquares(NamedTuple):
-    """Statistics per group, intercept first. NaN marks what is not defined."""
+    """Statistics per group and term. NaN marks what is not defined."""
 
     coef: np.ndarray
     std_err: np.ndarray
@@ -32,140 +25,86 @@ class LeastSquares(NamedTuple):
     rank: np.ndarray
 
 
-def deviations(mean: np.ndarray, cov: np.ndarray) -> np.ndarray:
-    """Standard deviations, exactly 0 for constant columns."""
-    deviation = np.sqrt(np.maximum(np.diagonal(cov, axis1=-2, axis2=-1), 0))
-    return np.where(deviation > _CONSTANT_SHARE * np.abs(mean), deviation, 0.0)
-
-
-def reciprocal(values: np.ndarray) -> np.ndarray:
-    """1 / values, with 0 for 0."""
-    return np.divide(1.0, values, out=np.zeros(np.shape(values)), where=values != 0)
+class Solution(NamedTuple):
+    """The shortest coefficient vector, the diagonal of the pseudo-inverse, residual squares and rank."""
 
-
-def decompose(num_rows: np.ndarray, mean: np.ndarray, cov: np.ndarray) -> Decomposition:
-    """Find rank and a generalised inverse, `whitening @ whitening.T`, of each covariance matrix.
-
-    Rank is judged on the correlation matrix, so it does not depend on the units of the columns.
-    """
-    scale = deviations(mean, cov)
-    return _keep_above(_noise(num_rows, mean, scale), scale, *_principal_axes(scale, cov))
+    coef: np.ndarray
+    inverse_diagonal: np.ndarray
+    residual_squares: np.ndarray
+    rank: np.ndarray
 
 
-def solve_least_squares(
-    num_rows: np.ndarray, mean: np.ndarray, cov: np.ndarray, exact_fit_share: float = 0.0
-) -> LeastSquares:
-    """Regress the last column on the others, taking the shortest coefficient vector if many fit.
+def solve_least_squares(gram: Extended, intercept: bool = True, exact_fit_share: float = 0.0) -> LeastSquares:
+    """Regress the label on the features, taking the shortest coefficient vector if many fit.
 
-    A residual sum of squares counts as 0 if it is within floating-point noise, or below
-    `exact_fit_share` of the summed squared labels.
+    A residual sum of squares counts as 0 if it is within input noise, or below `exact_fit_share` of
+    the summed squared labels. Without an intercept, `r2` measures the labels from 0, not from their mean.
     """
-    scale, parts = deviations(mean, cov), decompose(num_rows, mean[:, :-1], cov[:, :-1, :-1])
-    effects = np.einsum("gi,gij->gj", cov[:, :-1, -1], parts.whitening) * (scale[:, -1:] > 0)
-    unexplained = scale[:, -1] ** 2 - np.sum(effects**2, axis=1)
-    return _statistics(num_rows, mean, scale, parts, effects, unexplained, exact_fit_share)
-
-
-def solve_one_carefully(
-    num_rows: np.ndarray,
-    mean: np.ndarray,
-    cov: np.ndarray,
-    remeasure: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    exact_fit_share: float = 0.0,
-) -> LeastSquares:
-    """`solve_least_squares` for a single group whose rows can be read again.
-
-    Covariances keep only half the digits of a direction in which the columns hardly vary. If there
-    is one, `remeasure(origin, axes)` is asked for the covariance of `(row - origin) @ axes`, where
-    that direction is a column of its own. The result is then as accurate as a QR factorisation's.
+    with np.errstate(all="ignore"):
+        num_rows, label_squares = gram.high[:, 0, 0], gram.high[:, -1, -1]
+        fit = regress_last_column(gram if intercept else gram[:, 1:, 1:])
+        unexplained = np.where(fit.residual_squares < exact_fit_share * label_squares, 0.0, fit.residual_squares)
+        total = num_rows * covariances(gram).high[:, -1, -1] if intercept else label_squares
+        error_variance = np.where(num_rows > fit.rank, unexplained / (num_rows - fit.rank), np.nan)
+        std_err = np.sqrt(error_variance[:, None] * fit.inverse_diagonal)
+        return LeastSquares(fit.coef, std_err, np.where(total > 0, 1 - unexplained / total, np.nan), fit.rank)
+
+
+def covariances(gram: Extended) -> Extended:
+    """The population covariance matrices of features and label, exactly 0 for a constant column."""
+    averages = gram * gram[:, :1, :1].reciprocal(where=True)
+    cov = averages[:, 1:, 1:] - averages[:, 1:, :1] * averages[:, :1, 1:]
+    varies = _diagonal(cov) > _INPUT_NOISE**2 * _diagonal(averages)[:, 1:]
+    return cov * (varies[:, :, None] & varies[:, None, :])
+
+
+def regress_last_column(products: Extended) -> Solution:
+    """Solve the normal equations of each symmetric matrix, whose last line and column are the label's."""
+    swept, independent = _sweep(products, products.high.shape[1] - 1)
+    residual_squares = np.where(_stands_apart(swept, independent, products, -1), swept.high[:, -1, -1], 0.0)
+    independent = independent[:, :-1]
+    kept = swept[:, :-1, :] * independent[:, :, None]
+    coef, inverse = kept[:, :, -1:], -kept[:, :, :-1] * independent[:, None, :]
+
+    deficient = ~independent.all(axis=1)
+    if deficient.any():
+        projector = _row_space(kept[deficient, :, :-1], independent[deficient])
+        coef[deficient], inverse[deficient] = projector @ coef[deficient], projector @ inverse[deficient] @ projector
+    return Solution(coef.high[:, :, 0], np.maximum(_diagonal(inverse), 0), residual_squares, independent.sum(axis=1))
+
+
+def _sweep(matrix: Extended, count: int) -> tuple[Extended, np.ndarray]:
+    """Sweep those of the first `count` columns that the ones before them do not determine (Goodnight, 1979).
+
+    Among the swept columns this leaves minus the inverse, and in their lines the coefficients of the others.
     """
-    scale = deviations(mean, cov)
-    [variances], [axes] = _principal_axes(scale, cov)
-    if np.count_nonzero(variances > _WEAK_DIRECTION) == np.count_nonzero(scale) or not np.isfinite(cov).all():
-        return solve_least_squares(num_rows, mean, cov, exact_fit_share)
-
-    rotated = remeasure(mean[0], reciprocal(scale).T * axes)[None]
-    lengths = deviations(0.0, rotated)
-    [variances], [turn] = _principal_axes(lengths, rotated)
-    # A few artificial rows with the same products as the standardised columns.
-    root = (np.sqrt(np.maximum(variances, 0))[:, None] * turn.T * lengths) @ axes.T * (scale > 0)
-    left, singular, right = np.linalg.svd(root[:, :-1], full_matrices=False)
-    parts = _keep_above(_noise(num_rows, mean, scale) ** 2, scale[:, :-1], singular[None] ** 2, right.T[None])
-    label = root[:, -1] * scale[0, -1]
-    effects = label @ left * (np.arange(len(singular)) < parts.rank)
-    unexplained = np.sum((label - left @ effects) ** 2, keepdims=True)
-    return _statistics(num_rows, mean, scale, parts, effects[None], unexplained, exact_fit_share)
-
-
-def _principal_axes(scale: np.ndarray, cov: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The eigenvalues and eigenvectors of the correlation matrices, largest first."""
-    inverse_scale = reciprocal(scale)
-    correlation = cov * inverse_scale[:, :, None] * inverse_scale[:, None, :]
-    variances, axes = np.linalg.eigh(np.where(np.isfinite(correlation), correlation, 0.0))
-    return variances[:, ::-1], axes[:, :, ::-1]
-
-
-def _noise(num_rows: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """A safe bound on the relative error of sums over this many rows, this far from 0."""
-    offset = np.max(np.abs(mean) * reciprocal(scale), axis=1)
-    return _EPSILON * (64 * mean.shape[1] + 4 * np.sqrt(num_rows) + 4 * offset)
-
-
-def _keep_above(noise: np.ndarray, scale: np.ndarray, variances: np.ndarray, axes: np.ndarray) -> Decomposition:
-    kept = np.where(variances > noise[:, None], variances, 0.0)
-    return Decomposition(
-        directions=scale[:, :, None] * axes,
-        whitening=reciprocal(scale)[:, :, None] * axes * reciprocal(np.sqrt(kept))[:, None, :],
-        rank=np.count_nonzero(kept, axis=1),
-        noise=noise,
-    )
-
-
-def _statistics(
-    num_rows: np.ndarray,
-    mean: np.ndarray,
-    scale: np.ndarray,
-    parts: Decomposition,
-    effects: np.ndarray,
-    unexplained: np.ndarray,
-    exact_fit_share: float,
-) -> LeastSquares:
-    """Finish a fit from the label's slopes on the whitened features and the variance they leave."""
-    x_mean, y_mean, y_variance = mean[:, :-1], mean[:, -1], scale[:, -1] ** 2
-    # `factor @ factor.T / num_rows` is a generalised inverse of X'X.
-    factor = np.pad(parts.whitening, ((0, 0), (1, 0), (1, 0)))
-    factor[:, 0, 0], factor[:, 0, 1:] = 1.0, -np.einsum("gi,gij->gj", x_mean, parts.whitening)
-    coef = np.einsum("gij,gj->gi", factor, np.column_stack([y_mean, effects]))
-
-    deficient = parts.rank < x_mean.shape[1]
-    projector = _row_space(x_mean[deficient], parts.directions[deficient], parts.rank[deficient])
-    factor[deficient] = projector @ factor[deficient]
-    coef[deficient] = np.einsum("gij,gj->gi", projector, coef[deficient])
-
-    negligible = np.maximum(
-        parts.noise * (y_variance + np.sum((coef[:, 1:] * scale[:, :-1]) ** 2, axis=1)),
-        exact_fit_share * (y_variance + y_mean**2),
-    )
-    unexplained = np.where(unexplained < negligible, 0.0, unexplained)
-    df = num_rows - parts.rank - 1
-    error_variance = np.where(df > 0, unexplained * reciprocal(df), np.nan)
-    return LeastSquares(
-        coef=coef,
-        std_err=np.sqrt(error_variance[:, None] * np.sum(factor**2, axis=2)),
-        r2=np.where(y_variance > 0, 1 - unexplained * reciprocal(y_variance), np.nan),
-        rank=parts.rank + 1,
-    )
-
-
-def _row_space(mean: np.ndarray, directions: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """The projector onto the span of the rows (1, x), which holds the shortest solution."""
-    varying = np.linalg.qr(directions).Q * (np.arange(mean.shape[1]) < rank[:, None])[:, None, :]
-    varying[~directions.any(axis=2)] = 0.0
-    # The span is the varying directions and what the mean adds to them. Removing them from the mean
-    # twice clears what cancellation leaves behind the first time.
-    for _ in range(2):
-        mean = mean - np.einsum("gij,gj->gi", varying, np.einsum("gij,gi->gj", varying, mean))
-    basis = np.pad(varying, ((0, 0), (1, 0), (1, 0)))
-    basis[:, 0, 0], basis[:, 1:, 0] = 1.0, mean
-    basis[:, :, 0] /= np.linalg.norm(basis[:, :, 0], axis=1, keepdims=True)
-    return basis @ basis.transpose(0, 2, 1)
+    swept, independent = matrix, np.zeros(matrix.high.shape[:2], bool)
+    for at in range(count):
+        independent[:, at] = chosen = _stands_apart(swept, independent, matrix, at)
+        column, inverse_pivot = swept[:, :, at], swept[:, at, at].reciprocal(where=chosen)
+        scaled = column * inverse_pivot[:, None]
+        swept = swept - scaled[:, :, None] * column[:, None, :]
+        swept[chosen, at, :] = swept[chosen, :, at] = scaled[chosen]
+        swept[chosen, at, at] = -inverse_pivot[chosen]
+    return swept, independent
+
+
+def _stands_apart(swept: Extended, independent: np.ndarray, original: Extended, at: int) -> np.ndarray:
+    """Whether more than noise is left of column `at` after its regression on the swept columns."""
+    lengths = np.sqrt(_diagonal(original))
+    cancelled = lengths[:, at] + np.sum(np.abs(swept.high[:, :, at]) * lengths * independent, axis=1)
+    return swept.high[:, at, at] > (_INPUT_NOISE * cancelled) ** 2
+
+
+def _row_space(coefficients: Extended, independent: np.ndarray) -> Extended:
+    """The projector that removes from a solution all that the rows cannot tell, leaving the shortest."""
+    identity = np.eye(independent.shape[1])
+    null_space = (coefficients - identity) * ~independent[:, None, :]
+    minus_inverse, _ = _sweep(null_space.transposed() @ null_space + identity * independent[:, None, :], len(identity))
+    projector = null_space @ minus_inverse @ null_space.transposed() + identity
+    # Projecting twice clears what cancellation leaves behind the first time.
+    return projector @ projector
+
+
+def _diagonal(matrices: Extended) -> np.ndarray:
+    return np.diagonal(matrices.high, axis1=1, axis2=2)

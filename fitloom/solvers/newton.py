@@ -11,11 +11,18 @@ from typing import NamedTuple
 
 import numpy as np
 
-from fitloom.solvers.least_squares import decompose, deviations
+from fitloom.solvers.covariance import deviations, generalised_inverse
 from fitloom.solvers.penalised import Penalty
 
 # A relative loss of objective below this is floating-point noise, not an overshoot.
 _OBJECTIVE_NOISE = 1e-10
+# A group has converged when a step moves its log-odds by less than the first, in root mean square,
+# or by less than the second while rounding keeps the steps from getting any shorter.
+_TOLERANCE, _STALLED_TOLERANCE = 1e-12, 1e-8
+# A far-off row's loss decays exponentially, which leaves 1/e of the slope at the end of each Newton step.
+_SHORT_STEP_SLOPE = 0.3
+_NEGLIGIBLE_SLOPE = 1e-9
+_MAX_DOUBLINGS_PER_STEP, _MAX_DOUBLINGS = 6, 16
 
 
 class Trial(NamedTuple):
@@ -73,17 +80,18 @@ def maximise_likelihood(
     width: int,
     max_iterations: int,
     penalty: Penalty | None = None,
-    tolerance: float = 1e-8,
+    intercept: bool = True,
 ) -> LogisticFit:
     """Fit every group, calling `evaluate` for the `likelihood_sums` over all of its rows.
 
-    It is called once to find the starting point and then once per iteration. A group has converged
-    when a step moves its log-odds by less than `tolerance`, in root mean square.
+    It is called once to find the starting point and once per iteration. Where a step stops well
+    short of the maximum along its line, a few more calls try doubling it.
     """
     origin = Trial(np.zeros((num_groups, width)), np.zeros((num_groups, width + 1)), np.ones(num_groups, bool))
-    ascent = _Ascent(_Quadratic.of(evaluate(origin), width), penalty, tolerance)
+    ascent = _Ascent(_Quadratic.of(evaluate(origin), width), penalty, intercept)
     for _ in range(max_iterations):
-        ascent.respond(evaluate(Trial(ascent.centre, ascent.coef + ascent.step, ascent.active)))
+        sums = evaluate(Trial(ascent.centre, ascent.coef + ascent.step, ascent.active))
+        ascent.respond(sums if penalty else ascent.lengthen(sums, evaluate))
         if not ascent.active.any():
             break
     return ascent.result()
@@ -92,20 +100,38 @@ def maximise_likelihood(
 class _Ascent:
     """For every group, the best coefficients so far and the step from them that is being tried."""
 
-    def __init__(self, at_origin: _Quadratic, penalty: Penalty | None, tolerance: float):
+    def __init__(self, at_origin: _Quadratic, penalty: Penalty | None, intercept: bool):
         # At the origin every probability is one half, so the sums there give counts and means.
         self.num_rows = 4 * at_origin.curvature
         self.num_positive = at_origin.level_pull * at_origin.curvature + self.num_rows / 2
-        self.centre = at_origin.shift.copy()
-        self.penalty, self.tolerance = penalty, tolerance
+        self.centre = at_origin.shift * intercept
+        self.penalty, self.intercept = penalty, intercept
         num_groups, width = self.centre.shape
-        self.coef, self.step, self.variance = np.zeros((3, num_groups, width + 1))
-        self.coef[:, 0] = np.log((self.num_positive + 0.5) / (self.num_rows - self.num_positive + 0.5))
+        self.coef, self.step, self.variance, self.gradient = np.zeros((4, num_groups, width + 1))
+        if intercept:
+            self.coef[:, 0] = np.log((self.num_positive + 0.5) / (self.num_rows - self.num_positive + 0.5))
         self.scale = np.zeros((num_groups, width))
         self.objective, self.log_likelihood = np.full((2, num_groups), -np.inf)
-        self.num_iterations = np.zeros(num_groups, np.int32)
+        self.step_size = np.full(num_groups, np.inf)
+        self.num_iterations, self.doublings, self.rank, self.top_rank = np.zeros((4, num_groups), np.int32)
         self.active = np.ones(num_groups, bool)
 
+    def lengthen(self, sums: np.ndarray, evaluate: Callable[[Trial], np.ndarray]) -> np.ndarray:
+        """Double the steps that fall short, while the likelihood still rises at their end. Gives the sums there."""
+        at_start = np.sum(self.gradient * self.step, axis=1)
+        short = self.active & (at_start > _NEGLIGIBLE_SLOPE) & (self._slope(sums) > _SHORT_STEP_SLOPE * at_start)
+        for _ in range(_MAX_DOUBLINGS_PER_STEP):
+            # A likelihood above one half means that the labels are separated and there is no maximum to reach.
+            short &= (self.doublings < _MAX_DOUBLINGS) & (sums[:, 0] < np.log(0.5))
+            if not short.any():
+                break
+            self.doublings += short
+            further = evaluate(Trial(self.centre, self.coef + 2 * self.step, short))
+            short &= self._slope(further) > 0
+            self.step[short] *= 2
+            sums[short] = further[short]
+        return sums
+
     def respond(self, sums: np.ndarray) -> None:
         """Take each step that does not lower the objective and plan the next; halve the others."""
         tried, objective = self.coef + self.step, sums[:, 0]
@@ -114,17 +140,25 @@ class _Ascent:
         taken = self.active & (objective >= self.objective * (1 + _OBJECTIVE_NOISE))
         self.num_iterations += self.active
         self.step[self.active & ~taken] /= 2
+        self.gradient[~taken] = 0.0
         self.coef[taken] = tried[taken]
         self.objective[taken], self.log_likelihood[taken] = objective[taken], sums[taken, 0]
-        self._plan_steps(taken, _Quadratic.of(sums[taken], self.centre.shape[1]))
+        self._plan_steps(taken, _Quadratic.of(sums[taken], self.centre.shape[1], self.intercept))
 
     def result(self) -> LogisticFit:
-        """The fit on the original scale. A converged group also takes its last, tiny step."""
-        converged = ~self.active
+        """The fit on the original scale. A converged group also takes its last, tiny step.
+
+        A group has no maximum if one of its directions lost all information on the way.
+        """
+        converged = ~self.active & ((self.rank == self.top_rank) | bool(self.penalty))
         coef = np.where(converged[:, None], self.coef + self.step, self.coef)
         coef[:, 0] -= np.sum(coef[:, 1:] * self.centre, axis=1)
-        counts = self.num_rows, self.num_positive, self.num_iterations
-        return LogisticFit(coef, np.sqrt(self.variance), self.log_likelihood, *counts, converged)
+        counts, first = (self.num_rows, self.num_positive, self.num_iterations), int(not self.intercept)
+        return LogisticFit(coef[:, first:], np.sqrt(self.variance[:, first:]), self.log_likelihood, *counts, converged)
+
+    def _slope(self, sums: np.ndarray) -> np.ndarray:
+        """How steeply the log-likelihood rises along each step, where `sums` were taken."""
+        return np.sum(sums[:, 1 : self.step.shape[1] + 1] * self.step, axis=1)
 
     def _plan_steps(self, groups: np.ndarray, local: _Quadratic) -> None:
         # Centring afresh keeps the equations well conditioned when means are large or values lie far out.
@@ -132,8 +166,8 @@ class _Ascent:
         self.centre[groups] = centre
         self.coef[groups, 0] += np.sum(slopes * local.shift, axis=1)
 
-        whitening = decompose(num_rows, centre, local.cov).whitening
-        inverse = whitening @ whitening.transpose(0, 2, 1)
+        inverse, self.rank[groups] = generalised_inverse(centre, local.cov)
+        self.top_rank = np.maximum(self.top_rank, self.rank)
         variances = np.column_stack([1 + _quadratic_form(inverse, centre), np.diagonal(inverse, axis1=1, axis2=2)])
         self.variance[groups] = variances / local.curvature[:, None]
 
@@ -145,13 +179,18 @@ class _Ascent:
         else:
             change = np.einsum("gij,gj->gi", inverse, local.slope_pull)
         self.step[groups] = np.column_stack([local.level_pull, change])
-        self.active[groups] = local.level_pull**2 + _quadratic_form(local.cov, change) >= self.tolerance**2
+        self.gradient[groups] = np.column_stack([local.level_pull, local.slope_pull]) * local.curvature[:, None]
+
+        size = np.sqrt(local.level_pull**2 + np.abs(_quadratic_form(local.cov, change)))
+        self.active[groups] = size >= np.where(size < self.step_size[groups], _TOLERANCE, _STALLED_TOLERANCE)
+        self.step_size[groups] = size
 
 
 class _Quadratic(NamedTuple):
     """The log-likelihood near a trial, per unit of `curvature`, with the centre moved by `shift`.
 
-    There the level and the slopes are uncorrelated and can be stepped separately.
+    There the level and the slopes are uncorrelated and can be stepped separately. Without an
+    intercept, centre and level stay at 0.
     """
 
     curvature: np.ndarray
@@ -161,13 +200,13 @@ class _Quadratic(NamedTuple):
     slope_pull: np.ndarray
 
     @classmethod
-    def of(cls, sums: np.ndarray, width: int) -> _Quadratic:
+    def of(cls, sums: np.ndarray, width: int, intercept: bool = True) -> _Quadratic:
         curvature = np.maximum(sums[:, width + 2], 1e-300)
         gradient = sums[:, 1 : width + 2] / curvature[:, None]
         information = (sums[:, width + 2 :] / curvature[:, None]).reshape(-1, width + 1, width + 1)
-        shift = information[:, 0, 1:]
+        shift = information[:, 0, 1:] * intercept
         cov = information[:, 1:, 1:] - shift[:, :, None] * shift[:, None, :]
-        return cls(curvature, shift, cov, gradient[:, 0], gradient[:, 1:] - shift * gradient[:, :1])
+        return cls(curvature, shift, cov, gradient[:, 0] * intercept, gradient[:, 1:] - shift * gradient[:, :1])
 
     def penalised_change(
         self, slopes: np.ndarray, scale: np.ndarray, num_rows: np.ndarray, penalty: Penalty

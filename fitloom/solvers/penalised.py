@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from fitloom.solvers.least_squares import reciprocal
+from fitloom.solvers.covariance import reciprocal
+from fitloom.solvers.extended import Extended
+from fitloom.solvers.least_squares import covariances, regress_last_column
 
 _RANK_TOLERANCE = 1e-12
 
@@ -81,3 +83,22 @@ class Penalty:
         pull = target - curvature @ weights
         balanced = np.where(used, np.isclose(pull, self.l1 * signs), np.abs(pull) <= self.l1)
         return weights if balanced.all() and np.array_equal(np.sign(weights), signs) else None
+
+
+def penalised_coefficients(gram: Extended, penalty: Penalty) -> np.ndarray:
+    """For each Gram matrix, the intercept and slopes that minimise RSS / 2n plus the penalty.
+
+    They are NaN for a group whose sums have overflowed.
+    """
+    with np.errstate(all="ignore"):
+        mean, cov = gram.high[:, 0, 1:] / gram.high[:, :1, 0], covariances(gram)
+        deviations = np.sqrt(np.diagonal(cov.high, axis1=1, axis2=2)[:, :-1])
+        if penalty.lambda_value:
+            slopes = np.full(deviations.shape, np.nan)
+            for at in np.flatnonzero(np.isfinite(cov.high).all(axis=(1, 2))):
+                slopes[at] = penalty.minimise(cov.high[at, :-1, :-1], cov.high[at, :-1, -1], deviations[at])
+        else:
+            # No penalty steadies the equations, so they are solved with all their digits.
+            scale = np.pad(reciprocal(deviations), ((0, 0), (0, 1)), constant_values=1.0)
+            slopes = regress_last_column(cov * scale[:, :, None] * scale[:, None, :]).coef * scale[:, :-1]
+        return np.column_stack([mean[:, -1] - np.sum(slopes * mean[:, :-1], axis=1), slopes])

@@ -32,9 +32,9 @@ def nulls_last(*values):
     return [(value is None, value or 0) for value in values]
 
 
-def least_squares(rows, label, features, exact_fit_share=0):
+def least_squares(rows, label, features, exact_fit_share=0, intercept=True):
     """The shortest least-squares solution and its statistics, in exact rational arithmetic."""
-    x = np.array([[1, *(_exact(row[name]) for name in features)] for row in rows], object)
+    x = np.array([[1] * intercept + [_exact(row[name]) for name in features] for row in rows], object)
     y = np.array([_exact(row[label]) for row in rows], object)
     inverse, rank = _pseudo_inverse(x.T @ x)
     coef = inverse @ (x.T @ y)

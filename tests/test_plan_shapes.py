@@ -43,7 +43,7 @@ def test_a_user_function_runs_once_on_arrow_batches_without_a_join(spark, awkwar
 def test_a_grouped_fit_reads_only_its_columns_and_shuffles_only_sums(spark, awkward, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     summed = moments(load(spark, awkward.dir, "census"), earnings.EARNINGS, ["district_id"])
-    assert shuffles(summed) == ["hashpartitioning"] and "partial_covar_pop" in plan(summed)
+    assert shuffles(summed) == ["hashpartitioning"] and "partial_sum" in plan(summed)
     assert "struct<district_id:bigint,earns:int,hours:int,bachelor:int,married:int>" in plan(summed)
     assert "IsNotNull(earns)" in plan(summed)
 
