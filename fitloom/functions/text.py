@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,8 +12,10 @@ from fitloom.functions.arrays import ColumnOrName, as_column
 
 _LETTER_BEFORE_NEGATION = r"(\p{L})(?=n't)"
 _WORD = r"[\p{L}\p{N}]++(?:'\p{L}++)*+"
-# The emoji blocks are named so that emoji newer than the JVM's Unicode tables are kept too.
-_SYMBOL = r"[^\p{Z}\p{C}]|[\x{1F300}-\x{1FAFF}]"
+# The assigned parts of the emoji blocks are named, so that emoji newer than the JVM's Unicode tables are kept too.
+_EMOJI_RUNS = groupby(map(chr, range(0x1F300, 0x1FB00)), lambda symbol: unicodedata.category(symbol) != "Cn")
+_EMOJI = "".join(f"{run[0]}-{run[-1]}" for run in [list(run) for assigned, run in _EMOJI_RUNS if assigned])
+_SYMBOL = rf"[^\p{{Z}}\p{{C}}]|(?=[\x{{1F300}}-\x{{1FAFF}}])[{_EMOJI}]"
 
 
 def word_tokens(text: ColumnOrName) -> Column:

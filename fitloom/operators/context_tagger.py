@@ -1,8 +1,8 @@
 """A part-of-speech tagger that learns from word form and neighbouring words.
 
-It is a naive Bayes model over a few clues per token, trained by counting. Clues are hashed into a
-fixed number of buckets, so the model's size is bounded whatever the corpus, and tagging needs
-neither a join nor a shuffle. A clue that training never saw gives no evidence.
+It is a naive Bayes model over a few clues per token, trained by counting. The counts stay a table,
+keyed by the 64-bit hash of the clue, with no limit on words or tags. Tagging looks each token's
+clues up in it. A clue that training never saw gives no evidence.
 """
 
 from __future__ import annotations
@@ -11,25 +11,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.runtime import local_frame
+from fitloom.operators import joins
+from fitloom.runtime import stage
 from fitloom.sources.warehouse import Warehouse
 
-MAX_TAGS = 2_000
-# The bound on buckets times tags: 64 MB of 32-bit weights.
-MAX_MODEL_CELLS = 2**24
-
 # A clue's tag counts are smoothed by this many imaginary tokens, tagged in the overall proportions.
 _SMOOTHING = 3.0
 _SEGMENT_WORDS = 4_096
 _SENTENCE_ENDS = "('.', '!', '?')"
+# What one clue says for one tag: the tag's hash, the log of its overall share, and the clue's log-evidence.
+_VOTE = np.dtype([("tag", "<i8"), ("prior", "<f4"), ("evidence", "<f4")])
 
 
 class Tagger(NamedTuple):
-    """The training tokens per `pos` in `tags`, and per `clue` bucket and `pos` in `clues`."""
+    """The training tokens per `pos` in `tags`, and per `clue` and `pos` in `clues`."""
 
     tags: DataFrame
     clues: DataFrame
@@ -69,51 +67,67 @@ def with_neighbours(tokens: DataFrame, sequence: str) -> DataFrame:
 def train_tagger(tokens: DataFrame) -> Tagger:
     """Learn from tokens with `word`, its neighbours and a `pos` that may be null."""
     labelled = tokens.where("pos IS NOT NULL")
-    counts = labelled.groupBy("pos").count().take(MAX_TAGS + 1)
-    if len(counts) > MAX_TAGS:
-        raise ValueError(f"more than {MAX_TAGS} different tags; is `pos` a part of speech?")
-    clues = (
-        _folded(labelled)
-        .selectExpr("pos", f"explode(array({', '.join(_clues_sql(len(counts)))})) AS clue")
-        .groupBy("clue", "pos")
-        .agg(F.count("*").alias("num_tokens"))
-    )
-    return Tagger(local_frame(tokens.sparkSession, counts, "pos string, num_tokens bigint"), clues)
+    count = F.count("*").alias("num_tokens")
+    clues = _folded(labelled).selectExpr("pos", f"explode(array({', '.join(_clues_sql())})) AS clue")
+    return Tagger(labelled.groupBy("pos").agg(count), clues.groupBy("clue", "pos").agg(count))
 
 
 def tag_in_context(tokens: DataFrame, tagger: Tagger) -> DataFrame:
     """Swap the neighbours of tokens for `predicted`: the likeliest tag, or null if none is known."""
     kept = tokens.drop("word_before", "word_after").columns
-    tags = dict(sorted(tagger.tags.take(MAX_TAGS)))
-    if not tags:
+    tags = tagger.tags.withColumn("_tag", F.xxhash64("pos"))
+    total, commonest = tags.agg(F.sum("num_tokens"), F.max(F.struct("num_tokens", "_tag"))).first()
+    if not total:
         return tokens.select(*kept, F.lit(None).cast("string").alias("predicted"))
+    fallback = np.array([(commonest["_tag"], np.log(commonest["num_tokens"] / total), 0)], _VOTE)
+
+    def likeliest(*votes: pa.Array) -> pa.Array:
+        return pa.array(_count_votes([*votes, pa.repeat(fallback.tobytes(), len(votes[0]))]))
+
+    votes, clues = stage(_votes_per_clue(tagger, total)), _clues_sql()
+    voted = _folded(tokens).selectExpr(*kept, *[f"{clue} AS _clue{at}" for at, clue in enumerate(clues)])
+    is_small = joins.measure_bytes(votes)[0] <= joins.MAX_BROADCAST_BYTES
+    for at in range(len(clues)):
+        entries, key = votes.toDF(f"_clue{at}", f"_votes{at}"), [f"_clue{at}"]
+        # A lookup in a large table reads its rows twice, so each is stored before the next.
+        voted = voted.join(F.broadcast(entries), key, "left") if is_small else joins.lookup(stage(voted), entries, key)
+
+    winner = F.arrow_udf(likeliest, "bigint")(*[f"_votes{at}" for at in range(len(clues))])
+    names = tags.selectExpr("_tag", "pos AS predicted")
+    return joins.lookup(voted.select(*kept, winner.alias("_tag")), names, ["_tag"]).drop("_tag")
+
 
-    names, shares = pa.array(list(tags)), np.array(list(tags.values())) / sum(tags.values())
-    # Hashing bounds the counts, and the matrix made from them, by MAX_MODEL_CELLS.
-    model = tokens.sparkSession.sparkContext.broadcast(_evidence(tagger.clues.toArrow(), names, shares))
+def _votes_per_clue(tagger: Tagger, total: int) -> DataFrame:
+    """One row per `clue`, with its `votes` packed as `_VOTE` records."""
 
-    def likeliest(*clues: pa.Array) -> pa.Array:
-        line_of_bucket, evidence = model.value
-        scores = sum(evidence[line_of_bucket[clue.to_numpy()]] for clue in clues)
-        return names.take(np.argmax(scores + np.log(shares, dtype=np.float32), axis=1))
+    def pack(votes: pa.Array) -> pa.Array:
+        records = np.rec.fromarrays([field.to_numpy() for field in votes.flatten().flatten()], _VOTE)
+        limits = np.r_[0, np.cumsum(votes.value_lengths())].astype(np.int32) * _VOTE.itemsize
+        buffers = [None, pa.py_buffer(limits), pa.py_buffer(records.tobytes())]
+        return pa.Array.from_buffers(pa.binary(), len(votes), buffers)
 
-    predicted = F.arrow_udf(likeliest, "string")(*map(F.expr, _clues_sql(len(tags))))
-    return _folded(tokens).select(*kept, predicted.alias("predicted"))
+    shares = tagger.tags.selectExpr("pos", f"num_tokens / {total} AS share")
+    vote = f"struct(xxhash64(pos) AS tag, ln(share) AS prior, log1p(num_tokens / share / {_SMOOTHING}) AS evidence)"
+    listed = joins.lookup(tagger.clues, shares, ["pos"]).groupBy("clue").agg(F.expr(f"collect_list({vote}) AS votes"))
+    return listed.withColumn("votes", F.arrow_udf(pack, "binary")("votes"))
 
 
-def _evidence(counts: pa.Table, names: pa.Array, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every bucket its line in a matrix of log-evidence per tag, whose line 0 says nothing."""
-    seen, line = np.unique(counts["clue"].to_numpy(), return_inverse=True)
-    tag = pc.index_in(counts["pos"], names).to_numpy()
-    evidence = np.zeros((len(seen) + 1, len(names)), np.float32)
-    evidence[line + 1, tag] = np.log1p(counts["num_tokens"].to_numpy() / (_SMOOTHING * shares[tag]))
-    line_of_bucket = np.zeros(_num_buckets(len(names)), np.int32)
-    line_of_bucket[seen] = np.arange(1, len(seen) + 1)
-    return line_of_bucket, evidence
+def _count_votes(columns: list[pa.Array]) -> np.ndarray:
+    """For each row, the tag whose prior and evidence over all columns of packed votes add up highest."""
+    packed = pa.concat_arrays(columns).fill_null(b"")
+    limits = np.frombuffer(packed.buffers()[1], np.int32, len(packed) + 1) // _VOTE.itemsize
+    votes = np.frombuffer(packed.buffers()[2], _VOTE, limits[-1])
+    rows = np.repeat(np.arange(len(packed)) % len(columns[0]), np.diff(limits))
 
+    order = np.argsort(rows * len(votes) + pa.array(votes["tag"]).dictionary_encode().indices.to_numpy(), kind="stable")
+    rows, tags = rows[order], votes["tag"][order]
+    starts = np.flatnonzero(np.r_[True, (rows[1:] != rows[:-1]) | (tags[1:] != tags[:-1])])
+    scores = np.add.reduceat(votes["evidence"][order], starts) + votes["prior"][order[starts]]
 
-def _num_buckets(num_tags: int) -> int:
-    return MAX_MODEL_CELLS // max(num_tags, 16)
+    rows, tags = rows[starts], tags[starts]
+    firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+    is_best = scores == np.maximum.reduceat(scores, firsts)[rows]
+    return np.minimum.reduceat(np.where(is_best, tags, np.iinfo(np.int64).max), firsts)
 
 
 def _folded(tokens: DataFrame) -> DataFrame:
@@ -126,7 +140,7 @@ def _folded(tokens: DataFrame) -> DataFrame:
     )
 
 
-def _clues_sql(num_tags: int) -> list[str]:
+def _clues_sql() -> list[str]:
     def form(word: str, folded: str, letters: int) -> str:
         """Whether a word has a capital, whether it starts with a digit, and how it ends."""
         return f"{word} != {folded}, {folded} >= '0' AND {folded} < ':', right({folded}, {letters})"
@@ -139,4 +153,4 @@ def _clues_sql(num_tags: int) -> list[str]:
         form("word_before", "_before", 2),
         form("word_after", "_after", 2),
     ]
-    return [f"int(pmod(xxhash64({at}, {clue}), {_num_buckets(num_tags)}))" for at, clue in enumerate(clues)]
+    return [f"xxhash64({at}, {clue})" for at, clue in enumerate(clues)]

@@ -34,9 +34,8 @@ def lookup(
     for the commonest keys are, and the other rows, which hold no hot key, are joined by a shuffle.
     """
     budget = max_broadcast_bytes or MAX_BROADCAST_BYTES
-    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_bytes_sql, table.schema)])
-    [(total, widest)] = table.selectExpr(f"sum({row_bytes})", f"max({row_bytes})").collect()
-    if total is None or total <= budget:
+    total, widest = measure_bytes(table)
+    if total <= budget:
         return join_on(rows, F.broadcast(table), keys, "left")
 
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
@@ -52,6 +51,27 @@ def lookup(
     return common.union(join_on(rows.where(~hot), table, keys, "left"))
 
 
+def join_bucketed(rows: DataFrame, table: DataFrame, key: str, num_buckets: int) -> DataFrame:
+    """`lookup` for two tables that are stored in the same buckets by `key`, without any shuffle.
+
+    Each bucket is joined where it lies, by one task. A key with more than an average bucket's rows
+    would hold that task up, and Spark joins null only after a shuffle. The rows of those keys are
+    therefore read in ordinary splits and meet a broadcast of their entries, at most one per bucket.
+    """
+    sizes = rows.groupBy(key).count()
+    huge = [value for value, _ in sizes.where(F.col("count") > rows.count() / num_buckets).dropna().collect()]
+    apart = F.isnull(key) | F.col(key).isin(huge)
+    in_place = rows.where(~apart).join(table.hint("merge"), key, "left")
+    return join_on(rows.where(apart), F.broadcast(table.where(apart)), [key], "left").unionByName(in_place)
+
+
+def measure_bytes(table: DataFrame) -> tuple[int, int]:
+    """About how much memory a table takes, and its widest row."""
+    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_bytes_sql, table.schema)])
+    [(total, widest)] = table.selectExpr(f"sum({row_bytes})", f"max({row_bytes})").collect()
+    return total or 0, widest or 0
+
+
 def _bytes_sql(field: StructField) -> str:
     match field.dataType:
         case StringType() | BinaryType():

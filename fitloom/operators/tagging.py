@@ -58,3 +58,22 @@ def commonest_words(tokens: DataFrame, lexicon: DataFrame, count: int) -> DataFr
         .select("pos", F.row_number().over(ranking).alias("rank_no"), "word", "num_tokens")
         .where(f"rank_no <= {count}")
     )
+
+
+def confirm_unseen_words(tagged: DataFrame, training: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """One row on the tagged tokens whose word has no training label but is in the lexicon, ignoring case.
+
+    It has their number, how many have a tag that the lexicon lists for their word, and that share.
+    """
+
+    def entries(tokens: DataFrame) -> DataFrame:
+        return tokens.selectExpr("lower(word) AS word", "pos").dropna()
+
+    listed = entries(lexicon).groupBy("word").agg(F.collect_set("pos").alias("listed"))
+    counted = entries(tagged).groupBy("word", "pos").count().join(listed, "word")
+    unseen = counted.join(entries(training).select("word").distinct(), "word", "anti")
+    totals = unseen.selectExpr(
+        "coalesce(sum(count), 0) AS num_tokens",
+        "coalesce(sum(if(array_contains(listed, pos), count, 0)), 0) AS num_confirmed",
+    )
+    return totals.withColumn("share_confirmed", F.try_divide("num_confirmed", "num_tokens"))

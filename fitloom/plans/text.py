@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fitloom.operators.context_tagger import Tagger, tag_in_context, train_tagger, with_neighbours
 from fitloom.operators.evaluation import accuracy
 from fitloom.operators.splitting import IS_TRAINING, split_by_key
-from fitloom.operators.tagging import commonest_words, tag_from_lexicon, tokenize
-from fitloom.runtime import stage
+from fitloom.operators.tagging import commonest_words, confirm_unseen_words, tag_from_lexicon, tokenize
+from fitloom.runtime import Scratch
 from fitloom.sources.tables import load
 from fitloom.sources.warehouse import Warehouse
 
@@ -35,27 +35,35 @@ def top_words_by_tag(spark: SparkSession, data_dir: str, count: int = 20) -> Dat
 def train_context_tagger(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Learn a tagger on about 80% of the sentences, tag all of them, and store each set's accuracy."""
     warehouse = Warehouse(spark, output_dir)
-    tokens = split_by_key(_labelled_tokens(spark, data_dir), "sentence_id", seed).drop("random")
-    tagger = train_tagger(tokens.where(IS_TRAINING)).store(warehouse, TAGGER)
-    tagged = warehouse.replace(f"{TAGGER}_results", tag_in_context(tokens, tagger))
+    with Scratch(spark) as scratch:
+        tokens = split_by_key(scratch.stage(_labelled_tokens(spark, data_dir)), "sentence_id", seed).drop("random")
+        tagger = train_tagger(tokens.where(IS_TRAINING)).store(warehouse, TAGGER)
+        tagged = warehouse.replace(f"{TAGGER}_results", tag_in_context(tokens, tagger))
     judged = tagged.withColumn("correct", F.expr("int(predicted = pos)"))
     warehouse.replace(f"{TAGGER}_accuracy", accuracy(judged, ["train_test"]))
     return tagged
 
 
-def pretrained_english_tagging(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Tag every passage in context with a tagger that was trained beforehand.
+def stored_tagger_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a tagger learned from all labelled sentences, and tag every passage with the stored copy.
 
-    `model_dir` is the output folder of an earlier `train_context_tagger` run, on any labelled
-    English corpus. No model ships with the library, so without one a tagger is first trained on
-    the labelled sentences in `data_dir`. The passages never train it.
+    The lexicon takes no part in tagging. Afterwards it checks the tags of words that training never
+    saw, and the share that it confirms is stored.
     """
-    warehouse = Warehouse(spark, model_dir)
-    if model_dir is None:
-        train_tagger(_labelled_tokens(spark, data_dir)).store(warehouse, TAGGER)
-    tokens = tokenize(load(spark, data_dir, "texts"), "id", "words", neighbours=True)
+    warehouse, lexicon = Warehouse(spark, output_dir), load(spark, data_dir, "pos_lexicon")
+    with Scratch(spark) as scratch:
+        labelled = scratch.stage(_labelled_tokens(spark, data_dir))
+        train_tagger(labelled).store(warehouse, TAGGER)
+        tagged = warehouse.replace("texts_tagged", tag_passages(load(spark, data_dir, "texts"), warehouse))
+        warehouse.replace(f"{TAGGER}_unseen_check", confirm_unseen_words(tagged, labelled, lexicon))
+    return tagged
+
+
+def tag_passages(passages: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Tokenize `words` and give each token its `pos` under the tagger that an earlier job stored."""
+    tokens = tokenize(passages, "id", "words", neighbours=True)
     return tag_in_context(tokens, Tagger.read(warehouse, TAGGER)).withColumnRenamed("predicted", "pos")
 
 
 def _labelled_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(with_neighbours(load(spark, data_dir, "tagged_words").distinct(), "sentence_id"))
+    return with_neighbours(load(spark, data_dir, "tagged_words").distinct(), "sentence_id")

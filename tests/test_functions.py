@@ -5,7 +5,7 @@ from fitloom.functions import arrays
 from fitloom.functions.draws import bits_to_uniform, random_index
 from fitloom.functions.sql_functions import register_sql_functions
 from fitloom.functions.sql_text import numbers_sql, quoted, strings_sql
-from fitloom.functions.text import coordinate_text
+from fitloom.functions.text import coordinate_text, word_tokens
 from fitloom.runtime import local_frame
 from fitloom.sources.tables import load
 from tests.support.compare import assert_same_rows, fetch
@@ -49,3 +49,8 @@ def test_names_and_constants_survive_being_written_as_sql(spark):
     texts, numbers = ["it's", "back\\slash", ""], [0.1, -1e-300, float("inf")]
     [row] = spark.sql(f"SELECT {strings_sql(texts)} AS {quoted('a`b c')}, {numbers_sql(numbers)} AS n").collect()
     assert row.asDict() == {"a`b c": texts, "n": numbers}
+
+
+def test_unassigned_code_points_among_the_emoji_are_no_tokens(spark):
+    [(tokens,)] = spark.range(1).select(word_tokens(F.lit("a \U0001f80c \U0001f600 \U0001fae8"))).collect()
+    assert tokens == ["a", "\U0001f600", "\U0001fae8"]

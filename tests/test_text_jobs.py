@@ -6,11 +6,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fitloom.operators import context_tagger
+from fitloom.operators import context_tagger, joins
 from fitloom.operators.context_tagger import with_neighbours
 from fitloom.plans import text
 from fitloom.plans.sql import statement
 from fitloom.runtime import local_frame
+from fitloom.sources.tables import load
 from tests.support.compare import assert_same_rows, column, fetch, grouped, pick
 from tests.support.tables import Tables
 
@@ -21,6 +22,12 @@ def commonest(rows):
     return min(Counter(column(rows, "pos")).items(), key=lambda item: (-item[1], item[0]))[0]
 
 
+def tags_by_word(rows):
+    complete = [row for row in rows if None not in (row["word"], row["pos"])]
+    by_word = grouped(complete, lambda row: row["word"].lower())
+    return {word: Counter(column(own, "pos")) for word, own in by_word.items()}
+
+
 def test_context_halves_the_errors_of_tagging_by_word_alone(spark, tables, warehouse):
     found = fetch(text.train_context_tagger(spark, tables.dir, warehouse.root))
     assert_same_rows(pick(found, *TOKEN), tables.sql("SELECT DISTINCT * FROM tagged_words"))
@@ -46,18 +53,40 @@ def test_held_out_labels_do_not_influence_the_tags(spark, awkward, tmp_path):
     assert_same_rows(fetch(text.train_context_tagger(spark, altered.dir)), relabelled)
 
 
-def test_passages_are_tagged_much_as_the_lexicon_would(spark, given):
-    found, by_lexicon = fetch(text.pretrained_english_tagging(spark, given.dir)), given.sql(statement("tagged_tokens"))
+def test_passages_are_tagged_as_training_and_the_lexicon_suggest(spark, given, warehouse):
+    found = fetch(text.stored_tagger_job(spark, given.dir, warehouse.root))
+    by_lexicon = given.sql(statement("tagged_tokens"))
     assert_same_rows(pick(found, "id", "word_no", "word"), pick(by_lexicon, "id", "word_no", "word"))
-    entries = grouped([row for row in given.rows("pos_lexicon") if row["word"]], lambda row: row["word"].lower())
-    known = [row for row in found if row["word"].lower() in entries]
-    assert np.mean([row["pos"] in column(entries[row["word"].lower()], "pos") for row in known]) > 0.9
+    listed = tags_by_word(given.rows("pos_lexicon"))
+    labels = tags_by_word(given.sql("SELECT DISTINCT * FROM tagged_words"))
+    tokens = [(row["word"].lower(), row["pos"]) for row in found]
+    assert np.mean([pos in listed[word] for word, pos in tokens if word in listed]) > 0.9
+
+    frequent = {word: tags for word, tags in labels.items() if tags.total() >= 20}
+    clear = {word: pos for word, tags in frequent.items() for pos in tags if tags[pos] >= 0.95 * tags.total()}
+    assert np.mean([pos == clear[word] for word, pos in tokens if word in clear]) > 0.99
+    confirmed = [pos in listed[word] for word, pos in tokens if word in listed and word not in labels]
+    assert np.mean(confirmed) > 0.75
+    assert warehouse.read("context_tagger_unseen_check").first()[:2] == (len(confirmed), sum(confirmed))
+
+
+def test_a_tagger_takes_thousands_of_tags(spark):
+    words = spark.range(2_500).selectExpr("concat('w', id) AS word", "concat('T', id) AS pos")
+    tokens = words.selectExpr("*", "string(NULL) AS word_before", "string(NULL) AS word_after")
+    tagged = fetch(context_tagger.tag_in_context(tokens, context_tagger.train_tagger(tokens)))
+    assert len(tagged) == 2_500 and column(tagged, "predicted") == column(tagged, "pos")
+
+
+def test_a_tagger_too_large_to_broadcast_gives_the_same_tags(spark, awkward, monkeypatch):
+    broadcast = fetch(text.train_context_tagger(spark, awkward.dir))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
+    assert_same_rows(fetch(text.train_context_tagger(spark, awkward.dir)), broadcast)
 
 
 def test_a_stored_tagger_tags_other_passages(spark, awkward, warehouse, tmp_path):
     text.train_context_tagger(spark, awkward.dir, warehouse.root)
     passages = Tables.write(tmp_path, texts=[(1, "The duck can duck. The saw can fish."), (2, None)])
-    tagged = text.pretrained_english_tagging(spark, passages.dir, warehouse.root).orderBy("word_no")
+    tagged = text.tag_passages(load(spark, passages.dir, "texts"), warehouse).orderBy("word_no")
     assert column(fetch(tagged), "pos") == ["DT", "NN", "MD", "VB", "."] * 2
 
 
