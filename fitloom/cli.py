@@ -1,4 +1,4 @@
-"""The command line: list and run the jobs, or train a model on any table."""
+"""The command line: list and run the jobs, train a model on any table, or query the stored tables."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom import plans
+from fitloom.functions.sql_functions import register_sql_functions
 from fitloom.operators import elastic_net, linear, logistic
 from fitloom.operators.formula import Formula
 from fitloom.operators.logistic_groups import GroupedLogistic
@@ -44,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
         return
 
-    action = _job_action(parser, arguments) if arguments.command == "run" else _train_action(parser, arguments)
+    action = {"run": _job_action, "train": _train_action, "sql": _sql_action}[arguments.command](parser, arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("fitloom").setLevel(logging.INFO)
     result = action(build_session(arguments.master))
@@ -72,10 +73,15 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--label", required=True, help="SQL expression")
     train.add_argument("--features", required=True, nargs="+", help="SQL expressions")
     train.add_argument("--by", nargs="+", default=[], help="fit one model per group of these columns")
+    train.add_argument("--no-intercept", action="store_true", help="fit through the origin")
     train.add_argument("--lambda-value", type=float, default=0.1, help="strength of the elastic net")
     train.add_argument("--alpha", type=float, default=0.5, help="its share of L1 penalty")
 
-    for command in (run, train):
+    sql = commands.add_parser("sql", help="query stored tables by name, with the library's SQL functions")
+    sql.add_argument("output_dir", help="folder of the output tables")
+    sql.add_argument("query")
+
+    for command in (run, train, sql):
         command.add_argument("--master", help="Spark master, if spark-submit does not set it")
         command.add_argument("--save", help="write the result to this new Parquet folder, not the screen")
     return parser
@@ -96,9 +102,10 @@ def _job_action(parser: argparse.ArgumentParser, arguments: argparse.Namespace)
 
 
 def _train_action(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> Callable:
-    formula, method, by = Formula(arguments.label, arguments.features), arguments.method, arguments.by
-    if by and method == elastic_net.METHOD:
-        parser.error("the elastic net is not fitted per group")
+    method, by = arguments.method, arguments.by
+    formula = Formula(arguments.label, arguments.features, intercept=not arguments.no_intercept)
+    if arguments.no_intercept and method == elastic_net.METHOD:
+        parser.error("the elastic net always has an intercept")
 
     def train(spark: SparkSession) -> DataFrame:
         source = read_table(spark, arguments.source)
@@ -106,7 +113,7 @@ def _train_action(parser: argparse.ArgumentParser, arguments: argparse.Namespace
             model = linear.fit_linear(source, formula, by)
         elif method == elastic_net.METHOD:
             penalty = Penalty(arguments.lambda_value, arguments.alpha)
-            model = elastic_net.fit_elastic_net(source, formula, penalty)
+            model = elastic_net.fit_elastic_net(source, formula, penalty, by=by)
         elif by:
             model = GroupedLogistic(formula, by).fit(source)
         else:
@@ -117,6 +124,15 @@ def _train_action(parser: argparse.ArgumentParser, arguments: argparse.Namespace
     return train
 
 
+def _sql_action(_: argparse.ArgumentParser, arguments: argparse.Namespace) -> Callable:
+    def query(spark: SparkSession) -> DataFrame:
+        Warehouse(spark, arguments.output_dir).register_views()
+        register_sql_functions(spark)
+        return spark.sql(arguments.query)
+
+    return query
+
+
 def _option_value(text: str) -> Any:
     try:
         return json.loads(text)

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from fitloom.operators import linear, logistic
 from fitloom.operators.formula import Formula
 from fitloom.operators.incremental import IncrementalModels
+from fitloom.operators.joins import join_bucketed
 from fitloom.operators.logistic_groups import GroupedLogistic
 from fitloom.plans.earnings import EARNINGS
-from fitloom.plans.tables import CENSUS_ANSWERS
+from fitloom.plans.tables import CENSUS_ANSWERS, NUM_BUCKETS
+from fitloom.runtime import Scratch
+from fitloom.sources.layout import Buckets, bucket_of
 from fitloom.sources.tables import load
 from fitloom.sources.warehouse import Warehouse
 
@@ -31,6 +34,23 @@ def district_scoring(spark: SparkSession, data_dir: str, output_dir: str | None
     return linear.predict(census, models, EARNINGS, DISTRICT)
 
 
+def bucketed_district_join(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, num_buckets: int = NUM_BUCKETS
+) -> DataFrame:
+    """Store the census and its district models in matching buckets, and score it by joining them in place."""
+    warehouse, buckets = Warehouse(spark, output_dir), Buckets("district_id", num_buckets)
+    census = load(spark, data_dir, "census")
+    with Scratch(spark) as scratch:
+        fitted = scratch.stage(linear.fit_linear(census, EARNINGS, DISTRICT))
+        models = warehouse.replace("district_linregr_bucketed", fitted, buckets=buckets)
+    placed = warehouse.replace("census_bucketed", census, buckets=buckets)
+
+    answers = placed.select("person_id", *DISTRICT, *CENSUS_ANSWERS)
+    return join_bucketed(answers, models.select(*DISTRICT, "coef"), *buckets).select(
+        *answers.columns, EARNINGS.score("coef").alias("predict"), bucket_of(*buckets).alias("bucket_no")
+    )
+
+
 def district_model_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, new_from: str = "2024-12-01"
 ) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.sql_functions import register_sql_functions
 from fitloom.operators import bagging, evaluation, logistic
 from fitloom.operators.formula import Formula
 from fitloom.operators.models import term_report
 from fitloom.operators.numbering import number_any
 from fitloom.operators.resampling import Bags, with_draw_counts
 from fitloom.operators.splitting import IS_TRAINING, split_by_key
+from fitloom.runtime import local_frame
 from fitloom.sources.tables import load
 from fitloom.sources.warehouse import Warehouse
 
@@ -18,6 +20,18 @@ RISK = Formula("second_attack", ("treatment", "trait_anxiety"))
 RISK_MODEL = "patients_logregr"
 RISK_RESULTS = "patients_logregr_results"
 
+_SCORE_BY_NAME = """
+    SELECT id,
+           int(logistic_predict((SELECT coef FROM patients_logregr), array(1, {features}))) AS logr_predict,
+           second_attack
+    FROM {{patients}}"""
+_REPORT_BY_NAME = """
+    SELECT (SELECT coef FROM patients_logregr) AS coef,
+           num_rows_used,
+           num_rows_skipped,
+           (SELECT avg(int(logr_predict = second_attack)) FROM patients_logregr_results) AS accuracy
+    FROM patients_logregr_summary"""
+
 
 def train_risk_model(patients: DataFrame, warehouse: Warehouse, name: str = RISK_MODEL) -> DataFrame:
     """Fit the risk on all usable patients, and replace the stored model and its summary."""
@@ -70,6 +84,20 @@ def patients_accuracy_job(spark: SparkSession, data_dir: str, output_dir: str |
     return measured.selectExpr("accuracy", "num_judged AS num_rows")
 
 
+def sql_named_tables_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the risk model twice under one name, each time scoring and reporting in plain SQL by table name."""
+    patients, warehouse = load(spark, data_dir, "patients"), Warehouse(spark, output_dir, views=True)
+    register_sql_functions(spark, ["logistic_predict"])
+    reports = []
+    for run_no, formula in enumerate([RISK.without(["treatment"]), RISK], 1):
+        logistic.train_logistic(patients, warehouse, RISK_MODEL, formula, discrete=True)
+        scoring = _SCORE_BY_NAME.format(features=", ".join(formula.features))
+        warehouse.replace(RISK_RESULTS, spark.sql(scoring, patients=patients))
+        reports.append((run_no, *spark.sql(_REPORT_BY_NAME).first()))
+    schema = "run_no int, coef array<double>, num_rows_used bigint, num_rows_skipped bigint, accuracy double"
+    return local_frame(spark, reports, schema)
+
+
 def logistic_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Right and wrong predictions at every cut-off from 5% to 95%, to choose one."""
     return evaluation.confusion_by_threshold(_fitted(spark, data_dir), RISK.label, range(5, 100, 5))

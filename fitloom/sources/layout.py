@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fitloom.functions.sql_text import quoted, string_sql
+from fitloom.runtime import qualified
 
 
 def sort_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,13 +42,47 @@ def place_by_key(rows: DataFrame, key: str, num_buckets: int) -> DataFrame:
 def save_bucketed(rows: DataFrame, table: str, location: str, key: str, num_buckets: int) -> DataFrame:
     """Store a new catalog table that Spark can join and group on `key` without a shuffle.
 
-    Such a query reads each bucket in one task, so this suits keys of which none is very common.
+    Such a query reads each bucket in one task, so very common keys need `joins.join_bucketed`.
     """
     placed = place_by_key(rows, key, num_buckets).drop("bucket_no")
     placed.write.bucketBy(num_buckets, key).saveAsTable(table, format="parquet", path=location)
     return rows.sparkSession.table(table)
 
 
+class Buckets(NamedTuple):
+    """A placement by `key` that Spark's planner knows about, for folders that no catalog keeps."""
+
+    key: str
+    count: int
+
+    def write(self, rows: DataFrame, location: str) -> None:
+        """Store `rows` in a new folder."""
+        with _passing_table(rows.sparkSession) as table:
+            save_bucketed(rows, table, qualified(rows.sparkSession, location), self.key, self.count)
+
+    def read(self, spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
+        """A folder that was written with the same buckets."""
+        fields = schema or spark.read.parquet(location).schema
+        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
+        with _passing_table(spark) as table:
+            spark.sql(
+                f"CREATE TABLE {table} ({columns}) USING parquet"
+                f" CLUSTERED BY ({quoted(self.key)}) INTO {self.count} BUCKETS"
+                f" LOCATION {string_sql(qualified(spark, location))}"
+            )
+            return spark.table(table)
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table, since only those carry buckets. Dropping it leaves files and plans intact."""
+    table = f"fitloom_{uuid.uuid4().hex}"
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def place_evenly(table: DataFrame) -> DataFrame:
     """Deal rows in turn, without regard to any column, to one partition per split or per core."""
     cores = table.sparkSession.sparkContext.defaultParallelism

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from fitloom.runtime import concurrently, hadoop_path, scratch_folder
+from fitloom.sources.layout import Buckets
 from fitloom.sources.tables import SchemaMismatch
 
 ROWS = "rows"
@@ -47,12 +48,14 @@ class Warehouse:
 
     Without a `root`, tables go to scratch space and last as long as the application. `label` is
     stamped on every version written, so that a restarted job can tell what it has built already.
+    With `views`, every table is also given to SQL by `register_views` whenever it is written.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, label: str = ""):
+    def __init__(self, spark: SparkSession, root: str | None = None, label: str = "", views: bool = False):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
         self.label = label
+        self.views = views
         self._written: dict[str, dict[str, StructType]] = {}
 
     def replace(
@@ -61,6 +64,7 @@ class Warehouse:
         rows: DataFrame,
         *,
         partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
         options: Mapping[str, object] | None = None,
         **companions: DataFrame | Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
@@ -68,20 +72,25 @@ class Warehouse:
 
         `options` go to the Parquet writer. `companions`, such as a model's summary, come into force
         together with the rows. Each is a DataFrame, or a function that derives one from the stored rows.
+        With `buckets`, the table given back can be joined and grouped on their key without a shuffle.
         """
+        folder = self._next_folder(name, "replace")
         writer = _writer(rows).options(**options or {})
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        folder = self._next_folder(name, "replace")
         parts = {part: table for part, table in companions.items() if isinstance(table, DataFrame)}
-        writers = {ROWS: writer, **{part: _writer(table) for part, table in parts.items()}}
-        concurrently(self.spark, [partial(w.parquet, f"{folder}/{part}") for part, w in writers.items()])
-
-        stored = self.spark.read.schema(rows.schema).parquet(f"{folder}/{ROWS}")
+        writes = {part: _writer(table).parquet for part, table in parts.items()}
+        writes[ROWS] = partial(buckets.write, rows) if buckets else writer.parquet
+        concurrently(self.spark, [partial(write, f"{folder}/{part}") for part, write in writes.items()])
+
+        if buckets:
+            stored = buckets.read(self.spark, f"{folder}/{ROWS}", rows.schema)
+        else:
+            stored = self.spark.read.schema(rows.schema).parquet(f"{folder}/{ROWS}")
         for part in companions.keys() - parts.keys():
             parts[part] = companions[part](stored)
             parts[part].write.parquet(f"{folder}/{part}")
-        self._publish(folder, {ROWS: rows, **parts})
+        self._publish(name, folder, {ROWS: rows, **parts})
         return stored.select(*rows.columns) if partition_by else stored
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -91,13 +100,23 @@ class Warehouse:
             raise SchemaMismatch(f"cannot append {rows.columns} to {name}{schema.names}")
         folder, matched = self._next_folder(name, "append"), rows.toDF(*schema.names).to(schema)
         matched.write.parquet(f"{folder}/{ROWS}")
-        self._publish(folder, {ROWS: matched})
+        self._publish(name, folder, {ROWS: matched})
 
     def read(self, name: str, part: str = ROWS) -> DataFrame:
         """A table, or the companion `part` that was stored with it."""
         folders = [version.folder for version in self._in_force(name)]
         return self._scan(folders if part == ROWS else folders[:1], part)
 
+    def register_views(self, *names: str) -> None:
+        """Let this session's SQL read tables as they are now: each under its name, and companions as `<name>_<part>`.
+
+        Without `names`, all tables of the warehouse are registered.
+        """
+        for name in names or {path.getParent().getParent().getName() for path in self._matching(f"*/*/{MARKER}")}:
+            version = self._in_force(name)[0].folder.removeprefix(f"{self.root}/")
+            for part in (path.getName() for path in self._matching(f"{version}/[^_.]*")):
+                self.read(name, part).createOrReplaceTempView(name if part == ROWS else f"{name}_{part}")
+
     def exists(self, name: str) -> bool:
         """Whether a complete version of a table has been stored."""
         return bool(self._versions(name))
@@ -111,6 +130,11 @@ class Warehouse:
         """The Parquet folders that hold a table, for readers outside this library."""
         return [f"{version.folder}/{ROWS}" for version in self._in_force(name)]
 
+    def num_files(self, name: str) -> int:
+        """How many Parquet files hold a table."""
+        folders = (folder.removeprefix(f"{self.root}/") for folder in self.locations(name))
+        return sum(len(self._matching(f"{folder}/*.parquet")) for folder in folders)
+
     def drop_superseded(self, name: str) -> None:
         """Remove the outdated versions of a table that this object wrote itself.
 
@@ -128,11 +152,13 @@ class Warehouse:
         number = max((version.number for version in self._versions(name)), default=0) + 1
         return f"{self.root}/{name}/{number:06d}-{kind}-{uuid.uuid4().hex[:8]}-{self.label}"
 
-    def _publish(self, folder: str, parts: Mapping[str, DataFrame]) -> None:
+    def _publish(self, name: str, folder: str, parts: Mapping[str, DataFrame]) -> None:
         file_system, marker = hadoop_path(self.spark, f"{folder}/{MARKER}")
         file_system.create(marker).close()
         self._written[folder] = {part: table.schema for part, table in parts.items()}
         _log.info("stored %s", folder)
+        if self.views:
+            self.register_views(name)
 
     def _scan(self, folders: Sequence[str], part: str) -> DataFrame:
         schema = self._written.get(folders[0], {}).get(part)
@@ -147,14 +173,18 @@ class Warehouse:
         return versions[start:]
 
     def _versions(self, name: str) -> list[_Version]:
-        file_system, markers = hadoop_path(self.spark, f"{self.root}/{name}/*/{MARKER}")
         versions = []
-        for status in file_system.globStatus(markers) or ():
-            folder_name = status.getPath().getParent().getName()
+        for marker in self._matching(f"{name}/*/{MARKER}"):
+            folder_name = marker.getParent().getName()
             number, kind, _, label = folder_name.split("-", 3)
             versions.append(_Version(int(number), kind, label, f"{self.root}/{name}/{folder_name}"))
         return sorted(versions)
 
+    def _matching(self, pattern: str) -> list:
+        """The Hadoop paths under the root that match a glob pattern."""
+        file_system, path = hadoop_path(self.spark, f"{self.root}/{pattern}")
+        return [status.getPath() for status in file_system.globStatus(path) or ()]
+
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
     """A few local rows, such as cluster centres, go to one file and not to a file each."""

@@ -1,10 +1,11 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
-from fitloom.runtime import local_frame, scratch_folder
+from fitloom.runtime import Scratch, local_frame, scratch_folder
 from fitloom.sources.layout import bucket_of, save_bucketed
 from fitloom.sources.schemas import SCHEMAS
 from fitloom.sources.tables import SchemaMismatch, load, read_table
@@ -80,3 +81,10 @@ def test_a_bucketed_table_is_read_by_name_and_grouped_without_a_shuffle(spark, a
     assert "Exchange" not in census.groupBy("district_id").count()._jdf.queryExecution().executedPlan().toString()
     for bucket, file in census.select(bucket_of("district_id", 4), "_metadata.file_name").distinct().collect():
         assert f"_{bucket:05d}." in file
+
+
+def test_scratch_tables_go_when_their_block_ends_and_no_setting_changes(spark):
+    with Scratch(spark) as scratch:
+        [file] = scratch.stage(spark.range(3, numPartitions=1)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).exists() and spark.sparkContext.getCheckpointDir() is None
