@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.operators.joins import lookup
-from fitloom.operators.merging import first_per_key
-from fitloom.runtime import concurrently
+from fitloom.operators.merging import first_per_key, with_insert_status
+from fitloom.runtime import concurrently, stored_bytes
 from fitloom.sources.warehouse import Warehouse
 
-# Appended batches are merged into one folder when there are this many, so that reads stay quick.
-_MAX_FOLDERS = 100
+# Fewer folders than this are never merged.
+_MIN_FOLDERS_TO_MERGE = 16
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """For each new `key`, the request with the lowest `order` wins, even if it arrives last.
 
-    The starting rows never change and are stored apart. Winning requests are appended, and are
-    rewritten only by a batch that displaces one. A log of request numbers and keys tells what
-    became of each request.
+    The starting rows never change and are stored apart. A batch only appends: its winners, each
+    naming the request that it displaces, if any. Appended batches are merged once they outweigh
+    what was merged before, so all merges together write about twice what was inserted. A log of
+    request numbers and keys tells what became of each request.
     """
 
     warehouse: Warehouse
@@ -34,11 +35,11 @@ class KeyedTable:
     def start_from(self, rows: DataFrame) -> None:
         """Store a copy of `rows`, whose keys are unique, unless an earlier run has."""
         if not self.warehouse.exists(self._start):
-            self.warehouse.replace(self._start, rows)
+            self.warehouse.replace(self._start, rows.sortWithinPartitions(self.key))
 
     def insert(self, requests: DataFrame) -> None:
         """Merge requests into the table in one step. Repeating a request changes nothing."""
-        log = partial(self._add, self._log, requests.select(self.order, self.key))
+        log = partial(self._add, self._log, requests.select(self.order, self.key), lambda rows: rows)
         concurrently(self.warehouse.spark, [partial(self._admit, requests), log])
         for table in (self._admitted, self._log):
             self.warehouse.drop_superseded(table)
@@ -46,52 +47,50 @@ class KeyedTable:
     def rows(self) -> DataFrame:
         """The table as it stands, which never holds a null or repeated key."""
         start = self.warehouse.read(self._start)
-        return start.union(self._requests(self._admitted).select(*start.columns))
-
-    def with_status(self, requests: DataFrame) -> DataFrame:
-        """Add `status`: 'inserted', or why not: 'null_id', 'exists', or 'duplicate' of an earlier one."""
-        winners = self._requests(self._admitted).select(self.key, F.col(self.order).alias("_winner"))
-        status = (
-            F.when(F.isnull(self.key), "null_id")
-            .when(F.isnull("_winner"), "exists")
-            .when(F.col("_winner") == F.col(self.order), "inserted")
-            .otherwise("duplicate")
-        )
-        return lookup(requests, winners, [self.key]).withColumn("status", status).drop("_winner")
+        return start.union(self._standing(self._requests(self._admitted)).select(*start.columns))
 
     def outcomes(self) -> DataFrame:
         """One row per request so far: its order, its key and its present `status`."""
-        return self.with_status(self._requests(self._log).select(self.order, self.key).distinct())
+        requests = self._requests(self._log).select(self.order, self.key).distinct()
+        return with_insert_status(requests, self._standing(self._requests(self._admitted)), self.key, self.order)
 
     def _admit(self, requests: DataFrame) -> None:
-        warehouse, key = self.warehouse, self.key
-        asked = requests.groupBy(key).agg(F.min(self.order).alias("_asked"))
-        # Stored keys are first cut down to the requested ones, so a small batch shuffles none of them.
-        taken = warehouse.read(self._start).select(key).join(asked, key, "semi")
-        new = first_per_key(requests, key, self.order).join(taken, key, "anti")
-        if warehouse.exists(self._admitted):
-            earlier = warehouse.read(self._admitted)
-            contested = earlier.join(asked, key).select(key, (F.col(self.order) <= F.col("_asked")).alias("_holds"))
-            new, displaced = new.join(contested.where("_holds"), key, "anti"), contested.where("NOT _holds")
-            if not displaced.isEmpty():
-                warehouse.replace(self._admitted, earlier.join(displaced, key, "anti").unionByName(new))
-                return
-        self._add(self._admitted, new)
-
-    def _add(self, table: str, rows: DataFrame) -> None:
+        key, asked = self.key, requests.select(self.key).distinct()
+        in_range = F.col(key).between(*map(F.lit, requests.agg(F.min(key), F.max(key)).first()))
+
+        def requested(stored: DataFrame) -> DataFrame:
+            """Files outside the batch's range of keys are skipped, and a small batch shuffles no stored key."""
+            return stored.where(in_range).join(asked, key, "semi")
+
+        taken = requested(self.warehouse.read(self._start).select(key))
+        holders = requested(self._requests(self._admitted)).groupBy(key).agg(F.min(self.order).alias("_displaces"))
+        contenders = first_per_key(requests, key, self.order).join(taken, key, "anti").join(holders, key, "left")
+        winners = contenders.where(F.isnull("_displaces") | (F.col(self.order) < F.col("_displaces")))
+        self._add(self._admitted, winners, lambda rows: self._standing(rows).sortWithinPartitions(key))
+
+    def _standing(self, admitted: DataFrame) -> DataFrame:
+        """The admitted requests that no later one has displaced."""
+        displaced = admitted.select(self.key, F.col("_displaces").alias(self.order)).dropna()
+        return admitted.join(displaced, [self.key, self.order], "anti").select(*admitted.columns)
+
+    def _add(self, table: str, rows: DataFrame, tidy: Callable[[DataFrame], DataFrame]) -> None:
         warehouse = self.warehouse
         if not warehouse.exists(table):
             warehouse.replace(table, rows)
-        elif len(warehouse.locations(table)) < _MAX_FOLDERS:
-            warehouse.append(table, rows)
-        else:
-            warehouse.replace(table, warehouse.read(table).unionByName(rows))
+            return
+        warehouse.append(table, rows)
+        folders = warehouse.locations(table)
+        if len(folders) >= _MIN_FOLDERS_TO_MERGE:
+            merged, *appended = (stored_bytes(warehouse.spark, folder) for folder in folders)
+            if sum(appended) >= merged:
+                warehouse.replace(table, tidy(warehouse.read(table)))
 
     def _requests(self, table: str) -> DataFrame:
         """A stored table of requests, which is empty until the first batch."""
         if self.warehouse.exists(table):
             return self.warehouse.read(table)
-        return self.warehouse.read(self._start).where("false").withColumn(self.order, F.expr("0L"))
+        numbers = dict.fromkeys([self.order, "_displaces"], F.expr("0L"))
+        return self.warehouse.read(self._start).where("false").withColumns(numbers)
 
     @property
     def _start(self) -> str:

@@ -1,4 +1,4 @@
-"""Combine old and new rows: set union, upsert, and the first row of each key."""
+"""Combine old and new rows: set union, upsert, and inserts under a primary key."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.operators.joins import join_on
+from fitloom.operators.joins import join_on, lookup
 
 
 def union_distinct(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -37,3 +37,15 @@ def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
         .agg(F.min_by(F.struct(*others), order).alias("_first"))
         .select(key, "_first.*")
     )
+
+
+def with_insert_status(requests: DataFrame, winners: DataFrame, key: str, order: str) -> DataFrame:
+    """Add `status`: 'inserted' for the `winners`, or why not: 'null_id', 'exists', or 'duplicate' of a winner."""
+    status = (
+        F.when(F.isnull(key), "null_id")
+        .when(F.isnull("_winner"), "exists")
+        .when(F.col("_winner") == F.col(order), "inserted")
+        .otherwise("duplicate")
+    )
+    matched = lookup(requests, winners.select(key, F.col(order).alias("_winner")), [key])
+    return matched.withColumn("status", status).drop("_winner")

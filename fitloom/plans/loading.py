@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.operators.keyed_table import KeyedTable
-from fitloom.operators.merging import union_distinct
-from fitloom.runtime import stage
+from fitloom.operators.merging import first_per_key, union_distinct, with_insert_status
+from fitloom.runtime import Scratch, stage
 from fitloom.sources.literals import NOT_NULL, parse_lines
 from fitloom.sources.schemas import SCHEMAS
 from fitloom.sources.tables import load, load_all
@@ -37,18 +36,16 @@ def arrays_load_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 def text_insert_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge insert requests into a stored copy of the texts, keeping `id` a primary key.
 
-    Refused requests are quarantined with the constraint they break. The accepted ones come into
-    force all at once, and a rerun adds nothing.
+    Every run starts from the texts as they are now, so a rerun adds nothing. The merged table comes
+    into force in one step with its quarantine, which names the constraint that each refused request breaks.
     """
     texts, requests = load_all(spark, data_dir, ["texts", "text_inserts"]).values()
-    warehouse = Warehouse(spark, output_dir)
-    table = KeyedTable(warehouse, "texts_merged", key="id", order="insert_no")
-    table.start_from(texts)
-    table.insert(requests)
-    refused = table.with_status(requests).where("status != 'inserted'").distinct()
-    constraint = "if(id IS NULL, 'NOT NULL', 'PRIMARY KEY') AS broken_constraint"
-    warehouse.replace("texts_merged_quarantine", refused.selectExpr("*", constraint))
-    return table.rows()
+    with Scratch(spark) as scratch:
+        accepted = scratch.stage(first_per_key(requests, "id", "insert_no").join(texts, "id", "anti"))
+        refused = with_insert_status(requests, accepted, "id", "insert_no").where("status != 'inserted'").distinct()
+        quarantine = refused.selectExpr("*", "if(id IS NULL, 'NOT NULL', 'PRIMARY KEY') AS broken_constraint")
+        merged = texts.union(accepted.select(*texts.columns))
+        return Warehouse(spark, output_dir).replace("texts_merged", merged, quarantine=quarantine)
 
 
 def union_distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
