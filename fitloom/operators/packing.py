@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +46,23 @@ def pack(
     )
 
 
+def pack_in_place(numbered: DataFrame, columns: Sequence[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """What `pack` gives without groups, for rows whose `rownum` follows their stored order.
+
+    Each task cuts the chunks that it holds whole. A second scan picks up the parts of chunks at the
+    edges of the splits, and only those are shuffled.
+    """
+    names = [quoted(column) for column in columns]
+    rows = numbered.selectExpr(f"(rownum - 1) div {chunk_rows} AS chunk_no", *names)
+    arrays = ", ".join(f"{name} array<{kind}>" for name, (_, kind) in zip(names, rows.dtypes[1:]))
+    schema = f"chunk_no bigint, num_rows int, {arrays}"
+    whole, edges = (rows.mapInArrow(partial(_cut_chunks, chunk_rows, wanted), schema) for wanted in (True, False))
+    joined = edges.groupBy("chunk_no").agg(
+        F.expr("int(sum(num_rows)) AS num_rows"), F.collect_list(F.struct(*names)).alias("parts")
+    )
+    return whole.union(joined.selectExpr("chunk_no", "num_rows", *[f"flatten(parts.{name})" for name in names]))
+
+
 def unnest(
     rows: DataFrame,
     arrays: Sequence[str],
@@ -62,3 +84,27 @@ def unnest(
         *([f"_place + 1 AS {quoted(position)}"] if position else []),
         *[f"_values.{quoted(field)} AS {quoted(array)}" for field, array in zip(fields, arrays)],
     )
+
+
+def _cut_chunks(chunk_rows: int, whole: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Either the chunks of which a task holds all rows, or its rows of the others."""
+    unfinished = defaultdict(list)
+    for batch in filter(len, batches):
+        numbers, finished = batch["chunk_no"].to_numpy(), []
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(batch)]):
+            unfinished[numbers[start]].append(batch[start:stop])
+            if sum(map(len, unfinished[numbers[start]])) == chunk_rows:
+                finished += unfinished.pop(numbers[start])
+        if whole and finished:
+            yield _as_arrays(finished)
+    if unfinished and not whole:
+        yield _as_arrays([piece for pieces in unfinished.values() for piece in pieces])
+
+
+def _as_arrays(pieces: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.concat_batches(pieces)
+    numbers = rows["chunk_no"].to_numpy()
+    limits = np.r_[0, np.flatnonzero(np.diff(numbers)) + 1, len(rows)].astype(np.int32)
+    arrays = [pa.ListArray.from_arrays(limits, column) for column in rows.columns[1:]]
+    names = ["chunk_no", "num_rows", *rows.schema.names[1:]]
+    return pa.record_batch([numbers[limits[:-1]], np.diff(limits), *arrays], names)

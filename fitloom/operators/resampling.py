@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.draws import derive_seed, random_index
@@ -33,8 +33,6 @@ _MAX_BLOCK_ROWS = 8_192
 _MAX_DRAWS_PER_ROW = 100
 # One core makes fewer draws than this in less time than a shuffle would take.
 _MIN_SPREAD_DRAWS = 2_000_000
-# Rows per draw beyond which numbering a random pool is cheaper than numbering every row.
-_POOLING_RATIO = 10
 
 
 def draw_indices(spark: SparkSession, num_rows: int, num_bags: int, bag_size: int, seed: int = 0) -> DataFrame:
@@ -58,24 +56,20 @@ def take_rows(numbered: Numbered, indices: DataFrame, num_draws: int) -> DataFra
 def sample_rows(rows: DataFrame, num_rows: int, num_bags: int, bag_size: int, seed: int = 0) -> DataFrame:
     """Draw bags from any DataFrame of `num_rows` rows: `groupnum`, `draw_no` and its columns.
 
-    From a table much larger than the sample, only a random pool is numbered. Each distinct index
-    then takes a pool row of its own, which is as uniform as numbering the whole table would be.
+    The table is not numbered, only a random pool of its rows is. Each distinct index then takes a
+    pool row of its own, which is as uniform as numbering the whole table would be.
     """
-    num_draws = num_bags * bag_size
-    indices = draw_indices(rows.sparkSession, num_rows, num_bags, bag_size, seed)
-    if num_rows <= _POOLING_RATIO * num_draws:
-        numbered = number_any(rows)
-    else:
-        numbered = _random_pool(rows, num_rows, num_draws, seed)
-        draw = F.expr(f"groupnum * {bag_size}L + draw_no")
-        indices = indices.withColumn("rownum", F.min(draw).over(Window.partitionBy("rownum")))
-    return take_rows(numbered, indices, num_draws).select("groupnum", "draw_no", *rows.columns)
+    indices = draw_indices(rows.sparkSession, num_rows, num_bags, bag_size, seed).withColumnRenamed("rownum", "_index")
+    places = number_any(indices.select("_index").distinct(), ["_index"])
+    pool = _random_pool(rows, num_rows, places.size, seed)
+    drawn = take_rows(pool, indices.join(places.rows, "_index"), num_bags * bag_size)
+    return drawn.select("groupnum", "draw_no", *rows.columns)
 
 
 def _random_pool(rows: DataFrame, num_rows: int, at_least: int, seed: int) -> Numbered:
     """The start of a random permutation of `rows`."""
     shuffled = rows.withColumn("_lot", F.rand(derive_seed(seed, "pool")))
-    share = (at_least + 6 * at_least**0.5) / num_rows
+    share = (at_least + 6 * at_least**0.5) / max(num_rows, 1)
     while True:
         pool = number_any(stage(shuffled.where(F.col("_lot") < share)), ["_lot"])
         if pool.size >= at_least or share >= 1:

@@ -11,10 +11,11 @@ from fitloom.operators.evaluation import error_summary, percentiles, top_ranked
 from fitloom.operators.formula import Formula
 from fitloom.operators.models import term_report
 from fitloom.operators.numbering import number_stored
-from fitloom.operators.packing import PACKED_FILE_OPTIONS, pack
+from fitloom.operators.packing import PACKED_FILE_OPTIONS, pack_in_place
 from fitloom.operators.resampling import sample_rows
 from fitloom.operators.validation import assign_folds, cross_validate_linear
 from fitloom.plans.tables import CENSUS_ANSWERS
+from fitloom.runtime import Scratch, stage
 from fitloom.sources.tables import load
 from fitloom.sources.warehouse import Warehouse
 
@@ -86,8 +87,9 @@ def regression_cross_validation(spark: SparkSession, data_dir: str, num_folds: i
     """Measure the earnings model on each fold of the census when it is trained on the others."""
     identity = ["person_id", *CENSUS_ANSWERS]
     census = load(spark, data_dir, "census").select(*identity)
-    folded = assign_folds(census, EARNINGS, identity, num_folds)
-    return cross_validate_linear(folded, EARNINGS, num_folds)
+    with Scratch(spark) as scratch:
+        folded = assign_folds(census, EARNINGS, identity, num_folds, scratch)
+        return stage(cross_validate_linear(folded, EARNINGS, num_folds))
 
 
 def sampled_regression(spark: SparkSession, data_dir: str, sample_size: int = 100_000, seed: int = 0) -> DataFrame:
@@ -100,7 +102,7 @@ def sampled_regression(spark: SparkSession, data_dir: str, sample_size: int = 10
 
 
 def _fit_packed(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    packed = pack(number_stored(load(spark, data_dir, "census")).rows, CENSUS_ANSWERS)
+    packed = pack_in_place(number_stored(load(spark, data_dir, "census")).rows, CENSUS_ANSWERS)
     stored = Warehouse(spark, output_dir).replace("census_packed", packed, options=PACKED_FILE_OPTIONS)
     return linear.fit_linear_packed(stored, EARNINGS)
 

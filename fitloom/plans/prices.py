@@ -15,6 +15,7 @@ from fitloom.operators.resampling import Bags
 from fitloom.operators.splitting import IS_TRAINING, split_by_key
 from fitloom.plans.loading import parse_waiting_lines, refused_lines
 from fitloom.plans.tables import pack_columns
+from fitloom.runtime import Scratch, stage
 from fitloom.solvers.penalised import Penalty
 from fitloom.sources.tables import load
 from fitloom.sources.warehouse import Warehouse
@@ -129,7 +130,7 @@ def bagged_price_prediction(
     """Predict each price as the mean of bagged models, and show how much they disagree."""
     houses = load(spark, data_dir, "houses")
     warehouse = Warehouse(spark, output_dir)
-    models = warehouse.replace("houses_bagged_linregr", _fit_bags(houses, num_bags, seed))
+    models = _train_on_bags(houses, warehouse, "houses_bagged_linregr", num_bags, seed)
     described = houses.where(PRICE.has_features()).select("id", *PRICE.features)
     return bagging.average_predictions(described, models, PRICE)
 
@@ -144,7 +145,7 @@ def bootstrap_coefficient_intervals(
     """Standard errors and 95% intervals of the price coefficients that assume no equal variance."""
     houses = load(spark, data_dir, "houses")
     warehouse = Warehouse(spark, output_dir)
-    models = warehouse.replace("houses_bootstrap_linregr", _fit_bags(houses, num_bags, seed))
+    models = _train_on_bags(houses, warehouse, "houses_bootstrap_linregr", num_bags, seed)
     overall = linear.fit_linear(houses, PRICE)
     estimates = term_report(overall, {"attribute": "features", "coefficient": "coef"})
     return estimates.join(bagging.coefficient_intervals(models), "attribute")
@@ -153,9 +154,9 @@ def bootstrap_coefficient_intervals(
 def bootstrap_price_statistics(spark: SparkSession, data_dir: str, num_bags: int = 100, seed: int = 0) -> DataFrame:
     """The bootstrap distribution of the mean and the median house price."""
     prices = load(spark, data_dir, "houses").select("price").where("price IS NOT NULL")
-    ordered = number_any(prices, ["price"])
-    bags = Bags.full_size(ordered, num_bags, seed)
-    statistics = bagging.bag_statistics(ordered.rows, bags, "price")
+    with Scratch(spark) as scratch:
+        ordered = number_any(prices, ["price"], scratch)
+        statistics = stage(bagging.bag_statistics(ordered.rows, Bags.full_size(ordered, num_bags, seed), "price"))
     return statistics.withColumnsRenamed({"mean": "mean_price", "median": "median_price"})
 
 
@@ -163,6 +164,8 @@ def _usable_sales(houses: DataFrame, *keep: str) -> DataFrame:
     return houses.where(PRICE.usable()).select(*keep, *PRICE.features, PRICE.label)
 
 
-def _fit_bags(houses: DataFrame, num_bags: int, seed: int) -> DataFrame:
-    sales = number_any(_usable_sales(houses))
-    return bagging.fit_linear_bags(sales.rows, Bags.full_size(sales, num_bags, seed), PRICE)
+def _train_on_bags(houses: DataFrame, warehouse: Warehouse, name: str, num_bags: int, seed: int) -> DataFrame:
+    with Scratch(warehouse.spark) as scratch:
+        sales = number_any(_usable_sales(houses), scratch=scratch)
+        bags = Bags.full_size(sales, num_bags, seed)
+        return warehouse.replace(name, bagging.fit_linear_bags(sales.rows, bags, PRICE))

@@ -13,7 +13,8 @@ from fitloom.operators.numbering import (
     number_stored,
     number_within_groups,
 )
-from fitloom.operators.packing import PACKED_FILE_OPTIONS, pack
+from fitloom.operators.packing import PACKED_FILE_OPTIONS, pack, pack_in_place
+from fitloom.runtime import Scratch, share_shuffle
 from fitloom.sources.layout import place_by_key, sort_rows
 from fitloom.sources.tables import load, load_all, series
 from fitloom.sources.warehouse import Warehouse
@@ -45,11 +46,10 @@ def preview_rows(spark: SparkSession, data_dir: str, count: int = 10) -> DataFra
 
 def sorted_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the census by district and person, in files whose names follow that order."""
-    keys = ["district_id", "person_id"]
-    census = sort_rows(load(spark, data_dir, "census"), keys)
-    stored = Warehouse(spark, output_dir).replace("census_sorted", census)
-    # Spark scans files by size and not by name, so a reader has to ask for the order again.
-    return sort_rows(stored, keys)
+    census = share_shuffle(sort_rows(load(spark, data_dir, "census"), ["district_id", "person_id"]))
+    Warehouse(spark, output_dir).replace("census_sorted", census)
+    # Spark scans files by size and not by name, so the result comes from the sort and not from the files.
+    return census
 
 
 def append_by_position(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,8 +92,9 @@ def series_table(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def number_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number the keyless x-y pairs from 1 in ascending order, so they can be sampled by index."""
-    numbered = number_any(load(spark, data_dir, "xy_pairs"), ["x", "y"])
-    return Warehouse(spark, output_dir).replace("xy_ordered", numbered.rows)
+    with Scratch(spark) as scratch:
+        numbered = number_any(load(spark, data_dir, "xy_pairs"), ["x", "y"], scratch)
+        return Warehouse(spark, output_dir).replace("xy_ordered", numbered.rows)
 
 
 def round_robin_groups(spark: SparkSession, data_dir: str, num_groups: int = 15) -> DataFrame:
@@ -104,7 +105,7 @@ def round_robin_groups(spark: SparkSession, data_dir: str, num_groups: int = 15)
 
 def pack_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the house columns as aligned arrays of bounded length, for functions of whole columns."""
-    packed = pack(number_stored(load(spark, data_dir, "houses")).rows, HOUSE_MEASURES)
+    packed = pack_in_place(number_stored(load(spark, data_dir, "houses")).rows, HOUSE_MEASURES)
     return Warehouse(spark, output_dir).replace("houses_packed", packed, options=PACKED_FILE_OPTIONS)
 
 

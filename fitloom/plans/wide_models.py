@@ -10,6 +10,7 @@ from fitloom.operators import elastic_net, linear, logistic
 from fitloom.operators.formula import Formula
 from fitloom.operators.models import store_model, term_report
 from fitloom.operators.validation import assign_folds, choose_penalty
+from fitloom.runtime import Scratch
 from fitloom.solvers.penalised import Penalty
 from fitloom.sources.schemas import FEATURE_WIDTH
 from fitloom.sources.tables import load
@@ -63,7 +64,8 @@ def elastic_net_cross_validation(
     """Score penalties by cross-validation, 0 being plain least squares, and store the best model."""
     cases, warehouse = load(spark, data_dir, "feature_rows"), Warehouse(spark, output_dir)
     identity = ["id", "y", "x"]
-    folded = assign_folds(cases.select(*identity), NUMERIC, identity, num_folds)
-    choice = choose_penalty(folded, NUMERIC, num_folds, [Penalty(value) for value in lambdas])
+    with Scratch(spark) as scratch:
+        folded = assign_folds(cases.select(*identity), NUMERIC, identity, num_folds, scratch)
+        choice = choose_penalty(folded, NUMERIC, num_folds, [Penalty(value) for value in lambdas])
     store_model(warehouse, "features_en", choice.model, cases, elastic_net.METHOD, NUMERIC)
     return choice.scores

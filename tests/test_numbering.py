@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from fitloom.operators import numbering
 from fitloom.operators.numbering import number_any, number_stored, number_within_groups
-from fitloom.operators.packing import pack, unnest
+from fitloom.operators.packing import pack, pack_in_place, unnest
 from fitloom.runtime import local_frame, stage
 from fitloom.sources.layout import place_by_key, sort_rows
-from tests.support.compare import assert_same_rows, column, fetch, grouped
+from tests.support.compare import assert_full_chunks, assert_same_rows, column, fetch, grouped, unpacked
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +72,18 @@ def test_a_null_array_hides_its_row_unless_it_is_padded(spark):
     rows = local_frame(spark, [([1, 2], None)], "a array<int>, b array<string>")
     assert unnest(rows, ["a", "b"]).collect() == []
     assert unnest(rows, ["a", "b"], pad_null_arrays=True).collect() == [(1, None), (2, None)]
+
+
+def test_packing_in_place_shuffles_only_the_chunks_at_the_edges_of_files(spark, configure, tmp_path):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "37", "spark.sql.adaptive.enabled": "false"})
+    spark.range(0, 1_003, 1, 3).selectExpr("id", "nullif(id % 5, 0) AS value").write.parquet(str(tmp_path / "rows"))
+    packed = pack_in_place(number_stored(spark.read.parquet(str(tmp_path / "rows"))).rows, ["id", "value"], 10)
+    chunks = fetch(packed)
+    assert_full_chunks(chunks, 1_003, 10)
+    expected = [{"chunk_no": at // 10, "id": at, "value": at % 5 or None} for at in range(1_003)]
+    assert_same_rows(unpacked(chunks, ["id", "value"], ["chunk_no"]), expected)
+
+    node = packed._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().last()
+    assert node.metrics().apply("shuffleRecordsWritten").value() <= 5

@@ -85,6 +85,11 @@ def test_a_small_sample_of_a_large_table_is_uniform_and_has_repeats(spark):
     assert len(set(column(drawn, "id"))) == pytest.approx(expected_distinct, abs=120)
 
 
+def test_a_sample_larger_than_its_table_is_drawn_the_same_way(spark):
+    drawn = Counter(column(fetch(sample_rows(spark.range(10), 10, num_bags=2, bag_size=2_500)), "id"))
+    assert drawn.total() == 5_000 and [drawn[at] for at in range(10)] == pytest.approx([500] * 10, abs=90)
+
+
 def test_task_code_runs_where_the_package_is_not_installed():
     worker = "import pickle, sys; sys.modules['fitloom'] = None; print(pickle.load(sys.stdin.buffer)())"
     bags, batch = Bags(5, 2, 5), pa.record_batch({"rownum": range(1, 6)})

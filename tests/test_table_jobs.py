@@ -11,6 +11,7 @@ from fitloom.plans import tables as jobs
 from fitloom.plans.sql import statement
 from tests.support.brute_force import nulls_last
 from tests.support.compare import assert_full_chunks, assert_same_rows, column, fetch, grouped, pick, unpacked
+from tests.support.tables import Tables
 
 
 def test_preview_gives_ten_real_rows(spark, tables):
@@ -93,5 +94,27 @@ def test_refused_inserts_are_quarantined_with_their_constraint(spark, awkward, w
         for row in awkward.sql(statement("insert_outcomes"))
         if row["status"] != "inserted"
     ]
-    quarantine = warehouse.read("texts_merged_quarantine")
+    quarantine = warehouse.read("texts_merged", "quarantine")
     assert_same_rows(fetch(quarantine.select("insert_no", "broken_constraint")), expected)
+
+
+def test_a_rerun_of_the_inserts_starts_from_the_texts_as_they_are_now(spark, warehouse, tmp_path):
+    first = Tables.write(tmp_path / "first", texts=[(1, "old")], text_inserts=[(5, 2, "merged")])
+    loading.text_insert_job(spark, first.dir, warehouse.root)
+    texts, requests = [(1, "old"), (2, "merged"), (3, "new")], [(4, 2, "rival"), (6, 3, "taken"), (7, 4, "free")]
+    second = Tables.write(tmp_path / "second", texts=texts, text_inserts=requests)
+    merged = loading.text_insert_job(spark, second.dir, warehouse.root)
+    assert sorted(merged.collect()) == sorted(warehouse.read("texts_merged").collect()) == [*texts, (4, "free")]
+
+
+def test_the_sorted_result_reuses_the_shuffle_of_the_export(spark, awkward, tmp_path):
+    rows, landing = awkward.rows("census"), Tables(tmp_path)
+    for part in range(3):
+        landing.deliver("census", rows[part::3])
+    result = jobs.sorted_export(spark, landing.dir)
+    for file in (tmp_path / "census.parquet").iterdir():
+        file.write_bytes(b"")
+    found = fetch(result)
+    keys = [nulls_last(row["district_id"], row["person_id"]) for row in found]
+    assert keys == sorted(keys)
+    assert_same_rows(found, rows)
