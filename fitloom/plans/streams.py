@@ -28,7 +28,7 @@ from fitloom.streaming.sinks import append_stream, for_each_batch, upsert_stream
 from fitloom.streaming.sources import arrivals
 
 # State per day or month is a few short rows, however many rows the tasks have summed into it.
-_CALENDAR_PARTITIONS = 2
+_FEW_PARTITIONS = 2
 
 
 def stream_census_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_daily_residuals(
     """Watch the stored earnings model for drift: its bias and error per day of interview."""
     warehouse = Warehouse(spark, output_dir)
     dated = (
-        _scored_arrivals(warehouse, data_dir)
+        _scored_arrivals(warehouse, data_dir, _FEW_PARTITIONS)
         .where("residual IS NOT NULL AND surveyed_at IS NOT NULL")
         .withColumn("survey_day", F.expr("date(surveyed_at)"))
     )
@@ -53,14 +53,14 @@ def stream_daily_residuals(
     days = error_summary(dated, ["survey_day"], late).select(
         "survey_day", "num_rows", "late_rows", "mean_residual", "rmse"
     )
-    return upsert_stream(days, warehouse, "daily_residuals", ["survey_day"], state_partitions=_CALENDAR_PARTITIONS)
+    return upsert_stream(days, warehouse, "daily_residuals", ["survey_day"])
 
 
 def stream_monthly_regressions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep an earnings model per month of interview up to date, from moments held as stream state."""
     warehouse = Warehouse(spark, output_dir)
     dated = (
-        arrivals(warehouse, data_dir, "census")
+        arrivals(warehouse, data_dir, "census", _FEW_PARTITIONS)
         .where("surveyed_at IS NOT NULL")
         .withColumn("survey_month", F.expr("trunc(date(surveyed_at), 'month')"))
     )
@@ -70,7 +70,6 @@ def stream_monthly_regressions(spark: SparkSession, data_dir: str, output_dir: s
         "monthly_linregr",
         ["survey_month"],
         finish=lambda touched: solve_moments(touched, EARNINGS),
-        state_partitions=_CALENDAR_PARTITIONS,
     )
     return models.select("survey_month", "num_rows", "coef", "r2")
 
@@ -78,7 +77,8 @@ def stream_monthly_regressions(spark: SparkSession, data_dir: str, output_dir: s
 def stream_prediction_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify patients as they arrive and keep the stored model's running accuracy per treatment."""
     warehouse = Warehouse(spark, output_dir)
-    patients, model = _stream_and_model(warehouse, data_dir, "patients", RISK_MODEL, train_risk_model)
+    cores = spark.sparkContext.defaultParallelism
+    patients, model = _stream_and_model(warehouse, data_dir, "patients", RISK_MODEL, train_risk_model, cores)
     running = accuracy(judge_patients(patients, model), ["treatment"])
     return upsert_stream(running, warehouse, "accuracy_by_treatment", ["treatment"])
 
@@ -110,13 +110,18 @@ def stream_kmeans(
     return centres.select("cluster_id", "centroid", "size")
 
 
-def _scored_arrivals(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    census, model = _stream_and_model(warehouse, data_dir, "census", EARNINGS_MODEL, train_earnings_model)
+def _scored_arrivals(warehouse: Warehouse, data_dir: str, partitions: int | None = None) -> DataFrame:
+    census, model = _stream_and_model(warehouse, data_dir, "census", EARNINGS_MODEL, train_earnings_model, partitions)
     return with_residuals(census, model, EARNINGS)
 
 
 def _stream_and_model(
-    warehouse: Warehouse, data_dir: str, table: str, model: str, train: Callable[[DataFrame, Warehouse], DataFrame]
+    warehouse: Warehouse,
+    data_dir: str,
+    table: str,
+    model: str,
+    train: Callable[[DataFrame, Warehouse], DataFrame],
+    state_partitions: int | None,
 ) -> list[DataFrame]:
     """The arrivals of a table, not yet started, and its stored model, trained first if there is none."""
 
@@ -125,4 +130,5 @@ def _stream_and_model(
             return warehouse.read(model)
         return train(load(warehouse.spark, data_dir, table), warehouse)
 
-    return concurrently(warehouse.spark, [partial(arrivals, warehouse, data_dir, table), stored_model])
+    stream = partial(arrivals, warehouse, data_dir, table, state_partitions)
+    return concurrently(warehouse.spark, [stream, stored_model])

@@ -15,8 +15,6 @@ from fitloom.operators.merging import upsert
 from fitloom.runtime import local_frame
 from fitloom.sources.warehouse import Warehouse
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def append_stream(stream: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     """Append rows to a Parquet folder through Spark's exactly-once file sink, and read it back."""
@@ -31,13 +29,11 @@ def upsert_stream(
     name: str,
     keys: Sequence[str],
     finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
-    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep table `name` equal to `finish` of a streaming aggregation by `keys`.
 
     Each batch brings the running totals of the keys it touched, so writing a batch twice is
-    harmless. There is no watermark: a row counts however late it is. Every state partition commits
-    in each batch, so there is one per core unless few keys call for fewer `state_partitions`.
+    harmless. There is no watermark: a row counts however late it is.
     """
     spark = warehouse.spark
 
@@ -48,14 +44,7 @@ def upsert_stream(
         warehouse.replace(name, rows)
         warehouse.drop_superseded(name)
 
-    # A query takes its number of state partitions from this setting when it first starts.
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or spark.sparkContext.defaultParallelism)
-    try:
-        query = _start(totals.writeStream.outputMode("update").foreachBatch(write_batch), warehouse, name)
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
-    query.awaitTermination()
+    _start(totals.writeStream.outputMode("update").foreachBatch(write_batch), warehouse, name).awaitTermination()
     if not warehouse.exists(name):
         write_batch(local_frame(spark, [], totals.schema.toDDL()), 0)
     return warehouse.read(name)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import zlib
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from fitloom.runtime import hadoop_path
 from fitloom.sources.tables import CATALOG_PREFIX, load, table_source
@@ -14,29 +17,59 @@ from fitloom.sources.warehouse import Warehouse
 NUM_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
 
+# What `_file_identity` gives, for the file that a row comes from.
+_FILE_IDENTITY = (
+    "concat_ws('_', crc32(_metadata.file_name), _metadata.file_size, unix_millis(_metadata.file_modification_time))"
+)
 
-def arrivals(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
+
+def arrivals(warehouse: Warehouse, data_dir: str, name: str, state_partitions: int | None = None) -> DataFrame:
     """Table `name`, checked against its declared schema, as a stream in several bounded batches.
 
-    A folder of files is read in place, and a restarted query picks up the files added since. A
-    table in one file cannot be streamed, so it is cut into pieces in the warehouse, once.
+    A folder of files is read in place, and a restarted query picks up the files added since. Spark
+    never splits a file among batches, so a table that starts as one file is first cut into pieces in
+    the warehouse. A table that is only a file, with no folder to add to, must not change afterwards.
+
+    Every state partition commits in each batch, so aggregations by few keys do best with few
+    `state_partitions`. That setting goes to a session of the stream's own.
     """
-    spark = warehouse.spark
-    table, source = load(spark, data_dir, name), table_source(data_dir, name)
-    in_catalog = source.startswith(CATALOG_PREFIX)
-    if not in_catalog and _is_file(spark, source):
-        pieces = f"{name}_arrivals"
-        if not warehouse.exists(pieces):
-            warehouse.replace(pieces, table, options={"maxRecordsPerFile": math.ceil(table.count() / NUM_BATCHES)})
-        table, [source] = warehouse.read(pieces), warehouse.locations(pieces)
-    per_batch = min(MAX_FILES_PER_BATCH, max(1, (len(table.inputFiles()) + 1) // NUM_BATCHES))
+    table, source = load(warehouse.spark, data_dir, name), table_source(data_dir, name)
+    spark = _session_with_partitions(warehouse.spark, state_partitions) if state_partitions else warehouse.spark
+    files, pieces = table.inputFiles(), f"{name}_arrivals"
+    if source.startswith(CATALOG_PREFIX):
+        return _reader(spark, len(files)).table(source.removeprefix(CATALOG_PREFIX))
+    in_place = _reader(spark, len(files)).schema(table.schema)
+
+    if not warehouse.exists(pieces):
+        if len(files) > 1:
+            return in_place.parquet(source)
+        labelled = Warehouse(warehouse.spark, warehouse.root, _file_identity(spark, files[0]) if files else "")
+        labelled.replace(pieces, table, options={"maxRecordsPerFile": math.ceil(table.count() / NUM_BATCHES)})
+    cut = _reader(spark, warehouse.num_files(pieces)).schema(table.schema).parquet(*warehouse.locations(pieces))
+
+    file_system, path = hadoop_path(spark, source)
+    if file_system.getFileStatus(path).isDirectory():
+        return cut.union(in_place.parquet(source).where(f"{_FILE_IDENTITY} != '{warehouse.label_of(pieces)}'"))
+    if _file_identity(spark, files[0]) != warehouse.label_of(pieces):
+        raise ValueError(f"{source} has changed since it was first streamed; deliver new rows as files in a folder")
+    return cut
+
+
+def _reader(spark: SparkSession, num_files: int) -> DataStreamReader:
+    per_batch = min(MAX_FILES_PER_BATCH, max(1, (num_files + 1) // NUM_BATCHES))
     # By default Spark skips a file that is dated a week before the newest one it has seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
-    if in_catalog:
-        return reader.table(source.removeprefix(CATALOG_PREFIX))
-    return reader.schema(table.schema).parquet(source)
+    return spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+
+
+def _file_identity(spark: SparkSession, uri: str) -> str:
+    file_system, path = hadoop_path(spark, unquote(uri))
+    status = file_system.getFileStatus(path)
+    return f"{zlib.crc32(uri.rpartition('/')[2].encode())}_{status.getLen()}_{status.getModificationTime()}"
 
 
-def _is_file(spark: SparkSession, location: str) -> bool:
-    file_system, path = hadoop_path(spark, location)
-    return file_system.getFileStatus(path).isFile()
+def _session_with_partitions(spark: SparkSession, shuffle_partitions: int) -> SparkSession:
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    own.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
+    return own

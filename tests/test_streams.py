@@ -1,5 +1,7 @@
 """Streams must end where the batch computation does, whatever the batches, stops and restarts."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -48,6 +50,41 @@ def test_census_scoring_appends_each_row_once(spark, tables, warehouse):
     assert_same_rows(found, pick(expected, "person_id", "surveyed_at", "earns", "predict", "residual"))
 
 
+def commits(warehouse, stream):
+    return sorted(Path(warehouse.root, "streams", stream, "checkpoint", "commits").glob("[0-9]*"))
+
+
+@pytest.mark.parametrize(
+    "job, stream", [(streams.stream_census_scoring, "census_scored"), (streams.stream_seeded_split, "patients_split")]
+)
+def test_an_append_survives_a_stop_between_write_and_commit(spark, awkward, warehouse, job, stream):
+    complete = fetch(job(spark, awkward.dir, warehouse.root))
+    last = commits(warehouse, stream)[-1]
+    # Such a stop leaves the batch's files, but not the stream's record of it and perhaps not the sink's.
+    for unwritten in ([last], [last, last.parents[2] / "rows" / "_spark_metadata" / last.name]):
+        for record in unwritten:
+            record.unlink()
+            record.with_name(f".{record.name}.crc").unlink()
+        assert_same_rows(fetch(job(spark, awkward.dir, warehouse.root)), complete)
+        assert len(commits(warehouse, stream)) == 3
+
+
+def test_a_folder_with_one_file_runs_in_several_batches_and_takes_later_files(spark, awkward, warehouse, tmp_path):
+    rows, landing = awkward.rows("patients"), Tables(tmp_path / "landing")
+    for delivery, num_batches in ((rows[:200], 3), (rows[200:], 4)):
+        landing.deliver("patients", delivery)
+        found = streams.stream_seeded_split(spark, landing.dir, warehouse.root)
+        assert len(commits(warehouse, "patients_split")) == num_batches
+    assert_same_rows(fetch(found.drop("train_test")), rows)
+
+
+def test_a_single_file_that_has_changed_is_refused(spark, awkward, warehouse, tmp_path):
+    rows = awkward.rows("patients")
+    streams.stream_seeded_split(spark, Tables.write(tmp_path, patients=rows[:100]).dir, warehouse.root)
+    with pytest.raises(ValueError, match="has changed"):
+        streams.stream_seeded_split(spark, Tables.write(tmp_path, patients=rows).dir, warehouse.root)
+
+
 def test_monthly_regressions(tables, run_with_a_stop):
     dated = [row for row in answers(tables) if row["surveyed_at"]]
     expected = []
@@ -131,6 +168,8 @@ def test_streamed_centres_wait_for_enough_distinct_points(spark, warehouse, tmp_
 
 def test_decay_lets_a_centre_follow_newer_points(spark, tmp_path):
     landing = Tables(tmp_path / "landing")
+    (landing.folder / "point_samples.parquet").mkdir(parents=True)
+    streams.stream_kmeans(spark, landing.dir, str(tmp_path / "output"), k=1)
     for value in (0.0, 10.0):
         landing.deliver("point_samples", [(1, [value] * 13)] * 4)
         found = fetch(streams.stream_kmeans(spark, landing.dir, str(tmp_path / "output"), k=1, decay=0.25))
