@@ -6,10 +6,12 @@ from pyspark import cloudpickle
 
 from fitloom.functions.sql_functions import register_sql_functions
 from fitloom.functions.user_defined import define_function, define_table_function, row_by_row
+from fitloom.operators.aggregate_clustering import AggregateClustering
 from fitloom.operators.bagging import coefficient_intervals, fit_linear_bags
 from fitloom.operators.elastic_net import fit_elastic_net, fit_elastic_net_logistic
 from fitloom.operators.evaluation import accuracy, error_summary, ranking_quality
 from fitloom.operators.formula import Formula
+from fitloom.operators.joins import join_bucketed
 from fitloom.operators.kmeans import KMeans, nearest_cluster, usable_points
 from fitloom.operators.linear import fit_linear, predict, train_linear, with_residuals
 from fitloom.operators.logistic import classify, fit_logistic, train_logistic
@@ -22,12 +24,15 @@ from fitloom.operators.splitting import split_at_random, split_by_key, split_exa
 from fitloom.session import build_session
 from fitloom.solvers.geometry import Geometry
 from fitloom.solvers.penalised import Penalty
+from fitloom.sources.layout import Buckets
 from fitloom.sources.tables import read_table
 from fitloom.sources.warehouse import Warehouse
 
 __version__ = "0.1.0"
 __all__ = [
+    "AggregateClustering",
     "Bags",
+    "Buckets",
     "Formula",
     "Geometry",
     "GroupedLogistic",
@@ -47,6 +52,7 @@ __all__ = [
     "fit_linear",
     "fit_linear_bags",
     "fit_logistic",
+    "join_bucketed",
     "nearest_cluster",
     "number_any",
     "number_stored",

@@ -26,9 +26,9 @@ from fitloom.solvers.columnar import to_matrix
 from fitloom.solvers.geometry import EUCLIDEAN, Geometry
 
 METHOD = "kmeans"
+CLUSTERS = "cluster_id int, centroid array<double>, size bigint, total_distance double, num_iterations int"
 
 _SETTLED_GAIN = 0.01
-_CLUSTERS = "k int, cluster_id int, centroid array<double>, size bigint, total_distance double, num_iterations int"
 
 _log = logging.getLogger(__name__)
 
@@ -161,7 +161,7 @@ class KMeans:
                     runs.append(self._advance(run, tally))
                 else:
                     clusters += _describe(run, tally)
-        return local_frame(points.spark, clusters, _CLUSTERS)
+        return local_frame(points.spark, clusters, f"k int, {CLUSTERS}")
 
     def _settled(self, run: Run, tally: Tally) -> bool:
         """Whether moving the centres once more would hardly lower the total distance."""

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.operators.aggregate_clustering import AggregateClustering, lower_median
 from fitloom.operators.kmeans import METHOD, KMeans, nearest_cluster, usable_points
 from fitloom.operators.kmeans_journal import run_to_end
 from fitloom.operators.models import training_summary
 from fitloom.operators.scaling import Scaling, directions
-from fitloom.solvers.geometry import SPHERICAL, Geometry
+from fitloom.solvers.geometry import SPHERICAL, Distance, Geometry, manhattan
 from fitloom.sources.schemas import EMBEDDING_WIDTH, POINT_WIDTH
 from fitloom.sources.tables import load
 from fitloom.sources.warehouse import Warehouse
@@ -88,3 +91,18 @@ def kmeans_custom_distance(
     embeddings = load(spark, data_dir, "embeddings").where(not_zero)
     with usable_points(embeddings, "embedding", EMBEDDING_WIDTH, directions) as points:
         return KMeans(geometry, seed=seed).fit(points, k)
+
+
+def median_clustering_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    distance: Distance = manhattan,
+    centre: Callable[[Column], Column] = lower_median,
+    k: int = 2,
+    seed: int = 0,
+) -> DataFrame:
+    """Cluster the samples around the caller's aggregate, here medians, which faulty measurements cannot drag."""
+    with usable_points(load(spark, data_dir, "point_samples"), "points", POINT_WIDTH) as points:
+        clusters = AggregateClustering(distance, centre, seed=seed).fit(points, k)
+    return Warehouse(spark, output_dir).replace("km_median_results", clusters)

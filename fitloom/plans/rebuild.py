@@ -75,7 +75,9 @@ def _build_chain(chain: Chain, warehouse: Warehouse) -> dict[str, int | None]:
     for name, build in chain.items():
         try:
             done = warehouse.label_of(name) == warehouse.label
-            counts[name] = (warehouse.read(name) if done else build(warehouse)).count() or None
+            num_rows = (warehouse.read(name) if done else build(warehouse)).count()
+            # A split of no rows is still a split, but an empty model or bag table is of no use.
+            counts[name] = num_rows if num_rows or name == splits.SEEDED_SPLIT else None
         except TooFewPoints as reason:
             _log.warning("%s", reason)
         if counts[name] is None:

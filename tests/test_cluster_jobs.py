@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fitloom.operators.kmeans import KMeans, TooFewPoints
 from fitloom.plans import clusters
@@ -102,3 +103,22 @@ def test_multiples_of_a_vector_are_one_direction(spark, tmp_path):
     rows = [(at, [float((at + 1) * (1 + place % 7)) for place in range(64)], 0) for at in range(30)]
     with pytest.raises(TooFewPoints):
         clusters.kmeans_custom_distance(spark, Tables.write(tmp_path, embeddings=rows).dir, k=2)
+
+
+def test_median_centres_halve_their_clusters_in_every_coordinate(spark, tables):
+    points, found = samples(tables), sorted(clusters.median_clustering_job(spark, tables.dir).collect())
+    centres = np.array([cluster.centroid for cluster in found])
+    distances = np.abs(points[:, None] - centres).sum(axis=2)
+    assert centres.tolist() == sorted(centres.tolist()) and len(found) == 2
+    for cluster, centre in zip(found, centres):
+        own = distances.argmin(axis=1) == cluster.cluster_id
+        assert cluster["size"] == own.sum() > 0 and (points == centre).any(axis=0).all()
+        assert cluster.total_distance == pytest.approx(distances[own, cluster.cluster_id].sum())
+        for side in (points[own] < centre, points[own] > centre):
+            assert side.sum(axis=0).max() <= own.sum() / 2 + 0.002 * len(points)
+
+
+def test_a_centre_may_be_any_aggregate_of_its_points(spark, tmp_path):
+    table = Tables.write(tmp_path, point_samples=[(1, [value] * 13) for value in (1.0, 2.0, 9.0, 1e6, 1e6 + 4)])
+    found = clusters.median_clustering_job(spark, table.dir, centre=lambda values: (F.min(values) + F.max(values)) / 2)
+    assert [cluster.centroid[0] for cluster in sorted(found.collect())] == [5.0, 1e6 + 2]

@@ -12,6 +12,7 @@ NEED_ROWS = {
     "kmeans_seed_centres",
     "kmeans_assign_samples",
     "kmeans_custom_distance",
+    "median_clustering_job",
     "elastic_net_cross_validation",
 }
 # For reports that always have rows: how many, and what each ends with.
@@ -24,7 +25,7 @@ FIXED_REPORTS = {
     "logistic_threshold_sweep": (19, (0, 0, 0, 0, None)),
     "logistic_ranking_quality": (1, (0, None, None, None)),
     "training_summaries": (4, (0, 0)),
-    "rebuild_all_job": (9, (None,)),
+    "sql_named_tables_job": (2, (None, 0, 0, None)),
 }
 
 
@@ -39,6 +40,10 @@ def test_job_on_empty_tables(spark, empty, name):
         with pytest.raises(ValueError, match="need"):
             jobs()[name](spark, empty.dir)
         return
+    if name == "rebuild_all_job":
+        counts = dict(jobs()[name](spark, empty.dir).collect())
+        assert counts.pop("patients_train_test") == 0 and list(counts.values()) == [None] * 8
+        return
     count, ending = FIXED_REPORTS.get(name, (0, ()))
     assert [row[-len(ending) :] for row in jobs()[name](spark, empty.dir).collect()] == [ending] * count
 
