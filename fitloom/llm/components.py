@@ -1,13 +1,22 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+
+Before each round, every task replaces its own bounded share of the links by stars, which saves most rounds.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.rows import with_group_totals
 from fitloom.runtime import Scratch
 
+LINKS_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """`node` and `root`, the smallest node of its component, for every node but the roots themselves.
@@ -15,14 +24,28 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     `links` has two columns of nodes. The rounds needed grow with the logarithm of a component's size,
     each is stored in `scratch`, and no task gathers the neighbours of a node.
     """
-    pairs = links.toDF("a", "b").where("a != b")
-    edges = scratch.stage(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct())
-    while not _all_stars(edges):
+    while True:
+        stored = scratch.stage(links)
+        shares = stored.repartition(max(1, -(-stored.count() // LINKS_PER_TASK)))
+        edges = scratch.stage(shares.mapInArrow(_local_stars, "node long, other long"))
+        if _all_stars(edges):
+            return edges.withColumnRenamed("other", "root")
         both_ways = _with_lowest_neighbour(edges.union(edges.select("other", "node")))
         large = both_ways.where("other > node").selectExpr("other AS node", "least(node, lowest) AS other")
-        small = _with_lowest_neighbour(large).selectExpr("if(other = lowest, node, other) AS node", "lowest AS other")
-        edges = scratch.stage(small.distinct())
-    return edges.withColumnRenamed("other", "root")
+        links = _with_lowest_neighbour(large).selectExpr("if(other = lowest, node, other) AS node", "lowest").distinct()
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook each link's larger root under its smaller one, and shorten all paths, until nothing changes."""
+    links = np.vstack([np.empty((0, 2), np.int64), *(np.column_stack(batch.columns) for batch in batches)])
+    nodes, ends = np.unique(links, return_inverse=True)
+    parent = np.arange(len(nodes))
+    while (roots := np.sort(parent[ends], axis=1)).size and (roots[:, 0] != roots[:, 1]).any():
+        np.minimum.at(parent, roots[:, 1], roots[:, 0])
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+    children = parent != np.arange(len(nodes))
+    yield pa.record_batch({"node": nodes[children], "other": nodes[parent[children]]})
 
 
 def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
@@ -32,4 +55,4 @@ def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
 def _all_stars(edges: DataFrame) -> bool:
     """Whether no node has two parents, or a parent and a child."""
     roles = edges.selectExpr("inline(array(named_struct('id', node, 'up', 1), named_struct('id', other, 'up', 0)))")
-    return roles.groupBy("id").agg((F.sum("up") + 1 - F.min("up")).alias("roles")).where("roles > 1").isEmpty()
+    return not roles.groupBy("id").agg((F.sum("up") + 1 - F.min("up")).alias("roles")).where("roles > 1").count()

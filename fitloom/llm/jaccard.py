@@ -9,7 +9,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -54,7 +53,8 @@ class JaccardJoin:
             summaries = scratch.stage(set_summaries(texts, self.width))
             grouped = with_group_totals(summaries, ["digest"], "doc_id", first_copy=(F.min, "doc_id"))
             members = scratch.stage(grouped.selectExpr("doc_id", "size", "if(size > 0, first_copy, doc_id) AS node"))
-            roots = self._join(self._profiles(texts, members, scratch), scratch)
+            n_tokens = _total(members, "size")
+            roots = self._join(self._profiles(texts, members, n_tokens, scratch), n_tokens // 16, scratch)
             labelled = attach(members, roots, "node")
             return stage(labelled.selectExpr("doc_id", "size AS n_shingles", "coalesce(root, node) AS component_id"))
 
@@ -67,10 +67,10 @@ class JaccardJoin:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
-    def _profiles(self, texts: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+    def _profiles(self, texts: DataFrame, members: DataFrame, n_tokens: int, scratch: Scratch) -> DataFrame:
         """Signatures and shared tokens of the representatives that share enough tokens to have a partner."""
         top, bottom = self._ratio.as_integer_ratio()
-        own = count_own_tokens(texts, self.width, _total(members, "size"))
+        own = count_own_tokens(texts, self.width, n_tokens)
         counted = members.where("doc_id = node AND size > 0").join(own, "doc_id", "left")
         sharing = scratch.stage(counted.where(f"{bottom} * (size - coalesce(n_own, 0)) >= {top} * size"))
 
@@ -79,19 +79,22 @@ class JaccardJoin:
         profiles = map_counted_sets(their_texts, self.width, _total(sharing, "size"), scheme.profile, PROFILES)
         return scratch.stage(profiles.where(F.size("signatures") > 0))
 
-    def _join(self, profiles: DataFrame, scratch: Scratch) -> DataFrame:
-        """`node` and `root` of the linked documents. Pivots are tried for as long as they halve the pairs left."""
+    def _join(self, profiles: DataFrame, cheap_pairs: int, scratch: Scratch) -> DataFrame:
+        """`node` and `root` of the linked documents.
+
+        Further pivots are tried while they halve the pairs left, unless those are `cheap_pairs` at most.
+        """
         postings = profiles.selectExpr(
             "doc_id", "size", "inline(arrays_zip(signatures, max_partners)) AS (signature, max_partner)"
         )
-        roots, pairs_before = local_frame(scratch.spark, [], "node long, root long"), math.inf
+        roots, pairs_before = local_frame(scratch.spark, [], "node long, root long"), None
         while True:
             buckets = scratch.stage(_open_buckets(postings, roots))
             outsiders = buckets.where("component != pivot.component")
             pairs_left = _total(outsiders, "n_members")
             if not pairs_left:
                 return roots
-            if pairs_left > pairs_before / 2 or pairs_left <= 4 * buckets.count():
+            if pairs_before and not cheap_pairs < pairs_left <= pairs_before / 2:
                 return self._merge(roots, self._remaining_pairs(buckets, outsiders), profiles, scratch)
             roots = self._merge(roots, outsiders.select("doc_id", "pivot.doc_id"), profiles, scratch)
             postings, pairs_before = buckets.where("doc_id != pivot.doc_id").select(*_POSTING), pairs_left
@@ -100,9 +103,8 @@ class JaccardJoin:
         """Pairs of a bucket that lie in different components. One of the two is outside the pivot's."""
         tiles = f"ceil(n_members / {self.tile_rows})"
         left = outsiders.selectExpr(*_POSTING, "component", f"explode(sequence(0L, {tiles} - 1)) AS tile")
-        right = buckets.selectExpr(
-            "signature", f"pmod(xxhash64(doc_id), {tiles}) AS tile", "struct(doc_id, size, max_partner, component) other"
-        )
+        other = "struct(doc_id, size, max_partner, component) AS other"
+        right = buckets.selectExpr("signature", f"pmod(xxhash64(doc_id), {tiles}) AS tile", other)
         pairs = left.join(right, ["signature", "tile"]).where(
             "component != other.component AND size <= other.max_partner AND other.size <= max_partner"
         )
@@ -133,11 +135,12 @@ def _open_buckets(postings: DataFrame, roots: DataFrame) -> DataFrame:
     """
     labelled = attach(postings, roots.withColumnRenamed("node", "doc_id"), "doc_id")
     labelled = labelled.selectExpr(*_POSTING, "coalesce(root, doc_id) AS component")
+    as_pivot = F.expr("struct(size, -max_partner AS strictness, doc_id, component)")
     buckets = with_group_totals(
         labelled,
         ["signature"],
         "doc_id",
-        pivot=(F.min, F.expr("if(size <= max_partner, struct(size, -max_partner AS strictness, doc_id, component), NULL)")),
+        pivot=(F.min, F.when(F.expr("size <= max_partner"), as_pivot)),
         lowest=(F.min, "component"),
         highest=(F.max, "component"),
         n_members=(F.sum, F.lit(1)),

@@ -31,7 +31,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     rows = rows.where(F.col(key).isNotNull())
     repeated = rows.groupBy(key).count().where("count > 1").select(key)
-    if repeated.isEmpty():
+    if not repeated.count():
         return rows
     repeated = stage(repeated)
     rivals = with_ids(rows, repeated).select(F.struct("*").alias("row"))

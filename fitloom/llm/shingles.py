@@ -39,13 +39,16 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     A text with fewer words has them all as its one shingle, and one without words has none.
     """
     words = split_words(pc.ascii_lower(texts))
-    spellings = words.vocabulary.cast(pa.binary()).to_pylist()
+    spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.codes]
     runs = _run_tokens(hashes, width)
-    return [
-        _distinct(runs[begin : end - width + 1]) if end - begin >= width else _run_tokens(hashes[begin:end], end - begin)
-        for begin, end in pairwise(words.offsets.tolist())
-    ]
+
+    def tokens(begin: int, end: int) -> np.ndarray:
+        if end - begin < width:
+            return _run_tokens(hashes[begin:end], end - begin)
+        return _distinct(runs[begin : end - width + 1])
+
+    return [tokens(*limits) for limits in pairwise(words.offsets.tolist())]
 
 
 def set_summaries(texts: DataFrame, width: int) -> DataFrame:
