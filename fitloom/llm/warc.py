@@ -225,7 +225,7 @@ def _read_fields(source: BinaryIO) -> list[tuple[str, str]]:
     while line := source.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and fields:
             name, value = fields.pop()
-            fields.append((name, f"{value} {line.strip()}"))
+            fields.append((name, f"{value} {line.strip()}".strip()))
         else:
             name, _, value = line.partition(":")
             fields.append((name.strip(), value.strip()))
