@@ -62,6 +62,12 @@ class PrefixTable:
         lists = (values[begin:end].tolist() for begin, end in pairwise(ids.offsets.to_pylist()))
         return pa.array([self.library.decode(one) if one else "" for one in lists], pa.string())
 
+    def agrees_with_library(self) -> bool:
+        """Try what sets other kinds of model apart: pieces run together, user-defined ones, and unknown characters."""
+        unscored = [piece for piece, score in self._scores.items() if score == 0]
+        probes = ["".join(list(self.ids)[::32]), *unscored, "\U0010fffd\U0010fffd"]
+        return self.encode(probes).to_pylist() == self.library.encode(probes, num_threads=1)
+
     def _encode_word(self, word: str) -> list[int]:
         # last[i] is the last piece of word[:i + 1]. It is that character, unless a longer piece fits.
         last, settled, compatible = list(word), -1, self._compatible
@@ -114,8 +120,7 @@ class PieceCodec:
     def __init__(self, spark: SparkSession, model_file: str):
         model = Path(model_file).read_bytes()
         table = PrefixTable(model)
-        probes = [*table.ids, "\U0010fffd\U0010fffd"]
-        if table.encode(probes).to_pylist() != table.library.encode(probes, num_threads=1):
+        if not table.agrees_with_library():
             raise ValueError(f"{model_file} is not a plain BPE model with byte fallback")
         self._size, self._unknown_id = table.library.get_piece_size(), table.library.unk_id()
         self._end_id = table.library.eos_id()
