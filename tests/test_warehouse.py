@@ -84,7 +84,8 @@ def test_a_bucketed_table_is_read_by_name_and_grouped_without_a_shuffle(spark, a
 
 
 def test_scratch_tables_go_when_their_block_ends_and_no_setting_changes(spark):
+    before = spark.sparkContext.getCheckpointDir()
     with Scratch(spark) as scratch:
         [file] = scratch.stage(spark.range(3, numPartitions=1)).inputFiles()
         assert Path(urlparse(file).path).exists()
-    assert not Path(urlparse(file).path).exists() and spark.sparkContext.getCheckpointDir() is None
+    assert not Path(urlparse(file).path).exists() and spark.sparkContext.getCheckpointDir() == before
