@@ -23,6 +23,9 @@ WORD_SHAPES = {
 }
 FEATURES = (*WORD_SHAPES, "same_as_previous", "repeated_words", "repeated_triples", "lines_per_word", "length")
 
+# Repeats are counted within stretches of this many words, or any very long text would look repetitive.
+_STRETCH_WORDS = 256
+
 
 def text_features(texts: pa.Array) -> np.ndarray:
     """One row of `FEATURES` per text, each between 0 and 1. A text without words has all zeros."""
@@ -42,20 +45,22 @@ def _features(texts: pa.Array) -> np.ndarray:
 
     words = owners * len(vocabulary) + codes
     counts.append(np.bincount(owners[1:][words[1:] == words[:-1]], minlength=len(texts)))
-    counts.append(_count_repeats(owners, codes, len(texts)))
-    within_text = owners[2:] == owners[:-2]
-    triples = (codes[:-2].astype(np.int64) * len(vocabulary) + codes[1:-1]) * len(vocabulary) + codes[2:]
-    counts.append(_count_repeats(owners[2:][within_text], triples[within_text], len(texts)))
+    places = np.arange(len(codes)) - offsets[owners]
+    triples = (np.roll(codes, 2).astype(np.int64) * len(vocabulary) + np.roll(codes, 1)) * len(vocabulary) + codes
+    for values in (codes, np.where(places >= 2, triples, -1)):
+        counts.append(_count_repeats(values, owners, places, len(texts)))
     counts.append(np.minimum(n_words, pc.count_substring(texts, "\n").to_numpy()))
 
     shares = np.column_stack(counts) / np.maximum(1, n_words)[:, None]
     return np.column_stack([shares, n_words / (n_words + 100)])
 
 
-def _count_repeats(owners: np.ndarray, values: np.ndarray, n_texts: int) -> np.ndarray:
-    """How many of each text's values have occurred in it before."""
-    ordered = values.copy()
-    for part in np.split(ordered, np.searchsorted(owners, np.arange(1, n_texts))):
-        part.sort()
-    repeats = (ordered[1:] == ordered[:-1]) & (owners[1:] == owners[:-1])
-    return np.bincount(owners[1:][repeats], minlength=n_texts)
+def _count_repeats(values: np.ndarray, owners: np.ndarray, places: np.ndarray, n_texts: int) -> np.ndarray:
+    """How many of each text's values, -1 apart, have occurred earlier in their stretch."""
+    columns = places % _STRETCH_WORDS
+    stretch_owners = owners[columns == 0]
+    stretches = np.full((len(stretch_owners), _STRETCH_WORDS), -1)
+    stretches[np.cumsum(columns == 0) - 1, columns] = values
+    stretches.sort(axis=1)
+    repeats = (stretches[:, 1:] == stretches[:, :-1]) & (stretches[:, 1:] != -1)
+    return np.bincount(stretch_owners, repeats.sum(axis=1), n_texts)

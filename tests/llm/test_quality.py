@@ -63,6 +63,11 @@ def test_features_cover_whole_texts_and_ignore_their_neighbours():
     assert together[-1, FEATURES.index("with_symbols")] == 0.5
 
 
+def test_a_very_long_text_looks_no_more_repetitive_than_a_short_one():
+    short, long = text_features(pa.array([prose(1, 2_000), prose(1, 200_000)]))[:, FEATURES.index("repeated_words")]
+    assert long == pytest.approx(short, abs=0.03)
+
+
 def test_the_filter_keeps_prose_and_drops_junk_despite_untidy_labels(spark):
     # The junk is corrupted on purpose.
     texts = [prose(at, 50 + at) if at % 3 else prose(at, 50 + at).upper().replace(" ", "!! ") for at in range(90)]
