@@ -53,8 +53,9 @@ def find_exact_copies(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFram
     Gives one row per document: `doc_id`, `keep_id`, `group_size`, `kept`, and `text_sha256` of the
     text without those characters. A group keeps its longest original text, then its smallest id.
 
-    Null, empty and blank texts are equal. Ids are made unique by `one_row_per_id`, so a repeated
-    row counts once. An empty table gives no rows.
+    Null, empty and blank texts are equal, and long ones are compared to their last byte. Rows without
+    an id are left out and repeated ones count once, as `one_row_per_id` says. Other columns are
+    ignored, and an empty table gives no rows.
     """
     recipes = chunk_recipes(docs, chunker)
     preference = F.struct((-F.col("n_chars")).alias("shortness"), "doc_id")

@@ -46,8 +46,10 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     counted, `source`, `shard`, the shard's `quota` of blocks, and the `first_word` taken. The result
     depends on the rows and the seed, not on partitioning.
 
-    Null is a source like any other. Of a null or blank text nothing is taken. Ids are made unique by
-    `one_row_per_id`. Equal quotients go to the earlier source or shard. An empty table gives no rows.
+    Null is a source like any other. Of a null or blank text nothing is taken, and a long one spans
+    many blocks. Equal quotients go to the earlier source or shard. Rows without an id are left out
+    and repeated ones count once, as `one_row_per_id` says. Other columns are ignored, and an empty
+    table gives no rows.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(f"[^{WHITE_SPACE}]+")), F.lit(0)).cast("long")
     unique = one_row_per_id(docs.select("doc_id", "text", F.col("source").cast("string").alias("source")))

@@ -4,7 +4,7 @@ Two pieces are compatible if merging their joined characters gives back exactly
 of pieces is the encoding of its text if and only if all neighbours are compatible. Each prefix of
 a text therefore has one last piece: of the pieces that end there, which an Aho-Corasick automaton
 finds, the only one that is compatible with the last piece of the prefix before it. The encoding is
-read from that table backwards, in time linear in the text (Berglund and van der Merwe, 2023).
+read from that table backwards, in time linear in the text.
 """
 
 from __future__ import annotations
@@ -113,8 +113,9 @@ class PieceCodec:
     """Encodes and decodes documents row by row, without a shuffle.
 
     Every row gives one row, whatever its `doc_id`: null and repeated ids pass through. A null text
-    is empty. Models that the table cannot reproduce are refused: unigram models, those without
-    byte fallback and those with user-defined symbols.
+    is empty, and a long one is encoded whole. Other columns are ignored, and an empty table gives no
+    rows. Models that the table cannot reproduce are refused: unigram models, those without byte
+    fallback and those with user-defined symbols.
     """
 
     def __init__(self, spark: SparkSession, model_file: str):

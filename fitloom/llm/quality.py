@@ -45,7 +45,9 @@ class QualityModel:
 def document_features(docs: DataFrame) -> DataFrame:
     """A stored table of `doc_id` and the `FEATURES` of its whole text, which are all that a score depends on.
 
-    A null text is empty. Ids are made unique by `one_row_per_id`, and an empty table gives no rows.
+    A null or blank text has all features 0, and a long one counts in full. Rows without an id are
+    left out and repeated ones count once, as `one_row_per_id` says. Other columns are ignored, and
+    an empty table gives no rows.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

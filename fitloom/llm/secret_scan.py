@@ -73,7 +73,8 @@ def scan_secrets(
     full gives no entropy findings. Findings of `rules` are never suppressed.
 
     Every row gives one row, whatever its `doc_id`: null and repeated ids pass through. A null or
-    empty text has no findings, and an empty table gives no rows.
+    empty text has no findings, and a long one is scanned to its end. Other columns are ignored, and
+    an empty table gives no rows.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

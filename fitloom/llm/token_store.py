@@ -78,8 +78,9 @@ def write_token_store(
     tokenizers that drop white space; others are refused. A task starts a new shard once the
     current one has reached `shard_tokens`.
 
-    A null or empty text is the end id alone. Equal texts are stored each time. Ids are made unique
-    by `one_row_per_id`. An empty table gives a store without shards.
+    A null or empty text is the end id alone, a long one is never cut, and equal texts are stored
+    each time. Rows without an id are left out and repeated ones count once, as `one_row_per_id`
+    says. Other columns are ignored, and an empty table gives a store without shards.
     """
     spark = docs.sparkSession
     folder, model = qualified(spark, folder), Path(tokenizer_file).read_bytes()

@@ -50,7 +50,8 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
     missing results, dependencies that are unknown, later or circular, and ids that an earlier call
     has. Of several results for one call the earliest counts, and the others stay as rows of their own,
     as do results without a call. Repeated rows count once. A null `conv_id` is a conversation, a null
-    `turn` comes first, a null id links with nothing, and null text stays null. No rows give no rows.
+    `turn` comes first, a null id links with nothing, and text stays as it is, null or long.
+    Other columns are ignored, and an empty table gives no rows.
     """
     for schema in schemas.values():
         check_schema(schema)

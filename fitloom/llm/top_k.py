@@ -55,7 +55,8 @@ class ThresholdSearch:
 
         A query never finds the candidate with its own id. Ties go to the smaller `vec_id`, and with
         fewer than `k` candidates all are given. A shorter or empty vector counts as padded with zeros.
-        Scores saturate at the 64-bit limits. Ids are made unique by `one_row_per_id`. If either table
+        Scores saturate at the 64-bit limits. Rows without an id or a complete vector are left out, and
+        repeated ones count once, as `one_row_per_id` says. Other columns are ignored. If either table
         is empty, so is the result.
         """
         with Scratch(queries.sparkSession) as scratch:

@@ -63,8 +63,9 @@ def write_archives(pages: DataFrame, folder: str, crawl: Crawl) -> DataFrame:
     `min_revisit_bytes`, the smallest `page_id` gets the response and the others a revisit of it.
     Only digests are shuffled to decide that.
 
-    A null `html` is an empty payload, and a null `url` becomes `urn:page:<page_id>`. Ids are made
-    unique by `one_row_per_id`. An empty table gives no files.
+    A null `html` is an empty payload, a long one is stored whole, and a null `url` becomes
+    `urn:page:<page_id>`. Rows without an id are left out and repeated ones count once, as
+    `one_row_per_id` says. Other columns are ignored, and an empty table gives no files.
     """
     spark = pages.sparkSession
     folder = qualified(spark, folder)
