@@ -1,12 +1,15 @@
 """From raw documents to token ids: filter by quality, remove exact and near copies, mix sources and encode.
 
 Every stage takes all that the one before it kept, and all but the last give the columns of their
-input. A null text counts as empty, rows without a `doc_id` are left out, and rows that share one
-count once until the mix repeats documents on purpose. An empty table stays empty.
+input, whatever their names. A null text counts as empty and a long one is judged whole. Rows without
+a `doc_id` are left out, and rows that share one count once until the mix repeats documents on
+purpose. An empty table stays empty.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.llm import jobs
@@ -15,6 +18,7 @@ from fitloom.llm.jaccard import JaccardJoin
 from fitloom.llm.mixing import mix_documents
 from fitloom.llm.quality import drop_low_quality
 from fitloom.runtime import Scratch, stage
+from fitloom.session import build_session
 from fitloom.sources.tables import read_table, table_source
 
 
@@ -60,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, apply in preparing:
             docs = scratch.stage(apply(spark, docs, sf_dir))
         return stage(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the encoded mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
