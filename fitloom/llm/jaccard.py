@@ -130,23 +130,23 @@ class JaccardJoin:
 def _open_buckets(postings: DataFrame, roots: DataFrame) -> DataFrame:
     """The postings that may still add a link, with their `component` and their bucket's `pivot` and `n_members`.
 
-    The smaller set of a similar pair would also accept a partner of its own size. The pivot is the
-    smallest such member, so members that are smaller still, or that accept nothing as large, can go.
+    The smaller set of a similar pair would also accept a partner of its own size. Members that are
+    smaller than the smallest such set, or that accept nothing as large, can therefore go. The pivot
+    is the member with most room for a partner to differ: among near copies, the least edited one.
     """
     labelled = attach(postings, roots.withColumnRenamed("node", "doc_id"), "doc_id")
-    labelled = labelled.selectExpr(*_POSTING, "coalesce(root, doc_id) AS component")
-    as_pivot = F.expr("struct(size, -max_partner AS strictness, doc_id, component)")
     buckets = with_group_totals(
-        labelled,
+        labelled.selectExpr(*_POSTING, "coalesce(root, doc_id) AS component"),
         ["signature"],
         "doc_id",
-        pivot=(F.min, F.when(F.expr("size <= max_partner"), as_pivot)),
+        pivot=(F.max, F.expr("struct(max_partner - size AS room, doc_id, component)")),
+        smallest=(F.min, F.expr("if(size <= max_partner, size, NULL)")),
         lowest=(F.min, "component"),
         highest=(F.max, "component"),
         n_members=(F.sum, F.lit(1)),
     )
-    still_open = buckets.where("lowest != highest AND pivot.size <= least(size, max_partner)")
-    return still_open.drop("lowest", "highest")
+    still_open = buckets.where("lowest != highest AND smallest <= least(size, max_partner)")
+    return still_open.drop("smallest", "lowest", "highest")
 
 
 def _total(rows: DataFrame, column: str) -> int:
