@@ -12,7 +12,7 @@ from fitloom.operators.formula import Formula
 from fitloom.operators.joins import join_on
 from fitloom.operators.linear import solve_moments
 from fitloom.operators.moments import MOMENT_COLUMNS, merge_moments, moments
-from fitloom.runtime import local_frame, stage
+from fitloom.runtime import Scratch, local_frame
 from fitloom.sources.warehouse import Warehouse
 
 
@@ -41,14 +41,16 @@ class IncrementalModels:
         if not loads.where(F.col("load_id") == load_id).isEmpty():
             return models
 
-        fresh = stage(moments(rows, self.formula, self.by))
+        with Scratch(self.warehouse.spark) as scratch:
+            updated = self._merge(models, scratch.stage(moments(rows, self.formula, self.by)))
+            return self.warehouse.replace(self.name, updated, loads=loads.union(self._load_ids(load_id)))
+
+    def _merge(self, models: DataFrame, fresh: DataFrame) -> DataFrame:
         touched = fresh.select(*self.by)
         earlier = join_on(models.select(*self.by, *MOMENT_COLUMNS), touched, self.by, "semi")
         status = F.expr("if(count(*) = 1, 'inserted', 'updated') AS status")
         changed = solve_moments(merge_moments(earlier.union(fresh), self.by, status), self.formula)
-        kept = join_on(models, touched, self.by, "anti").withColumn("status", F.lit("kept"))
-        applied = loads.union(self._load_ids(load_id))
-        return self.warehouse.replace(self.name, kept.unionByName(changed), loads=applied)
+        return join_on(models, touched, self.by, "anti").withColumn("status", F.lit("kept")).unionByName(changed)
 
     def _load_ids(self, *ids: str) -> DataFrame:
         return local_frame(self.warehouse.spark, zip(ids), "load_id string")

@@ -12,7 +12,7 @@ from fitloom.operators.models import term_report
 from fitloom.operators.numbering import number_any
 from fitloom.operators.resampling import Bags, with_draw_counts
 from fitloom.operators.splitting import IS_TRAINING, split_by_key
-from fitloom.runtime import local_frame
+from fitloom.runtime import Scratch, local_frame
 from fitloom.sources.tables import load
 from fitloom.sources.warehouse import Warehouse
 
@@ -132,12 +132,13 @@ def bagged_logistic_out_of_bag(
     which is stored, estimates the accuracy on new patients. A tie counts as class 0.
     """
     warehouse, patients = Warehouse(spark, output_dir), load(spark, data_dir, "patients")
-    usable = number_any(patients.where(RISK.usable_binary()))
-    counted = with_draw_counts(usable.rows, Bags.full_size(usable, num_bags, seed))
-    fitted = bagging.fit_logistic_bags(counted, num_bags, RISK)
-    models = warehouse.replace("patients_bagged_logregr", fitted)
-    voted = bagging.count_votes(counted, models, RISK).drop("rownum", "draw_counts")
-    stored = warehouse.replace("patients_bagged_votes", voted)
+    with Scratch(spark) as scratch:
+        usable = number_any(patients.where(RISK.usable_binary()), scratch=scratch)
+        counted = with_draw_counts(usable.rows, Bags.full_size(usable, num_bags, seed))
+        fitted = bagging.fit_logistic_bags(counted, num_bags, RISK)
+        models = warehouse.replace("patients_bagged_logregr", fitted)
+        voted = bagging.count_votes(counted, models, RISK).drop("rownum", "draw_counts")
+        stored = warehouse.replace("patients_bagged_votes", voted)
     majority = evaluation.is_correct("if(oob_bags > 0, 2 * oob_votes > oob_bags, NULL)", RISK.label)
     warehouse.replace("patients_out_of_bag_accuracy", evaluation.accuracy(stored.select(majority)))
     return stored
