@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,14 @@ from fitloom.llm.shingles import count_own_tokens, map_counted_sets, set_summari
 from fitloom.runtime import Scratch, local_frame, stage
 
 _POSTING = ("signature", "doc_id", "size", "max_partner")
+_IS_OUTSIDER = "component != pivot.component"
+
+
+class SimilarPairs(NamedTuple):
+    """`pairs` of representatives `a < b` with their `similarity`, and each `doc_id`'s `representative` in `members`."""
+
+    pairs: DataFrame
+    members: DataFrame
 
 
 @dataclass(frozen=True)
@@ -45,19 +54,26 @@ class JaccardJoin:
     def components(self, docs: DataFrame) -> DataFrame:
         """A stored table of `doc_id`, `n_shingles` and `component_id`, the smallest id that links lead to.
 
-        A text with fewer words than `width` has one shingle. A null or blank one has none and links with
-        nothing. Ids are made unique by `one_row_per_id`. An empty table gives no rows.
+        A text with fewer words than `width` has one shingle, and a long one has all of its own. A null or
+        blank one has none and links with nothing. Rows without an id are left out and repeated ones count
+        once, as `one_row_per_id` says. Other columns are ignored, and an empty table gives no rows.
         """
-        texts = one_row_per_id(texts_of(docs))
         with Scratch(docs.sparkSession) as scratch:
-            summaries = scratch.stage(set_summaries(texts, self.width))
-            grouped = with_group_totals(summaries, ["digest"], "doc_id", first_copy=(F.min, "doc_id"))
-            members = scratch.stage(grouped.selectExpr("doc_id", "size", "if(size > 0, first_copy, doc_id) AS node"))
-            n_tokens = _total(members, "size")
-            roots = self._join(self._profiles(texts, members, n_tokens, scratch), n_tokens // 16, scratch)
-            labelled = attach(members, roots, "node")
+            members, profiles, n_tokens = self._index(docs, scratch)
+            labelled = attach(members, self._join(profiles, n_tokens // 16, scratch), "node")
             return stage(labelled.selectExpr("doc_id", "size AS n_shingles", "coalesce(root, node) AS component_id"))
 
+    def similar_pairs(self, docs: DataFrame) -> SimilarPairs:
+        """Every link between different shingle sets, each set represented by its smallest `doc_id`.
+
+        Near copies have links with the square of their number, which `components` never lists.
+        """
+        with Scratch(docs.sparkSession) as scratch:
+            members, profiles, _ = self._index(docs, scratch)
+            buckets = scratch.stage(_open_buckets(_postings(profiles), _no_roots(scratch)))
+            pairs = self._verify(self._remaining_pairs(buckets), profiles, scratch)
+            return SimilarPairs(stage(pairs), stage(members.selectExpr("doc_id", "node AS representative")))
+
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
         """The row with the smallest `doc_id` of each component, with all its columns."""
         docs = one_row_per_id(docs)
@@ -67,9 +83,14 @@ class JaccardJoin:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
-    def _profiles(self, texts: DataFrame, members: DataFrame, n_tokens: int, scratch: Scratch) -> DataFrame:
-        """Signatures and shared tokens of the representatives that share enough tokens to have a partner."""
-        top, bottom = self._ratio.as_integer_ratio()
+    def _index(self, docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, int]:
+        """The `node` that represents each document, profiles of the nodes that may link, and the token count."""
+        texts = one_row_per_id(texts_of(docs))
+        summaries = scratch.stage(set_summaries(texts, self.width))
+        grouped = with_group_totals(summaries, ["digest"], "doc_id", first_copy=(F.min, "doc_id"))
+        members = scratch.stage(grouped.selectExpr("doc_id", "size", "if(size > 0, first_copy, doc_id) AS node"))
+
+        (top, bottom), n_tokens = self._ratio.as_integer_ratio(), _total(members, "size")
         own = count_own_tokens(texts, self.width, n_tokens)
         counted = members.where("doc_id = node AND size > 0").join(own, "doc_id", "left")
         sharing = scratch.stage(counted.where(f"{bottom} * (size - coalesce(n_own, 0)) >= {top} * size"))
@@ -77,31 +98,32 @@ class JaccardJoin:
         their_texts = scratch.stage(with_ids(texts, sharing.select("doc_id")))
         scheme = PrefixScheme(self._ratio, self.class_limits)
         profiles = map_counted_sets(their_texts, self.width, _total(sharing, "size"), scheme.profile, PROFILES)
-        return scratch.stage(profiles.where(F.size("signatures") > 0))
+        return members, scratch.stage(profiles.where(F.size("signatures") > 0)), n_tokens
 
     def _join(self, profiles: DataFrame, cheap_pairs: int, scratch: Scratch) -> DataFrame:
         """`node` and `root` of the linked documents.
 
         Further pivots are tried while they halve the pairs left, unless those are `cheap_pairs` at most.
         """
-        postings = profiles.selectExpr(
-            "doc_id", "size", "inline(arrays_zip(signatures, max_partners)) AS (signature, max_partner)"
-        )
-        roots, pairs_before = local_frame(scratch.spark, [], "node long, root long"), None
+
+        def merged(candidates: DataFrame) -> DataFrame:
+            links = self._verify(candidates, profiles, scratch).select("a", "b")
+            return connected_components(links.union(roots), scratch)
+
+        postings, roots, pairs_before = _postings(profiles), _no_roots(scratch), None
         while True:
             buckets = scratch.stage(_open_buckets(postings, roots))
-            outsiders = buckets.where("component != pivot.component")
-            pairs_left = _total(outsiders, "n_members")
+            pairs_left = _total(buckets.where(_IS_OUTSIDER), "n_members")
             if not pairs_left:
                 return roots
             if pairs_before and not cheap_pairs < pairs_left <= pairs_before / 2:
-                return self._merge(roots, self._remaining_pairs(buckets, outsiders), profiles, scratch)
-            roots = self._merge(roots, outsiders.select("doc_id", "pivot.doc_id"), profiles, scratch)
+                return merged(self._remaining_pairs(buckets))
+            roots = merged(buckets.where(_IS_OUTSIDER).select("doc_id", "pivot.doc_id"))
             postings, pairs_before = buckets.where("doc_id != pivot.doc_id").select(*_POSTING), pairs_left
 
-    def _remaining_pairs(self, buckets: DataFrame, outsiders: DataFrame) -> DataFrame:
+    def _remaining_pairs(self, buckets: DataFrame) -> DataFrame:
         """Pairs of a bucket that lie in different components. One of the two is outside the pivot's."""
-        tiles = f"ceil(n_members / {self.tile_rows})"
+        tiles, outsiders = f"ceil(n_members / {self.tile_rows})", buckets.where(_IS_OUTSIDER)
         left = outsiders.selectExpr(*_POSTING, "component", f"explode(sequence(0L, {tiles} - 1)) AS tile")
         other = "struct(doc_id, size, max_partner, component) AS other"
         right = buckets.selectExpr("signature", f"pmod(xxhash64(doc_id), {tiles}) AS tile", other)
@@ -110,8 +132,8 @@ class JaccardJoin:
         )
         return pairs.selectExpr("least(doc_id, other.doc_id)", "greatest(doc_id, other.doc_id)")
 
-    def _merge(self, roots: DataFrame, candidates: DataFrame, profiles: DataFrame, scratch: Scratch) -> DataFrame:
-        """Verify candidate pairs by their exact intersection sizes, and join the components that they link."""
+    def _verify(self, candidates: DataFrame, profiles: DataFrame, scratch: Scratch) -> DataFrame:
+        """The candidate pairs whose exact intersection is large enough: `a`, `b` and their `similarity`."""
         pairs = scratch.stage(candidates.toDF("a", "b").distinct())
         for side in ("a", "b"):
             sets = profiles.selectExpr(
@@ -123,8 +145,18 @@ class JaccardJoin:
             " map_from_arrays(holders_b, weights_b), (name, x, y) -> if(x = y, x, 0))), 0L, (sum, x) -> sum + x)"
         )
         top, bottom = self._ratio.as_integer_ratio()
-        links = pairs.where(f"{top + bottom} * {common} >= {top} * (size_a + size_b)").select("a", "b")
-        return connected_components(links.union(roots), scratch)
+        measured = pairs.selectExpr("a", "b", "size_a + size_b AS sizes", f"{common} AS common")
+        links = measured.where(f"{top + bottom} * common >= {top} * sizes")
+        return links.selectExpr("a", "b", "common / (sizes - common) AS similarity")
+
+
+def _postings(profiles: DataFrame) -> DataFrame:
+    entries = "inline(arrays_zip(signatures, max_partners)) AS (signature, max_partner)"
+    return profiles.selectExpr("doc_id", "size", entries)
+
+
+def _no_roots(scratch: Scratch) -> DataFrame:
+    return local_frame(scratch.spark, [], "node long, root long")
 
 
 def _open_buckets(postings: DataFrame, roots: DataFrame) -> DataFrame:

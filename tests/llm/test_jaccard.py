@@ -54,6 +54,16 @@ def test_hard_cases_equal_brute_force_when_nothing_is_small_enough_to_broadcast(
     assert_same_rows(fetch(JaccardJoin(class_limits=(3, 30), tile_rows=5).components(docs)), expected)
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    texts = [text for text in hard_texts() if text and text.islower() and text.isprintable() and " " in text]
+    sets = [frozenset(zip(words, words[1:])) for words in map(str.split, texts)]
+    first = [sets.index(one) for one in sets]
+    scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(set(first)), 2)]
+    found = JaccardJoin(width=2, threshold=0.85, class_limits=(3, 30)).similar_pairs(numbered(spark, texts))
+    assert sorted(found.pairs.collect()) == [pair for pair in scored if pair[2] >= 0.85]
+    assert sorted(found.members.collect()) == list(enumerate(first))
+
+
 @pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(3, 10), Fraction(9, 10), Fraction(1)])
 @pytest.mark.parametrize("class_limits", [(), (1,), (1, 1), (4, 12)])
 def test_similar_sets_always_share_a_signature_that_admits_both(threshold, class_limits):
@@ -75,18 +85,18 @@ def test_similar_sets_always_share_a_signature_that_admits_both(threshold, class
 
 
 def test_a_large_group_of_near_copies_is_verified_in_linear_work(spark, monkeypatch):
-    def counting_merge(self, roots, candidates, *rest):
+    def counting_verify(self, candidates, *rest):
         verified.append(candidates.toDF("a", "b").distinct().count())
-        return merge(self, roots, candidates, *rest)
+        return verify(self, candidates, *rest)
 
-    verified, merge = [], JaccardJoin._merge
-    monkeypatch.setattr(JaccardJoin, "_merge", counting_merge)
+    verified, verify = [], JaccardJoin._verify
+    monkeypatch.setattr(JaccardJoin, "_verify", counting_verify)
     rng, long = random.Random(1), prose(9, 60_000)
     texts = [*(edited(prose(4, 200), rng, 2) for _ in range(400)), long, edited(long, rng, 1_000), prose(8, 200)]
     docs = numbered(spark, texts, (0, texts[0], None), (None, long, "s"))
     kept = JaccardJoin().drop_near_copies(docs)
     assert kept.columns == docs.columns and sorted(column(fetch(kept), "doc_id")) == [0, 400, 402]
-    assert sum(verified) < 40 * len(texts)
+    assert sum(verified) < 10 * len(texts)
 
 
 def test_components_do_not_depend_on_how_links_are_shared_among_tasks(spark, monkeypatch):
