@@ -1,6 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-Before each round, every task replaces its own bounded share of the links by stars, which saves most rounds.
+Before each iteration, every task replaces its own bounded share of the links by stars, which saves most of them.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ LINKS_PER_TASK = 1_000_000
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """`node` and `root`, the smallest node of its component, for every node but the roots themselves.
 
-    `links` has two columns of nodes. The rounds needed grow with the logarithm of a component's size,
+    `links` has two columns of nodes. The iterations grow with the logarithm of a component's size,
     each is stored in `scratch`, and no task gathers the neighbours of a node.
     """
     while True:

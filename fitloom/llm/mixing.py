@@ -2,7 +2,7 @@
 
 Blocks are apportioned to sources, and each source's blocks to its shards, so every shard has an
 integer quota before anything is selected. A shard lays its documents out as a ring in a seeded
-order, draws a seeded first block and takes its quota of blocks from there. Going round again
+order, draws a seeded first block and takes its quota of blocks from there. A second lap
 repeats documents, and only the two at the ends of that run can be cut.
 """
 
@@ -38,6 +38,13 @@ class Mixture:
     shard_words: int = 2**18
     seed: int = 0
 
+    def __post_init__(self):
+        weights = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
+        if not weights or min(self.volume, *weights) < 0:
+            raise ValueError("there must be weights, and neither they nor the volume may be negative")
+        if min(self.max_passes, self.block_words, self.shard_words) < 1:
+            raise ValueError("max_passes, block_words and shard_words must be at least 1")
+
 
 def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """How many words the mix takes of each document. Only ids, sources and word counts are shuffled.
@@ -56,6 +63,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     sized = stage(unique.select("doc_id", "source", size.alias("size")))
 
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
+    # Apportionment compares all parties, so it runs in one task, but on just one row per party.
     sources = totals.groupBy().applyInArrow(
         lambda table: _apportion_to_sources(table, mixture),
         "source string, source_size long, target double, blocks long, n_shards long",
@@ -171,7 +179,7 @@ def _select_blocks(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
     def words_before(place: Column) -> Column:
-        """How many of the document's words lie before a place, going round the ring as often as needed."""
+        """How many of the document's words lie before a place, counting every lap of the ring."""
         within_pass = F.greatest(F.lit(0), F.least(size, place % ring - F.col("offset")))
         return F.floor(place / ring) * size + within_pass
 

@@ -64,20 +64,20 @@ def utility(weights: tuple[float, ...]) -> Column:
     return F.expr(" + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights, FEATURES, strict=True)))
 
 
-def preferences_from_labels(labels: DataFrame, rounds: int = 8, seed: int = 0) -> DataFrame:
+def preferences_from_labels(labels: DataFrame, opponents: int = 8, seed: int = 0) -> DataFrame:
     """`winner` and `loser` ids, from a table of `doc_id` and boolean `good`.
 
-    In each round, every document of the larger class meets one drawn from the smaller class, so the
+    Every document of the larger class meets about `opponents` drawn from the smaller class, so the
     pairs grow in proportion to the labels. Without both classes there are none.
     """
     n_good, n_bad = labels.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
     in_smaller_class = F.col("good") == (n_good < n_bad)
-    entries = labels.withColumn("round", F.explode(F.sequence(F.lit(1), F.lit(rounds))))
-    draw = F.xxhash64(F.lit(seed), "round", "doc_id")
+    entries = labels.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(opponents))))
+    draw = F.xxhash64(F.lit(seed), "turn", "doc_id")
     entries = entries.withColumn("slot", F.pmod(draw, F.lit(max(1, min(n_good, n_bad) // 3))))
 
-    opponents = entries.where(in_smaller_class).groupBy("round", "slot").agg(F.min_by("doc_id", draw).alias("opponent"))
-    matches = attach(entries.where(~in_smaller_class), stage(opponents), "round", "slot").dropna()
+    drawn = entries.where(in_smaller_class).groupBy("turn", "slot").agg(F.min_by("doc_id", draw).alias("opponent"))
+    matches = attach(entries.where(~in_smaller_class), stage(drawn), "turn", "slot").dropna()
     return matches.selectExpr("if(good, doc_id, opponent) AS winner", "if(good, opponent, doc_id) AS loser")
 
 

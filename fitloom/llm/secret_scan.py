@@ -50,7 +50,7 @@ CHARACTER_CLASSES = (
 # Strings that look random but are harmless: plain words and paths made of them, camel-case names,
 # UUIDs, spelled-out alphabets, and placeholders from documentation.
 ALLOW_LIST = (
-    r"[/_+-]*+(?:(?>[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,8})(?:[/_+-]++|$))++",
+    r"[/_+-]*+(?:(?>[A-Z]?[a-z]{1,36}|[A-Z]{1,36}|[0-9]{1,8})(?:[/_+-]++|$))++",
     r"[a-z]*+(?:[A-Z][a-z]{2,}+)++",
     r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
     r"(?i).*(?:abcdefgh|01234567).*",

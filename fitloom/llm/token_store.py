@@ -109,6 +109,7 @@ def read_token_store(spark: SparkSession, folder: str, *, as_bytes: bool = False
     With `as_bytes`, `ids` holds little-endian unsigned 32-bit integers in place of an array.
     """
     folder = qualified(spark, folder)
+    # This window has no partition key, but sees only one row per shard.
     tokens_so_far = F.sum("n_tokens").over(Window.orderBy("first_doc_id"))
     shards = files.read_manifest(spark, folder).select("name", (tokens_so_far - F.col("n_tokens")).alias("start"))
 
