@@ -1,7 +1,7 @@
 """Clustering whose centres are any aggregate of their points, such as the median.
 
-Unlike a mean, such a centre does not follow from sums, so each round is a grouped aggregation over
-all points. Tasks aggregate their own points first, and one row per cluster reaches the caller.
+Unlike a mean, such a centre does not follow from sums, so each iteration is a grouped aggregation
+over all points. Tasks aggregate their own points first, and one row per cluster reaches the caller.
 """
 
 from __future__ import annotations
