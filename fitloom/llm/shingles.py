@@ -15,7 +15,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fitloom.llm.batches import offsets_of, split_words, text_slices

@@ -11,7 +11,7 @@ from fitloom.llm.jaccard import JaccardJoin
 from fitloom.llm.prefixes import PrefixScheme
 from fitloom.llm.sql import statement
 from fitloom.runtime import Scratch, local_frame
-from tests.llm.support import ODD_TEXTS, documents, duck, numbered, prose, store
+from tests.llm.support import ODD_TEXTS, duck, numbered, prose, store
 from tests.support.compare import assert_same_rows, column, fetch
 
 

@@ -7,7 +7,7 @@ import pytest
 from fitloom.llm import jobs, quality
 from fitloom.llm.text_features import FEATURES, text_features
 from fitloom.runtime import local_frame
-from tests.llm.support import ODD_TEXTS, documents, numbered, prose, store
+from tests.llm.support import ODD_TEXTS, numbered, prose, store
 from tests.support.compare import assert_same_rows, column, fetch
 
 LABELS = "doc_id bigint, quality int"

@@ -18,6 +18,7 @@ from fitloom.llm.word_memo import ID_LISTS, WordMemo
 from tests.llm.support import ODD_TEXTS, documents, numbered, prose, store, tokenizer_file
 from tests.support.compare import assert_same_rows, column, fetch
 
+CHARACTERS = st.sampled_from(" \t\n\x0b\x1c\x85\xa0'sΣa1.\u0301") | st.characters(codec="utf-8")
 SMALL_OR_HUGE = st.integers(0, 9) | st.integers(0, 2**64 - 1)
 REPEATABLE = settings(max_examples=150, deadline=None, derandomize=True, database=None)
 
@@ -73,7 +74,7 @@ def test_wide_ids_extreme_doc_ids_and_small_shards_round_trip(spark, tmp_path, m
 
 
 @REPEATABLE
-@for_all(st.lists(st.text(st.sampled_from(" \t\n\x0b\x1c\x85\xa0'sΣa1.\u0301") | st.characters(codec="utf-8")), min_size=1))
+@for_all(st.lists(st.text(CHARACTERS), min_size=1))
 def test_encoding_word_by_word_changes_no_id(word_encoder, texts):
     expected = [word_encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert word_encoder.encode(pa.array(texts)).to_pylist() == expected
