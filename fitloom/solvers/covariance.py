@@ -7,6 +7,8 @@ import numpy as np
 _EPSILON = float(np.finfo(float).eps)
 # A deviation below this share of the mean is floating-point noise on a constant column.
 _CONSTANT_SHARE = 1e-14
+# A direction whose eigenvalue in the correlation matrix is below this has lost most of its digits.
+_WEAK_DIRECTION = 1e-10
 
 
 def deviations(mean: np.ndarray, cov: np.ndarray) -> np.ndarray:
@@ -25,10 +27,34 @@ def generalised_inverse(mean: np.ndarray, cov: np.ndarray) -> tuple[np.ndarray,
 
     Rank is judged on the correlation matrix, so it depends neither on units nor on the number of rows.
     """
-    inverse_scale = reciprocal(deviations(mean, cov))
-    correlation = cov * inverse_scale[:, :, None] * inverse_scale[:, None, :]
-    variances, axes = np.linalg.eigh(np.where(np.isfinite(correlation), correlation, 0.0))
+    inverse_scale, variances, axes = _principal_axes(mean, cov)
     noise = _EPSILON * (256 * mean.shape[1] + 4 * np.max(np.abs(mean) * inverse_scale, axis=1))
     kept = np.where(variances > noise[:, None], variances, 0.0)
     whitening = inverse_scale[:, :, None] * axes * reciprocal(np.sqrt(kept))[:, None, :]
     return whitening @ whitening.mT, np.count_nonzero(kept, axis=1)
+
+
+def separating_basis(mean: np.ndarray, cov: np.ndarray) -> np.ndarray | None:
+    """Per matrix, combinations of the columns among which each weak direction is a column of its own.
+
+    Summed again in that basis, such a direction keeps its digits. A matrix without one gets the
+    identity, and the result is None if all do.
+    """
+    inverse_scale, variances, axes = _principal_axes(mean, cov)
+    is_weak = np.count_nonzero(variances > _WEAK_DIRECTION, axis=1) < np.count_nonzero(inverse_scale, axis=1)
+    if not is_weak.any():
+        return None
+    return np.where(is_weak[:, None, None], inverse_scale[:, :, None] * axes, np.eye(mean.shape[1]))
+
+
+def without_noise(basis: np.ndarray, mean: np.ndarray, cov: np.ndarray, cov_in_basis: np.ndarray) -> np.ndarray:
+    """The basis with 0 for each combination that varies only by the rounding of what it combines."""
+    magnitudes = np.einsum("gi,gij->gj", np.abs(mean) + deviations(mean, cov), np.abs(basis))
+    return basis * (deviations(magnitudes, cov_in_basis) > 0)[:, None, :]
+
+
+def _principal_axes(mean: np.ndarray, cov: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One over each column's deviation, and the eigenvalues and eigenvectors of the correlation matrices."""
+    inverse_scale = reciprocal(deviations(mean, cov))
+    correlation = cov * inverse_scale[:, :, None] * inverse_scale[:, None, :]
+    return inverse_scale, *np.linalg.eigh(np.where(np.isfinite(correlation), correlation, 0.0))

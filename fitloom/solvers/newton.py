@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from fitloom.solvers.covariance import deviations, generalised_inverse
+from fitloom.solvers.covariance import deviations, generalised_inverse, separating_basis, without_noise
 from fitloom.solvers.penalised import Penalty
 
 # A relative loss of objective below this is floating-point noise, not an overshoot.
@@ -22,15 +22,19 @@ _TOLERANCE, _STALLED_TOLERANCE = 1e-12, 1e-8
 # A far-off row's loss decays exponentially, which leaves 1/e of the slope at the end of each Newton step.
 _SHORT_STEP_SLOPE = 0.3
 _NEGLIGIBLE_SLOPE = 1e-9
-_MAX_DOUBLINGS_PER_STEP, _MAX_DOUBLINGS = 6, 16
+_MAX_DOUBLINGS_PER_STEP, _MAX_DOUBLINGS = 6, 24
 
 
 class Trial(NamedTuple):
-    """Per group, the log-odds `coef[0] + coef[1:] · (x - centre)`, and whether to evaluate them."""
+    """Per group, the log-odds `coef[0] + coef[1:] · (x - centre)`, and whether to evaluate them.
+
+    With a `basis`, x is the features times the group's matrix in it.
+    """
 
     centre: np.ndarray
     coef: np.ndarray
     active: np.ndarray
+    basis: np.ndarray | None = None
 
 
 class LogisticFit(NamedTuple):
@@ -54,9 +58,11 @@ def likelihood_sums(cases: np.ndarray, trial: Trial) -> np.ndarray:
     if not trial.active.all():
         cases = cases[trial.active[cases[:, 0].astype(int)]]
     group = cases[:, 0].astype(int) if num_groups > 1 else np.zeros(1, int)
-    weight, label = cases[:, 1], cases[:, 2]
+    weight, label, features = cases[:, 1], cases[:, 2], cases.T[3:]
+    if trial.basis is not None:
+        features = sum(trial.basis[group, at].T * feature for at, feature in enumerate(features))
     terms = np.ones((num_terms, len(cases)))
-    np.subtract(cases.T[3:], trial.centre.T[:, group], out=terms[1:])
+    np.subtract(features, trial.centre.T[:, group], out=terms[1:])
 
     log_odds = np.einsum("ij,ij->j", terms, trial.coef.T[:, group])
     odds_against = np.exp(-np.abs(log_odds))
@@ -88,24 +94,41 @@ def maximise_likelihood(
     short of the maximum along its line, a few more calls try doubling it.
     """
     origin = Trial(np.zeros((num_groups, width)), np.zeros((num_groups, width + 1)), np.ones(num_groups, bool))
-    ascent = _Ascent(_Quadratic.of(evaluate(origin), width), penalty, intercept)
+    at_origin = evaluate(origin)
+    basis = None if penalty else _basis_for(at_origin, origin, evaluate, intercept)
+    if basis is not None:
+        at_origin = evaluate(origin._replace(basis=basis))
+    ascent = _Ascent(_Quadratic.of(at_origin, width), penalty, intercept, basis)
     for _ in range(max_iterations):
-        sums = evaluate(Trial(ascent.centre, ascent.coef + ascent.step, ascent.active))
+        sums = evaluate(Trial(ascent.centre, ascent.coef + ascent.step, ascent.active, basis))
         ascent.respond(sums if penalty else ascent.lengthen(sums, evaluate))
         if not ascent.active.any():
             break
     return ascent.result()
 
 
+def _basis_for(
+    at_origin: np.ndarray, origin: Trial, evaluate: Callable[[Trial], np.ndarray], intercept: bool
+) -> np.ndarray | None:
+    """A basis to fit in if features look collinear, as one far-off row can make them, or else None."""
+    width = origin.centre.shape[1]
+    plain = _Quadratic.of(at_origin, width, intercept)
+    basis = separating_basis(plain.shift, plain.cov)
+    if basis is None:
+        return None
+    centred = origin._replace(centre=np.einsum("gi,gij->gj", plain.shift, basis), basis=basis)
+    return without_noise(basis, plain.shift, plain.cov, _Quadratic.of(evaluate(centred), width, intercept).cov)
+
+
 class _Ascent:
     """For every group, the best coefficients so far and the step from them that is being tried."""
 
-    def __init__(self, at_origin: _Quadratic, penalty: Penalty | None, intercept: bool):
+    def __init__(self, at_origin: _Quadratic, penalty: Penalty | None, intercept: bool, basis: np.ndarray | None):
         # At the origin every probability is one half, so the sums there give counts and means.
         self.num_rows = 4 * at_origin.curvature
         self.num_positive = at_origin.level_pull * at_origin.curvature + self.num_rows / 2
         self.centre = at_origin.shift * intercept
-        self.penalty, self.intercept = penalty, intercept
+        self.penalty, self.intercept, self.basis = penalty, intercept, basis
         num_groups, width = self.centre.shape
         self.coef, self.step, self.variance, self.gradient = np.zeros((4, num_groups, width + 1))
         if intercept:
@@ -126,7 +149,7 @@ class _Ascent:
             if not short.any():
                 break
             self.doublings += short
-            further = evaluate(Trial(self.centre, self.coef + 2 * self.step, short))
+            further = evaluate(Trial(self.centre, self.coef + 2 * self.step, short, self.basis))
             short &= self._slope(further) > 0
             self.step[short] *= 2
             sums[short] = further[short]
@@ -153,6 +176,8 @@ class _Ascent:
         converged = ~self.active & ((self.rank == self.top_rank) | bool(self.penalty))
         coef = np.where(converged[:, None], self.coef + self.step, self.coef)
         coef[:, 0] -= np.sum(coef[:, 1:] * self.centre, axis=1)
+        if self.basis is not None:
+            coef[:, 1:] = np.einsum("gij,gj->gi", self.basis, coef[:, 1:])
         counts, first = (self.num_rows, self.num_positive, self.num_iterations), int(not self.intercept)
         return LogisticFit(coef[:, first:], np.sqrt(self.variance[:, first:]), self.log_likelihood, *counts, converged)
 
@@ -168,7 +193,8 @@ class _Ascent:
 
         inverse, self.rank[groups] = generalised_inverse(centre, local.cov)
         self.top_rank = np.maximum(self.top_rank, self.rank)
-        variances = np.column_stack([1 + _quadratic_form(inverse, centre), np.diagonal(inverse, axis1=1, axis2=2)])
+        of_slopes = inverse if self.basis is None else self.basis[groups] @ inverse @ self.basis[groups].mT
+        variances = np.column_stack([1 + _quadratic_form(inverse, centre), np.diagonal(of_slopes, axis1=1, axis2=2)])
         self.variance[groups] = variances / local.curvature[:, None]
 
         if self.penalty:
