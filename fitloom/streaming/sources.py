@@ -70,6 +70,8 @@ def _file_identity(spark: SparkSession, uri: str) -> str:
 def _session_with_partitions(spark: SparkSession, shuffle_partitions: int) -> SparkSession:
     own = spark.newSession()
     for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(key, value)
+        # Settings of the whole application cannot be made for a session, and hold for this one already.
+        if own.conf.isModifiable(key) or key.startswith("spark.sql.catalog.") or not key.startswith("spark."):
+            own.conf.set(key, value)
     own.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
     return own

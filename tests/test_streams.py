@@ -10,6 +10,7 @@ from fitloom.operators.keyed_table import KeyedTable
 from fitloom.plans import splits, streams
 from fitloom.plans.sql import statement
 from fitloom.sources.warehouse import Warehouse
+from fitloom.streaming.sources import arrivals
 from tests.support import brute_force as bf
 from tests.support.compare import assert_same_rows, column, fetch, grouped, pick
 from tests.support.expected import (
@@ -85,6 +86,14 @@ def test_a_single_file_that_has_changed_is_refused(spark, awkward, warehouse, tm
         streams.stream_seeded_split(spark, Tables.write(tmp_path, patients=rows).dir, warehouse.root)
 
 
+def test_state_partitions_go_to_a_session_of_the_streams_own(spark, awkward, warehouse, configure):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    spark.builder.config("spark.driver.maxResultSize", "2g").getOrCreate()
+    own = arrivals(warehouse, awkward.dir, "patients", state_partitions=2).sparkSession
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (own, spark)] == ["2", "8"]
+    assert own.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
 def test_monthly_regressions(tables, run_with_a_stop):
     dated = [row for row in answers(tables) if row["surveyed_at"]]
     expected = []
