@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fitloom.llm.batches import offsets_of, split_words, text_slices
 from fitloom.runtime import shuffle_partitions
 
-TOKENS_PER_BUCKET = 2**21
+TOKENS_PER_BUCKET = 2**22
 
 
 class CountedSet(NamedTuple):
@@ -103,7 +103,8 @@ def map_counted_sets(
     Blocks of documents send their distinct tokens to the buckets that add them up, and get the totals
     back in the order in which they asked. A token's holders are a sum of hashed ids, so they add up too.
     """
-    n_buckets = _bucket_count(texts, 4 * total_tokens)
+    # Here a token takes about eight times the memory that it does in `count_own_tokens`.
+    n_buckets = _bucket_count(texts, 8 * total_tokens)
 
     def sets_of(block: pa.Table) -> list[np.ndarray]:
         return [tokens for batch in text_slices(block.to_batches()) for tokens in shingle_sets(batch["text"], width)]
