@@ -36,10 +36,12 @@ def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         yield from pairwise([0, *cuts.tolist(), len(sizes)])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int | None = None
+) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows by the bytes in `column`, so that long texts do not swell a task's memory."""
     for batch in batches:
-        for first, stop in bounded_ranges(pc.binary_length(batch[column]).to_numpy(), SLICE_BYTES):
+        for first, stop in bounded_ranges(pc.binary_length(batch[column]).to_numpy(), max_bytes or SLICE_BYTES):
             yield batch.slice(first, stop - first)
 
 

@@ -26,7 +26,8 @@ from fitloom.llm.batches import Words, bounded_ranges, per_worker, text_slices
 from fitloom.llm.rows import texts_of
 from fitloom.llm.word_memo import ID_LISTS, WordMemo
 
-_IDS_PER_SLICE = 2**20
+# Encoding takes about twenty times the memory of its text, so these slices are smaller than usual.
+_BYTES_PER_SLICE = _IDS_PER_SLICE = 2**20
 
 
 class PrefixTable:
@@ -135,7 +136,7 @@ class PieceCodec:
         table, end_id = self._table, self._end_id
 
         def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
+            for batch in text_slices(batches, max_bytes=_BYTES_PER_SLICE):
                 ids = table().encode(batch["text"].to_pylist())
                 columns = {"doc_id": batch["doc_id"], "ids": _append(ids, end_id) if add_end else ids}
                 if with_decoded:
