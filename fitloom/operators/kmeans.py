@@ -215,13 +215,12 @@ def _seeding_weights(block: np.ndarray, geometry: Geometry, centres: Sequence) -
 def _tally_block(block: np.ndarray, geometry: Geometry, runs: Sequence[Run]) -> np.ndarray:
     """The `Tally` columns of one block for the clusters of every run.
 
-    A point's former cluster is worked out again from the previous centres, so no assignment has to
-    be stored between passes.
+    Whether a point changed cluster follows from the previous centres, so no assignment has to be
+    stored between passes.
     """
     parts = []
     for run in runs:
-        cluster, distance = geometry.nearest(block, run.centres)
-        former = -1 if run.previous is None else geometry.nearest(block, run.previous)[0]
-        summands = (None, distance, cluster != former, *block.T)
+        cluster, distance, changed = geometry.reassign(block, run.centres, run.previous)
+        summands = (None, distance, changed, *block.T)
         parts.append(np.column_stack([np.bincount(cluster, x, len(run.centres)) for x in summands]))
     return np.vstack(parts)

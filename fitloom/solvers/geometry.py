@@ -11,6 +11,8 @@ Distance = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # Unit vectors closer than this differ only by floating-point noise.
 _SAME_DIRECTION = 1e-14
+# Lengths are compared with this much room for rounding, and only while their squares are ordinary doubles.
+_ROUNDING, _SHORTEST, _LONGEST = 1e-9, 1e-150, 1e150
 
 
 @dataclass(frozen=True)
@@ -19,10 +21,12 @@ class Geometry:
 
     `distance(points, centre)` gives a non-negative number for each row of a matrix, 0 for a point
     on the centre. `centre(mean)` turns the mean of a cluster's points into its centre.
+    `squared_metric` promises that the root of the distance keeps the triangle inequality, which saves work.
     """
 
     distance: Distance
     centre: Callable[[np.ndarray], np.ndarray]
+    squared_metric: bool = False
 
     def nearest(self, points: np.ndarray, centres: Sequence) -> tuple[np.ndarray, np.ndarray]:
         """Each point's nearest centre, ties to the lower, and its distance from it."""
@@ -33,6 +37,31 @@ class Geometry:
             np.minimum(shortest, distance, out=shortest)
         return cluster, shortest
 
+    def reassign(self, points: np.ndarray, centres: np.ndarray, previous: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        """What `nearest` gives, and whether each point had another cluster, or none, under the `previous` centres.
+
+        Under a squared metric, a point whose centre leads by more than the centres have moved cannot
+        have changed, so only the others are measured a second time.
+        """
+        if previous is None or not self.squared_metric:
+            cluster, shortest = self.nearest(points, centres)
+            return cluster, shortest, cluster != (-1 if previous is None else self.nearest(points, previous)[0])
+
+        cluster, (shortest, runner_up) = np.zeros(len(points), np.intp), np.full((2, len(points)), np.inf)
+        for at, centre in enumerate(centres):
+            distance = self.distance(points, centre)
+            np.putmask(cluster, distance < shortest, at)
+            np.minimum(runner_up, np.maximum(shortest, distance), out=runner_up)
+            np.minimum(shortest, distance, out=shortest)
+
+        moves = np.sqrt([self.distance(old[None], new)[0] for old, new in zip(previous, centres)])
+        reach = (np.sqrt(shortest) + moves[cluster] + moves.max()) * (1 + _ROUNDING) + _SHORTEST
+        changed = ~(reach < np.minimum(np.sqrt(runner_up), _LONGEST))
+        # Sums round by their order in memory, which must stay if ties are to fall as they did before.
+        doubtful = np.asarray(points[changed], order="F" if points.flags.f_contiguous else "C")
+        changed[changed] = cluster[changed] != self.nearest(doubtful, previous)[0]
+        return cluster, shortest, changed
+
     def recentre(self, centres: np.ndarray, sums: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The centres for these sums of points. One with no points, or no defined centre, stays."""
         moved = centres.copy()
@@ -71,5 +100,5 @@ def unit_mean(mean: np.ndarray) -> np.ndarray:
     return mean / np.linalg.norm(mean)
 
 
-EUCLIDEAN = Geometry(squared_euclidean, plain_mean)
+EUCLIDEAN = Geometry(squared_euclidean, plain_mean, squared_metric=True)
 SPHERICAL = Geometry(cosine_distance, unit_mean)
