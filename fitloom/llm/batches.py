@@ -11,7 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-SLICE_BYTES = 4 * 2**20
+# Work on a text takes about twenty times its memory.
+SLICE_BYTES = 2**20
 
 
 class Words(NamedTuple):
@@ -39,10 +40,14 @@ def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows by the bytes in `column`, so that long texts do not swell a task's memory."""
+    """Cut batches between rows by the bytes in `column`, so that long texts do not swell a task's memory.
+
+    Arrow keeps the pages that it frees, also while a worker is idle, so they are handed back after each batch.
+    """
     for batch in batches:
         for first, stop in bounded_ranges(pc.binary_length(batch[column]).to_numpy(), max_bytes or SLICE_BYTES):
             yield batch.slice(first, stop - first)
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

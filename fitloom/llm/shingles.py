@@ -6,7 +6,7 @@ that a third of all documents hold thus costs its destination one entry per send
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -22,6 +22,9 @@ from fitloom.runtime import shuffle_partitions
 
 TOKENS_PER_BUCKET = 2**22
 
+# So much text is dealt at once, which keeps packets long where there are many buckets.
+_BYTES_PER_DEAL = 4 * 2**20
+
 
 class CountedSet(NamedTuple):
     """A document's tokens, how many documents hold each, and a fingerprint of which documents those are."""
@@ -70,8 +73,8 @@ def count_own_tokens(texts: DataFrame, width: int, total_tokens: int) -> DataFra
     n_buckets = _bucket_count(texts, total_tokens)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            sets = shingle_sets(batch["text"], width)
+        for batch in text_slices(batches, max_bytes=_BYTES_PER_DEAL):
+            sets = _sets_of([batch], width)
             tokens, owners = np.concatenate(sets), np.repeat(batch["doc_id"].to_numpy(), list(map(len, sets)))
             alone, repeated = _find_repeats(tokens)
             # Two entries say that a token is shared, however many documents here have it.
@@ -106,11 +109,8 @@ def map_counted_sets(
     # Here a token takes about eight times the memory that it does in `count_own_tokens`.
     n_buckets = _bucket_count(texts, 8 * total_tokens)
 
-    def sets_of(block: pa.Table) -> list[np.ndarray]:
-        return [tokens for batch in text_slices(block.to_batches()) for tokens in shingle_sets(batch["text"], width)]
-
     def ask(block: pa.Table) -> pa.Table:
-        sets = sets_of(block)
+        sets = _sets_of(block.to_batches(), width)
         tokens, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         holders = _sum_by(places, np.repeat(_scramble(block["doc_id"].to_numpy()), list(map(len, sets))))
         packets = _scatter(_bucket_of(tokens, n_buckets), tokens=tokens, counts=counts, holders=holders)
@@ -126,7 +126,7 @@ def map_counted_sets(
         return pa.table({"bucket": packets["sender"], "sender": packets["bucket"], **totals})
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-        sets, answers = sets_of(block), answers.sort_by("sender")
+        sets, answers = _sets_of(block.to_batches(), width), answers.sort_by("sender")
         counts, holders = _unpack(answers["counts"], np.int64), _unpack(answers["holders"], np.int64)
         _, places = np.unique(np.concatenate(sets), return_inverse=True)
         per_doc = zip(block["doc_id"].to_pylist(), sets, np.split(places, offsets_of(list(map(len, sets)))[1:-1]))
@@ -142,6 +142,10 @@ def map_counted_sets(
     return blocks().cogroup(_gather(answers)).applyInArrow(finish, from_arrow_schema(schema))
 
 
+def _sets_of(batches: Iterable[pa.RecordBatch], width: int) -> list[np.ndarray]:
+    return [tokens for batch in text_slices(batches) for tokens in shingle_sets(batch["text"], width)]
+
+
 def _run_tokens(hashes: np.ndarray, width: int) -> np.ndarray:
     count = max(0, len(hashes) - width + 1)
     tokens = hashes[:count]

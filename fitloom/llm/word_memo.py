@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import batched
+from array import array
+from collections.abc import Callable, Sequence
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from fitloom.llm.batches import Words
 
 ID_LISTS = pa.list_(pa.int32())
 
 _WORDS_PER_CALL = 4096
+_BYTES_PER_SLOT = 16
 
 
 class WordMemo:
-    """Remembers the ids of words, and starts afresh above `max_bytes`. Results never depend on what it holds."""
+    """Remembers the ids of words, and starts afresh above `max_bytes`. Results never depend on what it holds.
+
+    A word's hash names two slots, and the entry in either counts only if it is spelled the same.
+    Entries are appended in place, so the time and memory of a call do not grow with what is held.
+    """
 
     def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], max_bytes: int = 48 * 2**20):
         self._encode_words = encode_words
@@ -26,24 +33,47 @@ class WordMemo:
 
     def encode(self, texts: Words) -> pa.ListArray:
         """The ids of each text: those of its words, one after the other."""
-        per_word = self._ids_of(texts.vocabulary.cast(pa.string())).take(texts.codes)
+        held = (self._spellings, self._spelling_offsets, self._ids, self._id_offsets)
+        if sum(len(part) * part.itemsize for part in held) > self._max_bytes:
+            self._forget()
+        entries = self._entries_of(texts.vocabulary.cast(pa.binary()))
+        per_word = self._ids_at(entries).take(texts.codes)
         return pa.ListArray.from_arrays(per_word.offsets.take(texts.offsets), per_word.values)
 
-    def _ids_of(self, vocabulary: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            self._forget()
-        places = pc.index_in(self._words, value_set=vocabulary).fill_null(-1).to_numpy()
-        known = np.flatnonzero(places >= 0)
-        entries = np.full(len(vocabulary), -1)
-        entries[places[known]] = known
-
-        unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._words) + np.arange(len(unknown))
-        fresh = vocabulary.take(unknown)
-        calls = map(list, batched(fresh.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
-        self._words, self._ids = pa.concat_arrays([self._words, fresh]), ids
-        return ids.take(entries)
+    def _entries_of(self, vocabulary: pa.Array) -> np.ndarray:
+        """The entry of each word, made now for those that have none."""
+        spellings = vocabulary.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        choices = hashes.view(np.uint32).reshape(-1, 2).T % len(self._slots)
+        entries = np.zeros(len(spellings), np.int32)
+        for found in self._slots[choices]:
+            is_same = pc.equal(self._spellings_at(found), vocabulary).to_numpy(zero_copy_only=False)
+            np.copyto(entries, found, where=is_same)
+
+        unknown = np.flatnonzero(entries == 0)
+        entries[unknown] = len(self._id_offsets) - 1 + np.arange(len(unknown))
+        for fresh in batched(spellings[unknown], _WORDS_PER_CALL):
+            self._append(fresh)
+        first, second = choices[:, unknown]
+        self._slots[np.where(self._slots[first] == 0, first, second)] = entries[unknown]
+        return entries
+
+    def _append(self, spellings: Sequence[bytes]) -> None:
+        ids = self._encode_words(list(map(bytes.decode, spellings)))
+        self._spelling_offsets.extend(accumulate(map(len, spellings), initial=self._spelling_offsets.pop()))
+        self._spellings.frombytes(b"".join(spellings))
+        self._id_offsets.frombytes((ids.offsets.to_numpy()[1:] + len(self._ids)).tobytes())
+        self._ids.frombytes(ids.values.to_numpy().tobytes())
+
+    def _spellings_at(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._spelling_offsets), pa.py_buffer(self._spellings)]
+        return pa.Array.from_buffers(pa.binary(), len(self._spelling_offsets) - 1, buffers).take(entries)
+
+    def _ids_at(self, entries: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.asarray(self._id_offsets), np.asarray(self._ids)).take(entries)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
+        """Entry 0 is empty, and stands for a free slot."""
+        self._slots = np.zeros(max(1, self._max_bytes // _BYTES_PER_SLOT), np.int32)
+        self._spellings, self._spelling_offsets = array("B"), array("i", [0, 0])
+        self._ids, self._id_offsets = array("i"), array("i", [0, 0])
