@@ -1,9 +1,10 @@
 """Mix sources to target weights by Sainte-Laguë apportionment of equally long blocks of words.
 
-Blocks are apportioned to sources, and each source's blocks to its shards, so every shard has an
-integer quota before anything is selected. A shard lays its documents out as a ring in a seeded
-order, draws a seeded first block and takes its quota of blocks from there. A second lap
-repeats documents, and only the two at the ends of that run can be cut.
+Blocks are apportioned to sources, a source's blocks to its sections, and a section's to its shards.
+Every shard thus has an integer quota before anything is selected, and no task sees all shards of a
+large source. A shard lays its documents out as a ring in a seeded order, draws a seeded first block
+and takes its quota of blocks from there. A second lap repeats documents, and only the two at the
+ends of that run can be cut.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.llm.rows import WHITE_SPACE, attach, one_row_per_id
-from fitloom.runtime import stage
+from fitloom.operators.joins import join_on
+from fitloom.runtime import Scratch, stage
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,8 @@ class Mixture:
     `weights` maps sources to weights, 0 for those it lacks. A list of weights is instead dealt to
     the sources in code point order, null last, again and again. The mix has `volume` times the words
     of the corpus. No source gives more than `max_passes` times its own words, and what it cannot
-    give is shared among the others by weight. A source has one shard per `shard_words` words.
+    give is shared among the others by weight. A source has one shard per `shard_words` words, and
+    one section per `section_shards` shards.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -36,14 +39,15 @@ class Mixture:
     max_passes: int = 1
     block_words: int = 16
     shard_words: int = 2**18
+    section_shards: int = 2**12
     seed: int = 0
 
     def __post_init__(self):
         weights = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
         if not weights or min(self.volume, *weights) < 0:
             raise ValueError("there must be weights, and neither they nor the volume may be negative")
-        if min(self.max_passes, self.block_words, self.shard_words) < 1:
-            raise ValueError("max_passes, block_words and shard_words must be at least 1")
+        if min(self.max_passes, self.block_words, self.shard_words, self.section_shards) < 1:
+            raise ValueError("max_passes, block_words, shard_words and section_shards must be at least 1")
 
 
 def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -70,12 +74,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
     shard = F.pmod(_draw(mixture, "shard", "doc_id"), F.col("n_shards"))
     placed = attach(sized, stage(sources), "source").withColumn("shard", shard)
-
-    shards = placed.groupBy("source", "blocks", "shard").agg(F.sum("size").alias("shard_size"))
-    quotas = shards.groupBy("source").applyInArrow(
-        lambda table: _apportion_to_shards(table, mixture), "source string, shard long, shard_size long, quota long"
-    )
-    selected = _select_blocks(attach(placed, stage(quotas), "source", "shard"), mixture)
+    selected = _select_blocks(attach(placed, _shard_quotas(placed, mixture), "source", "shard"), mixture)
     return selected.select("doc_id", "size", "source_size", "target", "taken", "source", "shard", "quota", "first_word")
 
 
@@ -157,11 +156,28 @@ def _apportion_to_sources(totals: pa.Table, mixture: Mixture) -> pa.Table:
     )
 
 
-def _apportion_to_shards(shards: pa.Table, mixture: Mixture) -> pa.Table:
-    shards = shards.sort_by("shard")
-    sizes = shards["shard_size"].to_numpy()
-    quotas = sainte_lague(shards["blocks"][0].as_py(), sizes, _blocks_on_offer(sizes, mixture))
-    return shards.select(["source", "shard", "shard_size"]).append_column("quota", pa.array(quotas))
+def _shard_quotas(placed: DataFrame, mixture: Mixture) -> DataFrame:
+    """A stored table of each `source` and `shard` with its `shard_size` in words and its `quota` of blocks."""
+    section = F.expr(f"shard div {mixture.section_shards}").alias("section")
+    with Scratch(placed.sparkSession) as scratch:
+        shards = scratch.stage(placed.groupBy("source", "blocks", section, "shard").agg(F.sum("size").alias("size")))
+        sections = shards.groupBy("source", "blocks", "section").agg(F.sum("size").alias("size"))
+        granted = _apportion_within(sections, ["source"], "section", mixture).drop("size")
+        claims = join_on(shards.drop("blocks"), granted, ["source", "section"])
+        quotas = _apportion_within(claims, ["source", "section"], "shard", mixture)
+        return stage(quotas.selectExpr("source", "shard", "size AS shard_size", "blocks AS quota"))
+
+
+def _apportion_within(parties: DataFrame, group: Sequence[str], party: str, mixture: Mixture) -> DataFrame:
+    """Replace the `blocks` of each group by the share that each of its parties wins with its `size`."""
+
+    def apportion(table: pa.Table) -> pa.Table:
+        table = table.sort_by(party)
+        sizes = table["size"].to_numpy()
+        shares = sainte_lague(table["blocks"][0].as_py(), sizes, _blocks_on_offer(sizes, mixture))
+        return table.set_column(table.column_names.index("blocks"), "blocks", pa.array(shares))
+
+    return parties.groupBy(*group).applyInArrow(apportion, parties.schema)
 
 
 def _blocks_on_offer(sizes: np.ndarray, mixture: Mixture) -> np.ndarray:

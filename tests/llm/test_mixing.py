@@ -79,6 +79,25 @@ def test_a_large_source_is_sharded_and_only_the_seed_changes_the_selection(spark
     assert dict(reseeded.select("doc_id", "taken").collect()) != {row["doc_id"]: row["taken"] for row in plan}
 
 
+def test_sections_win_their_blocks_first_and_share_them_among_their_own_shards(spark):
+    docs = documents(spark, ROWS)
+    plan = fetch(plan_mix(docs, replace(SMALL_SHARDS, shard_words=100, section_shards=3)))
+    assert_mixed_to_target(plan, fetch(docs), slack=12)
+
+    def assert_apportioned(rows, party):
+        parties = [own for _, own in sorted(grouped(rows, party).items())]
+        sizes = np.array([sum(column(own, "size")) for own in parties])
+        held = [sum({row["shard"]: row["quota"] for row in own}.values()) for own in parties]
+        assert held == sainte_lague(sum(held), sizes, -(-2 * sizes // 4)).tolist()
+        return parties
+
+    for source, rows in grouped(plan, "source").items():
+        sections = assert_apportioned(rows, lambda row: row["shard"] // 3)
+        assert source != "web" or len(sections) > 3
+        for section in sections:
+            assert_apportioned(section, "shard")
+
+
 def test_the_mix_holds_exactly_the_planned_words(spark):
     docs = documents(spark, [*ROWS, (999, prose(0, 100_000), "é")]).selectExpr("*", "length(text) AS n_chars")
     mixture = Mixture({"web": 1, None: 1, "é": 3}, volume=0.5, max_passes=3)
