@@ -7,6 +7,48 @@ from tests.support.compare import column, fetch
 
 LABELS = "doc_id bigint, quality int"
 
+# Made up for the tests: texts without words, two equal long ones, a near copy of them and a short one.
+LONG_TEXT = prose(0, 30_000)
+UNTIDY_TEXTS = {1: None, 2: "", 3: " \t", 4: LONG_TEXT, 5: LONG_TEXT, 6: f"{LONG_TEXT} more", 7: "日本語 😀"}
+
+
+@pytest.fixture
+def on_untidy_rows(spark, tmp_path):
+    """Apply one stage alone, so that no earlier one clears the odd rows away."""
+    rows = [(at, text, None) for at, text in UNTIDY_TEXTS.items()]
+    docs = documents(spark, [*rows, *rows, (None, "no id", "web"), (None, None, None)])
+    docs = stage(docs.selectExpr("*", "int(NULL) AS n_chars", "map('k', 1) AS `meta.data`", "0 AS quality"))
+    folder = store(local_frame(spark, [(4, 1), (4, 1), (5, None), (None, 0)], LABELS), tmp_path, "labels")
+
+    def apply(name):
+        result = stage(dict(corpus_pipeline.STAGES)[name](spark, docs, folder))
+        assert name == "encode" or result.dtypes == docs.dtypes
+        return sorted(result.collect(), key=lambda row: row.doc_id or 0)
+
+    return apply
+
+
+@pytest.mark.parametrize(
+    "name, kept", [("quality", [*UNTIDY_TEXTS]), ("exact_dedup", [3, 4, 6, 7]), ("near_dedup", [1, 2, 3, 4, 7])]
+)
+def test_a_filter_alone_keeps_odd_rows_once_and_unchanged(on_untidy_rows, name, kept):
+    rows = on_untidy_rows(name)
+    assert [(row.doc_id, row.text) for row in rows] == [(at, UNTIDY_TEXTS[at]) for at in kept]
+    assert all((row["size"], row["meta.data"], row.n_chars) == ("extra", {"k": 1}, None) for row in rows)
+
+
+def test_the_mix_alone_counts_repeated_rows_once_and_takes_no_blank_text(on_untidy_rows):
+    rows = on_untidy_rows("mix")
+    offered = sum(len((text or "").split()) for text in UNTIDY_TEXTS.values())
+    assert {row.doc_id for row in rows} == {4, 5, 6, 7}
+    assert sum(len(row.text.split()) for row in rows) == pytest.approx(1.5 * offered, abs=16)
+
+
+def test_encoding_alone_gives_a_row_for_every_odd_row(on_untidy_rows):
+    rows = on_untidy_rows("encode")
+    assert [row.doc_id for row in rows] == [None, None, *sorted(2 * [*UNTIDY_TEXTS])]
+    assert [row.ids for row in rows if row.doc_id in (1, 2)] == [[2]] * 4
+
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     # The copies and the junk are made up for the test.
