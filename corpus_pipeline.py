@@ -23,27 +23,40 @@ from fitloom.sources.tables import read_table, table_source
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn a ranking from the training labels, and drop the documents below its cutoff."""
+    """Learn a ranking from the training labels, and drop the documents below its cutoff.
+
+    Equal texts stay or go together, and so do all null and blank ones. Null labels are ignored, and
+    without labels of both kinds nothing is dropped.
+    """
     return drop_low_quality(docs, jobs.training_labels(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest, then the one with the smallest id."""
+    """Of texts that differ only in white space, keep the longest, then the one with the smallest id.
+
+    Null, empty and blank texts are all equal, so one of them stays.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
+    """Of each group of near copies, keep the document with the smallest id. Texts without words all stay."""
     return JaccardJoin().drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give one row for each time that the training mix takes a document, or part of it."""
+    """Give one row for each time that the training mix takes a document, or part of it.
+
+    Null is a source like any other, and nothing is taken of a text without words.
+    """
     return mix_documents(docs, jobs.TRAINING_MIX)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's SentencePiece ids, with digests of them and of the text that they decode to."""
+    """Give each row's SentencePiece ids, with digests of them and of the text that they decode to.
+
+    Every row is encoded, also one with a null or repeated id. A null or empty text has the end id alone.
+    """
     return jobs.piece_codec(spark).encode(docs, with_decoded=True).select("doc_id", *jobs.piece_digests(), "ids")
 
 
