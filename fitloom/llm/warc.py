@@ -195,12 +195,8 @@ def _read_record(version: bytes, source: BinaryIO, default_id: str) -> dict:
         raise ValueError("a record does not start with its WARC version")
     named = [(name.lower(), value) for name, value in _read_fields(source)]
     headers = dict(named)
-    length = int(headers.get("content-length", -1))
-    block = source.read(max(0, length))
-    if len(block) != length:
-        raise ValueError("a record is not as long as its Content-Length")
-
-    body, content_type = io.BytesIO(block), headers.get("content-type", "").lower()
+    body = _read_block(source, int(headers.get("content-length", -1)))
+    content_type = headers.get("content-type", "").lower()
     is_http = content_type.startswith("application/http")
     start_line = body.readline().decode(errors="replace").strip() if is_http else None
     fields = _read_fields(body) if is_http or content_type.startswith("application/warc-fields") else []
@@ -220,6 +216,17 @@ def _read_record(version: bytes, source: BinaryIO, default_id: str) -> dict:
     }
 
 
+def _read_block(source: BinaryIO, length: int) -> BinaryIO:
+    """Read in slices, so that a corrupt `length` claims no more memory than the file has bytes."""
+    block = io.BytesIO()
+    while block.tell() < length and (piece := source.read(min(SLICE_BYTES, length - block.tell()))):
+        block.write(piece)
+    if block.tell() != length:
+        raise ValueError("a record is not as long as its Content-Length")
+    block.seek(0)
+    return block
+
+
 def _read_fields(source: BinaryIO) -> list[tuple[str, str]]:
     """Lines of `name: value` up to an empty one. An indented line continues the value before it."""
     fields = []

@@ -1,6 +1,8 @@
 import gzip
 import zlib
 
+import pytest
+
 from fitloom.llm import jobs
 from fitloom.llm.captures import assemble_captures, resolve_revisits
 from fitloom.llm.sql import statement
@@ -80,3 +82,12 @@ def test_a_damaged_archive_gives_its_sound_records_and_a_marker(spark, tmp_path)
 
 def test_no_pages_give_no_captures(spark, tmp_path):
     assert jobs.archived_captures(spark, store(documents(spark, [], PAGES), tmp_path, "pages")).collect() == []
+
+
+@pytest.mark.parametrize("length", [10**15, 10**30])
+def test_an_absurd_content_length_marks_the_file_as_damaged(spark, tmp_path, length):
+    # The archive is made up for the test, and its second record is corrupted on purpose.
+    records = [f"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: {n}\r\n\r\nabc\r\n\r\n" for n in (3, length)]
+    (tmp_path / "corrupt.warc").write_bytes("".join(records).encode())
+    found = read_records(spark, str(tmp_path)).select("record_type", "payload_bytes")
+    assert found.collect() == [("resource", 3), ("damaged", None)]
