@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.operators.joins import join_on, lookup
+from fitloom.operators.joins import join_on, lookup, measure_bytes
 from fitloom.runtime import shuffle_partitions, stage
 
 # The characters that separate words, as the inside of a character class: space, and tab to carriage return.
@@ -62,6 +62,12 @@ def attach(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     return lookup(rows, table, keys, MAX_BROADCAST_BYTES)
 
 
+def attach_to_unique(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """`attach` for `rows` whose key is unique too. No key is hot, so they are read once however large `table` is."""
+    table_bytes, _ = measure_bytes(table)
+    return join_on(rows, F.broadcast(table) if table_bytes <= MAX_BROADCAST_BYTES else table, [key], "left")
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fitloom.llm import files
 from fitloom.llm.batches import SLICE_BYTES, text_slices
-from fitloom.llm.rows import attach, one_row_per_id, with_group_totals
+from fitloom.llm.rows import attach_to_unique, one_row_per_id, with_group_totals
 from fitloom.runtime import Scratch, qualified
 
 RECORDS = pa.schema(
@@ -85,8 +85,8 @@ def write_archives(pages: DataFrame, folder: str, crawl: Crawl) -> DataFrame:
         large = scratch.stage(digested.where(F.octet_length("payload") >= crawl.min_revisit_bytes).drop("payload"))
         grouped = with_group_totals(large, ["digest"], "page_id", original=(F.min, F.struct("page_id", "url")))
         revisits = scratch.stage(grouped.where("page_id != original.page_id").select("page_id", "original"))
-        written = attach(digested, revisits, "page_id").mapInArrow(write, "name string, n_pages long, n_bytes long")
-        return files.commit_manifest(written, folder)
+        marked = attach_to_unique(digested, revisits, "page_id")
+        return files.commit_manifest(marked.mapInArrow(write, "name string, n_pages long, n_bytes long"), folder)
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from fitloom.llm import rows
+from fitloom.runtime import local_frame
 from tests.llm.support import CLASHING, documents
 
 
@@ -22,3 +23,14 @@ def test_group_totals_reach_a_hot_group_without_gathering_it(spark, configure):
     found = totals.selectExpr("key", "first", "size", "spark_partition_id() AS task").collect()
     assert Counter(row[:3] for row in found) == {(None, 0, 890): 890, (0, 890, 5): 5, (1, 891, 5): 5}
     assert max(Counter(row.task for row in found).values()) < 700
+
+
+def test_rows_with_unique_keys_are_scanned_once_whatever_is_attached(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = local_frame(spark, [(1, "a"), (7, "b")], "id bigint, note string")
+    for limit, is_broadcast in ((1, False), (2**20, True)):
+        monkeypatch.setattr(rows, "MAX_BROADCAST_BYTES", limit)
+        joined = rows.attach_to_unique(spark.range(3), table, "id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert (plan.count("Range ("), "BroadcastExchange" in plan) == (1, is_broadcast)
+        assert sorted(joined.collect()) == [(0, None), (1, "a"), (2, None)]
