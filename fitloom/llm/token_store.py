@@ -10,14 +10,17 @@ documents in ascending `doc_id`. Each has two files, both little-endian:
 
 from __future__ import annotations
 
+import string
 import struct
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, compress
+from operator import not_
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -34,17 +37,28 @@ MAGIC = b"EFTOKEN1"
 _HEADER = "<8sBq"
 _MANIFEST = "name string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, index_bytes long"
 _IDS_PER_READ = 2**20
+# Each distinct word of a slice is looked up once, so long slices save time.
+_BYTES_PER_ENCODE = 4 * 2**20
 _SPACED_PROBE = " Two  words,\tthen\r\nmore \x0b\x0c 12 it's "
+_MARKS = ".,;:!?"
+_PLAIN_WORD = rf"^\pL*[A-Za-z][{_MARKS}]?$"
 
 
 class TextEncoder:
-    """Encodes texts with a `tokenizers` model and adds no special tokens."""
+    """Encodes texts with a `tokenizers` model and adds no special tokens.
+
+    `by_word` encodes each distinct word once. If the tokenizer also lower-cases letters and parts them
+    from a closing mark, "Word," and "word" share one stem, which goes straight to the tokenizer's model.
+    """
 
     def __init__(self, model: bytes, by_word: bool):
         self.tokenizer = Tokenizer.from_buffer(model)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_words) if by_word else None
+        self._stems = WordMemo(self._encode_stems) if by_word else None
+        self._memo = None
+        if by_word:
+            self._memo = WordMemo(self._encode_by_stems if self._has_stems() else self._encode_words)
         if self.encode(pa.array([_SPACED_PROBE])).to_pylist() != [self._encode_text(_SPACED_PROBE)]:
             raise ValueError("this tokenizer encodes white space, so it cannot be applied word by word")
 
@@ -62,6 +76,30 @@ class TextEncoder:
         offsets = offsets_of(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(encoding.ids, pa.int32()))
 
+    def _encode_by_stems(self, words: list[str]) -> pa.ListArray:
+        spelled = pa.array(words, pa.string())
+        parted = pc.ascii_lower(spelled)
+        for mark in _MARKS:
+            parted = pc.replace_substring(parted, mark, f" {mark}")
+        is_plain = pc.match_substring_regex(spelled, _PLAIN_WORD)
+        return self._stems.encode(split_words(pc.if_else(is_plain, parted, spelled)))
+
+    def _encode_stems(self, stems: list[str]) -> pa.ListArray:
+        is_other = [not (stem.isascii() and stem.isalpha()) for stem in stems]
+        tokens = map(self.tokenizer.model.tokenize, compress(stems, map(not_, is_other)))
+        plain = pa.array([[token.id for token in own] for own in tokens], ID_LISTS)
+        ids = pa.concat_arrays([plain, self._encode_words(list(compress(stems, is_other)))])
+        return ids.take(np.argsort(np.argsort(is_other, kind="stable")))
+
+    def _has_stems(self) -> bool:
+        """Try every pair of letters and every mark. An added token made of those could hide in any word."""
+        letters = string.ascii_letters
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if any(all(map(str.isalpha, set(token.content) - set(_MARKS))) for token in added):
+            return False
+        probes = [100 * letters, *(first + last for first in letters for last in ["", *letters, *_MARKS])]
+        return self._encode_by_stems(probes).equals(self._encode_words(probes))
+
 
 def write_token_store(
     docs: DataFrame,
@@ -95,7 +133,7 @@ def write_token_store(
         return batch["doc_id"].to_numpy().copy(), np.diff(offsets) + 1, ended
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = map(encoded, text_slices(batches))
+        runs = map(encoded, text_slices(batches, max_bytes=_BYTES_PER_ENCODE))
         for first in runs:
             yield pa.RecordBatch.from_pylist([_write_shard(folder, chain([first], runs), id_type, shard_tokens)])
 

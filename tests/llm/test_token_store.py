@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given as for_all
 from hypothesis import settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from fitloom.llm import batches, jobs
 from fitloom.llm.elias_fano import EliasFano
@@ -80,6 +80,23 @@ def test_encoding_word_by_word_changes_no_id(word_encoder, texts):
     assert word_encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("variant", ["unchanged", "cased", "marks attached", "added word"])
+def test_stems_are_shared_only_where_that_changes_no_id(given, variant):
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    if variant == "cased":
+        tokenizer.normalizer = normalizers.NFC()
+    elif variant == "marks attached":
+        tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    elif variant == "added word":
+        tokenizer.add_tokens(["ordi"])
+    spellings = "word Word, WORD. wording! word?! ,word wo.rd It's. Café, e\u0301. <|ENDOFTEXT|> <|endoftext|>."
+    texts = [spellings, "İst, AΣ. ΣA!", "only letters", "1 + 2"]
+    texts += [row["text"] or "" for row in given.rows("documents")[:100]]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    encoder = TextEncoder(tokenizer.to_str().encode(), by_word=True)
+    assert [encoder.encode(pa.array([text]))[0].as_py() for text in texts] == expected
+
+
 def test_a_tokenizer_that_encodes_spaces_is_not_applied_word_by_word(spark, tmp_path):
     with pytest.raises(ValueError, match="white space"):
         write_token_store(numbered(spark, []), str(tmp_path), tokenizer_file("byte_bpe_50k.json"), 0, by_word=True)
