@@ -133,7 +133,7 @@ def write_token_store(
         return batch["doc_id"].to_numpy().copy(), np.diff(offsets) + 1, ended
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = map(encoded, text_slices(batches, max_bytes=_BYTES_PER_ENCODE))
+        runs = map(encoded, text_slices(batches, max_bytes=min(_BYTES_PER_ENCODE, shard_tokens)))
         for first in runs:
             yield pa.RecordBatch.from_pylist([_write_shard(folder, chain([first], runs), id_type, shard_tokens)])
 
