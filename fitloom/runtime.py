@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
@@ -69,10 +69,10 @@ class Scratch:
         self.spark = spark
         self._folder = scratch_folder(spark)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Write `rows` and read them back, which cuts their lineage."""
+    def stage(self, rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
+        """Write `rows` and read them back, which cuts their lineage. `options` go to the Parquet writer."""
         folder = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
+        rows.write.options(**options or {}).parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def __enter__(self) -> Scratch:
