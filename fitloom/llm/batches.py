@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 # Work on a text takes about twenty times its memory.
 SLICE_BYTES = 2**20
 
+_WORD_END = re.compile(rb"\S(?=\s)")
+
 
 class Words(NamedTuple):
     """Texts cut into words. Text `i` is `vocabulary[codes[offsets[i]:offsets[i + 1]]]`."""
@@ -50,6 +53,35 @@ def text_slices(
         pa.default_memory_pool().release_unused()
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, without a copy, and where each text starts in them and the last one ends."""
+    _, offset_buffer, data_buffer = texts.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int32, len(texts) + 1, 4 * texts.offset)
+    return np.frombuffer(data_buffer, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def strings_between(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The UTF-8 bytes between each two successive `cuts` as one string, without a copy."""
+    buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers)
+
+
+def text_pieces(texts: pa.Array, max_bytes: int | None = None) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """The texts in order, about `max_bytes` at a time, as pieces with the number of the text that each is from.
+
+    A text is cut only where white space follows a word, so one of any length is worked on in bounded memory.
+    """
+    data, offsets = text_bytes(texts)
+    first, start = 0, 0
+    while first < len(texts):
+        word_end = _WORD_END.search(data.data, min(start + (max_bytes or SLICE_BYTES), len(data)))
+        stop = word_end.end() if word_end else len(data)
+        last = int(np.searchsorted(offsets, stop, "right")) - 1
+        cuts = np.clip(offsets[first : last + 2], start, stop)
+        yield np.arange(first, first + len(cuts) - 1), strings_between(data, cuts)
+        first, start = last, stop
+
+
 def split_words(texts: pa.Array) -> Words:
     """Cut texts at space, and at tab to carriage return."""
     pieces = pc.ascii_split_whitespace(texts)
@@ -60,8 +92,8 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word], offsets)
 
 
-def per_worker[T](spark: SparkSession, model: bytes, build: Callable[[bytes], T]) -> Callable[[], T]:
-    """Broadcast a model file. The returned function builds it once in each Python worker, not once per task."""
+def per_worker[M, T](spark: SparkSession, model: M, build: Callable[[M], T]) -> Callable[[], T]:
+    """Broadcast a model. The returned function builds it once in each Python worker, not once per task."""
     shared = spark.sparkContext.broadcast({"model": model})
 
     def built() -> T:

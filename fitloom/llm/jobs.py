@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.llm.alignment import TokenAligner, with_link_agreement
 from fitloom.llm.captures import assemble_captures, field_value, resolve_revisits
 from fitloom.llm.exact_dedup import find_exact_copies
 from fitloom.llm.jaccard import JaccardJoin
@@ -16,7 +17,9 @@ from fitloom.llm.quality import document_features, train_quality_model
 from fitloom.llm.secret_scan import PATTERN_RULES, scan_secrets
 from fitloom.llm.token_store import read_token_store, write_token_store
 from fitloom.llm.top_k import ThresholdSearch, quantise
+from fitloom.llm.toxicity import Ftrl
 from fitloom.llm.warc import Crawl, read_records, write_archives
+from fitloom.llm.whitening import Whitening, fit_whitening
 from fitloom.runtime import scratch_folder
 from fitloom.sources.tables import read_table, table_source
 
@@ -120,6 +123,54 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_copies(_table(spark, data_dir, "documents"))
 
 
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual those links are."""
+    files = (_tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    counts = ["n_a", "n_b", "n_groups", "n_links"]
+    aligned = TokenAligner(spark, *files).align(_table(spark, data_dir, "documents"), *counts, "groups", "links")
+    digested = aligned.selectExpr("* EXCEPT (groups)", "if(groups = '', '', sha2(groups, 256)) AS groups_sha256")
+    return with_link_agreement(digested).select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, k: int = 16) -> DataFrame:
+    """Whiten `embeddings` on an integer grid far from the origin, and give one row per vector and component.
+
+    An entry c becomes `floor(64 * c) + 1000000`. `deviation` is n² times the squared distance from the
+    mean, exactly, or null where that exceeds a long. A vector too large for the grid takes no part.
+    """
+    on_grid = "transform(embedding, c -> if(abs(double(c)) < 1e14, floor(64 * double(c)) + 1000000, NULL)) AS x"
+    vectors = _table(spark, data_dir, "embeddings").selectExpr("vec_id", on_grid)
+    model = fit_whitening(vectors, "x", k)
+    return (
+        vectors.select("vec_id", _deviation(model).alias("deviation"), model.whiten("x").alias("values"))
+        .selectExpr("vec_id", "deviation", "posexplode(values) AS (place, whitened)")
+        .select(
+            "vec_id",
+            F.expr("place + 1 AS component"),
+            F.lit(model.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.lit(model.explained)[F.col("place")].alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model that has not seen the held-out labels."""
+    docs = _table(spark, data_dir, "documents")
+    scores = Ftrl().train(docs, training_labels(spark, data_dir)).score(docs)
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def _deviation(model: Whitening) -> Column:
+    """The summed squares of `n * x - S`, where S is the sum of the fitted integer vectors."""
+    origin, excess = (F.lit(values.astype(int)) for values in (model.origin, model.excess))
+    scaled = F.zip_with("x", origin, lambda x, near_mean: F.try_multiply(x - near_mean, F.lit(model.n)))
+    gaps = F.zip_with(scaled, excess, F.try_subtract)
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_source(data_dir, name))
 
