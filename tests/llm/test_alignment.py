@@ -46,7 +46,7 @@ def whole_text_tokens(text):
     a_ids, b_ids = a.encode(f" {text}", add_special_tokens=False).ids, b.encode(text)
     a_bytes = [bytes(map(byte_of.get, a.id_to_token(i))) for i in a_ids]
     pieces = map(b.id_to_piece, b_ids)
-    b_bytes = [bytes([int(p[1:-1], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in zip(b_ids, pieces)]
+    b_bytes = [bytes.fromhex(p[3:5]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in zip(b_ids, pieces)]
     if not b"".join(a_bytes) == b"".join(b_bytes) == f" {text}".encode():
         return [], []
     return [
@@ -97,7 +97,8 @@ def test_the_report_equals_one_made_from_whole_texts(spark, given):
 def test_odd_rows_count_each_time_whether_or_not_the_counts_can_be_broadcast(spark, tmp_path, monkeypatch, budget):
     monkeypatch.setattr(alignment, "MAX_BROADCAST_BYTES", budget)
     docs = numbered(spark, TEXTS, (None, "no id", None), (4, "one", None), (4, "the same id", "x"))
-    assert_same_rows(fetch(jobs.token_alignment(spark, store(docs, tmp_path, "documents"))), expected_report(fetch(docs)))
+    found = fetch(jobs.token_alignment(spark, store(docs, tmp_path, "documents")))
+    assert_same_rows(found, expected_report(fetch(docs)))
 
 
 def test_spans_groups_and_links_of_each_text(spark, aligner):

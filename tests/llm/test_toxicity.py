@@ -105,7 +105,8 @@ def test_held_out_and_unusable_labels_play_no_part(spark, tmp_path):
     reports = []
     for name, rows in (("plain", enumerate(labels)), ("noisy", [*flipped, *noise])):
         store(documents(spark, rows, LABELS), tmp_path / name, "labels")
-        reports.append(sorted(jobs.toxicity_scores(spark, store(docs, tmp_path / name, "documents")).collect(), key=str))
+        folder = store(docs, tmp_path / name, "documents")
+        reports.append(sorted(jobs.toxicity_scores(spark, folder).collect(), key=str))
     assert reports[0] == reports[1] and len(reports[0]) == docs.count()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in reports[0])
     [blank] = {row.score for row in reports[0] if row.doc_id in range(80, 84)}
