@@ -1,16 +1,20 @@
-"""Joins on which null is a key like any other, and a lookup that stands up to hot keys."""
+"""Joins on which null is a key like any other, and lookups that stand up to hot keys."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from fitloom.functions.sql_text import quoted
+from fitloom.sources.layout import bucket_of
+from fitloom.sources.warehouse import Warehouse
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+# The most that a task may hold in a hash table, which cannot spill.
+MAX_HASHED_BYTES = 256 * 2**20
 _MAX_HOT_KEYS = 10_000
 _ROW_OVERHEAD_BYTES = 32
 
@@ -54,24 +58,55 @@ def lookup(
 def join_bucketed(rows: DataFrame, table: DataFrame, key: str, num_buckets: int) -> DataFrame:
     """`lookup` for two tables that are stored in the same buckets by `key`, without any shuffle.
 
-    Each bucket is joined where it lies, by one task. A key with more than an average bucket's rows
-    would hold that task up, and Spark joins null only after a shuffle. The rows of those keys are
-    therefore read in ordinary splits and meet a broadcast of their entries, at most one per bucket.
+    Each bucket is joined where it lies, by one task. The table is measured first: if each of its
+    buckets fits in a hash table, the rows only stream past, and otherwise both sides are sorted.
+
+    A key with more than an average bucket's rows would hold its task up, and Spark joins null only
+    after a shuffle. The rows of those keys are therefore read in ordinary splits and meet a broadcast
+    of their entries, of which there are no more than buckets.
     """
-    sizes = rows.groupBy(key).count()
-    huge = [value for value, _ in sizes.where(F.col("count") > rows.count() / num_buckets).dropna().collect()]
-    apart = F.isnull(key) | F.col(key).isin(huge)
-    in_place = rows.where(~apart).join(table.hint("merge"), key, "left")
+    apart = F.isnull(key) | F.col(key).isin(_huge_keys(rows, key, num_buckets))
+    per_bucket = table.groupBy(bucket_of(key, num_buckets)).agg(F.sum(_row_bytes(table)).alias("size"))
+    method = "shuffle_hash" if per_bucket.where(F.col("size") > MAX_HASHED_BYTES).isEmpty() else "merge"
+    in_place = rows.where(~apart).join(table.hint(method), key, "left")
     return join_on(rows.where(apart), F.broadcast(table.where(apart)), [key], "left").unionByName(in_place)
 
 
+def join_stored(warehouse: Warehouse, name: str, other: str) -> DataFrame:
+    """Left-join table `other`, which has one row per key, to table `name` on the key that `other` is placed by.
+
+    If both have the same placement, they are joined where they lie. Otherwise this is an ordinary `lookup`.
+    """
+    rows, table = warehouse.read(name), warehouse.read(other)
+    own, placed = warehouse.definition(name).buckets, warehouse.definition(other).buckets
+    if placed is None:
+        raise ValueError(f"{other} is not placed by a key")
+    key = placed.key
+    if own and (own.key, own.count, rows.schema[own.key].dataType) == (key, placed.count, table.schema[key].dataType):
+        return join_bucketed(rows, table, key, placed.count)
+    return lookup(rows, table, [key])
+
+
 def measure_bytes(table: DataFrame) -> tuple[int, int]:
     """About how much memory a table takes, and its widest row."""
-    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_bytes_sql, table.schema)])
-    [(total, widest)] = table.selectExpr(f"sum({row_bytes})", f"max({row_bytes})").collect()
+    [(total, widest)] = table.agg(F.sum(_row_bytes(table)), F.max(_row_bytes(table))).collect()
     return total or 0, widest or 0
 
 
+def _huge_keys(rows: DataFrame, key: str, num_buckets: int) -> list:
+    """Keys are counted only in buckets that stand out, and in ordinary splits, so no task reads a huge one whole."""
+    bucket = bucket_of(key, num_buckets)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    average = sum(sizes.values()) / num_buckets
+    overfull = [number for number, size in sizes.items() if size > 1.5 * average]
+    counts = rows.where(bucket.isin(overfull)).groupBy(F.struct(key).alias("_keyed")).count()
+    return [value for [value], _ in counts.where(F.col("count") > average).collect() if value is not None]
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    return F.expr(" + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_bytes_sql, table.schema)]))
+
+
 def _bytes_sql(field: StructField) -> str:
     match field.dataType:
         case StringType() | BinaryType():

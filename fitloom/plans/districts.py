@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from fitloom.operators import linear, logistic
 from fitloom.operators.formula import Formula
 from fitloom.operators.incremental import IncrementalModels
-from fitloom.operators.joins import join_bucketed
+from fitloom.operators.joins import join_stored
 from fitloom.operators.logistic_groups import GroupedLogistic
 from fitloom.plans.earnings import EARNINGS
 from fitloom.plans.tables import CENSUS_ANSWERS, NUM_BUCKETS
 from fitloom.runtime import Scratch
-from fitloom.sources.layout import Buckets, bucket_of
+from fitloom.sources.layout import Buckets
 from fitloom.sources.tables import load
 from fitloom.sources.warehouse import Warehouse
 
@@ -42,13 +42,12 @@ def bucketed_district_join(
     census = load(spark, data_dir, "census")
     with Scratch(spark) as scratch:
         fitted = scratch.stage(linear.fit_linear(census, EARNINGS, DISTRICT))
-        models = warehouse.replace("district_linregr_bucketed", fitted, buckets=buckets)
-    placed = warehouse.replace("census_bucketed", census, buckets=buckets)
+        warehouse.replace("district_linregr_bucketed", fitted, buckets=buckets)
+    warehouse.replace("census_bucketed", census, buckets=buckets)
 
-    answers = placed.select("person_id", *DISTRICT, *CENSUS_ANSWERS)
-    return join_bucketed(answers, models.select(*DISTRICT, "coef"), *buckets).select(
-        *answers.columns, EARNINGS.score("coef").alias("predict"), bucket_of(*buckets).alias("bucket_no")
-    )
+    scores = EARNINGS.score("coef").alias("predict"), buckets.number().alias("bucket_no")
+    joined = join_stored(warehouse, "census_bucketed", "district_linregr_bucketed")
+    return joined.select("person_id", *DISTRICT, *CENSUS_ANSWERS, *scores)
 
 
 def district_model_upsert(

@@ -22,3 +22,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def new_session(spark: SparkSession, own_catalog: bool = False) -> SparkSession:
+    """A session with the same cluster and settings, but none of the views and functions.
+
+    With `own_catalog` it does not share the catalog's tables either, like a session of another application.
+    """
+    if own_catalog:
+        builder = getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession").builder()
+        own = SparkSession(spark.sparkContext, builder.config("spark.sql.catalogImplementation", "in-memory").create())
+    else:
+        own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        # Settings of the whole application cannot be made for a session, and hold for this one already.
+        if own.conf.isModifiable(key) or key.startswith("spark.sql.catalog.") or not key.startswith("spark."):
+            own.conf.set(key, value)
+    return own

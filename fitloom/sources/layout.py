@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from fitloom.functions.sql_text import quoted, string_sql
+from fitloom.functions.sql_text import quoted
 from fitloom.runtime import qualified
 
 
@@ -25,7 +24,7 @@ def sort_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("_origin", F.spark_partition_id()).sort(*order, "_origin").drop("_origin")
 
 
-def bucket_of(key: str, num_buckets: int) -> Column:
+def bucket_of(key: Column | str, num_buckets: int) -> Column:
     """The bucket of a key, from 0. It is the one that Spark's own bucketed tables use."""
     return F.pmod(F.hash(key), F.lit(num_buckets))
 
@@ -39,42 +38,50 @@ def place_by_key(rows: DataFrame, key: str, num_buckets: int) -> DataFrame:
     return sort_rows(rows.withColumn("bucket_no", bucket_of(key, num_buckets)), ["bucket_no", key])
 
 
-def save_bucketed(rows: DataFrame, table: str, location: str, key: str, num_buckets: int) -> DataFrame:
+def save_bucketed(
+    rows: DataFrame,
+    table: str,
+    location: str,
+    key: str,
+    num_buckets: int,
+    sort_by: Sequence[str] = (),
+    options: Mapping[str, object] | None = None,
+) -> DataFrame:
     """Store a new catalog table that Spark can join and group on `key` without a shuffle.
 
+    Rows are dealt to the writers as `place_by_key` does it, and each file is sorted by `key`, then `sort_by`.
     Such a query reads each bucket in one task, so very common keys need `joins.join_bucketed`.
     """
-    placed = place_by_key(rows, key, num_buckets).drop("bucket_no")
-    placed.write.bucketBy(num_buckets, key).saveAsTable(table, format="parquet", path=location)
+    placed = sort_rows(rows.withColumn("_bucket", bucket_of(key, num_buckets)), ["_bucket", key]).drop("_bucket")
+    writer = placed.write.options(**options or {}).bucketBy(num_buckets, key).sortBy(key, *sort_by)
+    writer.saveAsTable(table, format="parquet", path=location)
     return rows.sparkSession.table(table)
 
 
 class Buckets(NamedTuple):
-    """A placement by `key` that Spark's planner knows about, for folders that no catalog keeps."""
+    """A placement that Spark's planner knows about: `count` buckets by `key`, in files sorted by it and `sort_by`."""
 
     key: str
     count: int
+    sort_by: Sequence[str] = ()
 
-    def write(self, rows: DataFrame, location: str) -> None:
+    def number(self) -> Column:
+        """The bucket in which a row is stored."""
+        return bucket_of(self.key, self.count)
+
+    def clause(self) -> str:
+        """The placement as part of a CREATE TABLE statement."""
+        order = ", ".join(map(quoted, [self.key, *self.sort_by]))
+        return f"CLUSTERED BY ({quoted(self.key)}) SORTED BY ({order}) INTO {self.count} BUCKETS"
+
+    def write(self, rows: DataFrame, location: str, options: Mapping[str, object] | None = None) -> None:
         """Store `rows` in a new folder."""
-        with _passing_table(rows.sparkSession) as table:
-            save_bucketed(rows, table, qualified(rows.sparkSession, location), self.key, self.count)
-
-    def read(self, spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
-        """A folder that was written with the same buckets."""
-        fields = schema or spark.read.parquet(location).schema
-        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
-        with _passing_table(spark) as table:
-            spark.sql(
-                f"CREATE TABLE {table} ({columns}) USING parquet"
-                f" CLUSTERED BY ({quoted(self.key)}) INTO {self.count} BUCKETS"
-                f" LOCATION {string_sql(qualified(spark, location))}"
-            )
-            return spark.table(table)
+        with passing_table(rows.sparkSession) as table:
+            save_bucketed(rows, table, qualified(rows.sparkSession, location), *self, options)
 
 
 @contextmanager
-def _passing_table(spark: SparkSession) -> Iterator[str]:
+def passing_table(spark: SparkSession) -> Iterator[str]:
     """A name for an external table, since only those carry buckets. Dropping it leaves files and plans intact."""
     table = f"fitloom_{uuid.uuid4().hex}"
     try:

@@ -1,54 +1,63 @@
-"""A folder of output tables that can be replaced or appended to while others read them.
+"""A folder of named tables that can be replaced, appended to or dropped while others read them.
 
-Every write goes to a new version folder, which counts only once its marker file exists:
+Every change goes to a new version folder, which counts only once its marker file exists:
 
-    <root>/<table>/000002-replace-<token>-<label>/rows/part-*.parquet
-                                                 /summary/part-*.parquet
-                                                 /_COMPLETE
+    <root>/<schema>.<table>/000002-replace-<token>-<label>/rows/part-*.parquet
+                                                          /summary/part-*.parquet
+                                                          /_definition.json
+                                                          /_COMPLETE
 
-A table is its last complete `replace` version and the `append` versions after it. A job that
-stops half-way therefore leaves the old table in force, and nothing depends on renaming folders,
-which object stores cannot do in one step. One job at a time may write a given table.
+A table is its last complete `replace` version and the `append` versions after it, unless a `drop`
+version follows. A job that stops half-way therefore leaves the old table in force, and nothing
+depends on renaming folders, which object stores cannot do in one step. Names, columns and placement
+are all in the folder, so any later session finds them. One job at a time may write a given table.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.runtime import concurrently, hadoop_path, scratch_folder
+from fitloom.runtime import concurrently, hadoop_path, read_text, scratch_folder, write_text
+from fitloom.sources.catalog import ROWS, TableDefinition, in_few_files, unregister
 from fitloom.sources.layout import Buckets
 from fitloom.sources.tables import SchemaMismatch
 
-ROWS = "rows"
 MARKER = "_COMPLETE"
+DEFINITION = "_definition.json"
+
+# A table that comes into force together with some rows, or a function that derives it from them as stored.
+Companion = DataFrame | Callable[[DataFrame], DataFrame]
+
+_NAME = re.compile(r"(\w+\.)?\w[\w-]*")
 
 _log = logging.getLogger(__name__)
 
 
 class MissingTable(LookupError):
-    """No complete version of a table has been stored."""
+    """No complete version of a table has been stored, or it has been dropped."""
 
 
 class _Version(NamedTuple):
     number: int
     kind: str
+    token: str
     label: str
     folder: str
 
 
 class Warehouse:
-    """Named Parquet tables under `root`.
+    """Parquet tables under `root`, named `table` or `schema.table`.
 
     Without a `root`, tables go to scratch space and last as long as the application. `label` is
     stamped on every version written, so that a restarted job can tell what it has built already.
-    With `views`, every table is also given to SQL by `register_views` whenever it is written.
+    With `views`, every change of a table is also passed on to SQL by `register_views`.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, label: str = "", views: bool = False):
@@ -56,7 +65,7 @@ class Warehouse:
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
         self.label = label
         self.views = views
-        self._written: dict[str, dict[str, StructType]] = {}
+        self._written: dict[str, TableDefinition] = {}
 
     def replace(
         self,
@@ -66,65 +75,80 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         buckets: Buckets | None = None,
         options: Mapping[str, object] | None = None,
-        **companions: DataFrame | Callable[[DataFrame], DataFrame],
+        **companions: Companion,
     ) -> DataFrame:
         """Create or replace a table and give it back as stored.
 
         `options` go to the Parquet writer. `companions`, such as a model's summary, come into force
-        together with the rows. Each is a DataFrame, or a function that derives one from the stored rows.
-        With `buckets`, the table given back can be joined and grouped on their key without a shuffle.
+        together with the rows. `buckets` stay with the table: appends keep them, and every reader can
+        join and group on their key without a shuffle.
         """
-        folder = self._next_folder(name, "replace")
-        writer = _writer(rows).options(**options or {})
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        parts = {part: table for part, table in companions.items() if isinstance(table, DataFrame)}
-        writes = {part: _writer(table).parquet for part, table in parts.items()}
-        writes[ROWS] = partial(buckets.write, rows) if buckets else writer.parquet
-        concurrently(self.spark, [partial(write, f"{folder}/{part}") for part, write in writes.items()])
-
-        if buckets:
-            stored = buckets.read(self.spark, f"{folder}/{ROWS}", rows.schema)
-        else:
-            stored = self.spark.read.schema(rows.schema).parquet(f"{folder}/{ROWS}")
-        for part in companions.keys() - parts.keys():
-            parts[part] = companions[part](stored)
-            parts[part].write.parquet(f"{folder}/{part}")
-        self._publish(name, folder, {ROWS: rows, **parts})
-        return stored.select(*rows.columns) if partition_by else stored
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add all of `rows` or none to an unpartitioned table, matching columns by position."""
-        schema = self._scan([self._in_force(name)[0].folder], ROWS).schema
-        if len(rows.columns) != len(schema):
-            raise SchemaMismatch(f"cannot append {rows.columns} to {name}{schema.names}")
-        folder, matched = self._next_folder(name, "append"), rows.toDF(*schema.names).to(schema)
-        matched.write.parquet(f"{folder}/{ROWS}")
-        self._publish(name, folder, {ROWS: matched})
+        if buckets and partition_by:
+            raise ValueError("a table is placed either in buckets or in partitions")
+        definition = TableDefinition({ROWS: rows.schema.toNullable()}, buckets, tuple(partition_by))
+        return self._store(name, "replace", definition, rows, options or {}, companions)
+
+    def append(self, name: str, rows: DataFrame, **companions: Companion) -> None:
+        """Add all of `rows` or none to an unpartitioned table, matching columns by position.
+
+        They are placed like the stored rows, none of which is rewritten. `companions` are added in the
+        same step to those of the same names.
+        """
+        definition = self.definition(name)
+        schema = definition.schemas[ROWS]
+        if definition.partition_by:
+            raise ValueError(f"{name} is partitioned, and can only be replaced")
+        if len(rows.columns) != len(schema) or not companions.keys() <= definition.schemas.keys():
+            raise SchemaMismatch(f"cannot append {[*rows.columns, *companions]} to {name}{schema.names}")
+        self._store(name, "append", definition, rows.toDF(*schema.names).to(schema), {}, companions)
+
+    def drop(self, name: str) -> None:
+        """Drop a table with its companions, if it exists. Its files stay, for readers that are still at work."""
+        if self.exists(name):
+            self._publish(name, self._next_folder(name, "drop"), self.definition(name))
 
     def read(self, name: str, part: str = ROWS) -> DataFrame:
-        """A table, or the companion `part` that was stored with it."""
-        folders = [version.folder for version in self._in_force(name)]
-        return self._scan(folders if part == ROWS else folders[:1], part)
+        """A table with its placement, or the companion `part` that was stored with it."""
+        versions = self._in_force(name)
+        return self._definition_in(versions[0].folder).of_part(part).read(self.spark, _location(versions, part))
+
+    def definition(self, name: str) -> TableDefinition:
+        """The columns and the placement that were stored with a table."""
+        return self._definition_in(self._in_force(name)[0].folder)
+
+    def tables(self, *schemas: str) -> list[str]:
+        """The names of all tables, or of those in the given schemas, in ascending order."""
+        names = (name for name in self._names() if not schemas or name.rpartition(".")[0] in schemas)
+        return list(filter(self.exists, names))
 
     def register_views(self, *names: str) -> None:
-        """Let this session's SQL read tables as they are now: each under its name, and companions as `<name>_<part>`.
+        """Let SQL read tables as they are now: each under its name, and companions as `<name>_<part>`.
 
-        Without `names`, all tables of the warehouse are registered.
+        Without `names`, all tables of the warehouse are registered, and dropped ones are withdrawn. A plain
+        name becomes a view of this session. A qualified one becomes an external table in Spark's catalog,
+        so with a metastore it is also there for sessions that run no Python at all.
         """
-        for name in names or {path.getParent().getParent().getName() for path in self._matching(f"*/*/{MARKER}")}:
-            version = self._in_force(name)[0].folder.removeprefix(f"{self.root}/")
-            for part in (path.getName() for path in self._matching(f"{version}/[^_.]*")):
-                self.read(name, part).createOrReplaceTempView(name if part == ROWS else f"{name}_{part}")
+        for name in names or self._names():
+            if not self.exists(name):
+                self._withdraw(name)
+                continue
+            versions = self._in_force(name)
+            definition = self._definition_in(versions[0].folder)
+            for part in definition.schemas:
+                own, location = definition.of_part(part), _location(versions, part)
+                if "." in name:
+                    own.register(self.spark, _sql_name(name, part), location, f"{self.root}/_schemas")
+                else:
+                    own.read(self.spark, location).createOrReplaceTempView(_sql_name(name, part))
 
     def exists(self, name: str) -> bool:
-        """Whether a complete version of a table has been stored."""
-        return bool(self._versions(name))
+        """Whether a complete version of a table has been stored, and not dropped since."""
+        return self.label_of(name) is not None
 
     def label_of(self, name: str) -> str | None:
         """The label under which a table was last written, or None if there is no such table."""
         versions = self._versions(name)
-        return versions[-1].label if versions else None
+        return versions[-1].label if versions and versions[-1].kind != "drop" else None
 
     def locations(self, name: str) -> list[str]:
         """The Parquet folders that hold a table, for readers outside this library."""
@@ -132,8 +156,7 @@ class Warehouse:
 
     def num_files(self, name: str) -> int:
         """How many Parquet files hold a table."""
-        folders = (folder.removeprefix(f"{self.root}/") for folder in self.locations(name))
-        return sum(len(self._matching(f"{folder}/*.parquet")) for folder in folders)
+        return len(self._matching(f"{_location(self._in_force(name), ROWS)}/*.parquet"))
 
     def drop_superseded(self, name: str) -> None:
         """Remove the outdated versions of a table that this object wrote itself.
@@ -148,44 +171,93 @@ class Warehouse:
                 file_system, path = hadoop_path(self.spark, version.folder)
                 file_system.delete(path, True)
 
+    def _store(
+        self,
+        name: str,
+        kind: str,
+        definition: TableDefinition,
+        rows: DataFrame,
+        options: Mapping[str, object],
+        companions: Mapping[str, Companion],
+    ) -> DataFrame:
+        """Write one version and give its own rows as stored."""
+        folder = self._next_folder(name, kind)
+        parts = {part: table for part, table in companions.items() if isinstance(table, DataFrame)}
+        writes = [partial(in_few_files(table).write.parquet, f"{folder}/{part}") for part, table in parts.items()]
+        concurrently(self.spark, [*writes, partial(definition.write, rows, f"{folder}/{ROWS}", options)])
+
+        stored = definition.read(self.spark, f"{folder}/{ROWS}")
+        for part in companions.keys() - parts.keys():
+            parts[part] = companions[part](stored)
+            parts[part].write.parquet(f"{folder}/{part}")
+        schemas = {part: table.schema.toNullable() for part, table in parts.items()}
+        self._publish(name, folder, definition._replace(schemas={**definition.schemas, **schemas}))
+        return stored
+
     def _next_folder(self, name: str, kind: str) -> str:
         number = max((version.number for version in self._versions(name)), default=0) + 1
         return f"{self.root}/{name}/{number:06d}-{kind}-{uuid.uuid4().hex[:8]}-{self.label}"
 
-    def _publish(self, name: str, folder: str, parts: Mapping[str, DataFrame]) -> None:
-        file_system, marker = hadoop_path(self.spark, f"{folder}/{MARKER}")
-        file_system.create(marker).close()
-        self._written[folder] = {part: table.schema for part, table in parts.items()}
+    def _publish(self, name: str, folder: str, definition: TableDefinition) -> None:
+        write_text(self.spark, f"{folder}/{DEFINITION}", definition.to_json())
+        write_text(self.spark, f"{folder}/{MARKER}", "")
+        self._written[folder] = definition
         _log.info("stored %s", folder)
         if self.views:
             self.register_views(name)
 
-    def _scan(self, folders: Sequence[str], part: str) -> DataFrame:
-        schema = self._written.get(folders[0], {}).get(part)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*[f"{folder}/{part}" for folder in folders])
+    def _withdraw(self, name: str) -> None:
+        """Take a dropped table and its companions away from SQL."""
+        versions = self._versions(name)
+        if not versions:
+            raise MissingTable(f"no table {name} in {self.root}")
+        remove = partial(unregister, self.spark) if "." in name else self.spark.catalog.dropTempView
+        for part in self._definition_in(versions[-1].folder).schemas:
+            remove(_sql_name(name, part))
+
+    def _definition_in(self, folder: str) -> TableDefinition:
+        if folder in self._written:
+            return self._written[folder]
+        if self._matching(f"{folder}/{DEFINITION}"):
+            return TableDefinition.from_json(read_text(self.spark, f"{folder}/{DEFINITION}"))
+        # Release 0.1 stored no definitions.
+        parts = (path.getName() for path in self._matching(f"{folder}/[^_.]*"))
+        return TableDefinition({part: self.spark.read.parquet(f"{folder}/{part}").schema for part in parts})
 
     def _in_force(self, name: str) -> list[_Version]:
         versions = self._versions(name)
-        if not versions:
+        if not versions or versions[-1].kind == "drop":
             raise MissingTable(f"no table {name} in {self.root}")
         start = max(at for at, version in enumerate(versions) if version.kind == "replace")
         return versions[start:]
 
     def _versions(self, name: str) -> list[_Version]:
+        if not _NAME.fullmatch(name):
+            raise ValueError(f"{name!r} is not a name like table or schema.table")
         versions = []
-        for marker in self._matching(f"{name}/*/{MARKER}"):
+        for marker in self._matching(f"{self.root}/{name}/*/{MARKER}"):
             folder_name = marker.getParent().getName()
-            number, kind, _, label = folder_name.split("-", 3)
-            versions.append(_Version(int(number), kind, label, f"{self.root}/{name}/{folder_name}"))
+            number, *described = folder_name.split("-", 3)
+            versions.append(_Version(int(number), *described, f"{self.root}/{name}/{folder_name}"))
         return sorted(versions)
 
+    def _names(self) -> list[str]:
+        """Every name under which a table has been stored, dropped or not."""
+        return sorted({path.getParent().getParent().getName() for path in self._matching(f"{self.root}/*/*/{MARKER}")})
+
     def _matching(self, pattern: str) -> list:
-        """The Hadoop paths under the root that match a glob pattern."""
-        file_system, path = hadoop_path(self.spark, f"{self.root}/{pattern}")
+        """The Hadoop paths that match a glob pattern."""
+        file_system, path = hadoop_path(self.spark, pattern)
         return [status.getPath() for status in file_system.globStatus(path) or ()]
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    """A few local rows, such as cluster centres, go to one file and not to a file each."""
-    return (rows.coalesce(1) if rows.isLocal() else rows).write
+def _location(versions: Sequence[_Version], part: str) -> str:
+    """One glob pattern for that part of exactly these versions, since a catalog table has only one location."""
+    if len(versions) == 1:
+        return f"{versions[0].folder}/{part}"
+    choices = ",".join(f"{version.number:06d}-{version.kind}-{version.token}" for version in versions)
+    return f"{versions[0].folder.rpartition('/')[0]}/{{{choices}}}-*/{part}"
+
+
+def _sql_name(name: str, part: str) -> str:
+    return name if part == ROWS else f"{name}_{part}"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from fitloom.runtime import hadoop_path
+from fitloom.session import new_session
 from fitloom.sources.tables import CATALOG_PREFIX, load, table_source
 from fitloom.sources.warehouse import Warehouse
 
@@ -68,10 +69,6 @@ def _file_identity(spark: SparkSession, uri: str) -> str:
 
 
 def _session_with_partitions(spark: SparkSession, shuffle_partitions: int) -> SparkSession:
-    own = spark.newSession()
-    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        # Settings of the whole application cannot be made for a session, and hold for this one already.
-        if own.conf.isModifiable(key) or key.startswith("spark.sql.catalog.") or not key.startswith("spark."):
-            own.conf.set(key, value)
+    own = new_session(spark)
     own.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
     return own

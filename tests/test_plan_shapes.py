@@ -10,14 +10,7 @@ from fitloom.operators.resampling import Bags, draw_bags
 from fitloom.operators.splitting import split_exactly
 from fitloom.plans import arrays, districts, earnings, text, user_functions
 from fitloom.sources.tables import load, series
-
-
-def plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
-def shuffles(frame):
-    return re.findall(r"- Exchange (\w+)", plan(frame))
+from tests.support.plans import plan, shuffles
 
 
 @pytest.mark.parametrize(
