@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.operators.key_index import KEYS_PER_FILE, IndexedTable
 from fitloom.operators.merging import first_per_key, with_insert_status
 from fitloom.runtime import concurrently, stored_bytes
 from fitloom.sources.warehouse import Warehouse
@@ -25,22 +25,25 @@ class KeyedTable:
     naming the request that it displaces, if any. Appended batches are merged once they outweigh
     what was merged before, so all merges together write about twice what was inserted. A log of
     request numbers and keys tells what became of each request.
+
+    Starting and admitted rows have a key index, so a batch reads only the files that may hold its keys,
+    however scattered those are.
     """
 
     warehouse: Warehouse
     name: str
     key: str
     order: str
+    keys_per_file: int = KEYS_PER_FILE
 
     def start_from(self, rows: DataFrame) -> None:
         """Store a copy of `rows`, whose keys are unique, unless an earlier run has."""
         if not self.warehouse.exists(self._start):
-            self.warehouse.replace(self._start, rows.sortWithinPartitions(self.key))
+            self._indexed(self._start).replace(rows, rows.count())
 
     def insert(self, requests: DataFrame) -> None:
         """Merge requests into the table in one step. Repeating a request changes nothing."""
-        log = partial(self._add, self._log, requests.select(self.order, self.key), lambda rows: rows)
-        concurrently(self.warehouse.spark, [partial(self._admit, requests), log])
+        concurrently(self.warehouse.spark, [partial(self._admit, requests), partial(self._record, requests)])
         for table in (self._admitted, self._log):
             self.warehouse.drop_superseded(table)
 
@@ -55,35 +58,37 @@ class KeyedTable:
         return with_insert_status(requests, self._standing(self._requests(self._admitted)), self.key, self.order)
 
     def _admit(self, requests: DataFrame) -> None:
-        key, asked = self.key, requests.select(self.key).distinct()
-        in_range = F.col(key).between(*map(F.lit, requests.agg(F.min(key), F.max(key)).first()))
-
-        def requested(stored: DataFrame) -> DataFrame:
-            """Files outside the batch's range of keys are skipped, and a small batch shuffles no stored key."""
-            return stored.where(in_range).join(asked, key, "semi")
-
-        taken = requested(self.warehouse.read(self._start).select(key))
-        holders = requested(self._requests(self._admitted)).groupBy(key).agg(F.min(self.order).alias("_displaces"))
+        key, admitted, is_first = self.key, self._indexed(self._admitted), not self.warehouse.exists(self._admitted)
+        taken = self._indexed(self._start).fetch(requests).select(key)
+        rivals = self._requests(self._admitted) if is_first else admitted.fetch(requests)
+        holders = rivals.groupBy(key).agg(F.min(self.order).alias("_displaces"))
         contenders = first_per_key(requests, key, self.order).join(taken, key, "anti").join(holders, key, "left")
         winners = contenders.where(F.isnull("_displaces") | (F.col(self.order) < F.col("_displaces")))
-        self._add(self._admitted, winners, lambda rows: self._standing(rows).sortWithinPartitions(key))
+        (admitted.replace if is_first else admitted.append)(winners)
+        if self._is_due_for_merging(self._admitted):
+            admitted.replace(self._standing(self.warehouse.read(self._admitted)))
+
+    def _record(self, requests: DataFrame) -> None:
+        warehouse = self.warehouse
+        add = warehouse.append if warehouse.exists(self._log) else warehouse.replace
+        add(self._log, requests.select(self.order, self.key))
+        if self._is_due_for_merging(self._log):
+            warehouse.replace(self._log, warehouse.read(self._log))
 
     def _standing(self, admitted: DataFrame) -> DataFrame:
         """The admitted requests that no later one has displaced."""
         displaced = admitted.select(self.key, F.col("_displaces").alias(self.order)).dropna()
         return admitted.join(displaced, [self.key, self.order], "anti").select(*admitted.columns)
 
-    def _add(self, table: str, rows: DataFrame, tidy: Callable[[DataFrame], DataFrame]) -> None:
-        warehouse = self.warehouse
-        if not warehouse.exists(table):
-            warehouse.replace(table, rows)
-            return
-        warehouse.append(table, rows)
-        folders = warehouse.locations(table)
-        if len(folders) >= _MIN_FOLDERS_TO_MERGE:
-            merged, *appended = (stored_bytes(warehouse.spark, folder) for folder in folders)
-            if sum(appended) >= merged:
-                warehouse.replace(table, tidy(warehouse.read(table)))
+    def _is_due_for_merging(self, table: str) -> bool:
+        folders = self.warehouse.locations(table)
+        if len(folders) < _MIN_FOLDERS_TO_MERGE:
+            return False
+        merged, *appended = (stored_bytes(self.warehouse.spark, folder) for folder in folders)
+        return sum(appended) >= merged
+
+    def _indexed(self, table: str) -> IndexedTable:
+        return IndexedTable(self.warehouse, table, self.key, self.keys_per_file)
 
     def _requests(self, table: str) -> DataFrame:
         """A stored table of requests, which is empty until the first batch."""
