@@ -1,4 +1,4 @@
-"""Binary logistic regression by Newton's method."""
+"""Binary logistic regression by Newton's method, or from gradients alone for wide features."""
 
 from __future__ import annotations
 
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.blocks import VectorBlocks
 from fitloom.operators.formula import Formula
+from fitloom.operators.gradient_fit import LOGISTIC, NO_PENALTY, DenseCases, fit_by_gradients
 from fitloom.operators.models import store_model, with_score
 from fitloom.runtime import local_frame
 from fitloom.solvers.columnar import to_lists
+from fitloom.solvers.descent import Optimiser
 from fitloom.solvers.distributions import normal_two_sided
 from fitloom.solvers.newton import LogisticFit, Trial, likelihood_sums, maximise_likelihood
 from fitloom.solvers.penalised import Penalty
@@ -35,14 +37,25 @@ _log = logging.getLogger(__name__)
 
 
 def fit_logistic(
-    rows: DataFrame, formula: Formula, *, max_iterations: int = MAX_ITERATIONS, discrete: bool = False
+    rows: DataFrame,
+    formula: Formula,
+    *,
+    max_iterations: int = MAX_ITERATIONS,
+    discrete: bool = False,
+    optimiser: Optimiser | None = None,
 ) -> DataFrame:
     """The maximum-likelihood model as one row, or no row if there is nothing to learn from.
 
     Each iteration is one pass over the cached cases. If features are `discrete`, rows are first
     counted per combination of values; a small table of counts then needs no further pass.
+
+    Newton's method sums an information matrix, whose cost grows with the square of the width. An
+    `optimiser` takes more passes, up to its own limit, but sums only gradients. Its model therefore
+    has no standard errors and no tests.
     """
     spark, usable = rows.sparkSession, rows.where(formula.usable_binary())
+    if optimiser:
+        return local_frame(spark, _fit_by_gradients(usable, formula, optimiser), f"num_rows bigint, {STATISTICS}")
     counts = _few_counts(usable, formula) if discrete else None
     if counts is None:
         fit = fit_by_passes(usable, formula, max_iterations=max_iterations)
@@ -121,6 +134,18 @@ def model_columns(fit: LogisticFit, formula: Formula) -> dict[str, pa.Array]:
     }
 
 
+def _fit_by_gradients(usable: DataFrame, formula: Formula, optimiser: Optimiser) -> list[tuple]:
+    with DenseCases(usable, formula) as cases:
+        spread = cases.spread()
+        if not spread.num_rows:
+            return []
+        fit = fit_by_gradients(cases, spread, LOGISTIC, NO_PENALTY, optimiser, formula.intercept)
+    coef = np.r_[fit.intercept, fit.slopes][-len(formula.terms) :]
+    with np.errstate(over="ignore"):
+        estimates = coef.tolist(), None, None, None, np.exp(coef).tolist()
+    return [(spread.num_rows, formula.terms, *estimates, -fit.loss * spread.num_rows, fit.num_rounds, fit.converged)]
+
+
 def _case_vector(formula: Formula, group: str = "0", weight: str = "1") -> Column:
     """A row in the form that `likelihood_sums` takes."""
     return F.expr(formula.vector_sql(before=[group, weight, formula.label]))

@@ -11,6 +11,7 @@ from fitloom.operators.formula import Formula
 from fitloom.operators.models import store_model, term_report
 from fitloom.operators.validation import assign_folds, choose_penalty
 from fitloom.runtime import Scratch
+from fitloom.solvers.descent import Optimiser
 from fitloom.solvers.penalised import Penalty
 from fitloom.sources.schemas import FEATURE_WIDTH
 from fitloom.sources.tables import load
@@ -37,6 +38,16 @@ def array_logistic(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored.select("coef", "std_err", "log_likelihood", "num_rows", "num_iterations")
 
 
+def array_logistic_by_gradients(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, optimiser: str = "lbfgs", max_rounds: int = 500
+) -> DataFrame:
+    """Fit the same model from gradients alone, as arrays too wide for an information matrix need."""
+    cases, warehouse = load(spark, data_dir, "feature_rows"), Warehouse(spark, output_dir)
+    search = Optimiser(optimiser, max_rounds)
+    stored = logistic.train_logistic(cases, warehouse, "features_logregr", BINARY, optimiser=search)
+    return stored.select("coef", "log_likelihood", "num_rows", "num_iterations", "converged")
+
+
 def elastic_net_path(spark: SparkSession, data_dir: str, lambdas: Sequence[float] = (3.0, 1.0, 0.1)) -> DataFrame:
     """Trace which features the elastic net selects as its penalty falls."""
     cases = load(spark, data_dir, "feature_rows")
