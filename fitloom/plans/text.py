@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.context_tagger import Tagger, tag_in_context, train_tagger, with_neighbours
 from fitloom.operators.evaluation import accuracy
+from fitloom.operators.sequence_tagger import tag_sentences, train_sequence_tagger
 from fitloom.operators.splitting import IS_TRAINING, split_by_key
 from fitloom.operators.tagging import commonest_words, confirm_unseen_words, tag_from_lexicon, tokenize
 from fitloom.runtime import Scratch
@@ -59,6 +60,20 @@ def stored_tagger_job(spark: SparkSession, data_dir: str, output_dir: str | None
     return tagged
 
 
+def sequence_tagger_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
+    """Learn which tags follow which on about 80% of the sentences, tag each sentence as a whole, and store accuracy."""
+    tokens, warehouse = load(spark, data_dir, "tagged_words"), Warehouse(spark, output_dir)
+    training = split_by_key(tokens, "sentence_id", seed).where(IS_TRAINING)
+    tagger = train_sequence_tagger(training).store(warehouse, "sequence_tagger")
+    sentences = split_by_key(tag_sentences(tokens, tagger), "sentence_id", seed).drop("random")
+    tagged = warehouse.replace("sequence_tagger_results", sentences)
+
+    totals = tagged.groupBy("train_test").agg(*[F.sum(name).alias(name) for name in ("num_labelled", "num_errors")])
+    share_right = F.expr("1 - try_divide(num_errors, num_labelled)")
+    warehouse.replace("sequence_tagger_accuracy", totals.withColumn("accuracy", share_right))
+    return tagged.select("sentence_id", "train_test", "tags", "log_probability", "num_errors")
+
+
 def tag_passages(passages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Tokenize `words` and give each token its `pos` under the tagger that an earlier job stored."""
     tokens = tokenize(passages, "id", "words", neighbours=True)
