@@ -1,26 +1,40 @@
-"""Clustering whose centres are any aggregate of their points, such as the median.
+"""Clustering whose centres are exact medians, other quantiles, or any aggregate of their points.
 
-Unlike a mean, such a centre does not follow from sums, so each iteration is a grouped aggregation
-over all points. Tasks aggregate their own points first, and one row per cluster reaches the caller.
+Unlike a mean, such a centre does not follow from sums. Quantiles are found by distributed selection,
+and other aggregates by a grouped aggregation. Either way no cluster is gathered in one task, and one
+row per cluster reaches the caller.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.blocks import VectorBlocks
-from fitloom.operators.kmeans import CLUSTERS, KMeans, TooFewPoints
+from fitloom.operators.kmeans import CLUSTERS, KMeans, Run, TooFewPoints
+from fitloom.operators.order_statistics import group_quantiles
 from fitloom.runtime import local_frame
 from fitloom.solvers.geometry import Distance, Geometry, manhattan, plain_mean
 
 
-def lower_median(values: Column) -> Column:
-    """One of the values: the lower middle one, to within a rank error of one in 10,000."""
+class ExactQuantile(NamedTuple):
+    """The value at place `ceil(share * size)` among a cluster's values in ascending order."""
+
+    share: float
+
+
+CentreRule = ExactQuantile | Callable[[Column], Column]
+
+LOWER_MEDIAN = ExactQuantile(0.5)
+
+
+def approximate_median(values: Column) -> Column:
+    """`LOWER_MEDIAN` to within a rank error of one in 10,000, in one pass and not three or four."""
     return F.approx_percentile(values, F.lit(0.5), F.lit(10_000))
 
 
@@ -33,52 +47,39 @@ class AggregateClustering:
     """
 
     distance: Distance = manhattan
-    centre: Callable[[Column], Column] = lower_median
+    centre: CentreRule = LOWER_MEDIAN
     max_iterations: int = 20
     min_moved: float = 0.001
     seed: int = 0
 
     def fit(self, points: VectorBlocks, k: int) -> DataFrame:
         """One row per cluster, as `KMeans.fit` gives them. No cluster is empty."""
-        seeding = KMeans(Geometry(self.distance, plain_mean), seed=self.seed)
+        passes = KMeans(Geometry(self.distance, plain_mean), seed=self.seed)
         centres, previous, num_iterations = [], None, 0
         while True:
-            centres = seeding.add_seeds(points, k, centres)
+            centres = passes.add_seeds(points, k, centres)
             if len(centres) < k:
                 raise TooFewPoints(f"{k} clusters need {k} distinct points, but there are {len(centres)}")
-            clusters = self._assign(points, seeding.geometry, centres, previous)
-            if len(clusters) < k:
-                centres, previous = centres[[cluster.place for cluster in clusters]], None
+            [(sizes, distances, arrivals, _)] = passes.tally(points, [Run(centres, previous)])
+            if not sizes.all():
+                centres, previous = centres[sizes > 0], None
                 continue
 
             num_iterations += 1
-            moved, total = (sum(cluster[count] for cluster in clusters) for count in ("moved", "size"))
-            if moved < self.min_moved * total or num_iterations >= self.max_iterations:
-                ordered = sorted((centres[row.place].tolist(), row["size"], row.total_distance) for row in clusters)
+            if arrivals.sum() < self.min_moved * sizes.sum() or num_iterations >= self.max_iterations:
+                ordered = sorted(zip(centres.tolist(), sizes, distances))
                 described = [(at, *cluster, num_iterations) for at, cluster in enumerate(ordered)]
                 return local_frame(points.spark, described, CLUSTERS)
-            centres, previous = np.array([cluster.centre for cluster in clusters]), centres
+            centres, previous = self._recentre(points, passes.geometry, centres, sizes), centres
 
-    def _assign(
-        self, points: VectorBlocks, geometry: Geometry, centres: np.ndarray, previous: np.ndarray | None
-    ) -> list[Row]:
-        """Per centre that has points: its `place`, their count and distances, the newcomers, and their aggregate."""
-        coordinates = [f"x{at}" for at in range(points.width)]
+    def _recentre(self, points: VectorBlocks, geometry: Geometry, centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        def assign(block: np.ndarray) -> np.ndarray:
+            return geometry.nearest(block, centres)[0]
 
-        def label(block: np.ndarray) -> list[np.ndarray]:
-            place, distance = geometry.nearest(block, centres)
-            former = -1 if previous is None else geometry.nearest(block, previous)[0]
-            return [place, distance, place != former, *block.T]
-
-        schema = ", ".join(["place bigint, distance double, moved boolean", *(f"{x} double" for x in coordinates)])
-        clusters = (
-            points.to_rows(label, schema)
-            .groupBy("place")
-            .agg(
-                F.count("*").alias("size"),
-                F.sum("distance").alias("total_distance"),
-                F.count_if("moved").alias("moved"),
-                F.array(*(self.centre(F.col(x)) for x in coordinates)).alias("centre"),
-            )
-        )
-        return sorted(clusters.collect())
+        if isinstance(self.centre, ExactQuantile):
+            return group_quantiles(points, assign, sizes, [self.centre.share])[0]
+        coordinates = [f"x{at}" for at in range(points.width)]
+        schema = ", ".join(["place bigint", *(f"{x} double" for x in coordinates)])
+        clusters = points.to_rows(lambda block: [assign(block), *block.T], schema).groupBy("place")
+        moved = clusters.agg(F.array(*(self.centre(F.col(x)) for x in coordinates)))
+        return np.array([centre for _, centre in sorted(moved.collect())])

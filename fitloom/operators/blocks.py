@@ -57,7 +57,7 @@ class VectorBlocks:
     def total(self, summand: Callable[[np.ndarray], np.ndarray], *shape: int) -> np.ndarray:
         """The sum of `summand(matrix)`, an array of the given shape, over all blocks."""
         size = int(np.prod(shape))
-        partial = self._per_task(lambda blocks: sum(map(summand, blocks), np.zeros(shape)).ravel())
+        partial = self._results(lambda blocks: sum(map(summand, blocks), np.zeros(shape)).ravel())
         if self._collectable(size):
             return _collect(partial, *shape).sum(axis=0)
         cells = partial.select(F.posexplode("result")).where("NOT col <=> 0").groupBy("pos").sum("col")
@@ -84,7 +84,7 @@ class VectorBlocks:
                     leader = np.r_[time, weights[at], block[at]]
             return np.r_[leader, total]
 
-        results = self._per_task(race)
+        results = self._results(race)
         if self._collectable(width):
             leaders = _collect(results, width + 3).tolist()
             winner, total = min(leaders, default=None), sum(leader[-1] for leader in leaders)
@@ -94,24 +94,22 @@ class VectorBlocks:
 
     def to_rows(self, columns_of: Callable[[np.ndarray], list[np.ndarray]], schema: str) -> DataFrame:
         """A table with the columns that `columns_of(matrix)` gives for each block."""
-        width, names = self.width, StructType.fromDDL(schema).names
+        names = StructType.fromDDL(schema).names
+        return self.per_task(lambda blocks: (pa.record_batch(columns_of(block), names) for block in blocks), schema)
 
-        def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch(columns_of(block), names) for block in _matrices(batches, width))
-
-        return self._blocks.mapInArrow(expand, schema)
+    def per_task(self, rows_of: Callable[[Iterable[np.ndarray]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """A table of the batches that `rows_of` gives for all the matrices of each task."""
+        width = self.width
+        return self._blocks.mapInArrow(lambda batches: rows_of(_matrices(batches, width)), schema)
 
     def _collectable(self, numbers_per_task: int) -> bool:
         return numbers_per_task * self._num_tasks <= _MAX_COLLECTED_NUMBERS
 
-    def _per_task(self, reduce: Callable[[Iterable[np.ndarray]], np.ndarray]) -> DataFrame:
-        width = self.width
-
-        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            result = reduce(_matrices(batches, width))
-            yield pa.record_batch({"result": pa.array([result], pa.list_(pa.float64()))})
+    def _results(self, reduce: Callable[[Iterable[np.ndarray]], np.ndarray]) -> DataFrame:
+        def run(blocks: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"result": pa.array([reduce(blocks)], pa.list_(pa.float64()))})
 
-        return self._blocks.mapInArrow(run, "result array<double>")
+        return self.per_task(run, "result array<double>")
 
 
 def _matrices(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.operators.aggregate_clustering import AggregateClustering, lower_median
+from fitloom.operators.aggregate_clustering import LOWER_MEDIAN, AggregateClustering, CentreRule
+from fitloom.operators.codebook import ParallelSeeding
 from fitloom.operators.kmeans import METHOD, KMeans, nearest_cluster, usable_points
 from fitloom.operators.kmeans_journal import run_to_end
 from fitloom.operators.models import training_summary
+from fitloom.operators.order_statistics import profile_clusters
 from fitloom.operators.scaling import Scaling, directions
-from fitloom.solvers.geometry import SPHERICAL, Distance, Geometry, manhattan
+from fitloom.solvers.geometry import MANY_CENTRES, SPHERICAL, Distance, Geometry, manhattan
 from fitloom.sources.schemas import EMBEDDING_WIDTH, POINT_WIDTH
 from fitloom.sources.tables import load
 from fitloom.sources.warehouse import Warehouse
@@ -98,11 +98,50 @@ def median_clustering_job(
     data_dir: str,
     output_dir: str | None = None,
     distance: Distance = manhattan,
-    centre: Callable[[Column], Column] = lower_median,
+    centre: CentreRule = LOWER_MEDIAN,
     k: int = 2,
     seed: int = 0,
 ) -> DataFrame:
-    """Cluster the samples around the caller's aggregate, here medians, which faulty measurements cannot drag."""
+    """Cluster the samples around the caller's aggregate, here exact medians, which faulty values cannot drag."""
     with usable_points(load(spark, data_dir, "point_samples"), "points", POINT_WIDTH) as points:
         clusters = AggregateClustering(distance, centre, seed=seed).fit(points, k)
     return Warehouse(spark, output_dir).replace("km_median_results", clusters)
+
+
+def cluster_profile_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 2, seed: int = 0
+) -> DataFrame:
+    """Cluster the samples, and describe each stored cluster by the exact quartiles of every measurement."""
+    warehouse = Warehouse(spark, output_dir)
+    with usable_points(load(spark, data_dir, "point_samples"), "points", POINT_WIDTH) as points:
+        clusters = sorted(warehouse.replace("km_profiled", KMeans(seed=seed).fit(points, k)).take(k))
+        profile = profile_clusters(points, [cluster.centroid for cluster in clusters])
+    return warehouse.replace("km_profile", profile.withColumn("num_iterations", F.lit(clusters[0].num_iterations)))
+
+
+def vector_codebook_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 256, seed: int = 0
+) -> DataFrame:
+    """Condense the samples into `k` representative vectors in a fixed number of passes, and store each one's code."""
+    samples = load(spark, data_dir, "point_samples")
+    return store_codebook(samples, "pid", "points", POINT_WIDTH, Warehouse(spark, output_dir), "sample", k, seed)
+
+
+def embedding_codebook_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 256, seed: int = 0
+) -> DataFrame:
+    """Do the same for the embeddings, whose codes then say which of them lie close together."""
+    vectors, warehouse = load(spark, data_dir, "embeddings"), Warehouse(spark, output_dir)
+    return store_codebook(vectors, "vec_id", "embedding", EMBEDDING_WIDTH, warehouse, "embedding", k, seed)
+
+
+def store_codebook(
+    rows: DataFrame, key: str, vector: str, width: int, warehouse: Warehouse, name: str, k: int, seed: int
+) -> DataFrame:
+    """Replace `<name>_codebook` and give it as stored. `<name>_codes` gets every row's code, null if it has none."""
+    with usable_points(rows, vector, width) as points:
+        codebook = warehouse.replace(f"{name}_codebook", ParallelSeeding(seed=seed).codebook(points, k))
+    centres = [row.centre for row in sorted(codebook.take(k))]
+    code = nearest_cluster(vector, centres, MANY_CENTRES) if centres else F.lit(None).cast("int")
+    warehouse.replace(f"{name}_codes", rows.select(key, code.alias("code")))
+    return codebook

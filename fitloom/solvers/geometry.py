@@ -13,6 +13,7 @@ Distance = Callable[[np.ndarray, np.ndarray], np.ndarray]
 _SAME_DIRECTION = 1e-14
 # Lengths are compared with this much room for rounding, and only while their squares are ordinary doubles.
 _ROUNDING, _SHORTEST, _LONGEST = 1e-9, 1e-150, 1e150
+_MAX_SCORES = 2**18
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,32 @@ class Geometry:
         return moved
 
 
+class ManyCentres(Geometry):
+    """Euclidean geometry that finds the nearest of hundreds of centres by a matrix product.
+
+    The product only ranks the centres, up to a known rounding error. Those that it cannot tell from the
+    best are measured directly, so results are those of measuring them all.
+    """
+
+    def nearest(self, points: np.ndarray, centres: Sequence) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's nearest centre, ties to the lower, and its distance from it."""
+        centres = np.asarray(centres)
+        middle, step = np.median(centres, axis=0), max(1, _MAX_SCORES // len(centres))
+        factors, lengths = -2 * (centres - middle).T, squared_euclidean(centres, middle)
+        cluster, shortest = np.zeros(len(points), np.intp), np.zeros(len(points))
+        for part in (slice(start, start + step) for start in range(0, len(points), step)):
+            own = np.ascontiguousarray(points[part])
+            with np.errstate(over="ignore", invalid="ignore"):
+                scores = (own - middle) @ factors + lengths
+                lowest, own_lengths = scores.min(axis=1), squared_euclidean(own, middle)
+                error = 16 * (len(middle) + 4) * np.finfo(float).eps * (4 * own_lengths + np.abs(lowest))
+                rows, rivals = np.nonzero(~(scores > (lowest + error)[:, None]))
+            distances = squared_euclidean(own[rows], centres[rivals])
+            best = np.lexsort([distances, rows])[np.searchsorted(rows, np.arange(len(own)))]
+            cluster[part], shortest[part] = rivals[best], distances[best]
+        return cluster, shortest
+
+
 def squared_euclidean(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
     """The summed squared differences, exactly 0 for a point on the centre."""
     gaps = points - centre
@@ -101,4 +128,5 @@ def unit_mean(mean: np.ndarray) -> np.ndarray:
 
 
 EUCLIDEAN = Geometry(squared_euclidean, plain_mean, squared_metric=True)
+MANY_CENTRES = ManyCentres(squared_euclidean, plain_mean)
 SPHERICAL = Geometry(cosine_distance, unit_mean)
