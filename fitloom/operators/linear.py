@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.formula import Formula
@@ -39,9 +39,16 @@ def fit_linear(rows: DataFrame, formula: Formula, by: Sequence[str] = (), exact_
     summed = moments(rows, formula, by)
     if by:
         return solve_moments(summed, formula, exact_fit_share).drop(*SUM_COLUMNS)
-    solved = [_with_statistics(batch, formula, exact_fit_share) for batch in filter(len, summed.toArrow().to_batches())]
+    return model_of_moments(rows.sparkSession, summed.toArrow(), formula, exact_fit_share)
+
+
+def model_of_moments(
+    spark: SparkSession, summed: pa.Table, formula: Formula, exact_fit_share: float = 0.0
+) -> DataFrame:
+    """The model for ungrouped moments that have been collected already."""
+    solved = [_with_statistics(batch, formula, exact_fit_share) for batch in filter(len, summed.to_batches())]
     models = [model.values() for batch in solved for model in batch.drop_columns(SUM_COLUMNS).to_pylist()]
-    return local_frame(rows.sparkSession, models, f"num_rows bigint, {_STATISTICS}")
+    return local_frame(spark, models, f"num_rows bigint, {_STATISTICS}")
 
 
 def train_linear(

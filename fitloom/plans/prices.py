@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom.operators import bagging, elastic_net, linear
 from fitloom.operators.evaluation import error_summary
 from fitloom.operators.formula import Formula
-from fitloom.operators.models import store_model, term_report
+from fitloom.operators.influence import diagnose_linear
+from fitloom.operators.models import store_model, term_report, with_score
 from fitloom.operators.numbering import number_any
 from fitloom.operators.resampling import Bags
 from fitloom.operators.splitting import IS_TRAINING, split_by_key
@@ -120,6 +121,17 @@ def price_new_houses(spark: SparkSession, data_dir: str, output_dir: str | None
     return scored.select("line_id", "id", "price", "predict", "residual")
 
 
+def influential_sales_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the sales that sway the price model most, set them aside for review, and refit without them."""
+    houses, warehouse = load(spark, data_dir, "houses"), Warehouse(spark, output_dir)
+    model, sales = diagnose_linear(houses.select("id", *PRICE.features, PRICE.label), PRICE)
+    store_model(warehouse, PRICE_MODEL, model, houses, linear.METHOD, PRICE)
+    warehouse.replace("influential_sales_quarantine", sales.where("influential"))
+    refitted = linear.fit_linear(sales.where("NOT influential"), PRICE)
+    stored = store_model(warehouse, f"{PRICE_MODEL}_refit", refitted, houses, linear.METHOD, PRICE)
+    return with_score(sales, stored, PRICE, "refit_predict")
+
+
 def bagged_price_prediction(
     spark: SparkSession,
     data_dir: str,

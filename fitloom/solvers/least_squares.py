@@ -73,6 +73,21 @@ def regress_last_column(products: Extended) -> Solution:
     return Solution(coef.high[:, :, 0], np.maximum(_diagonal(inverse), 0), residual_squares, independent.sum(axis=1))
 
 
+def orthonormal_combinations(products: Extended) -> list[np.ndarray]:
+    """Weights that combine the terms into orthonormal columns of the same span, from one Gram matrix.
+
+    Each column is what the terms before it leave of one term. The last line and column, the label's, are left out.
+    """
+    products, size, combinations = products[None], len(products) - 1, []
+    for at in range(size):
+        with np.errstate(all="ignore"):
+            swept, independent = _sweep(products, at)
+        if _stands_apart(swept, independent, products, at)[0]:
+            weights = np.eye(size)[at] - np.where(independent[0, :-1], swept.high[0, :-1, at], 0.0)
+            combinations.append(weights / np.sqrt(swept.high[0, at, at]))
+    return combinations
+
+
 def _sweep(matrix: Extended, count: int) -> tuple[Extended, np.ndarray]:
     """Sweep those of the first `count` columns that the ones before them do not determine (Goodnight, 1979).
 
