@@ -1,4 +1,4 @@
-"""The command line: list and run the jobs, train a model on any table, or query the stored tables."""
+"""The command line: list and run the jobs, train a model on any table, or list and query stored tables."""
 
 from __future__ import annotations
 
@@ -19,7 +19,9 @@ from fitloom.operators import elastic_net, linear, logistic
 from fitloom.operators.formula import Formula
 from fitloom.operators.logistic_groups import GroupedLogistic
 from fitloom.operators.models import store_model
+from fitloom.operators.profiling import profile_tables
 from fitloom.session import build_session
+from fitloom.solvers.descent import METHODS, Optimiser
 from fitloom.solvers.penalised import Penalty
 from fitloom.sources.tables import read_table
 from fitloom.sources.warehouse import Warehouse
@@ -45,7 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
         return
 
-    action = {"run": _job_action, "train": _train_action, "sql": _sql_action}[arguments.command](parser, arguments)
+    actions = {"run": _job_action, "train": _train_action, "sql": _sql_action, "tables": _tables_action}
+    action = actions[arguments.command](parser, arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("fitloom").setLevel(logging.INFO)
     result = action(build_session(arguments.master))
@@ -76,12 +79,17 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--no-intercept", action="store_true", help="fit through the origin")
     train.add_argument("--lambda-value", type=float, default=0.1, help="strength of the elastic net")
     train.add_argument("--alpha", type=float, default=0.5, help="its share of L1 penalty")
+    train.add_argument("--optimiser", choices=METHODS, help="fit a logistic model from gradients, without its tests")
 
     sql = commands.add_parser("sql", help="query stored tables by name, with the library's SQL functions")
     sql.add_argument("output_dir", help="folder of the output tables")
     sql.add_argument("query")
 
-    for command in (run, train, sql):
+    tables = commands.add_parser("tables", help="list the columns of stored tables, with counts and extremes")
+    tables.add_argument("output_dir", help="folder of the output tables")
+    tables.add_argument("schemas", nargs="*", help="list only these schemas")
+
+    for command in (run, train, sql, tables):
         command.add_argument("--master", help="Spark master, if spark-submit does not set it")
         command.add_argument("--save", help="write the result to this new Parquet folder, not the screen")
     return parser
@@ -102,10 +110,12 @@ def _job_action(parser: argparse.ArgumentParser, arguments: argparse.Namespace)
 
 
 def _train_action(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> Callable:
-    method, by = arguments.method, arguments.by
+    method, by, optimiser = arguments.method, arguments.by, arguments.optimiser and Optimiser(arguments.optimiser)
     formula = Formula(arguments.label, arguments.features, intercept=not arguments.no_intercept)
     if arguments.no_intercept and method == elastic_net.METHOD:
         parser.error("the elastic net always has an intercept")
+    if arguments.optimiser and (by or method != logistic.METHOD):
+        parser.error("only an ungrouped logistic model takes an optimiser")
 
     def train(spark: SparkSession) -> DataFrame:
         source = read_table(spark, arguments.source)
@@ -117,7 +127,7 @@ def _train_action(parser: argparse.ArgumentParser, arguments: argparse.Namespace
         elif by:
             model = GroupedLogistic(formula, by).fit(source)
         else:
-            model = logistic.fit_logistic(source, formula)
+            model = logistic.fit_logistic(source, formula, optimiser=optimiser)
         warehouse = Warehouse(spark, arguments.output_dir)
         return store_model(warehouse, arguments.name, model, source, method, formula, by)
 
@@ -133,6 +143,10 @@ def _sql_action(_: argparse.ArgumentParser, arguments: argparse.Namespace) -> Ca
     return query
 
 
+def _tables_action(_: argparse.ArgumentParser, arguments: argparse.Namespace) -> Callable:
+    return lambda spark: profile_tables(Warehouse(spark, arguments.output_dir), arguments.schemas)
+
+
 def _option_value(text: str) -> Any:
     try:
         return json.loads(text)

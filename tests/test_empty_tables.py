@@ -13,6 +13,7 @@ NEED_ROWS = {
     "kmeans_assign_samples",
     "kmeans_custom_distance",
     "median_clustering_job",
+    "cluster_profile_job",
     "elastic_net_cross_validation",
 }
 # For reports that always have rows: how many, and what each ends with.
@@ -25,6 +26,7 @@ FIXED_REPORTS = {
     "logistic_threshold_sweep": (19, (0, 0, 0, 0, None)),
     "logistic_ranking_quality": (1, (0, None, None, None)),
     "training_summaries": (4, (0, 0)),
+    "shared_catalog_job": (14, (0, 0, None, None)),
     "sql_named_tables_job": (2, (None, 0, 0, None)),
 }
 
