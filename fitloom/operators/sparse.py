@@ -55,8 +55,12 @@ class SparseFormula:
             listed, (name, value) = F.map_entries(listed), ("key", "value")
         else:
             name, value = kind.elementType.names
-        entries = F.transform(listed, lambda e: F.struct(e[name].alias("feature"), (e[value] * 1.0).alias("value")))
-        return F.when(F.forall(listed, lambda e: F.abs(e[value].cast("double")) < float("inf")), entries)
+
+        def named(entry: Column) -> Column:
+            return F.struct(entry[name].alias("feature"), entry[value].cast("double").alias("value"))
+
+        is_finite = F.forall(listed, lambda entry: F.abs(entry[value].cast("double")) < float("inf"))
+        return F.when(is_finite, F.transform(listed, named))
 
     def cases(self, rows: DataFrame, binary: bool = False) -> DataFrame:
         """`label` and `entries` of the usable rows. A `binary` label has to be 0 or 1, or a boolean."""

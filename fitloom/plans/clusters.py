@@ -130,7 +130,7 @@ def vector_codebook_job(
 def embedding_codebook_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 256, seed: int = 0
 ) -> DataFrame:
-    """Do the same for the embeddings, whose codes then say which of them lie close together."""
+    """Condense the embeddings into `k` representative vectors, whose codes say which of them lie close together."""
     vectors, warehouse = load(spark, data_dir, "embeddings"), Warehouse(spark, output_dir)
     return store_codebook(vectors, "vec_id", "embedding", EMBEDDING_WIDTH, warehouse, "embedding", k, seed)
 

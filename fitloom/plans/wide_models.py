@@ -41,7 +41,7 @@ def array_logistic(spark: SparkSession, data_dir: str, output_dir: str | None =
 def array_logistic_by_gradients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, optimiser: str = "lbfgs", max_rounds: int = 500
 ) -> DataFrame:
-    """Fit the same model from gradients alone, as arrays too wide for an information matrix need."""
+    """Fit logistic regression on the feature array from gradients alone, without an information matrix."""
     cases, warehouse = load(spark, data_dir, "feature_rows"), Warehouse(spark, output_dir)
     search = Optimiser(optimiser, max_rounds)
     stored = logistic.train_logistic(cases, warehouse, "features_logregr", BINARY, optimiser=search)
