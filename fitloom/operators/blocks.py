@@ -44,7 +44,7 @@ class VectorBlocks:
 
         self.spark = rows.sparkSession
         self.width = width
-        self._blocks = rows.select(vector.cast("array<double>")).mapInArrow(to_blocks, "block binary")
+        self._blocks = rows.select(vector.cast("array<double>").alias("vector")).mapInArrow(to_blocks, "block binary")
         self._num_tasks = 0
 
     def __enter__(self) -> VectorBlocks:

@@ -43,7 +43,7 @@ class Design:
 def assert_elastic_net_minimum(design, labels, coef, intercept, penalty):
     residuals, deviations = labels - intercept - design.times(coef), design.deviations()
     pull = design.mean_products(residuals - residuals.mean()) / deviations - penalty.l2 * coef * deviations
-    assert abs(residuals.mean()) < 1e-7 and 0 < np.count_nonzero(coef) < len(coef)
+    assert abs(residuals.mean()) < 1e-7
     assert np.where(coef == 0, np.abs(pull) - penalty.l1, np.abs(pull - penalty.l1 * np.sign(coef))).max() < 1e-7
 
 
@@ -72,6 +72,7 @@ def test_over_a_hundred_thousand_phrases_meet_the_conditions_for_the_minimum(spa
     coef = dict(sparse_models.phrase_elastic_net_job(spark, passages.dir, warehouse.root).drop("num_cases").collect())
     assert warehouse.read("sentence_length_en").count() - 1 == len(design.names) > 100_000
     slopes = np.array([coef.get(name, 0.0) for name in design.names])
+    assert 0 < np.count_nonzero(slopes) == len(coef) - 1 < 1_000
     assert_elastic_net_minimum(design, np.array(labels), slopes, coef[None], Penalty(0.5))
 
 
