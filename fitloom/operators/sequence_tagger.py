@@ -77,12 +77,15 @@ def train_sequence_tagger(tokens: DataFrame) -> SequenceTagger:
     return SequenceTagger(symbols, counts.where("NOT of_word").selectExpr("clue AS previous", "pos", "num_tokens"))
 
 
-def tag_sentences(tokens: DataFrame, tagger: SequenceTagger) -> DataFrame:
+def tag_sentences(tokens: DataFrame, tagger: SequenceTagger, ending_weight: float = 0.0) -> DataFrame:
     """One row per `sentence_id`: its most probable `tags`, one per token, and their natural `log_probability`.
 
     Labels play no part in tagging. `num_errors` counts the tokens whose label differs from their tag,
     out of `num_labelled`. All four are null if the tagger knows no tag. Tokens are shuffled once, and
     a sentence of any length is tagged whole.
+
+    With an `ending_weight`, a known word counts as seen that many more times, with the tags of its ending.
+    Context can then give a rare word a tag that it never had in training.
     """
     spark, tokens = tokens.sparkSession, _by_sentence(tokens)
     schema = StructType([tokens.schema["sentence_id"], *StructType.fromDDL(TAGGED)])
@@ -100,7 +103,8 @@ def tag_sentences(tokens: DataFrame, tagger: SequenceTagger) -> DataFrame:
         names, unseen_symbol, *pairs = model.value
         chain = Chain(len(names), *pairs)
         for batch, offsets in _whole_sentences(batches):
-            evidence = SparseRows.from_lists(batch["tag_numbers"], batch["evidence"])
+            seen = SparseRows.from_lists(batch["tag_numbers"], batch["counts"]).without_repeats()
+            evidence = seen._replace(values=np.log1p(seen.values / _SMOOTHING))
             states, log_probabilities = chain.best_paths(offsets, unseen_symbol, evidence)
             chosen = names.take(states)
             flags = pc.not_equal(chosen, batch["pos"]).fill_null(False), batch["pos"].is_valid()
@@ -109,7 +113,7 @@ def tag_sentences(tokens: DataFrame, tagger: SequenceTagger) -> DataFrame:
             yield pa.record_batch([sentences, sequences, log_probabilities, *counts], schema.names)
 
     # Unless the symbols were too many to broadcast, the tokens still lie by sentence and Spark skips this shuffle.
-    in_order = _with_evidence(tokens, tagger, names).repartition("sentence_id")
+    in_order = _with_counts(tokens, tagger, names, ending_weight).repartition("sentence_id")
     return in_order.sortWithinPartitions("sentence_id", "word_no").mapInArrow(tag_batches, schema)
 
 
@@ -118,24 +122,25 @@ def _by_sentence(tokens: DataFrame) -> DataFrame:
     return tokens.select("sentence_id", "word_no", "word", label).repartition("sentence_id").distinct()
 
 
-def _with_evidence(tokens: DataFrame, tagger: SequenceTagger, names: pa.Array) -> DataFrame:
-    """Swap `word` for the tags that gave its symbol, each with the log of how much likelier than unseen that is."""
+def _with_counts(tokens: DataFrame, tagger: SequenceTagger, names: pa.Array, ending_weight: float) -> DataFrame:
+    """Swap `word` for the numbers of the tags that gave its symbol, and how often each did."""
     numbers = local_frame(tokens.sparkSession, enumerate(names.to_pylist()), "tag int, pos string")
     per_symbol = stage(
         lookup(tagger.symbols, numbers, ["pos"])
         .groupBy("is_word", "symbol")
-        .agg(F.expr(f"collect_list(struct(tag, log1p(num_tokens / {_SMOOTHING}D) AS evidence)) AS seen"))
-        .select("is_word", "symbol", "seen.tag", "seen.evidence")
+        .agg(F.expr("collect_list(struct(tag, double(num_tokens) AS count)) AS seen"), F.sum("num_tokens").alias("n"))
+        .select("is_word", "symbol", "seen.tag", "seen.count", "n")
     )
-    words = per_symbol.where("is_word").drop("is_word").toDF("word", "word_tags", "word_evidence")
-    endings = per_symbol.where("NOT is_word").drop("is_word").toDF("ending", "ending_tags", "ending_evidence")
-    ending = F.expr(f"if(word_tags IS NULL, right(word, {_ENDING_LENGTH}), NULL)")
+    words = per_symbol.where("is_word").drop("is_word", "n").toDF("word", "word_tags", "word_counts")
+    endings = per_symbol.where("NOT is_word").drop("is_word").toDF("ending", "ending_tags", "ending_counts", "n")
+    ending = F.expr(f"if(word_tags IS NULL OR {ending_weight > 0}, right(word, {_ENDING_LENGTH}), NULL)")
+    borrowed = f"if(word_tags IS NULL, ending_counts, transform(ending_counts, count -> {ending_weight}D * count / n))"
     return lookup(lookup(tokens, words, ["word"]).withColumn("ending", ending), endings, ["ending"]).selectExpr(
         "sentence_id",
         "word_no",
         "pos",
-        "coalesce(word_tags, ending_tags) AS tag_numbers",
-        "coalesce(word_evidence, ending_evidence) AS evidence",
+        "concat(coalesce(word_tags, array()), coalesce(ending_tags, array())) AS tag_numbers",
+        f"concat(coalesce(word_counts, array()), coalesce({borrowed}, array())) AS counts",
     )
 
 

@@ -60,12 +60,14 @@ def stored_tagger_job(spark: SparkSession, data_dir: str, output_dir: str | None
     return tagged
 
 
-def sequence_tagger_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
+def sequence_tagger_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0, ending_weight: float = 0.0
+) -> DataFrame:
     """Learn which tags follow which on about 80% of the sentences, tag each sentence as a whole, and store accuracy."""
     tokens, warehouse = load(spark, data_dir, "tagged_words"), Warehouse(spark, output_dir)
     training = split_by_key(tokens, "sentence_id", seed).where(IS_TRAINING)
     tagger = train_sequence_tagger(training).store(warehouse, "sequence_tagger")
-    sentences = split_by_key(tag_sentences(tokens, tagger), "sentence_id", seed).drop("random")
+    sentences = split_by_key(tag_sentences(tokens, tagger, ending_weight), "sentence_id", seed).drop("random")
     tagged = warehouse.replace("sequence_tagger_results", sentences)
 
     totals = tagged.groupBy("train_test").agg(*[F.sum(name).alias(name) for name in ("num_labelled", "num_errors")])

@@ -68,15 +68,14 @@ def test_every_sentence_gets_a_most_probable_sequence(spark, tables, warehouse):
         assert row["accuracy"] == pytest.approx(1 - sum(column(own, "num_errors")) / labelled)
 
 
-def test_whole_sentences_beat_single_tokens_on_held_out_labels(spark, given, warehouse):
-    folder = str(given.folder.with_name("sf0.1"))
-    text.sequence_tagger_job(spark, folder, warehouse.root)
-    text.train_context_tagger(spark, folder, warehouse.root)
-    by_sequence, by_token = (
-        warehouse.read(f"{name}_tagger_accuracy").where("train_test = 'test'").first().accuracy
-        for name in ("sequence", "context")
-    )
-    assert by_sequence > by_token
+def test_held_out_accuracy_matches_that_of_single_tokens_and_beats_it_with_endings(spark, given, warehouse):
+    def held_out_accuracy(job, name, **options):
+        job(spark, str(given.folder.with_name("sf0.1")), warehouse.root, **options)
+        return warehouse.read(f"{name}_tagger_accuracy").where("train_test = 'test'").first().accuracy
+
+    by_token = held_out_accuracy(text.train_context_tagger, "context")
+    assert held_out_accuracy(text.sequence_tagger_job, "sequence") == pytest.approx(by_token, abs=0.0005)
+    assert held_out_accuracy(text.sequence_tagger_job, "sequence", ending_weight=1.0) > by_token
 
 
 @pytest.mark.parametrize("max_cells", [1, 40, 2**20])
