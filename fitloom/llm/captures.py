@@ -21,7 +21,8 @@ def assemble_captures(records: DataFrame, part_records: int = 1000) -> DataFrame
     the request. Drop `payload` beforehand if it is not needed: then no payload is shuffled.
 
     A record tied to several responses joins the nearest, then the one with the smallest id. One tied
-    to none is a capture of its own with a null `response`. Other record types belong to no capture.
+    to none is a capture of its own with a null `response`. Other record types belong to no capture,
+    and a tie to one of them, or to a record that is missing, leads nowhere.
     A capture of more than `part_records` records continues in rows with `part` above 0, so no row is
     unbounded. Ids are made unique by `one_row_per_id`, and no records give no rows.
     """
@@ -71,14 +72,16 @@ def _follow_ties(records: DataFrame, scratch: Scratch) -> DataFrame:
     named = records.select("record_id", F.explode("concurrent_to").alias("other_id"))
     ties = named.union(named.select("other_id", "record_id"))
     placed = frontier = records.where(_IS_ANCHOR).selectExpr("record_id", "record_id AS capture_id")
-    unplaced = records.where(_IS_COMPANION).count()
+    waiting = records.where(_IS_COMPANION).select("record_id")
+    unplaced = waiting.count()
     while unplaced:
         offers = attach(ties, frontier.withColumnRenamed("record_id", "other_id"), "other_id").dropna()
         nearest = offers.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
-        frontier = scratch.stage(nearest.join(placed.select("record_id"), "record_id", "left_anti"))
+        frontier = scratch.stage(nearest.join(waiting, "record_id", "left_semi"))
         if not (reached := frontier.count()):
             break
         placed, unplaced = placed.union(frontier), unplaced - reached
+        waiting = waiting.join(frontier, "record_id", "left_anti")
     return placed
 
 

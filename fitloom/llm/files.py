@@ -28,9 +28,9 @@ def create_file(folder: str, name: str) -> pa.NativeFile:
 
 
 def open_stream(location: str) -> pa.NativeFile:
-    """Open a file for reading from its start, decompressed if its extension says so."""
+    """Open a file for reading its bytes as they are, from the start."""
     file_system, path = _resolve(location)
-    return file_system.open_input_stream(path)
+    return file_system.open_input_stream(path, compression=None, buffer_size=2**20)
 
 
 def open_seekable(location: str) -> pa.NativeFile:

@@ -30,7 +30,7 @@ def archived_captures(spark: SparkSession, data_dir: str, output_dir: str | None
     """Archive `pages`, read the archives back, assemble their captures and describe each page's payload."""
     folder = output_dir or scratch_folder(spark)
     write_archives(_table(spark, data_dir, "pages"), folder, Crawl("pages"))
-    captures = resolve_revisits(assemble_captures(read_records(spark, folder).drop("payload")))
+    captures = resolve_revisits(assemble_captures(read_records(spark, folder, with_payloads=False)))
     stored = F.coalesce("original.response", "response")
     return captures.select(
         field_value(F.col("metadata"), "page-id").cast("long").alias("page_id"),

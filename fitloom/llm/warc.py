@@ -89,13 +89,15 @@ def write_archives(pages: DataFrame, folder: str, crawl: Crawl) -> DataFrame:
         return files.commit_manifest(marked.mapInArrow(write, "name string, n_pages long, n_bytes long"), folder)
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
     """One row per record of the archives in a folder: those of its manifest, or else all `*.warc[.gz]`.
 
     Files are streamed, one per task. `fields` has a record's HTTP headers or WARC fields, and
     `payload_digest` is the SHA-256 of the payload as read. Where a file is cut off or malformed, its
     records up to there are followed by one of type "damaged", whose `start_line` says why.
+    Without `with_payloads`, each payload is measured and digested but stays in the task.
     """
+    schema = RECORDS if with_payloads else RECORDS.remove(RECORDS.get_field_index("payload"))
     folder = qualified(spark, folder)
     if files.has_manifest(spark, folder):
         archives = files.read_manifest(spark, folder).select(F.concat(F.lit(f"{folder}/"), "name").alias("path"))
@@ -109,11 +111,11 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
             records.append(record)
             held_bytes += 1024 + record.get("payload_bytes", 0)
             if held_bytes >= SLICE_BYTES:
-                yield pa.RecordBatch.from_pylist(records, RECORDS)
+                yield pa.RecordBatch.from_pylist(records, schema)
                 records, held_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(records, RECORDS)
+        yield pa.RecordBatch.from_pylist(records, schema)
 
-    return files.task_per_file(archives).mapInArrow(read, from_arrow_schema(RECORDS))
+    return files.task_per_file(archives).mapInArrow(read, from_arrow_schema(schema))
 
 
 def _write_file(folder: str, pages: Iterable[dict], crawl: Crawl) -> dict:
@@ -175,18 +177,39 @@ def _lines(fields: Mapping[str, object]) -> bytes:
     return "".join(f"{name}: {value}\r\n" for name, value in fields.items()).encode()
 
 
+class _GzipMembers(io.RawIOBase):
+    """Decompresses no further than is read, so a fault shows only after all that lies before it."""
+
+    def __init__(self, source: BinaryIO):
+        self._source, self._member, self._waiting = source, None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while (compressed := self._waiting or self._source.read(2**14)) or self._member:
+            member = self._member or zlib.decompressobj(wbits=31)
+            data = member.decompress(compressed, len(buffer))
+            self._member, self._waiting = (None, member.unused_data) if member.eof else (member, member.unconsumed_tail)
+            if data:
+                buffer[: len(data)] = data
+                return len(data)
+            if self._member and not compressed:
+                raise ValueError("the file ends inside a gzip member")
+        return 0
+
+
 def _read_file(path: str) -> Iterator[dict]:
     number = 0
-    with io.BufferedReader(files.open_stream(path), 2**20) as source:
+    with files.open_stream(path) as stream:
+        source = io.BufferedReader(_GzipMembers(stream) if path.endswith(".gz") else stream, 2**16)
         try:
             while line := source.readline():
                 if line.strip():
                     yield _read_record(line, source, f"{path}#{number}")
                     number += 1
-        except (ValueError, OSError) as error:
-            # Faults of the storage must fail the task, so that Spark tries it again.
-            if isinstance(error, OSError) and not any(word in str(error) for word in ("zlib", "compressed")):
-                raise
+        # Faults of the storage are not caught. They must fail the task, so that Spark tries it again.
+        except (ValueError, zlib.error) as error:
             yield {"record_id": f"{path}#{number}", "record_type": "damaged", "start_line": str(error)}
 
 

@@ -1,9 +1,11 @@
 import gzip
+import random
 import zlib
+from itertools import accumulate
 
 import pytest
 
-from fitloom.llm import jobs
+from fitloom.llm import jobs, warc
 from fitloom.llm.captures import assemble_captures, resolve_revisits
 from fitloom.llm.sql import statement
 from fitloom.llm.warc import Crawl, read_records, write_archives
@@ -91,3 +93,32 @@ def test_an_absurd_content_length_marks_the_file_as_damaged(spark, tmp_path, len
     (tmp_path / "corrupt.warc").write_bytes("".join(records).encode())
     found = read_records(spark, str(tmp_path)).select("record_type", "payload_bytes")
     assert found.collect() == [("resource", 3), ("damaged", None)]
+
+
+def test_a_compressed_archive_cut_at_any_byte_gives_every_whole_record(tmp_path):
+    # The archive is made up for the test, and cut off on purpose.
+    members = [gzip.compress(record("resource", at, block=b"payload" * at)) for at in range(5)]
+    ends, path = list(accumulate(map(len, members), initial=0)), tmp_path / "cut.warc.gz"
+    for size in range(ends[-1] + 1):
+        path.write_bytes(b"".join(members)[:size])
+        found = list(warc._read_file(path.as_uri()))
+        if size not in ends:
+            assert found.pop()["record_type"] == "damaged"
+        assert len(found) >= sum(end <= size for end in ends[1:])
+        assert column(found, "payload") == [b"payload" * at for at in range(len(found))]
+
+
+def test_assembly_equals_a_walk_over_random_ties_with_missing_records(spark, tmp_path):
+    rng = random.Random(4)
+    kinds = {f"r{at:02d}": rng.choice(["response", "request", "metadata", "metadata"]) for at in range(40)}
+    ties = {name: [*rng.sample(sorted(kinds), rng.randint(0, 1)), f"gone{name}", "gone"] for name in kinds}
+    (tmp_path / "a.warc").write_bytes(b"".join(record(kinds[name], name, *ties[name]) for name in kinds))
+    expected = {name: name for name in kinds if kinds[name] == "response"}
+    for _step in kinds:
+        offers = {a: [expected[b] for b in expected if a in ties[b] or b in ties[a]] for a in kinds}
+        expected = {name: min(captures) for name, captures in offers.items() if captures} | expected
+
+    captures = fetch(assemble_captures(read_records(spark, str(tmp_path))))
+    members = ((row["capture_id"], [row["response"], *row["requests"], *row["metadata"]]) for row in captures)
+    found = {member["record_id"]: capture_id for capture_id, own in members for member in own if member}
+    assert found == {name: expected.get(name, name) for name in kinds}
