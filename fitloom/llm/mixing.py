@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ from fitloom.llm.rows import WHITE_SPACE, attach, one_row_per_id
 from fitloom.operators.joins import join_on
 from fitloom.runtime import Scratch, stage
 
+_MIN_BLOCKS = 16
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -31,7 +33,8 @@ class Mixture:
     the sources in code point order, null last, again and again. The mix has `volume` times the words
     of the corpus. No source gives more than `max_passes` times its own words, and what it cannot
     give is shared among the others by weight. A source has one shard per `shard_words` words, and
-    one section per `section_shards` shards.
+    one section per `section_shards` shards. Blocks have `block_words` words, or fewer if that gives
+    the smallest target 16 of them, so that no source is rounded down to nothing.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -70,19 +73,23 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     # Apportionment compares all parties, so it runs in one task, but on just one row per party.
     sources = totals.groupBy().applyInArrow(
         lambda table: _apportion_to_sources(table, mixture),
-        "source string, source_size long, target double, blocks long, n_shards long",
+        "source string, source_size long, target double, blocks long, n_shards long, block_words long",
     )
+    sources = stage(sources)
+    mixture = replace(mixture, block_words=sources.agg(F.max("block_words")).first()[0] or 1)
     shard = F.pmod(_draw(mixture, "shard", "doc_id"), F.col("n_shards"))
-    placed = attach(sized, stage(sources), "source").withColumn("shard", shard)
+    placed = attach(sized, sources, "source").withColumn("shard", shard)
     selected = _select_blocks(attach(placed, _shard_quotas(placed, mixture), "source", "shard"), mixture)
     return selected.select("doc_id", "size", "source_size", "target", "taken", "source", "shard", "quota", "first_word")
 
 
-def mix_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
+def mix_documents(docs: DataFrame, mixture: Mixture, own_ids: bool = False) -> DataFrame:
     """The mix itself, with the columns of `docs`: one row for each time that `plan_mix` takes a document.
 
-    Where only part of a document is taken, that row's `text` holds just those words, and `n_chars`,
-    if there is such a column, their length. Documents of which nothing is taken are left out.
+    Where only part of a document is taken, that row's `text` is one unbroken stretch of it from
+    `first_word` on, and `n_chars`, if there is such a column, its length. Documents of which nothing is
+    taken are left out. Operators that need unique ids, such as the token store, need `own_ids`: a row's
+    `doc_id` is then the document's times `max_passes`, plus the number of the pass from 0.
     """
     docs = one_row_per_id(docs)
     plan = stage(plan_mix(docs, mixture).where("taken > 0").select("doc_id", "size", "taken", "first_word"))
@@ -90,12 +97,13 @@ def mix_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
     passes = taken.withColumn("words_left", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
 
     words = F.regexp_extract_all("row.text", F.lit(f"[^{WHITE_SPACE}]+[{WHITE_SPACE}]*"), 0)
-    in_excerpt = F.filter(words, lambda _, at: F.pmod(at - F.col("first_word"), F.col("size")) < F.col("words_left"))
-    excerpt = F.array_join(in_excerpt, "")
+    excerpt = F.array_join(F.slice(words, (F.col("first_word") + 1).cast("int"), F.col("words_left").cast("int")), "")
     cut = F.col("row").withField("text", excerpt)
     if "n_chars" in docs.columns:
         cut = cut.withField("n_chars", F.length(excerpt).cast(docs.schema["n_chars"].dataType))
     row = F.when(F.col("words_left") >= F.col("size"), F.col("row")).otherwise(cut)
+    if own_ids:
+        row = row.withField("doc_id", F.expr(f"bigint(doc_id) * {mixture.max_passes} + (taken - words_left) div size"))
     return passes.select(F.inline(F.array(row)))
 
 
@@ -148,12 +156,13 @@ def _apportion_to_sources(totals: pa.Table, mixture: Mixture) -> pa.Table:
     else:
         weights = np.resize(np.array(mixture.weights, float), len(sizes))
     targets = capped_shares(mixture.volume * sizes.sum(), weights, mixture.max_passes * sizes.astype(float))
+    finest = targets[targets > 0].min(initial=np.inf) / _MIN_BLOCKS
+    mixture = replace(mixture, block_words=int(np.clip(finest, 1, mixture.block_words)))
     blocks = sainte_lague(round(targets.sum() / mixture.block_words), targets, _blocks_on_offer(sizes, mixture))
     # Each document counts as one more word, so that a source of empty texts is split too.
     n_shards = -(-(sizes + totals["n_docs"].to_numpy()) // mixture.shard_words)
-    return pa.table(
-        {"source": totals["source"], "source_size": sizes, "target": targets, "blocks": blocks, "n_shards": n_shards}
-    )
+    shares = {"source_size": sizes, "target": targets, "blocks": blocks, "n_shards": n_shards}
+    return pa.table({"source": totals["source"], **shares, "block_words": np.full(len(sizes), mixture.block_words)})
 
 
 def _shard_quotas(placed: DataFrame, mixture: Mixture) -> DataFrame:
@@ -200,8 +209,10 @@ def _select_blocks(docs: DataFrame, mixture: Mixture) -> DataFrame:
         return F.floor(place / ring) * size + within_pass
 
     skipped = words_before(F.col("begin"))
-    first_word = F.when(skipped < size, skipped).otherwise(0)
-    return laid_out.withColumns({"taken": words_before(F.col("begin") + words) - skipped, "first_word": first_word})
+    taken = words_before(F.col("begin") + words) - skipped
+    # A part that would wrap around the end of its document is moved back, so that it stays in one piece.
+    first_word = F.when(skipped < size, F.least(skipped, size - taken % size)).otherwise(0)
+    return laid_out.withColumns({"taken": taken, "first_word": first_word})
 
 
 def _draw(mixture: Mixture, purpose: str, *keys: str) -> Column:

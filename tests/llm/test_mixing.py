@@ -113,3 +113,17 @@ def test_the_mix_holds_exactly_the_planned_words(spark):
 def test_nothing_is_taken_where_there_are_no_words(spark, rows):
     plan = plan_mix(documents(spark, rows), jobs.TRAINING_MIX)
     assert plan.select("target", "taken").collect() == [(0.0, 0)] * len(rows)
+
+
+def test_sources_smaller_than_a_block_come_within_a_word_of_their_targets(spark):
+    docs = documents(spark, [(at, prose(at, 5), f"source {at:02d}") for at in range(90)])
+    assert_mixed_to_target(fetch(plan_mix(docs, jobs.TRAINING_MIX)), fetch(docs), slack=1)
+
+
+def test_every_cut_row_is_one_stretch_of_its_document_and_may_have_an_id_of_its_own(spark):
+    texts = [" ".join(f"w{word}" for word in range(500 + at)) for at in range(12)]
+    docs = documents(spark, [(at, text, f"source {at}") for at, text in enumerate(texts)])
+    rows = fetch(mix_documents(docs, Mixture([1], volume=1.8, max_passes=2), own_ids=True))
+    assert sorted(column(rows, "doc_id")) == list(range(24))
+    assert all(row["text"] in texts[row["doc_id"] // 2] for row in rows)
+    assert sum(map(size, column(rows, "text"))) == pytest.approx(1.8 * sum(map(size, texts)), abs=16)
