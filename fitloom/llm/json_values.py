@@ -6,8 +6,12 @@ import json
 import math
 import re
 from collections.abc import Iterator, Mapping
+from decimal import Decimal
 from typing import Any
 
+# Arrays and objects may be nested this deep.
+MAX_DEPTH = 100
+
 _TYPES = {
     "null": (type(None),),
     "boolean": (bool,),
@@ -32,16 +36,19 @@ _KEYWORDS = {
 
 
 def parse_strictly(text: str) -> Any:
-    """Parse JSON, with whole numbers as integers however they are written.
+    """Parse JSON: whole numbers as exact integers however they are written, and others as the nearest double.
 
-    Raises ValueError for what has no canonical form: repeated keys, non-finite numbers, lone
-    surrogates and excessive nesting.
+    Raises ValueError for what has no canonical form: repeated keys, numbers beyond the range of a
+    double, lone surrogates and nesting deeper than `MAX_DEPTH`.
     """
     try:
-        value = json.loads(text, object_pairs_hook=_unique_keys, parse_float=_number, parse_constant=_number)
-        canonical_json(value).encode()
+        numbers = dict.fromkeys(["parse_int", "parse_float", "parse_constant"], _number)
+        value = json.loads(text, object_pairs_hook=_unique_keys, **numbers)
     except RecursionError as error:
         raise ValueError("nested too deeply") from error
+    if _depth(value) > MAX_DEPTH:
+        raise ValueError("nested too deeply")
+    canonical_json(value).encode()
     return value
 
 
@@ -100,8 +107,18 @@ def _unique_keys(pairs: list[tuple[str, Any]]) -> dict:
     return members
 
 
+def _depth(value: Any) -> int:
+    depth, level = 0, [value]
+    while containers := [item for item in level if isinstance(item, list | dict)]:
+        level = [inner for item in containers for inner in (item.values() if isinstance(item, dict) else item)]
+        depth += 1
+    return depth
+
+
 def _number(text: str) -> int | float:
     number = float(text)
     if not math.isfinite(number):
         raise ValueError("number is not finite")
-    return int(number) if number.is_integer() and abs(number) <= 2**53 else number
+    if not number.is_integer():
+        return number
+    return round(Decimal(text)) if number else 0

@@ -1,7 +1,7 @@
 """Format chats that use tools: link calls to results, order and validate them, and write canonical JSON.
 
-No step gathers a conversation. Calls and results meet in a hash join on their identifier, and each
-message then fetches only the links that it mentions, so a conversation may be of any length.
+No step gathers a conversation. Calls and results meet in a hash join of their identifiers alone, and
+each message then fetches only the links that it mentions, so a conversation may be of any length.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fitloom.llm.batches import SLICE_BYTES, bounded_ranges
 from fitloom.llm.json_values import canonical_json, check_schema, parse_strictly, violations
-from fitloom.llm.rows import attach
+from fitloom.llm.rows import attach, with_ids
 from fitloom.operators.joins import join_on
-from fitloom.runtime import stage
+from fitloom.runtime import Scratch, stage
 
 MESSAGES = (
     "conv_id long, turn long, role string, text string, tool_call_id string,"
@@ -27,6 +28,7 @@ EXCHANGES = pa.schema(
     [
         ("conv_id", pa.int64()),
         ("turn", pa.int64()),
+        ("step", pa.int64()),
         ("role", pa.string()),
         ("json", pa.string()),
         ("n_calls", pa.int32()),
@@ -36,6 +38,9 @@ EXCHANGES = pa.schema(
 )
 
 _LINK = ["conv_id", "call_id"]
+_VALID_CALLS = """transform(array_compact(tool_calls), call -> struct(
+    make_valid_utf8(call.id) AS id, make_valid_utf8(call.name) AS name, make_valid_utf8(call.arguments) AS arguments,
+    transform(call.depends_on, id -> make_valid_utf8(id)) AS depends_on)) AS tool_calls"""
 
 
 def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
@@ -44,41 +49,57 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
     A message with role "tool" is the result of the call in its conversation whose id is its
     `tool_call_id`, wherever either stands. `json` is a canonical array: the message, then its results.
     Calls and results are ordered such that each follows those it `depends_on`, and otherwise as written.
-    `schemas` has the JSON Schema of each tool's arguments. Rows ordered by `turn` give the conversation.
+    `schemas` has the JSON Schema of each tool's arguments. Rows ordered by `turn` and `step` give the
+    conversation: a message's `step` exceeds that of each other one of its turn that it depends on, and is
+    null if they depend on each other in a circle.
 
     Nothing is dropped for being faulty. `problems` names unknown tools, malformed or invalid arguments,
     missing results, dependencies that are unknown, later or circular, and ids that an earlier call
     has. Of several results for one call the earliest counts, and the others stay as rows of their own,
     as do results without a call. Repeated rows count once. A null `conv_id` is a conversation, a null
-    `turn` comes first, a null id links with nothing, and text stays as it is, null or long.
+    `turn` comes first, a null id links with nothing, and text stays as it is, null or long. Bytes that
+    are not UTF-8 become U+FFFD, and arguments nested deeper than `json_values.MAX_DEPTH` are malformed.
     Other columns are ignored, and an empty table gives no rows.
     """
     for schema in schemas.values():
         check_schema(schema)
-    distinct = messages.select("conv_id", "turn", "role", "text", "tool_call_id", "tool_calls").distinct()
-    # Messages that share a turn are told apart, and ordered, by a digest of their content.
-    digest = F.unhex(F.md5(F.to_json(F.struct("*"))))
-    keyed = stage(distinct.withColumn("message", F.struct("turn", digest.alias("digest"))))
+    texts = [f"make_valid_utf8({name}) AS {name}" for name in ("role", "text", "tool_call_id")]
+    # Messages that share a turn are told apart by a digest of their content.
+    message = F.struct("turn", F.unhex(F.md5(F.to_json(F.struct("*")))).alias("digest"))
+    keyed = messages.selectExpr("conv_id", "turn", *texts, _VALID_CALLS).withColumn("message", message)
 
     calls = keyed.selectExpr("conv_id", "explode(tool_calls.id) AS call_id", "message").dropna(subset="call_id")
     results = keyed.where("role = 'tool'").withColumnRenamed("tool_call_id", "call_id")
     first_calls = calls.groupBy(*_LINK).agg(F.min("message").alias("caller"))
-    first_results = results.groupBy(*_LINK).agg(F.min(F.struct("message", "text")).alias("result"))
+    first_results = results.groupBy(*_LINK).agg(F.min("message").alias("result"))
     links = stage(join_on(first_calls, first_results.hint("shuffle_hash"), _LINK, "left"))
 
-    mentioned = "array_distinct(concat(tool_calls.id, flatten(array_compact(tool_calls.depends_on))))"
-    mentions = keyed.selectExpr("conv_id", f"explode({mentioned}) AS call_id", "message")
-    link = "struct(call_id, caller = message own, caller < message earlier, if(caller = message, result, NULL) result)"
-    found = attach(mentions, links, *_LINK).dropna(subset="caller")
-    per_message = found.groupBy("message").agg(F.collect_list(F.expr(link)).alias("links"))
-    folded = links.where("result IS NOT NULL").select("result.message")
-    remaining = keyed.join(folded, "message", "left_anti").join(per_message, "message", "left").drop("message")
+    foreign = "array_except(flatten(array_compact(tool_calls.depends_on)), tool_calls.id)"
+    mentions = keyed.selectExpr("conv_id", f"explode({foreign}) AS call_id", "message").distinct()
+    needs = stage(attach(mentions, links.drop("result"), *_LINK).dropna(subset="caller"))
+    same_turn = "caller.turn <=> message.turn"
+    met = needs.where(f"caller < message OR {same_turn}").selectExpr("message", f"struct(call_id, {same_turn} now) met")
+
+    answers = links.dropna(subset="result").join(results.selectExpr("message AS result", "text").distinct(), "result")
+    owned = answers.unionByName(links.where("result IS NULL"), allowMissingColumns=True)
+    own = owned.selectExpr("caller AS message", "struct(call_id, result IS NOT NULL AS answered, text) AS own")
+    facts = own.unionByName(met, True).unionByName(_steps(needs.where(same_turn).select("message", "caller")), True)
+    per_message = facts.groupBy("message").agg(
+        *[F.collect_list(name).alias(name) for name in ("own", "met")],
+        F.max("step").alias("step"),
+        F.sum(F.octet_length("own.text")).alias("result_bytes"),
+    )
+    remaining = keyed.repartition("message").distinct().join(links.selectExpr("result AS message"), "message", "anti")
+    size = F.expr("1 + coalesce(octet_length(text), 0) + coalesce(result_bytes, 0)")
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([_exchange(row, schemas) for row in batch.to_pylist()], EXCHANGES)
+            for first, stop in bounded_ranges(batch["size"].to_numpy(), SLICE_BYTES):
+                rows = batch[first:stop].to_pylist()
+                yield pa.RecordBatch.from_pylist([_exchange(row, schemas) for row in rows], EXCHANGES)
 
-    return remaining.mapInArrow(render, from_arrow_schema(EXCHANGES))
+    informed = remaining.join(per_message, "message", "left").withColumn("size", size).drop("message", "result_bytes")
+    return informed.mapInArrow(render, from_arrow_schema(EXCHANGES))
 
 
 def dependency_order(prerequisites: list[set[int]]) -> tuple[list[int], list[int]]:
@@ -99,26 +120,44 @@ def dependency_order(prerequisites: list[set[int]]) -> tuple[list[int], list[int
     return order, [item for item, count in enumerate(waiting) if count]
 
 
+def _steps(waits: DataFrame) -> DataFrame:
+    """The `step` of each `message` that waits for a `caller`: the length of its longest chain of waits, or -1.
+
+    Each round ends the waits for messages that no longer wait themselves. Those that never end lead into a circle.
+    """
+    steps, step, left = waits.where("false").selectExpr("message", "0 AS step"), 0, waits.count()
+    if not left:
+        return steps
+    with Scratch(waits.sparkSession) as scratch:
+        while left and step >= 0:
+            waiting = scratch.stage(waits.select("message").distinct())
+            waits = scratch.stage(with_ids(waits, waiting.toDF("caller")))
+            before, left = left, waits.count()
+            step = step + 1 if left < before else -1
+            steps = scratch.stage(steps.join(waiting, "message", "anti").union(waiting.withColumn("step", F.lit(step))))
+        return stage(steps)
+
+
 def _exchange(row: dict, schemas: Mapping[str, Mapping]) -> dict:
-    calls = [call for call in row["tool_calls"] or () if call]
-    links = {link["call_id"]: link for link in row["links"] or ()}
+    calls, own = row["tool_calls"] or [], {link["call_id"]: link for link in row["own"] or ()}
+    in_same_turn, is_in_circle = {link["call_id"]: link["now"] for link in row["met"] or ()}, row["step"] == -1
     owners = {}
     for place, call in enumerate(calls):
-        if call["id"] in links and links[call["id"]]["own"]:
-            owners.setdefault(call["id"], place)
+        owners.setdefault(call["id"], place)
+    owners.pop(None, None)
     order, blocked = dependency_order([{owners[i] for i in call["depends_on"] or () if i in owners} for call in calls])
 
     message, results, problems = {"role": row["role"], "content": row["text"]}, [], []
     for step, place in enumerate(order + blocked):
         call = calls[place]
         arguments, faults = _checked_arguments(call, schemas)
-        unmet = [i for i in call["depends_on"] or () if i not in owners and not (i in links and links[i]["earlier"])]
+        unmet = [i for i in call["depends_on"] or () if i not in owners and i not in in_same_turn]
         faults += [f"unmet dependency {other}" for other in unmet]
-        if step >= len(order):
+        if step >= len(order) or is_in_circle and any(map(in_same_turn.get, call["depends_on"] or ())):
             faults.append("circular dependency")
-        if owners.get(call["id"]) != place:
+        if call["id"] not in own or owners[call["id"]] != place:
             faults.append("no id" if call["id"] is None else "id used before")
-        elif result := links[call["id"]]["result"]:
+        elif (result := own[call["id"]])["answered"]:
             results.append({"role": "tool", "tool_call_id": call["id"], "content": result["text"]})
         else:
             faults.append("no result")
@@ -131,6 +170,7 @@ def _exchange(row: dict, schemas: Mapping[str, Mapping]) -> dict:
     return {
         "conv_id": row["conv_id"],
         "turn": row["turn"],
+        "step": None if is_in_circle else row["step"] or 0,
         "role": row["role"],
         "json": canonical_json([message, *results]),
         "n_calls": len(calls),

@@ -1,6 +1,7 @@
 """All chats and tools here are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from hypothesis import given as for_all
@@ -135,3 +136,32 @@ def test_json_without_a_canonical_form_is_refused(text):
 def test_equal_values_have_one_text():
     spellings = ['{"b": [1.0, -0.0, 5e-1], "a": "\\u00e9"}', '{"a":"é","b":[1,0,0.5]}']
     assert {canonical_json(parse_strictly(text)) for text in spellings} == {spellings[1]}
+    large = ["[1e16, 9007199254740993.0, 0e999999999]", "[10000000000000000,9007199254740993,0]"]
+    assert {canonical_json(parse_strictly(text)) for text in large} == {large[1]}
+
+
+def test_messages_of_one_turn_are_ordered_like_a_plain_walk_over_their_dependencies(spark):
+    rng = random.Random(1)
+    chats = [{name: rng.sample(sorted(set("abcd") - {name}), rng.randint(0, 1)) for name in "abcd"} for _ in range(30)]
+    messages = [calling(at, 1, call(name, *chat[name])) for at, chat in enumerate(chats) for name in chat]
+    messages += [result(at, 1, name, f"{at}{name}") for at, chat in enumerate(chats) for name in chat]
+
+    def step(chat, name, depth=0):
+        return None if depth > len(chat) else step(chat, chat[name][0], depth + 1) if chat[name] else depth
+
+    rows = fetch(link_tool_calls(documents(spark, messages, MESSAGES), SCHEMAS))
+    assert len(rows) == 4 * len(chats) and {None, 0, 1, 2} <= {row["step"] for row in rows}
+    for row in rows:
+        _, answer = json.loads(row["json"])
+        name = answer["tool_call_id"]
+        assert row["step"] == step(chats[row["conv_id"]], name) and answer["content"] == f"{row['conv_id']}{name}"
+        assert row["problems"] == ([f"{name}: circular dependency"] if row["step"] is None else [])
+
+
+def test_no_nesting_depth_and_no_invalid_byte_stops_the_job(spark):
+    depths = [100, 101, 900, 9_990, 200_000]
+    messages = [calling(depth, 1, call("a", arguments="[" * depth + "]" * depth)) for depth in depths]
+    spoilt = documents(spark, messages, MESSAGES).selectExpr("* EXCEPT (text)", "CAST(X'61FF' AS string) AS text")
+    rows = sorted(link_tool_calls(spoilt, SCHEMAS).collect())
+    assert ["a: malformed arguments" in row.problems for row in rows] == [depth > 100 for depth in depths]
+    assert {json.loads(row.json)[0]["content"] for row in rows} == {"a\ufffd"}
