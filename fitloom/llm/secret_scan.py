@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fitloom.llm.batches import text_slices
+from fitloom.llm.batches import SLICE_BYTES, offsets_of, text_slices
 from fitloom.llm.rows import texts_of
 
 
@@ -50,11 +50,10 @@ CHARACTER_CLASSES = (
 # Strings that look random but are harmless: plain words and paths made of them, camel-case names,
 # UUIDs, spelled-out alphabets, and placeholders from documentation.
 ALLOW_LIST = (
-    r"[/_+-]*+(?:(?>[A-Z]?[a-z]{1,36}|[A-Z]{1,36}|[0-9]{1,8})(?:[/_+-]++|$))++",
-    r"[a-z]*+(?:[A-Z][a-z]{2,}+)++",
-    r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
-    r"(?i).*(?:abcdefgh|01234567).*",
-    r"(?i).*(?:example|placeholder|changeme|xxxxxx).*",
+    r"^[/_+-]*+(?:(?>[A-Z]?[a-z]{1,36}|[A-Z]{1,36}|[0-9]{1,8})(?:[/_+-]++|$))++$",
+    r"^[a-z]*+(?:[A-Z][a-z]{2,}+)++$",
+    r"^[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
+    r"(?i)abcdefgh|01234567|example|placeholder|changeme|xxxxxx",
 )
 
 _FINDINGS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -69,8 +68,8 @@ def scan_secrets(
     """`doc_id` and the `findings` (kind, start, end) in each whole text, without a shuffle.
 
     Places count code points, the end excluded. Findings are ordered by start, then by kind in the
-    order of `rules` and `classes`. A candidate string that an expression of `allow_list` matches in
-    full gives no entropy findings. Findings of `rules` are never suppressed.
+    order of `rules` and `classes`. The expressions of `allow_list` are sought in each candidate string,
+    and only the windows that overlap a match are suppressed. Findings of `rules` never are.
 
     Every row gives one row, whatever its `doc_id`: null and repeated ids pass through. A null or
     empty text has no findings, and a long one is scanned to its end. Other columns are ignored, and
@@ -80,29 +79,29 @@ def scan_secrets(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = _Scanner(rules, classes, allow_list)
         for batch in text_slices(batches):
-            findings = pa.array(map(scanner.findings, batch["text"].to_pylist()), _FINDINGS)
+            findings = pa.array(scanner.findings(batch["text"].to_pylist()), _FINDINGS)
             yield pa.record_batch({"doc_id": batch["doc_id"], "findings": findings})
 
     return texts_of(docs).mapInArrow(scan, "doc_id long, findings array<struct<kind: string, start: int, end: int>>")
 
 
-def window_entropies(text: str, window: int) -> Iterator[float]:
-    """The entropy in bits of each run of `window` characters, at a constant cost per step.
+def window_entropies(text: str, window: int) -> np.ndarray:
+    """The entropy in bits of each run of `window` characters, each from the one before it.
 
     It is `log2(window) - sum(c * log2(c)) / window` over the characters' counts, and a step changes
     two counts. The sum is kept in fixed point, so it does not drift however long the text is.
     """
-    unit = 2**48
-    terms = [0, *(round(unit * count * math.log2(count)) for count in range(1, window + 1))]
-    counts, total, most = Counter(), 0, math.log2(window)
-    for at, entering in enumerate(text):
-        counts[entering] += 1
-        total += terms[counts[entering]] - terms[counts[entering] - 1]
-        if at + 1 >= window:
-            yield most - total / (unit * window)
-            leaving = text[at + 1 - window]
-            total -= terms[counts[leaving]] - terms[counts[leaving] - 1]
-            counts[leaving] -= 1
+    codes, unit = np.frombuffer(text.encode("utf-32-le"), np.uint32), 2**48
+    gains = np.diff([0, *(round(unit * count * math.log2(count)) for count in range(1, window + 1))])
+    # How many others like a character are in the window when it enters, and when it leaves.
+    on_entering, on_leaving = np.zeros((2, len(codes)), np.uint16)
+    for distance in range(1, window):
+        is_same = codes[distance:] == codes[:-distance]
+        on_entering[distance:] += is_same
+        on_leaving[:-distance] += is_same
+    changes = gains[on_entering]
+    changes[window:] -= gains[on_leaving[:-window]]
+    return math.log2(window) - np.cumsum(changes)[window - 1 :] / (unit * window)
 
 
 class _Scanner:
@@ -111,25 +110,43 @@ class _Scanner:
         self._classes = [(one, re.compile(f"[{one.alphabet}]{{{one.window},}}")) for one in classes]
         self._allowed = [re.compile(pattern) for pattern in allow_list]
 
-    def findings(self, text: str) -> list[tuple[str, int, int]]:
+    def findings(self, texts: list[str]) -> list[list[tuple[str, int, int]]]:
         found = [
-            (rule.kind, *match.span())
-            for rule, pattern in self._rules
-            for match in pattern.finditer(text)
-            if len(match[pattern.groups] or "") >= rule.min_length
+            [
+                (rule.kind, *match.span())
+                for rule, pattern in self._rules
+                for match in pattern.finditer(text)
+                if len(match[pattern.groups] or "") >= rule.min_length
+            ]
+            for text in texts
         ]
-        for character_class, candidates in self._classes:
-            for match in candidates.finditer(text):
-                if not any(allowed.fullmatch(match[0]) for allowed in self._allowed):
-                    found += _random_spans(match[0], match.start(), character_class)
-        return sorted(found, key=lambda finding: finding[1])
-
-
-def _random_spans(candidate: str, offset: int, rule: CharacterClass) -> list[tuple[str, int, int]]:
-    """The windows that reach the threshold, joined where they overlap or touch."""
-    spans = []
-    for start, bits in enumerate(window_entropies(candidate, rule.window), offset):
-        if bits >= rule.min_bits:
-            first = spans.pop()[1] if spans and start <= spans[-1][2] else start
-            spans.append((rule.kind, first, start + rule.window))
-    return spans
+        for rule, pattern in self._classes:
+            candidates = [(own, match) for own, text in zip(found, texts) for match in pattern.finditer(text)]
+            for at, start, end in self._random_spans([match[0] for _, match in candidates], rule):
+                own, match = candidates[at]
+                own.append((rule.kind, match.start() + start, match.start() + end))
+        return [sorted(own, key=lambda finding: finding[1]) for own in found]
+
+    def _random_spans(self, candidates: list[str], rule: CharacterClass) -> Iterator[tuple[int, int, int]]:
+        """(candidate, start, end) of the windows that reach the threshold, joined where they overlap or touch.
+
+        One window slides over all candidates, laid end to end with a character between each two.
+        """
+        text, offsets = "\n".join(candidates), offsets_of([len(candidate) + 1 for candidate in candidates])
+        is_found = np.zeros(len(text), bool)
+        for start in range(0, len(text), SLICE_BYTES):
+            bits = window_entropies(text[start : start + SLICE_BYTES + rule.window - 1], rule.window)
+            is_found[start : start + len(bits)] = bits >= rule.min_bits
+        for offset, candidate in zip(offsets.tolist(), candidates):
+            barred = [(len(candidate), len(candidate) + 1)]
+            if is_found[offset : offset + len(candidate) - rule.window + 1].any():
+                barred += [match.span() for allowed in self._allowed for match in allowed.finditer(candidate)]
+            for start, end in barred:
+                is_found[max(0, offset + start - rule.window + 1) : offset + end] = False
+
+        starts, stops = np.flatnonzero(np.diff(is_found, prepend=False, append=False)).reshape(-1, 2).T
+        ends = stops - 1 + rule.window
+        joins = np.flatnonzero(starts[1:] <= ends[:-1])
+        starts, ends = np.delete(starts, joins + 1), np.delete(ends, joins)
+        owners = np.searchsorted(offsets, starts, "right") - 1
+        return zip(owners.tolist(), (starts - offsets[owners]).tolist(), (ends - offsets[owners]).tolist())
