@@ -25,8 +25,8 @@ from fitloom.sources.tables import read_table, table_source
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn a ranking from the training labels, and drop the documents below its cutoff.
 
-    Equal texts stay or go together, and so do all null and blank ones. Null labels are ignored, and
-    without labels of both kinds nothing is dropped.
+    Equal texts stay or go together, and null and blank ones go. Null labels are ignored, and without
+    labels of both kinds nothing is dropped.
     """
     return drop_low_quality(docs, jobs.training_labels(spark, sf_dir))
 
@@ -45,7 +45,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give one row for each time that the training mix takes a document, or part of it.
+    """Give one row for each time that the training mix takes a document, or one unbroken stretch of it.
 
     Null is a source like any other, and nothing is taken of a text without words.
     """

@@ -35,10 +35,13 @@ class QualityModel:
         """`doc_id`, `score` between 0 and 1, and `predicted`: 1 if the score is at least `keep_from`, else 0.
 
         The score is the chance of being preferred to a fixed opponent, chosen such that a document at
-        the cutoff scores `keep_from`. Equal texts get equal scores, and empty ones have utility 0.
+        the cutoff scores `keep_from`. Equal texts get equal scores. A text without words scores 0,
+        unless the model has learned no preference at all.
         """
         opponent = self.cutoff - math.log(keep_from / (1 - keep_from))
-        scored = features.select("doc_id", (1 / (1 + F.exp(opponent - utility(self.weights)))).alias("score"))
+        chance = 1 / (1 + F.exp(opponent - utility(self.weights)))
+        is_worthless = (F.col("length") == 0) & F.lit(any(self.weights))
+        scored = features.select("doc_id", F.when(is_worthless, 0.0).otherwise(chance).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= keep_from).cast("int"))
 
 

@@ -71,7 +71,7 @@ def test_a_very_long_text_looks_no_more_repetitive_than_a_short_one():
 def test_the_filter_keeps_prose_and_drops_junk_despite_untidy_labels(spark):
     # The junk is corrupted on purpose.
     texts = [prose(at, 50 + at) if at % 3 else prose(at, 50 + at).upper().replace(" ", "!! ") for at in range(90)]
-    docs = numbered(spark, texts, (1, texts[1], None), (None, "x", "s"))
+    docs = numbered(spark, texts, (1, texts[1], None), (None, "x", "s"), (-1, None, None), (-2, " \n", None))
     labels = [(at, int(at % 3 > 0)) for at in range(45)] * 2
     labels += [(None, 1), (50, None), (51, 9), (52, 0), (52, 1), (999, 0)]
     kept = quality.drop_low_quality(docs, local_frame(spark, labels, LABELS))
