@@ -30,6 +30,12 @@ KEYS_PER_FILE = 500_000
 # A filter passes about one in five million keys that it does not hold. A file meets many keys of one
 # batch, and a single false alarm has it read, so the rate has to be far lower than is usual.
 _BITS_PER_KEY, _NUM_PROBES = 32, 22
+# Each filter is a row group of its own, which Parquet skips unless its slot is asked for.
+_INDEX_FILE_OPTIONS = {
+    "parquet.block.row.count.limit": 1,
+    "parquet.bloom.filter.enabled#slot": True,
+    "parquet.bloom.filter.expected.ndv#slot": 1,
+}
 
 
 @dataclass(frozen=True)
@@ -71,8 +77,7 @@ class IndexedTable:
         slot, hashed = F.explode(F.array(*slots)).alias("slot"), F.xxhash64(key).alias("hash")
         probes = keys.where(key.isNotNull()).select(slot, hashed)
 
-        touched = ", ".join(f"{slot}L" for [slot] in probes.select("slot").distinct().collect()) or "NULL"
-        filters = index.where(f"slot IN ({touched})").select("slot", "file", "bits")
+        filters = _filters_in(index, [slot for [slot] in probes.select("slot").distinct().collect()])
         together = filters.unionByName(probes.distinct(), allowMissingColumns=True)
         in_order = together.repartition("slot").sortWithinPartitions("slot", F.asc_nulls_last("file"))
         return sorted(file for [file] in in_order.mapInArrow(_passing_files, "file string").collect())
@@ -85,7 +90,8 @@ class IndexedTable:
             # Powers of two keep the number of different ways in which writes are dealt small.
             num_cells = 2 ** math.ceil(math.log2(max(1, num_rows / self.keys_per_file)))
             dealt = rows.repartition(num_cells, self.key).sortWithinPartitions(self.key)
-            store(self.name, dealt, **{INDEX: partial(self._index_of, num_cells=num_cells)})
+            index = {INDEX: partial(self._index_of, num_cells=num_cells)}
+            store(self.name, dealt, companion_options=_INDEX_FILE_OPTIONS, **index)
 
     def _index_of(self, stored: DataFrame, num_cells: int) -> DataFrame:
         keys = stored.where(F.isnotnull(self.key)).select(
@@ -103,6 +109,11 @@ def _slot(key: Column | str, num_cells: int) -> Column:
     return bucket_of(key, num_cells).cast("bigint") + num_cells
 
 
+def _filters_in(index: DataFrame, slots: Iterable[int]) -> DataFrame:
+    listed = ", ".join(f"{slot}L" for slot in slots) or "NULL"
+    return index.where(f"slot IN ({listed})").select("slot", "file", "bits")
+
+
 def _filter_of(keys: pa.Table) -> pa.Table:
     is_set = np.zeros(_BITS_PER_KEY * max(len(keys), 1_024), bool)
     for probe in range(_NUM_PROBES):

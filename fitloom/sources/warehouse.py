@@ -75,20 +75,23 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         buckets: Buckets | None = None,
         options: Mapping[str, object] | None = None,
+        companion_options: Mapping[str, object] | None = None,
         **companions: Companion,
     ) -> DataFrame:
         """Create or replace a table and give it back as stored.
 
-        `options` go to the Parquet writer. `companions`, such as a model's summary, come into force
-        together with the rows. `buckets` stay with the table: appends keep them, and every reader can
-        join and group on their key without a shuffle.
+        `companions`, such as a model's summary, come into force together with the rows. `options` and
+        `companion_options` go to their Parquet writers. `buckets` stay with the table: appends keep them,
+        and every reader can join and group on their key without a shuffle.
         """
         if buckets and partition_by:
             raise ValueError("a table is placed either in buckets or in partitions")
         definition = TableDefinition({ROWS: rows.schema.toNullable()}, buckets, tuple(partition_by))
-        return self._store(name, "replace", definition, rows, options or {}, companions)
+        return self._store(name, "replace", definition, rows, options or {}, companions, companion_options or {})
 
-    def append(self, name: str, rows: DataFrame, **companions: Companion) -> None:
+    def append(
+        self, name: str, rows: DataFrame, companion_options: Mapping[str, object] | None = None, **companions: Companion
+    ) -> None:
         """Add all of `rows` or none to an unpartitioned table, matching columns by position.
 
         They are placed like the stored rows, none of which is rewritten. `companions` are added in the
@@ -100,7 +103,8 @@ class Warehouse:
             raise ValueError(f"{name} is partitioned, and can only be replaced")
         if len(rows.columns) != len(schema) or not companions.keys() <= definition.schemas.keys():
             raise SchemaMismatch(f"cannot append {[*rows.columns, *companions]} to {name}{schema.names}")
-        self._store(name, "append", definition, rows.toDF(*schema.names).to(schema), {}, companions)
+        matched = rows.toDF(*schema.names).to(schema)
+        self._store(name, "append", definition, matched, {}, companions, companion_options or {})
 
     def drop(self, name: str) -> None:
         """Drop a table with its companions, if it exists. Its files stay, for readers that are still at work."""
@@ -179,17 +183,22 @@ class Warehouse:
         rows: DataFrame,
         options: Mapping[str, object],
         companions: Mapping[str, Companion],
+        companion_options: Mapping[str, object],
     ) -> DataFrame:
         """Write one version and give its own rows as stored."""
         folder = self._next_folder(name, kind)
+
+        def write_companion(part: str, table: DataFrame) -> None:
+            in_few_files(table).write.options(**companion_options).parquet(f"{folder}/{part}")
+
         parts = {part: table for part, table in companions.items() if isinstance(table, DataFrame)}
-        writes = [partial(in_few_files(table).write.parquet, f"{folder}/{part}") for part, table in parts.items()]
+        writes = [partial(write_companion, part, table) for part, table in parts.items()]
         concurrently(self.spark, [*writes, partial(definition.write, rows, f"{folder}/{ROWS}", options)])
 
         stored = definition.read(self.spark, f"{folder}/{ROWS}")
         for part in companions.keys() - parts.keys():
             parts[part] = companions[part](stored)
-            parts[part].write.parquet(f"{folder}/{part}")
+            write_companion(part, parts[part])
         schemas = {part: table.schema.toNullable() for part, table in parts.items()}
         self._publish(name, folder, definition._replace(schemas={**definition.schemas, **schemas}))
         return stored

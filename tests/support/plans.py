@@ -9,3 +9,8 @@ def plan(frame):
 
 def shuffles(frame):
     return re.findall(r"- Exchange (\w+)", plan(frame))
+
+
+def rows_scanned(frame):
+    """How many rows the one file scan gave, once a frame without a shuffle has been collected."""
+    return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()

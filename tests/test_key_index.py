@@ -16,6 +16,7 @@ from fitloom.runtime import local_frame
 from fitloom.sources.schemas import SCHEMAS
 from fitloom.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, fetch
+from tests.support.plans import rows_scanned
 
 
 def even_ids(spark, first, stop):
@@ -46,6 +47,12 @@ def test_scattered_keys_open_only_the_files_that_hold_them(spark, warehouse):
     assert sorted(table.fetch(keys).collect()) == [(key, f"text {key}") for key in sorted(present)]
 
 
+def test_only_the_filters_that_keys_point_to_are_read(spark, warehouse):
+    IndexedTable(warehouse, "t", "id", keys_per_file=100).replace(even_ids(spark, 0, 6_000), num_rows=3_000)
+    filters = key_index._filters_in(warehouse.read("t", key_index.INDEX), range(32, 64, 3))
+    assert len(filters.collect()) == rows_scanned(filters) == 11
+
+
 def test_a_batch_of_inserts_opens_only_the_files_that_hold_its_ids(spark, warehouse):
     table = KeyedTable(warehouse, "texts", key="id", order="insert_no", keys_per_file=500)
     table.start_from(even_ids(spark, 0, 16_000))
