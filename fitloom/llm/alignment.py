@@ -165,16 +165,18 @@ class _Alignment:
         a_ids, b_ids = self._a.ids[offsets_of(self._ends_a)[:-1]], self._b.ids[offsets_of(self._ends_b)[:-1]]
         pairs, pair_codes = np.unique(a_ids.astype(np.int64) << 32 | b_ids, return_inverse=True)
         texts = np.arange(len(self._offsets)) << 32
-        links = np.repeat(texts[:-1], self.n_links)
-        links |= self._in_text_order(pair_codes.astype(np.int32), self._link_offsets)
-        links.sort()
-        firsts = np.flatnonzero(np.r_[True, links[1:] != links[:-1]][: len(links)])
-        linked = pairs[links[firsts] & 2**32 - 1]
-        columns = {"a_id": linked >> 32, "b_id": linked & 2**32 - 1, "n": np.diff(firsts, append=len(links))}
-        return _lists_of_records(columns, np.searchsorted(links[firsts], texts))
+        # A word's links are listed once per text, so that a very long text costs no more than its vocabulary.
+        words, times = np.unique(np.repeat(texts[:-1], np.diff(self._offsets)) | self._codes, return_counts=True)
+        codes = words & 2**32 - 1
+        sizes = np.diff(self._link_offsets)[codes]
+        listed = np.repeat(words - codes, sizes) | _items_of(codes, pair_codes, self._link_offsets)
+        links, places = np.unique(listed, return_inverse=True)
+        linked = pairs[links & 2**32 - 1]
+        columns = {"a_id": linked >> 32, "b_id": linked & 2**32 - 1, "n": np.bincount(places, np.repeat(times, sizes))}
+        return _lists_of_records(columns, np.searchsorted(links, texts))
 
     def _spans(self, tokens: Tokens) -> pa.Array:
-        ids, lengths = (self._in_text_order(values, tokens.offsets) for values in (tokens.ids, tokens.lengths))
+        ids, lengths = (_items_of(self._codes, values, tokens.offsets) for values in (tokens.ids, tokens.lengths))
         counts, places = self._per_text(tokens.offsets), offsets_of(lengths)
         starts = places[:-1] - np.repeat(places[offsets_of(counts)[:-1]], counts)
         return _lists_of_records({"id": ids, "start": starts, "end": starts + lengths}, offsets_of(counts))
@@ -183,8 +185,10 @@ class _Alignment:
         """How many items each text has, given where those of each distinct word start."""
         return np.diff(offsets_of(np.diff(word_offsets)[self._codes])[self._offsets])
 
-    def _in_text_order(self, items: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
-        return pa.LargeListArray.from_arrays(word_offsets, items).take(self._codes).values.to_numpy()
+
+def _items_of(codes: np.ndarray, items: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
+    """The items of the words with these codes, one word after the other."""
+    return pa.LargeListArray.from_arrays(word_offsets, items).take(codes).values.to_numpy()
 
 
 def _lists_of_records(columns: dict[str, np.ndarray], offsets: np.ndarray) -> pa.Array:

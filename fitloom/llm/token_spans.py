@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from fitloom.llm.batches import Words, offsets_of, strings_between, text_bytes
+from fitloom.llm.batches import SLICE_BYTES, Words, offsets_of, strings_between, text_bytes
 from fitloom.llm.word_memo import WordMemo
 
 # A token is remembered as one number: a bit that marks tokenizer B, its id, and its length less one.
@@ -76,11 +76,13 @@ class SpanEncoder:
         of ASCII character. B does so between any two bytes that none of its pieces holds side by side.
         """
         data, offsets = text_bytes(texts)
-        is_letter = _IS_LETTER[data]
-        places = 1 + np.flatnonzero(_IS_SPACE[data[1:]] | is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80))
-        places = places[~self._is_inside_piece[data[places - 1], data[places]] & ~_follows_blank(data, places)]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[places] = is_cut[offsets] = True
+        is_cut[offsets] = True
+        for start in range(0, len(data), SLICE_BYTES):
+            part = data[start : start + SLICE_BYTES + 1]
+            is_letter, after = _IS_LETTER[part], part[1:]
+            places = start + 1 + np.flatnonzero(_IS_SPACE[after] | is_letter[:-1] & ~is_letter[1:] & (after < 0x80))
+            is_cut[places] |= ~self._is_inside_piece[data[places - 1], data[places]] & ~_follows_blank(data, places)
         cuts = np.flatnonzero(is_cut)
         words = strings_between(data, cuts).dictionary_encode()
         return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, offsets))
