@@ -142,8 +142,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, k: int = 16) -> Data
     vectors = _table(spark, data_dir, "embeddings").selectExpr("vec_id", on_grid)
     model = fit_whitening(vectors, "x", k)
     return (
-        vectors.select("vec_id", _deviation(model).alias("deviation"), model.whiten("x").alias("values"))
-        .selectExpr("vec_id", "deviation", "posexplode(values) AS (place, whitened)")
+        vectors.select("vec_id", _deviation(model).alias("deviation"), "x")
+        .select("vec_id", "deviation", F.posexplode(model.whiten("x")).alias("place", "whitened"))
         .select(
             "vec_id",
             F.expr("place + 1 AS component"),

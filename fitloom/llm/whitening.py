@@ -74,10 +74,10 @@ def fit_whitening(rows: DataFrame, vector: str = "embedding", k: int = 16, seed:
     component, so n vectors have n - 1 at most and an empty table has none. Among equal variances the
     components are some orthonormal basis. Other columns are ignored.
     """
-    values = F.col(vector).cast("array<double>")
-    distinct = rows.select(values.alias("x")).where(is_complete_vector("x", F.size("x"))).distinct()
+    vectors = rows.select(F.col(vector).cast("array<double>").alias("x"))
     with Scratch(rows.sparkSession) as scratch:
-        distinct = scratch.stage(distinct)
+        # Filtering the stored copy spares a computed vector being computed again for each condition.
+        distinct = scratch.stage(vectors.distinct()).where(is_complete_vector("x", F.size("x")))
         lengths = distinct.groupBy(F.size("x").alias("width")).count()
         [commonest] = lengths.agg(F.max(F.struct("count", "width"))).first()
         if commonest is None:

@@ -8,6 +8,7 @@ from fitloom.llm.subspace import chebyshev_filter, leading_eigenpairs
 from fitloom.llm.whitening import fit_whitening
 from tests.llm.support import documents, store
 from tests.support.compare import column, fetch, grouped
+from tests.support.plans import plan, shuffles
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>"
 SPECTRA = {
@@ -49,7 +50,9 @@ def assert_matches_a_dense_solver(found, rows):
 
 
 def test_the_report_equals_a_dense_solver(spark, given):
-    assert_matches_a_dense_solver(fetch(jobs.whitened_embeddings(spark, given.dir)), given.rows("embeddings"))
+    report = jobs.whitened_embeddings(spark, given.dir)
+    assert plan(report).count("ArrowEvalPython") == 1 and not shuffles(report)
+    assert_matches_a_dense_solver(fetch(report), given.rows("embeddings"))
 
 
 @pytest.mark.parametrize("count, width", [(60, 40), (5, 40), (30, 3)])
