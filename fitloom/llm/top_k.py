@@ -1,35 +1,42 @@
 """Exact top-k search by inner product, with the three-phase uniform threshold (Cao and Wang, 2004).
 
 The components are split into `m` slices, and each slice gives a query one list of partial scores.
+No score exceeds the product of the two lengths, so lists are read from their longest vectors down,
+and only as far as a score could still matter.
 
-1. The heads of all local lists are gathered. The k-th best of their scores is a safe cutoff.
+1. The heads of the lists, which are the longest candidates, are scored. The k-th best is a safe cutoff.
 2. The cutoff goes out to every list. A candidate can reach it only if some list holds at least
    `cutoff / m` for it, so the entries above that uniform threshold are sufficient.
 3. The remaining partial scores of just those candidates are resolved, which makes the ranking exact.
 
-Blocks of queries meet blocks of candidates in tiles of bounded size. A tile holds all `m` lists of
-its candidates, so phases 2 and 3 need no shuffle between them, and at most `k` rows per query leave it.
+Blocks of queries meet blocks of candidates in tiles of bounded size, and a query is not even sent to
+blocks that are too short for its cutoff. A tile holds all `m` lists of its candidates, so phases 2 and
+3 need no shuffle between them. No partial score is computed twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.llm.rows import one_row_per_id
+from fitloom.operators.numbering import number_any
 from fitloom.runtime import Scratch, shuffle_partitions, stage
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _QUERIES_PER_STRIP = 128
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
-
-type _Choice = Callable[[np.ndarray, pa.Table, np.ndarray], np.ndarray]
+_HITS_SQL = "query_id long, vec_id long, score long"
+_LENGTH = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)) AS length"
+# Products of lengths are raised by this factor, so that their rounding never hides a candidate.
+_MARGIN = 1 + 1e-9
 
 
 def quantise(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -44,11 +51,15 @@ def quantise(embeddings: DataFrame, scale: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class ThresholdSearch:
-    """Finds the `k` best candidates of each query. The other settings change the work, never the result."""
+    """Finds the `k` best candidates of each query. The other settings change the work, never the result.
+
+    An accumulator given as `work` counts the partial scores that are computed.
+    """
 
     k: int = 10
     slices: int = 2
     block_rows: int = 8192
+    work: Accumulator | None = None
 
     def search(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
         """`query_id`, `rank` from 1, `vec_id` and `score`, for two tables as `quantise` gives them.
@@ -59,15 +70,19 @@ class ThresholdSearch:
         repeated ones count once, as `one_row_per_id` says. Other columns are ignored. If either table
         is empty, so is the result.
         """
+        num_heads = max(self.k + 1, self.block_rows // 4)
         with Scratch(queries.sparkSession) as scratch:
-            asked = scratch.stage(_vectors(queries).withColumnRenamed("vec_id", "query_id"))
-            offered = scratch.stage(self._possible_winners(_vectors(candidates)))
-            blocks = [max(1, -(-side.count() // self.block_rows)) for side in (asked, offered)]
-
-            heads = self._ranked(asked, offered, blocks, self._list_heads)
-            cutoffs = heads.where(F.col("rank") == self.k).selectExpr("query_id", "score cutoff", "vec_id cutoff_id")
-            informed = asked.join(cutoffs, "query_id", "left")
-            return stage(self._ranked(informed, offered, blocks, self._above_threshold))
+            asked = scratch.stage(_vectors(queries).selectExpr("vec_id AS query_id", "vector", _LENGTH))
+            possible = scratch.stage(self._possible_winners(_vectors(candidates)).selectExpr("*", _LENGTH))
+            offered = number_any(possible.withColumn("order", -F.col("length")), ["order", "vec_id"], scratch).rows
+
+            heads = offered.where(F.col("rownum") <= num_heads).select("vec_id", "vector").toArrow()
+            head_hits = scratch.stage(self._ranked(self._among_heads(asked, heads)))
+            cutoffs = head_hits.where(f"rank = {self.k}").selectExpr("query_id", "score cutoff", "vec_id cutoff_id")
+            block = F.expr(f"(rownum - {num_heads} - 1) div {self.block_rows}").alias("block")
+            rest = offered.where(F.col("rownum") > num_heads).select("vec_id", "vector", "length", block)
+            further_hits = self._above_cutoffs(asked.join(cutoffs, "query_id"), rest, scratch)
+            return stage(self._ranked(head_hits.drop("rank").union(further_hits)))
 
     def _possible_winners(self, candidates: DataFrame) -> DataFrame:
         """Equal vectors tie, so only their first `k` ids can win, and one more if a query is among them.
@@ -77,57 +92,120 @@ class ThresholdSearch:
         copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
         return candidates.withColumn("copy_no", copy_no).where(F.col("copy_no") <= self.k + 1).drop("copy_no")
 
-    def _ranked(self, queries: DataFrame, candidates: DataFrame, blocks: list[int], choose: _Choice) -> DataFrame:
-        """Rank the candidates that `choose` picks from any list, by their exact scores."""
-        rows, columns = blocks
-        query_tiles = f"transform(sequence(0L, {columns - 1}), c -> pmod(xxhash64(query_id), {rows}) * {columns} + c)"
-        candidate_tiles = f"transform(sequence(0L, {rows - 1}), r -> r * {columns} + pmod(xxhash64(vec_id), {columns}))"
+    def _ranked(self, hits: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k)
+
+    def _among_heads(self, queries: DataFrame, heads: pa.Table) -> DataFrame:
+        """Phase 1: each query's best among a fixed number of candidates, with no cutoff yet."""
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from self._search_tile(pa.table(batch), heads).to_batches()
+
+        unlimited = queries.withColumns({"cutoff": F.lit(_LOWEST), "cutoff_id": F.lit(_HIGHEST)})
+        return unlimited.mapInArrow(search, _HITS_SQL)
+
+    def _above_cutoffs(self, queries: DataFrame, candidates: DataFrame, scratch: Scratch) -> DataFrame:
+        """Send each query with its cutoff to those blocks of candidates, by falling length, that could reach it."""
+        longest = np.sort(candidates.groupBy("block").agg(F.max("length")).toArrow().column(1).to_numpy())
+
+        def num_blocks(cutoffs: pa.Array, lengths: pa.Array) -> pa.Array:
+            return pa.array(_num_long_enough(longest, cutoffs.to_numpy(), lengths.to_numpy()))
+
+        queries = scratch.stage(queries.withColumn("reach", F.arrow_udf(num_blocks, "long")("cutoff", "length")))
+        num_queries, columns = queries.selectExpr("count_if(reach > 0)", "greatest(max(reach), 1)").first()
+        rows = max(1, -(-num_queries // self.block_rows))
+        tiled = [
+            (queries.where("reach > 0"), f"sequence(pmod(xxhash64(query_id), {rows}), reach * {rows} - 1, {rows})"),
+            (candidates.where(F.col("block") < columns), f"sequence(block * {rows}, block * {rows} + {rows - 1})"),
+        ]
         tasks = min(rows * columns, shuffle_partitions(queries.sparkSession))
         left, right = (
             side.withColumn("tile", F.explode(F.expr(tiles))).repartition(tasks, "tile").groupBy("tile")
-            for side, tiles in ((queries, query_tiles), (candidates, candidate_tiles))
+            for side, tiles in tiled
         )
-        hits = left.cogroup(right).applyInArrow(
-            lambda asked, offered: self._search_tile(asked, offered, choose), "query_id long, vec_id long, score long"
-        )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k)
+        return left.cogroup(right).applyInArrow(lambda asked, offered: self._search_tile(asked, offered), _HITS_SQL)
 
-    def _search_tile(self, queries: pa.Table, candidates: pa.Table, choose: _Choice) -> pa.Table:
+    def _search_tile(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         hits = [_HITS.empty_table()]
         if queries.num_rows and candidates.num_rows:
             asked, offered = _exact_matrices(queries["vector"], candidates["vector"])
-            slices = list(zip(*(np.array_split(matrix, self.slices, axis=1) for matrix in (asked, offered))))
+            lists = [_ScoreLists(part) for part in np.array_split(offered, self.slices, axis=1)]
             vec_ids = candidates["vec_id"].to_numpy()
             for first in range(0, queries.num_rows, _QUERIES_PER_STRIP):
                 strip = slice(first, first + _QUERIES_PER_STRIP)
-                lists = [left[strip] @ right.T for left, right in slices]
-                chosen = np.logical_or.reduce([choose(scores, queries[strip], vec_ids) for scores in lists])
-                hits.append(self._resolve(lists, chosen, queries[strip]["query_id"].to_numpy(), vec_ids))
+                chosen = self._above_threshold(lists, asked[strip], queries[strip], vec_ids)
+                hits.append(self._resolve(lists, chosen, queries[strip], vec_ids))
+            if self.work:
+                self.work.add(sum(one.num_computed for one in lists))
         return pa.concat_tables(hits)
 
-    def _list_heads(self, scores: np.ndarray, _: pa.Table, vec_ids: np.ndarray) -> np.ndarray:
-        """Phase 1: the `k` best entries of a list, and one more in case the query's own is among them."""
-        depth = min(self.k + 1, len(vec_ids))
-        heads = np.zeros(scores.shape, bool)
-        np.put_along_axis(heads, np.argpartition(scores, -depth, axis=1)[:, -depth:], True, axis=1)
-        return heads
-
-    def _above_threshold(self, scores: np.ndarray, queries: pa.Table, vec_ids: np.ndarray) -> np.ndarray:
+    def _above_threshold(
+        self, lists: list[_ScoreLists], asked: np.ndarray, queries: pa.Table, vec_ids: np.ndarray
+    ) -> np.ndarray:
         """Phase 2: the entries at or above `cutoff / m`. A candidate that would lose a tie must exceed it."""
-        cutoffs = queries["cutoff"].fill_null(_LOWEST).to_numpy()[:, None]
-        wins_ties = vec_ids <= queries["cutoff_id"].fill_null(_HIGHEST).to_numpy()[:, None]
+        cutoffs, cutoff_ids = (queries[name].to_numpy()[:, None] for name in ("cutoff", "cutoff_id"))
         threshold, remainder = np.divmod(cutoffs, self.slices)
-        return (scores > threshold) | (scores == threshold) & (remainder == 0) & wins_ties | (cutoffs == _LOWEST)
-
-    def _resolve(self, lists: list, chosen: np.ndarray, query_ids: np.ndarray, vec_ids: np.ndarray) -> pa.Table:
-        """Phase 3: look the chosen candidates up in all lists, and keep each query's `k` best."""
-        rows, columns = np.nonzero(chosen & (query_ids[:, None] != vec_ids))
-        scores = sum(partial[rows, columns] for partial in lists)
-        scores = np.clip(scores, _LOWEST, _HIGHEST).astype(np.int64)
-        order = np.lexsort((vec_ids[columns], ~scores, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.k]
-        return pa.table([query_ids[rows[best]], vec_ids[columns[best]], scores[best]], schema=_HITS)
+        chosen = np.repeat(cutoffs == _LOWEST, len(vec_ids), axis=1)
+        for one, part in zip(lists, np.array_split(asked, self.slices, axis=1)):
+            columns, scores = one.read_down_to(part, threshold[:, 0])
+            rows, places = np.divmod(np.flatnonzero(scores >= threshold.astype(scores.dtype)), len(columns))
+            wins_tie = (remainder[rows, 0] == 0) & (vec_ids[columns[places]] <= cutoff_ids[rows, 0])
+            chosen[rows, columns[places]] |= (scores[rows, places] > threshold[rows, 0]) | wins_tie
+        return chosen
+
+    def _resolve(self, lists: list[_ScoreLists], chosen: np.ndarray, queries: pa.Table, ids: np.ndarray) -> pa.Table:
+        """Phase 3: complete the scores of the chosen candidates, and keep each query's `k` best above its cutoff."""
+        query_ids = queries["query_id"].to_numpy()
+        rows, columns = np.divmod(np.flatnonzero(chosen & (query_ids[:, None] != ids)), len(ids))
+        scores = np.clip(sum(one.look_up(rows, columns) for one in lists), _LOWEST, _HIGHEST).astype(np.int64)
+        reaches = scores >= queries["cutoff"].to_numpy()[rows]
+        if reaches.sum() > 16 * self.k * len(query_ids):
+            # Under a weak cutoff, finding each query's own k-th best is cheaper than sorting all that reach it.
+            resolved = np.full(chosen.shape, _LOWEST)
+            resolved[rows, columns] = scores
+            reaches &= scores >= np.partition(resolved, -self.k, axis=1)[rows, -self.k]
+        rows, vec_ids, scores = rows[reaches], ids[columns[reaches]], scores[reaches]
+        best = np.lexsort((vec_ids, ~scores, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.k]
+        return pa.table([query_ids[rows[best]], vec_ids[best], scores[best]], schema=_HITS)
+
+
+class _ScoreLists:
+    """One slice of a tile's candidates, by falling length, and its partial scores for one strip of queries."""
+
+    def __init__(self, candidates: np.ndarray):
+        lengths = np.linalg.norm(candidates.astype(float), axis=1)
+        self._order = np.argsort(-lengths)
+        self._places, self._candidates = np.argsort(self._order), candidates[self._order]
+        self._ascending_lengths = np.sort(lengths)
+        self._queries = self._scores = None
+        self.num_computed = 0
+
+    def read_down_to(self, queries: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The candidates that are long enough for some query's threshold, and their scores for all queries."""
+        lengths = np.linalg.norm(queries.astype(float), axis=1)
+        depth = _num_long_enough(self._ascending_lengths, thresholds, lengths).max()
+        self._queries, self._scores = queries, queries @ self._candidates[:depth].T
+        self.num_computed += self._scores.size
+        return self._order[:depth], self._scores
+
+    def look_up(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The scores of single pairs. Only those beyond what has been read are computed."""
+        places, scores = self._places[columns], np.zeros(len(rows), self._scores.dtype)
+        known = places < self._scores.shape[1]
+        scores[known] = self._scores[rows[known], places[known]]
+        for missing in np.array_split(np.flatnonzero(~known), 1 + np.count_nonzero(~known) // len(self._order)):
+            scores[missing] = (self._queries[rows[missing]] * self._candidates[places[missing]]).sum(axis=1)
+            self.num_computed += len(missing)
+        return scores
+
+
+def _num_long_enough(ascending: np.ndarray, scores: np.ndarray, query_lengths: np.ndarray) -> np.ndarray:
+    """For each query, how many of the `ascending` lengths would let a vector reach its score."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        needed = np.where(scores > 0, scores / (query_lengths * _MARGIN), 0.0)
+    return len(ascending) - np.searchsorted(ascending, needed)
 
 
 def _vectors(rows: DataFrame) -> DataFrame:

@@ -43,3 +43,15 @@ def test_few_candidates_are_all_given_and_huge_scores_saturate(spark):
 def test_no_other_candidate_gives_no_rows(spark, tmp_path, rows):
     folder = store(documents(spark, rows, EMBEDDINGS), tmp_path, "embeddings")
     assert jobs.nearest_vectors(spark, folder).collect() == []
+
+
+@pytest.mark.parametrize("spread_of_lengths, most_work", [(0.0, 1.0), (1.5, 0.2)])
+def test_no_score_is_computed_twice_and_the_cutoff_skips_short_vectors(spark, tmp_path, spread_of_lengths, most_work):
+    rng, work = np.random.default_rng(2), spark.sparkContext.accumulator(0)
+    vectors = rng.normal(size=(3_000, 16)) * rng.lognormal(sigma=spread_of_lengths, size=(3_000, 1))
+    table = documents(spark, enumerate(vectors.tolist()), EMBEDDINGS)
+    quantised = quantise(table, 1024)
+    found = ThresholdSearch(block_rows=256, work=work).search(quantised.where("vec_id % 100 = 0"), quantised)
+    expected = duck(store(table, tmp_path, "embeddings"), "embeddings", statement("nearest_vectors"))
+    assert_same_rows(fetch(found), expected)
+    assert 0 < work.value <= most_work * 2 * 30 * 3_000
