@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import Any, NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -24,11 +24,17 @@ class Definition(NamedTuple):
     arguments: StructType
     record: StructType
 
-    def bind(self, expressions: Sequence[str]) -> list[Column]:
-        """SQL expressions under the names and types of the declared arguments."""
+    def bind(self, expressions: Sequence[str]) -> Column:
+        """SQL expressions as one record of the declared types, with field names that no key column has."""
         if len(expressions) != len(self.arguments):
             raise ValueError(f"the function takes {self.arguments.names}, but was given {list(expressions)}")
-        return [F.expr(sql).cast(field.dataType).alias(field.name) for sql, field in zip(expressions, self.arguments)]
+        pairs = zip(expressions, self.arguments)
+        return F.struct(*[F.expr(sql).cast(field.dataType).alias(f"_argument_{field.name}") for sql, field in pairs])
+
+    def named(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give the fields of `bind`, which are the last columns of these batches, their declared names."""
+        names = self.arguments.names
+        return (batch.rename_columns([*batch.schema.names[: -len(names)], *names]) for batch in batches)
 
     def arrow_record(self) -> pa.Schema:
         """The record as tasks give it."""

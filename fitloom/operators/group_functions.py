@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitloom.functions.registry import Registry
+from fitloom.functions.registry import Definition, Registry
 from fitloom.operators.sorted_groups import beside_keys, group_identity, groups_in
 from fitloom.runtime import share_shuffle
 from fitloom.sources.layout import sort_rows
@@ -99,38 +99,38 @@ def apply_group_function(
     once. A `RunningFunction` shares a huge group among tasks; any other reads it in one, as a stream.
     """
     definition = _FUNCTIONS.find(rows.sparkSession, name)
-    new_call, order = definition.code, [f"_order{at}" for at in range(len(order_by))]
+    order = [f"_order{at}" for at in range(len(order_by))]
     inputs = rows.select(
         group_identity(by),
         *by,
         *[F.expr(expression).alias(alias) for expression, alias in zip(order_by, order)],
-        F.struct(*definition.bind(arguments)).alias("_arguments"),
+        definition.bind(arguments).alias("_arguments"),
     )
     order, handovers = ["_group", *by, *order, "_arguments"], {}
-    if isinstance(new_call(), RunningFunction):
+    if isinstance(definition.code(), RunningFunction):
         ordered = share_shuffle(sort_rows(inputs, order).select("_group", *by, "_arguments"))
         ordered = ordered.withColumn("_task", F.spark_partition_id())
-        handovers = _hand_over(ordered.select("_group", "_task", "_arguments.*"), new_call)
+        handovers = _hand_over(ordered.select("_group", "_task", "_arguments.*"), definition)
     else:
         ordered = inputs.repartition("_group").sortWithinPartitions(*map(F.asc_nulls_last, order))
         ordered = ordered.withColumn("_task", F.lit(0))
 
-    run = partial(_run_task, new_call, definition.arrow_record(), len(by), handovers)
+    run = partial(_run_task, definition, len(by), handovers)
     schema = StructType([*rows.select(*by).schema, *definition.record])
     return ordered.select("_group", "_task", *by, "_arguments.*").mapInArrow(run, schema)
 
 
-def _hand_over(ordered: DataFrame, new_call: Callable[[], RunningFunction]) -> dict[int, _Handover]:
+def _hand_over(ordered: DataFrame, definition: Definition) -> dict[int, _Handover]:
     """Chain the states in which tasks leave their last groups. One state per task reaches the caller."""
 
     def last_state(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = first = last = call = None
-        for batch in filter(len, batches):
+        for batch in definition.named(filter(len, batches)):
             identities = batch.column(0).to_numpy()
             if task is None:
                 task, first = batch.column(1)[0].as_py(), int(identities[0])
             if identities[-1] != last:
-                last, call = int(identities[-1]), new_call()
+                last, call = int(identities[-1]), definition.code()
             call.skip(batch.select(range(2, batch.num_columns))[(identities == last).argmax() :])
         if call:
             yield pa.record_batch({"task": [task], "first": [first], "last": [last], "call": [cloudpickle.dumps(call)]})
@@ -148,15 +148,13 @@ def _hand_over(ordered: DataFrame, new_call: Callable[[], RunningFunction]) -> d
 
 
 def _run_task(
-    new_call: Callable[[], GroupFunction],
-    record: pa.Schema,
-    num_keys: int,
-    handovers: Mapping[int, _Handover],
-    batches: Iterable[pa.RecordBatch],
+    definition: Definition, num_keys: int, handovers: Mapping[int, _Handover], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    new_call, record = definition.code, definition.arrow_record()
+
     def results() -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
         handover = None
-        for group in groups_in(batches, 1 + num_keys):
+        for group in groups_in(definition.named(batches), 1 + num_keys):
             key, call = group.key.remove_column(0), new_call()
             if handover is None:
                 handover = handovers.get(group.key.column(0)[0].as_py(), _Handover())

@@ -85,7 +85,7 @@ def apply_aggregate(
         raise ValueError("fan_in must be at least 2")
     definition = _AGGREGATES.find(packed.sparkSession, name)
     aggregate, keys = definition.code, packed.select(*by).schema
-    chunks = packed.select(group_identity(by), *by, F.struct(*definition.bind(arguments)).alias("_arrays"))
+    chunks = packed.select(group_identity(by), *by, definition.bind(arguments).alias("_arrays"))
     if not by:
         chunks = chunks.union(packed.sparkSession.range(1, numPartitions=1).select(group_identity(by), F.lit(None)))
     with_states = StructType([*keys, *StructType.fromDDL("_part bigint, _state binary")])

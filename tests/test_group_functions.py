@@ -110,3 +110,9 @@ def test_sql_calls_the_function_per_partition_and_in_order(spark):
 def test_no_rows_make_no_call(spark, base):
     define_running_total(spark, base)
     assert apply_group_function(spark.range(9).where("id < 0"), "running_total", ["id"]).collect() == []
+
+
+def test_a_key_may_also_be_an_argument(spark):
+    define_running_total(spark, RunningFunction)
+    found = apply_group_function(spark.range(2, 5).selectExpr("id div 2 AS x"), "running_total", ["x"], ["x"])
+    assert sorted(found.collect()) == [(1, -2), (1, 1), (1, 2), (2, -2), (2, 2)]
