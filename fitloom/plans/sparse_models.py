@@ -49,8 +49,9 @@ def sparse_elastic_net_job(
     optimiser: str = "fista",
 ) -> DataFrame:
     """Find the districts whose earnings differ beyond what hours, degree and marriage explain, with one elastic net."""
-    census = load(spark, data_dir, "census")
-    model = fit_sparse_elastic_net(census, formula, Penalty(lambda_value, alpha), Optimiser(optimiser))
+    # A tiny district's weight is divided by a tiny deviation, so it has to be found with more digits than usual.
+    census, search = load(spark, data_dir, "census"), Optimiser(optimiser, tolerance=1e-12)
+    model = fit_sparse_elastic_net(census, formula, Penalty(lambda_value, alpha), search)
     return _by_attribute(model.store(Warehouse(spark, output_dir), "census_district_en")).drop("num_cases")
 
 
