@@ -5,6 +5,8 @@
 3. The others get prefix signatures (see `prefixes`), and those that share one form a bucket.
 4. Buckets are verified against one pivot each, which joins a large group of near copies in linear
    work. Only the pairs that then still lie in different components are verified one by one.
+5. Where those pairs are many, as among documents from one template, they are verified in tiles
+   and never listed (see `crowds`).
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.components import connected_components
+from fitloom.llm.crowds import CrowdJoin, find_crowds
 from fitloom.llm.prefixes import PROFILES, PrefixScheme
 from fitloom.llm.rows import attach, one_row_per_id, texts_of, with_group_totals, with_ids, without_ids
 from fitloom.llm.shingles import count_own_tokens, map_counted_sets, set_summaries
@@ -38,14 +41,16 @@ class SimilarPairs(NamedTuple):
 class JaccardJoin:
     """Links documents whose sets of `width`-word shingles have a Jaccard similarity of `threshold` or more.
 
-    Shingles are compared by 64-bit hashes. `class_limits` (see `PrefixScheme`) and `tile_rows`, the
-    members of a bucket that one task pairs up, change the work and never the result.
+    Shingles are compared by 64-bit hashes. `class_limits` (see `PrefixScheme`), `block_rows` (see
+    `CrowdJoin`) and `tile_rows`, the members of a bucket that one task pairs up, change the work and
+    never the result.
     """
 
     width: int = 5
     threshold: float = 0.75
     class_limits: Sequence[int] = (16, 4096)
     tile_rows: int = 256
+    block_rows: int = 2048
 
     def __post_init__(self):
         if self.width < 1 or not 0 < self.threshold <= 1:
@@ -116,8 +121,13 @@ class JaccardJoin:
             pairs_left = _total(buckets.where(_IS_OUTSIDER), "n_members")
             if not pairs_left:
                 return roots
-            if pairs_before and not cheap_pairs < pairs_left <= pairs_before / 2:
+            if pairs_before and pairs_left <= cheap_pairs:
                 return merged(self._remaining_pairs(buckets))
+            if pairs_before and pairs_left > pairs_before / 2:
+                n_pairs = f"if({_IS_OUTSIDER}, n_members, 0) AS n_pairs"
+                crowds = find_crowds(buckets.selectExpr("doc_id", n_pairs, "pivot.doc_id AS pivot"), scratch)
+                roots = CrowdJoin(self._ratio, self.block_rows).components(crowds, profiles, roots, scratch)
+                return merged(self._remaining_pairs(without_ids(buckets, crowds.select("doc_id"))))
             roots = merged(buckets.where(_IS_OUTSIDER).select("doc_id", "pivot.doc_id"))
             postings, pairs_before = buckets.where("doc_id != pivot.doc_id").select(*_POSTING), pairs_left
 

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from fitloom.llm import components, jobs, rows, shingles
+from fitloom.llm import components, crowds, jobs, rows, shingles
 from fitloom.llm.jaccard import JaccardJoin
 from fitloom.llm.prefixes import PrefixScheme
 from fitloom.llm.sql import statement
@@ -99,6 +99,44 @@ def test_a_large_group_of_near_copies_is_verified_in_linear_work(spark, monkeypa
     assert sum(verified) < 10 * len(texts)
 
 
+def templated_texts(seed, count):
+    """Made-up form letters: 400 words, of which every tenth takes one of two values."""
+    rng = random.Random(seed)
+    return [" ".join(f"w{seed}-{at}-{at % 10 or rng.choice('ab')}" for at in range(400)) for _ in range(count)]
+
+
+def components_by_matrix(texts):
+    sets = [set(zip(*(text.split()[at:] for at in range(5)))) for text in texts]
+    everything = list(set().union(*sets))
+    holds = np.array([[shingle in one for shingle in everything] for one in sets], float)
+    common, sizes = holds @ holds.T, holds.sum(axis=1)
+    linked, labels = 4 * common >= 3 * (sizes + sizes[:, None] - common), np.arange(len(texts))
+    while ((lowest := np.where(linked, labels, len(texts)).min(axis=1)) != labels).any():
+        labels = lowest
+    return labels.tolist()
+
+
+@pytest.mark.parametrize("block_rows", [100, 2_048])
+def test_templated_documents_are_joined_exactly_without_listing_their_pairs(spark, monkeypatch, block_rows):
+    def counting_verify(self, candidates, *rest):
+        moved.append(candidates.toDF("a", "b").distinct().count())
+        return verify(self, candidates, *rest)
+
+    def counting_links(self, tiles):
+        moved.append(tiles.count())
+        return links(self, tiles)
+
+    moved, verify, links = [], JaccardJoin._verify, crowds.CrowdJoin._links
+    monkeypatch.setattr(JaccardJoin, "_verify", counting_verify)
+    monkeypatch.setattr(crowds.CrowdJoin, "_links", counting_links)
+    chain = [" ".join(prose(1, 400).split()[at : at + 60]) for at in range(0, 320, 7)]
+    texts = [*templated_texts(0, 900), *templated_texts(1, 200), *chain]
+    found = sorted(JaccardJoin(block_rows=block_rows).components(numbered(spark, texts)).collect())
+    expected = components_by_matrix(texts)
+    assert [row.component_id for row in found] == expected and 10 < len(set(expected)) < 400
+    assert sum(moved) < 100 * len(texts)
+
+
 def test_components_do_not_depend_on_how_links_are_shared_among_tasks(spark, monkeypatch):
     order = random.Random(3).sample(range(40), 40)
     links = [*zip(order, order[1:]), *((500, leaf) for leaf in range(100, 130)), (700, 700), (801, 800), (800, 801)]
