@@ -13,7 +13,7 @@ from fitloom.llm.exact_dedup import find_exact_copies
 from fitloom.llm.jaccard import JaccardJoin
 from fitloom.llm.mixing import Mixture, plan_mix
 from fitloom.llm.pieces import PieceCodec
-from fitloom.llm.quality import document_features, train_quality_model
+from fitloom.llm.quality import rate_documents
 from fitloom.llm.secret_scan import PATTERN_RULES, scan_secrets
 from fitloom.llm.token_store import read_token_store, write_token_store
 from fitloom.llm.top_k import ThresholdSearch, quantise
@@ -78,8 +78,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model that has not seen the held-out labels."""
-    features = document_features(_table(spark, data_dir, "documents"))
-    scores = train_quality_model(features, training_labels(spark, data_dir)).score(features, keep_from=0.3)
+    scores = rate_documents(_table(spark, data_dir, "documents"), training_labels(spark, data_dir), keep_from=0.3)
     return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 

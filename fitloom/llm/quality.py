@@ -3,11 +3,14 @@
 A document's utility is a weighted sum of its text features, and it is preferred to another with
 probability `sigmoid(utility - other utility)`. The weights minimise the logistic loss on the feature
 differences of preference pairs, which may come from judges or be drawn from good and bad labels.
+Labels seldom cover gibberish, so good documents are also preferred to decoys: copies of good
+documents with their letters shuffled.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,12 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.batches import text_slices
-from fitloom.llm.rows import attach, one_row_per_id, texts_of, without_ids
+from fitloom.llm.batches import text_pieces, text_slices
+from fitloom.llm.rows import attach, one_row_per_id, texts_of, with_ids, without_ids
 from fitloom.llm.text_features import FEATURES, text_features
+from fitloom.llm.usage import Usage
 from fitloom.runtime import stage
 
 _BINS_PER_UNIT = 64
+_OPPONENTS = 8
+
+# By how many standard errors the share of bad documents may differ from the share of bad labels.
+_SHARE_ERRORS = 4
 
 
 @dataclass(frozen=True)
@@ -45,21 +53,36 @@ class QualityModel:
         return scored.withColumn("predicted", (F.col("score") >= keep_from).cast("int"))
 
 
-def document_features(docs: DataFrame) -> DataFrame:
+def document_features(docs: DataFrame, usage: Usage | None = None) -> DataFrame:
     """A stored table of `doc_id` and the `FEATURES` of its whole text, which are all that a score depends on.
 
+    Words are rated by `usage`, which is counted over all of `docs` unless given. To score new documents
+    with an earlier model, give the usage that it was trained with.
+
     A null or blank text has all features 0, and a long one counts in full. Rows without an id are
     left out and repeated ones count once, as `one_row_per_id` says. Other columns are ignored, and
     an empty table gives no rows.
     """
+    texts = one_row_per_id(texts_of(docs))
+    return _measured(texts, usage or Usage.of(texts))
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def shuffled_letters(texts: DataFrame) -> DataFrame:
+    """Each `text` with its letters in random order, seeded by the text. Capitals, spaces and marks stay in place."""
+
+    def shuffle(piece: str) -> str:
+        characters = np.frombuffer(piece.encode("utf-32-le"), "<U1").copy()
+        movable = np.char.isalpha(characters) & ~np.char.isupper(characters)
+        characters[movable] = np.random.default_rng(zlib.crc32(piece.encode())).permutation(characters[movable])
+        return characters.tobytes().decode("utf-32-le")
+
+    def corrupt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            columns = text_features(batch["text"]).T.astype(np.float32, order="C")
-            yield pa.record_batch({"doc_id": batch["doc_id"], **dict(zip(FEATURES, columns))})
+            each = (text_pieces(batch["text"].slice(at, 1)) for at in range(len(batch)))
+            shuffled = ["".join(shuffle(piece[0].as_py()) for _, piece in pieces) for pieces in each]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": shuffled})
 
-    schema = ", ".join(["doc_id long", *(f"{name} float" for name in FEATURES)])
-    return stage(one_row_per_id(texts_of(docs)).mapInArrow(measure, schema))
+    return texts.mapInArrow(corrupt, "doc_id long, text string")
 
 
 def utility(weights: tuple[float, ...]) -> Column:
@@ -67,7 +90,7 @@ def utility(weights: tuple[float, ...]) -> Column:
     return F.expr(" + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights, FEATURES, strict=True)))
 
 
-def preferences_from_labels(labels: DataFrame, opponents: int = 8, seed: int = 0) -> DataFrame:
+def preferences_from_labels(labels: DataFrame, opponents: int = _OPPONENTS, seed: int = 0) -> DataFrame:
     """`winner` and `loser` ids, from a table of `doc_id` and boolean `good`.
 
     Every document of the larger class meets about `opponents` drawn from the smaller class, so the
@@ -85,20 +108,33 @@ def preferences_from_labels(labels: DataFrame, opponents: int = 8, seed: int = 0
 
 
 def fit_bradley_terry(
-    features: DataFrame, preferences: DataFrame, *, max_pairs: int = 50_000, ridge: float = 1e-5, seed: int = 0
+    features: DataFrame,
+    preferences: DataFrame,
+    decoys: DataFrame | None = None,
+    *,
+    max_pairs: int = 50_000,
+    ridge: float = 1e-5,
+    seed: int = 0,
 ) -> tuple[float, ...]:
     """Weights that minimise the mean logistic loss of the pairs plus `ridge / 2` times their squared length.
 
     The fit uses a seeded sample of at most `max_pairs` preferences. Pairs that name no known document
-    are ignored, repeated ones count each time, and without any the weights are zero.
+    are ignored, repeated ones count each time, and without any the weights are zero. `decoys` are the
+    features of corrupted documents under the ids of their originals. Each loses to its own original and to
+    some of the others, in at most `max_pairs` further pairs.
     """
     sample = preferences.orderBy(F.xxhash64(F.lit(seed), "winner", "loser"), "winner", "loser").limit(max_pairs)
     vectors = features.select("doc_id", F.array(*FEATURES).alias("vector"))
     winners = vectors.toDF("winner", "better").join(F.broadcast(sample.select("winner", "loser")), "winner")
     pairs = vectors.toDF("loser", "worse").join(F.broadcast(winners), "loser").toArrow()
     pairs = pairs.sort_by([("winner", "ascending"), ("loser", "ascending")])
-    better, worse = (pairs[side].combine_chunks().flatten().to_numpy().astype(float) for side in ("better", "worse"))
-    return tuple(_minimise_pair_loss((better - worse).reshape(-1, len(FEATURES)), ridge).tolist())
+    differences = [_matrix(pairs["better"]) - _matrix(pairs["worse"])]
+    if len(pairs) and decoys is not None:
+        drawn = _drawn(decoys, max_pairs // _OPPONENTS, seed).select("doc_id", F.array(*FEATURES).alias("worse"))
+        twins = vectors.join(F.broadcast(drawn), "doc_id").toArrow().sort_by("doc_id")
+        originals, corrupted = _matrix(twins["vector"]), _matrix(twins["worse"])
+        differences += [np.roll(originals, turn, axis=0) - corrupted for turn in range(_OPPONENTS)]
+    return tuple(_minimise_pair_loss(np.vstack(differences), ridge).tolist())
 
 
 def quantile_cutoff(
@@ -107,7 +143,9 @@ def quantile_cutoff(
     """A quantile of the utilities of all documents, from a histogram whose size the weights bound.
 
     With `reject_share` it is the highest that rejects no more than that share; ties stay together.
-    Otherwise it is the quantile that misjudges the fewest `labels`, midway among equally good ones.
+    Otherwise the share is learned: it is that of the bad `labels`, which are taken to be a fair sample of
+    the corpus. Within its sampling error, the quantile that misjudges the fewest labels is chosen, midway
+    among equally good ones. Give `reject_share` if the labels were balanced or picked by hand.
     """
     marked = features.withColumn("good", F.lit(True)) if labels is None else features.join(labels, "doc_id", "left")
     counts = marked.groupBy(F.floor(utility(weights) * _BINS_PER_UNIT)).agg(
@@ -121,35 +159,97 @@ def quantile_cutoff(
 
     rejected, good_rejected, bad_rejected = (histogram.cumsum(axis=0) - histogram).T
     if reject_share is None:
-        errors = good_rejected - bad_rejected
-        best = np.flatnonzero(errors == errors.min() if good_rejected[-1] and bad_rejected[-1] else rejected == 0)
+        low, high = _share_interval(bad_rejected[-1], good_rejected[-1])
+        fewest, most = rejected[rejected <= low * rejected[-1]][-1], rejected[rejected >= high * rejected[-1]][0]
+        errors = np.where((fewest <= rejected) & (rejected <= most), good_rejected - bad_rejected, np.inf)
+        best = np.flatnonzero(errors == errors.min())
     else:
         best = np.flatnonzero(rejected == rejected[rejected <= reject_share * rejected[-1]][-1])
     return float(lowest + best[len(best) // 2]) / _BINS_PER_UNIT
 
 
 def train_quality_model(
-    features: DataFrame, labels: DataFrame, *, reject_share: float | None = None, max_pairs: int = 50_000, seed: int = 0
+    features: DataFrame,
+    labels: DataFrame,
+    decoys: DataFrame | None = None,
+    *,
+    reject_share: float | None = None,
+    max_pairs: int = 50_000,
+    seed: int = 0,
 ) -> QualityModel:
-    """Learn from `labels.quality`, where 1 is good and 0 bad.
+    """Learn from `labels.quality`, where 1 is good and 0 bad, and from `decoys` (see `fit_bradley_terry`).
 
     Other and null labels are ignored, and so are documents labelled both ways. Without both kinds
     of label nothing is rejected.
     """
-    votes = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("vote"))
-    verdicts = stage(votes.where("vote IN (0, 1)").selectExpr("CAST(doc_id AS long) AS doc_id", "vote = 1 AS good"))
-    weights = fit_bradley_terry(features, preferences_from_labels(verdicts, seed=seed), max_pairs=max_pairs, seed=seed)
+    verdicts = stage(_verdicts(labels))
+    preferences = preferences_from_labels(verdicts, seed=seed)
+    weights = fit_bradley_terry(features, preferences, decoys, max_pairs=max_pairs, seed=seed)
     return QualityModel(weights, quantile_cutoff(features, weights, verdicts, reject_share))
 
 
+def rate_documents(
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    keep_from: float = 0.5,
+    reject_share: float | None = None,
+    max_decoys: int = 2_000,
+    seed: int = 0,
+) -> DataFrame:
+    """Train on `labels` and score all of `docs`, as `document_features` and `QualityModel.score` describe.
+
+    Decoys are made of a seeded sample of at most `max_decoys` of the documents that are labelled good.
+    """
+    texts = one_row_per_id(texts_of(docs))
+    usage = Usage.of(texts)
+    features = _measured(texts, usage)
+    originals = stage(_drawn(_verdicts(labels).where("good"), max_decoys, seed).select("doc_id"))
+    decoys = _measured(shuffled_letters(with_ids(texts, originals)), usage)
+    model = train_quality_model(features, labels, decoys, reject_share=reject_share, seed=seed)
+    return model.score(features, keep_from)
+
+
 def drop_low_quality(docs: DataFrame, labels: DataFrame, reject_share: float | None = None) -> DataFrame:
     """Train on `labels` and keep the rows that reach the cutoff, with all their columns."""
     docs = one_row_per_id(docs)
-    features = document_features(docs)
-    scores = train_quality_model(features, labels, reject_share=reject_share).score(features)
+    scores = rate_documents(docs, labels, reject_share=reject_share)
     return without_ids(docs, scores.where("predicted = 0").select("doc_id"))
 
 
+def _measured(texts: DataFrame, usage: Usage) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(usage)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            columns = text_features(batch["text"], shared.value).T.astype(np.float32, order="C")
+            yield pa.record_batch({"doc_id": batch["doc_id"], **dict(zip(FEATURES, columns))})
+
+    return stage(texts.mapInArrow(measure, ", ".join(["doc_id long", *(f"{name} float" for name in FEATURES)])))
+
+
+def _verdicts(labels: DataFrame) -> DataFrame:
+    votes = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("vote"))
+    return votes.where("vote IN (0, 1)").selectExpr("CAST(doc_id AS long) AS doc_id", "vote = 1 AS good")
+
+
+def _drawn(rows: DataFrame, at_most: int, seed: int) -> DataFrame:
+    return rows.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(at_most)
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().astype(float).reshape(-1, len(FEATURES))
+
+
+def _share_interval(n_bad: int, n_good: int) -> tuple[float, float]:
+    """Wilson's interval for the share of bad documents, or no share at all without labels of both kinds."""
+    if not n_bad or not n_good:
+        return 0.0, 0.0
+    n, square = float(n_bad + n_good), _SHARE_ERRORS**2
+    centre, radius = n_bad + square / 2, _SHARE_ERRORS * math.sqrt(n_bad / n * n_good + square / 4)
+    return (centre - radius) / (n + square), (centre + radius) / (n + square)
+
+
 def _minimise_pair_loss(differences: np.ndarray, ridge: float) -> np.ndarray:
     """Newton's method, halving a step until it lowers the loss."""
     n_pairs, weights = max(1, len(differences)), np.zeros(differences.shape[1])

@@ -1,12 +1,15 @@
-"""Surface statistics of whole texts that tell prose from junk in any language that spaces its words."""
+"""Statistics of whole texts that tell prose from junk in any language that spaces its words."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fitloom.llm.batches import SLICE_BYTES, bounded_ranges, offsets_of, split_words
+from fitloom.llm.batches import SLICE_BYTES, bounded_ranges, offsets_of, split_words, text_pieces
+from fitloom.llm.usage import Usage
 
 # Each of these features is the share of a text's words in which the expression matches.
 WORD_SHAPES = {
@@ -21,19 +24,38 @@ WORD_SHAPES = {
     "short": r"^.{1,3}$",
     "long": r"^.{13}",
 }
-FEATURES = (*WORD_SHAPES, "same_as_previous", "repeated_words", "repeated_triples", "lines_per_word", "length")
+_SHARES = (*WORD_SHAPES, "same_as_previous", "repeated_words", "repeated_triples", "lines_per_word")
+FEATURES = (*_SHARES, "length", "word_rarity", "letter_surprise")
 
 # Repeats are counted within stretches of this many words, or any very long text would look repetitive.
 _STRETCH_WORDS = 256
 
 
-def text_features(texts: pa.Array) -> np.ndarray:
-    """One row of `FEATURES` per text, each between 0 and 1. A text without words has all zeros."""
-    ranges = bounded_ranges(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
-    return np.vstack([np.empty((0, len(FEATURES))), *(_features(texts[first:stop]) for first, stop in ranges)])
+def text_features(texts: pa.Array, usage: Usage | None = None) -> np.ndarray:
+    """One row of `FEATURES` per text, each between 0 and 1. A text without words has all zeros.
+
+    The last two are means of `usage.rate` over the words that have letters, and 0 without `usage`.
+    """
+    sums = np.zeros((len(texts), len(_SHARES) + 4))
+    for numbers, pieces in _bounded_pieces(texts):
+        sums[numbers] += _sums(pieces, usage)
+    counts, n_words, n_spelt, ratings = np.split(sums, len(_SHARES) + np.arange(3), axis=1)
+    return np.hstack([counts / np.maximum(1, n_words), n_words / (n_words + 100), ratings / np.maximum(1, n_spelt)])
+
+
+def _bounded_pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Short texts whole, and each long one cut by itself, so that no feature depends on a text's neighbours."""
+    sizes = pc.binary_length(texts).to_numpy()
+    short = np.flatnonzero(sizes <= SLICE_BYTES)
+    for first, stop in bounded_ranges(sizes[short], SLICE_BYTES):
+        yield short[first:stop], texts.take(short[first:stop])
+    for number in np.flatnonzero(sizes > SLICE_BYTES).tolist():
+        for _, piece in text_pieces(texts.slice(number, 1)):
+            yield np.array([number]), piece
 
 
-def _features(texts: pa.Array) -> np.ndarray:
+def _sums(texts: pa.Array, usage: Usage | None) -> np.ndarray:
+    """What adds up over the pieces of a text: the counts behind `_SHARES`, its words, and their ratings."""
     vocabulary, codes, offsets = split_words(texts)
     n_words = np.diff(offsets)
     owners = np.repeat(np.arange(len(texts)), n_words)
@@ -51,8 +73,8 @@ def _features(texts: pa.Array) -> np.ndarray:
         counts.append(_count_repeats(values, owners, places, len(texts)))
     counts.append(np.minimum(n_words, pc.count_substring(texts, "\n").to_numpy()))
 
-    shares = np.column_stack(counts) / np.maximum(1, n_words)[:, None]
-    return np.column_stack([shares, n_words / (n_words + 100)])
+    ratings = usage.rate(vocabulary) if usage else np.zeros((3, len(vocabulary)))
+    return np.column_stack([*counts, n_words, *(np.bincount(owners, rating[codes], len(texts)) for rating in ratings)])
 
 
 def _count_repeats(values: np.ndarray, owners: np.ndarray, places: np.ndarray, n_texts: int) -> np.ndarray:

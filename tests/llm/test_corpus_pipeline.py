@@ -73,6 +73,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert set(kept["mix"]) <= set(clean) and len(kept["mix"]) == pytest.approx(1.5 * len(clean), abs=6)
     assert kept["encode"] == kept["mix"] and all(ids[-1] == 2 for ids in column(fetch(docs), "ids"))
 
+    store(documents(spark, [*rows, *odd]), tmp_path, "documents")
+    assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(docs.collect())
+
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     store(documents(spark, []), tmp_path, "documents")

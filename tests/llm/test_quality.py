@@ -1,11 +1,16 @@
+import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from fitloom.llm import jobs, quality
+from fitloom.llm.rows import texts_of
 from fitloom.llm.text_features import FEATURES, text_features
+from fitloom.llm.usage import Usage
 from fitloom.runtime import local_frame
 from tests.llm.support import ODD_TEXTS, numbered, prose, store
 from tests.support.compare import assert_same_rows, column, fetch
@@ -52,6 +57,56 @@ def test_the_cutoff_is_the_asked_quantile_of_all_documents(spark):
         assert share - 0.005 <= np.mean(3 * values.sum(axis=1) < cutoff) <= share
 
 
+def test_the_learned_share_is_cut_from_the_scores_of_the_whole_corpus(spark):
+    values, features = random_features(spark, 6_000)
+    utilities, weights = values.sum(axis=1), (1.0,) * len(FEATURES)
+    border = np.quantile(utilities[:2_000], 0.2)
+    labels = local_frame(spark, enumerate((utilities[:2_000] > border).tolist()), "doc_id long, good boolean")
+    assert quality.quantile_cutoff(features, weights, labels) == pytest.approx(border, abs=0.02)
+    for shift in (-2, 2):
+        moved = features.withColumn("short", features["short"] + (features["doc_id"] >= 2_000).cast("int") * shift)
+        cutoff = quality.quantile_cutoff(moved, weights, labels)
+        assert np.mean(np.r_[utilities[:2_000], utilities[2_000:] + shift] < cutoff) == pytest.approx(0.2, abs=0.045)
+
+
+def test_gibberish_is_rejected_although_no_label_shows_any(spark, given):
+    labels = {row["doc_id"]: row["quality"] for row in given.rows("labels")}
+    rows, rng = [(row["doc_id"], row["text"]) for row in given.rows("documents")], random.Random(0)
+    good = [(at, text) for at, text in rows if labels.get(at) == 1 and len((text or "").split()) > 20]
+    # These texts are corrupted on purpose.
+    scrambled = [re.sub("[a-z]", lambda _: rng.choice("bcdfghjklmnpqrstvwxz"), text) for _, text in good[:25]]
+    docs = local_frame(spark, [*rows, *zip(range(-25, 0), scrambled)], "doc_id long, text string")
+    scores = fetch(quality.rate_documents(docs, jobs.training_labels(spark, given.dir)))
+    kept = {row["doc_id"] for row in scores if row["predicted"]}
+    assert not kept & set(range(-25, 0))
+    assert np.mean([at in kept for at, _ in good]) >= 0.99
+
+
+def test_word_ratings_equal_plain_counting(spark):
+    texts = [*(prose(at, 300) for at in range(5)), "Ünï 123 ba-ne, BANE! 日本語", "$$$ 42", ""]
+    spelt = [["".join(filter(str.isalpha, word.lower())) for word in text.split()] for text in texts]
+    spelt = [[f" {word} ".encode() for word in words if word] for words in spelt]
+    words = Counter(word for text in spelt for word in text)
+    triples = Counter(word[at : at + 3] for word in words.elements() for at in range(len(word) - 2))
+    pairs = Counter(triple[:2] for triple in triples.elements())
+
+    def rating(word):
+        odds = [(pairs[word[at : at + 2]] + 1) / triples[word[at : at + 3]] for at in range(len(word) - 2)]
+        return np.log2((words.total() + 1) / words[word]) / 16, np.minimum(np.log2(odds), 6).mean() / 6
+
+    expected = np.array([np.mean([*map(rating, text)] or [(0, 0)], axis=0) for text in spelt])
+    usage = Usage.of(texts_of(numbered(spark, texts)))
+    # A few hashes collide.
+    assert text_features(pa.array(texts), usage)[:, -2:] == pytest.approx(expected, abs=0.003)
+
+
+def test_a_text_of_many_pieces_counts_to_its_last_word(spark):
+    usage, part = Usage.of(texts_of(numbered(spark, [prose(0, 5_000)]))), prose(1, 1_000) + " "
+    short, long = text_features(pa.array([part + "$$$ " * 1_000, part * 400 + "$$$ " * 400_000]), usage)
+    for name in ("with_symbols", "short", "word_rarity", "letter_surprise"):
+        assert long[FEATURES.index(name)] == pytest.approx(short[FEATURES.index(name)], rel=1e-9)
+
+
 def test_features_cover_whole_texts_and_ignore_their_neighbours():
     texts = [*(text or "" for text in ODD_TEXTS), "x y z x y z z\nSHOUT!! |", "z z", prose(0, 50_000) + " $$$" * 50_000]
     together = text_features(pa.array(texts))
