@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from fitloom.functions.sql_text import quoted, string_sql
 from fitloom.runtime import qualified
+from fitloom.sources.integrity import Constraints
 from fitloom.sources.layout import Buckets, passing_table
 
 ROWS = "rows"
@@ -29,17 +31,19 @@ class NameTaken(ValueError):
 
 
 class TableDefinition(NamedTuple):
-    """The columns of a table's `ROWS` and of each companion, and how the rows are placed."""
+    """The columns of a table's `ROWS` and of each companion, how the rows are placed, and what they must meet."""
 
     schemas: Mapping[str, StructType]
     buckets: Buckets | None = None
     partition_by: Sequence[str] = ()
+    constraints: Constraints | None = None
 
     def to_json(self) -> str:
         """The definition as it is stored."""
         schemas = {part: schema.jsonValue() for part, schema in self.schemas.items()}
-        buckets = self.buckets and self.buckets._asdict()
-        return json.dumps({"schemas": schemas, "buckets": buckets, "partition_by": list(self.partition_by)})
+        placement = {"buckets": self.buckets and self.buckets._asdict(), "partition_by": list(self.partition_by)}
+        constraints = self.constraints and asdict(self.constraints)
+        return json.dumps({"schemas": schemas, **placement, "constraints": constraints})
 
     @classmethod
     def from_json(cls, text: str) -> TableDefinition:
@@ -48,7 +52,8 @@ class TableDefinition(NamedTuple):
         schemas = {part: StructType.fromJson(schema) for part, schema in stored["schemas"].items()}
         placed = stored["buckets"]
         buckets = placed and Buckets(placed["key"], placed["count"], tuple(placed["sort_by"]))
-        return cls(schemas, buckets, tuple(stored["partition_by"]))
+        declared = stored.get("constraints")
+        return cls(schemas, buckets, tuple(stored["partition_by"]), declared and Constraints(**declared))
 
     def of_part(self, part: str) -> TableDefinition:
         """The definition of the rows, or of one companion as a table of its own."""

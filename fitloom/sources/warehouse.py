@@ -9,8 +9,9 @@ Every change goes to a new version folder, which counts only once its marker fil
 
 A table is its last complete `replace` version and the `append` versions after it, unless a `drop`
 version follows. A job that stops half-way therefore leaves the old table in force, and nothing
-depends on renaming folders, which object stores cannot do in one step. Names, columns and placement
-are all in the folder, so any later session finds them. One job at a time may write a given table.
+depends on renaming folders, which object stores cannot do in one step. Names, columns, placement
+and constraints are all in the folder, so any later session finds them; an `alter` version has new
+constraints and no rows. One job at a time may write a given table.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.runtime import concurrently, hadoop_path, read_text, scratch_folder, write_text
 from fitloom.sources.catalog import ROWS, TableDefinition, in_few_files, unregister
+from fitloom.sources.integrity import Constraints, ConstraintViolation
 from fitloom.sources.layout import Buckets
 from fitloom.sources.tables import SchemaMismatch
 
@@ -74,6 +76,7 @@ class Warehouse:
         *,
         partition_by: Sequence[str] = (),
         buckets: Buckets | None = None,
+        constraints: Constraints | None = None,
         options: Mapping[str, object] | None = None,
         companion_options: Mapping[str, object] | None = None,
         **companions: Companion,
@@ -82,11 +85,12 @@ class Warehouse:
 
         `companions`, such as a model's summary, come into force together with the rows. `options` and
         `companion_options` go to their Parquet writers. `buckets` stay with the table: appends keep them,
-        and every reader can join and group on their key without a shuffle.
+        and every reader can join and group on their key without a shuffle. So do `constraints`: this and every
+        later write raises `ConstraintViolation` and changes nothing if its rows would break them.
         """
         if buckets and partition_by:
             raise ValueError("a table is placed either in buckets or in partitions")
-        definition = TableDefinition({ROWS: rows.schema.toNullable()}, buckets, tuple(partition_by))
+        definition = TableDefinition({ROWS: rows.schema.toNullable()}, buckets, tuple(partition_by), constraints)
         return self._store(name, "replace", definition, rows, options or {}, companions, companion_options or {})
 
     def append(
@@ -106,6 +110,13 @@ class Warehouse:
         matched = rows.toDF(*schema.names).to(schema)
         self._store(name, "append", definition, matched, {}, companions, companion_options or {})
 
+    def constrain(self, name: str, constraints: Constraints | None) -> None:
+        """Replace or lift a table's constraints. Its rows must meet the new ones, and none is rewritten."""
+        definition = self.definition(name)._replace(constraints=constraints)
+        if constraints:
+            constraints.enforce(name, self.read(name))
+        self._publish(name, self._next_folder(name, "alter"), definition)
+
     def drop(self, name: str) -> None:
         """Drop a table with its companions, if it exists. Its files stay, for readers that are still at work."""
         if self.exists(name):
@@ -117,8 +128,9 @@ class Warehouse:
         return self._definition_in(versions[0].folder).of_part(part).read(self.spark, _location(versions, part))
 
     def definition(self, name: str) -> TableDefinition:
-        """The columns and the placement that were stored with a table."""
-        return self._definition_in(self._in_force(name)[0].folder)
+        """The columns, the placement and the constraints that are stored with a table."""
+        defining = [version for version in self._since_replaced(name) if version.kind != "append"]
+        return self._definition_in(defining[-1].folder)
 
     def tables(self, *schemas: str) -> list[str]:
         """The names of all tables, or of those in the given schemas, in ascending order."""
@@ -172,8 +184,7 @@ class Warehouse:
         outdated = versions[: replacements[-2]] if len(replacements) > 1 else []
         for version in outdated:
             if self._written.pop(version.folder, None):
-                file_system, path = hadoop_path(self.spark, version.folder)
-                file_system.delete(path, True)
+                self._remove_own(version.folder)
 
     def _store(
         self,
@@ -196,6 +207,13 @@ class Warehouse:
         concurrently(self.spark, [*writes, partial(definition.write, rows, f"{folder}/{ROWS}", options)])
 
         stored = definition.read(self.spark, f"{folder}/{ROWS}")
+        if definition.constraints:
+            # The files are checked and not the query, which is thus run once and may give other rows each time.
+            try:
+                definition.constraints.enforce(name, stored, self.read(name) if kind == "append" else None)
+            except ConstraintViolation:
+                self._remove_own(folder)
+                raise
         for part in companions.keys() - parts.keys():
             parts[part] = companions[part](stored)
             write_companion(part, parts[part])
@@ -203,6 +221,11 @@ class Warehouse:
         self._publish(name, folder, definition._replace(schemas={**definition.schemas, **schemas}))
         return stored
 
+    def _remove_own(self, folder: str) -> None:
+        """Remove a version folder that this object has made."""
+        file_system, path = hadoop_path(self.spark, folder)
+        file_system.delete(path, True)
+
     def _next_folder(self, name: str, kind: str) -> str:
         number = max((version.number for version in self._versions(name)), default=0) + 1
         return f"{self.root}/{name}/{number:06d}-{kind}-{uuid.uuid4().hex[:8]}-{self.label}"
@@ -234,6 +257,9 @@ class Warehouse:
         return TableDefinition({part: self.spark.read.parquet(f"{folder}/{part}").schema for part in parts})
 
     def _in_force(self, name: str) -> list[_Version]:
+        return [version for version in self._since_replaced(name) if version.kind != "alter"]
+
+    def _since_replaced(self, name: str) -> list[_Version]:
         versions = self._versions(name)
         if not versions or versions[-1].kind == "drop":
             raise MissingTable(f"no table {name} in {self.root}")
