@@ -73,9 +73,18 @@ class GradientFit(NamedTuple):
 
 
 def fit_by_gradients(
-    cases: Cases, spread: Spread, loss: Loss, penalty: Penalty, optimiser: Optimiser, intercept: bool = True
+    cases: Cases,
+    spread: Spread,
+    loss: Loss,
+    penalty: Penalty,
+    optimiser: Optimiser,
+    intercept: bool = True,
+    start_from: GradientFit | None = None,
 ) -> GradientFit:
-    """Minimise the mean loss plus the penalty. The intercept is not penalised, and a constant feature gets 0."""
+    """Minimise the mean loss plus the penalty. The intercept is not penalised, and a constant feature gets 0.
+
+    The search begins at the best constant, or at `start_from`, a fit of the same cases.
+    """
     centre, deviations = spread.means[1:], spread.deviations[1:]
     if not intercept:
         centre, deviations = np.zeros_like(centre), np.hypot(centre, deviations)
@@ -93,7 +102,8 @@ def fit_by_gradients(
         mean_loss = float(means[0])
         return mean_loss + l2 @ point**2 / 2, means[1:] * unit + l2 * point
 
-    start = np.r_[level, np.zeros(len(centre))] * reciprocal(unit)
+    slopes = start_from.slopes if start_from else np.zeros(len(centre))
+    start = np.r_[start_from.intercept + centre @ slopes if start_from else level, slopes] * reciprocal(unit)
     minimum = optimiser.minimise(evaluate, start, l1, spread.deviations[0] / math.sqrt(curvature) or 1.0)
     coef = minimum.point * unit + 0.0
     return GradientFit(float(coef[0] - centre @ coef[1:]), coef[1:], mean_loss, minimum.num_rounds, minimum.converged)

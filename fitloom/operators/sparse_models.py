@@ -6,12 +6,13 @@ original scale, and the `num_cases` that have it. A feature that is not selected
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.operators.gradient_fit import LOGISTIC, SQUARED, fit_by_gradients
+from fitloom.operators.gradient_fit import LOGISTIC, SQUARED, GradientFit, fit_by_gradients
 from fitloom.operators.sparse import SparseCases, SparseFormula, Vocabulary, weighted_sum
 from fitloom.runtime import local_frame, stage
 from fitloom.solvers.descent import Optimiser
@@ -42,14 +43,45 @@ def fit_sparse_elastic_net(
     rows: DataFrame, formula: SparseFormula, penalty: Penalty, optimiser: Optimiser = FISTA
 ) -> SparseModel:
     """Minimise RSS / 2n plus the penalty. Without usable rows there are no terms."""
-    return _fit(rows, formula, penalty, optimiser, binary=False)
+    return fit_sparse_path(rows, formula, [penalty], optimiser)[0]
 
 
 def fit_sparse_logistic(
     rows: DataFrame, formula: SparseFormula, penalty: Penalty, optimiser: Optimiser = LBFGS
 ) -> SparseModel:
     """Minimise the mean negative log-likelihood plus the penalty. There are no terms unless both labels occur."""
-    return _fit(rows, formula, penalty, optimiser, binary=True)
+    return fit_sparse_path(rows, formula, [penalty], optimiser, binary=True)[0]
+
+
+def fit_sparse_path(
+    rows: DataFrame,
+    formula: SparseFormula,
+    penalties: Sequence[Penalty],
+    optimiser: Optimiser = LBFGS,
+    binary: bool = False,
+) -> list[SparseModel]:
+    """One elastic net per penalty, or one logistic model if `binary`.
+
+    The rows are encoded and cached once, and each search starts where the one before ended, so falling
+    penalties are the best order.
+    """
+    spark, usable, num_rows = rows.sparkSession, formula.cases(rows, binary), rows.count()
+    listed = usable.selectExpr("explode(array_distinct(entries.feature)) AS feature")
+    features = stage(listed.groupBy("feature").agg(F.count("*").alias("num_cases")))
+    vocabulary, _ = Vocabulary.of(features)
+    method, loss = ("sparse_logregr", LOGISTIC) if binary else ("sparse_elastic_net", SQUARED)
+
+    with SparseCases(usable, vocabulary) as cases:
+        spread, fit, models = cases.spread(), None, []
+        counts = (len(vocabulary.hashes), num_rows, spread.num_rows, num_rows - spread.num_rows)
+        for penalty in penalties:
+            if spread.deviations[0] if binary else spread.num_rows:
+                fit = fit_by_gradients(cases, spread, loss, penalty, optimiser, start_from=fit)
+            settings = (method, formula.label, optimiser.method, penalty.lambda_value, penalty.alpha)
+            outcome = (fit.loss, fit.num_rounds, fit.converged) if fit else (None, 0, None)
+            summary = local_frame(spark, [(*settings, *counts, *outcome)], _SUMMARY)
+            models.append(SparseModel(_terms(features, vocabulary, fit, spread.num_rows), summary))
+    return models
 
 
 def predict_sparse(rows: DataFrame, terms: DataFrame, formula: SparseFormula, name: str = "predict") -> DataFrame:
@@ -72,26 +104,11 @@ def classify_sparse(rows: DataFrame, terms: DataFrame, formula: SparseFormula) -
     )
 
 
-def _fit(rows: DataFrame, formula: SparseFormula, penalty: Penalty, optimiser: Optimiser, binary: bool) -> SparseModel:
-    spark, usable = rows.sparkSession, formula.cases(rows, binary)
-    listed = usable.selectExpr("explode(array_distinct(entries.feature)) AS feature")
-    features = stage(listed.groupBy("feature").agg(F.count("*").alias("num_cases")))
-    vocabulary, _ = Vocabulary.of(features)
-
-    with SparseCases(usable, vocabulary) as cases:
-        spread, fit = cases.spread(), None
-        if spread.deviations[0] if binary else spread.num_rows:
-            fit = fit_by_gradients(cases, spread, LOGISTIC if binary else SQUARED, penalty, optimiser)
-
+def _terms(features: DataFrame, vocabulary: Vocabulary, fit: GradientFit | None, num_rows: int) -> DataFrame:
     terms = features.selectExpr("false AS is_intercept", "feature", "0D AS coef", "num_cases")
     if fit is None:
-        terms, outcome = terms.where("false"), (None, 0, None)
-    else:
-        slope = weighted_sum(features, F.expr("array(struct(feature, 1D AS value))"), vocabulary, fit.slopes)
-        constant = spark.range(1, numPartitions=1).select(*map(F.lit, (True, None, fit.intercept, spread.num_rows)))
-        terms, outcome = terms.withColumn("coef", slope).union(constant), (fit.loss, fit.num_rounds, fit.converged)
-
-    method, num_rows = "sparse_logregr" if binary else "sparse_elastic_net", rows.count()
-    settings = (method, formula.label, optimiser.method, penalty.lambda_value, penalty.alpha, len(vocabulary.hashes))
-    counts = (num_rows, spread.num_rows, num_rows - spread.num_rows)
-    return SparseModel(terms, local_frame(spark, [(*settings, *counts, *outcome)], _SUMMARY))
+        return terms.where("false")
+    slope = weighted_sum(features, F.expr("array(struct(feature, 1D AS value))"), vocabulary, fit.slopes)
+    one_row = features.sparkSession.range(1, numPartitions=1)
+    constant = one_row.select(*map(F.lit, (True, None, fit.intercept, num_rows)))
+    return terms.withColumn("coef", slope).union(constant)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,13 @@ from fitloom.functions.text import word_tokens
 from fitloom.operators.context_tagger import with_neighbours
 from fitloom.operators.evaluation import accuracy, is_correct
 from fitloom.operators.sparse import SparseFormula
-from fitloom.operators.sparse_models import classify_sparse, fit_sparse_elastic_net, fit_sparse_logistic
+from fitloom.operators.sparse_models import (
+    SparseModel,
+    classify_sparse,
+    fit_sparse_elastic_net,
+    fit_sparse_logistic,
+    fit_sparse_path,
+)
 from fitloom.runtime import Scratch, spread
 from fitloom.solvers.descent import Optimiser
 from fitloom.solvers.penalised import Penalty
@@ -55,6 +63,26 @@ def sparse_elastic_net_job(
     return _by_attribute(model.store(Warehouse(spark, output_dir), "census_district_en")).drop("num_cases")
 
 
+def sparse_elastic_net_path(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    alpha: float = 0.5,
+    last_lambda: float = 0.1,
+    num_steps: int = 4,
+) -> DataFrame:
+    """Halve the penalty step by step, and list the terms selected at each, to see which districts stand out first."""
+    penalties = [Penalty(last_lambda * 2**step, alpha) for step in reversed(range(num_steps))]
+    census, search = load(spark, data_dir, "census"), Optimiser("lbfgs", tolerance=1e-12)
+    terms, summaries = zip(*fit_sparse_path(census, DISTRICT_EARNINGS, penalties, search))
+    steps = [
+        _by_attribute(step.where("is_intercept OR coef != 0")).withColumn("lambda_value", F.lit(penalty.lambda_value))
+        for penalty, step in zip(penalties, terms)
+    ]
+    path = SparseModel(reduce(DataFrame.union, steps), reduce(DataFrame.union, summaries))
+    return path.store(Warehouse(spark, output_dir), "census_district_path")
+
+
 def sparse_logistic_job(
     spark: SparkSession,
     data_dir: str,
