@@ -20,6 +20,7 @@ NEED_ROWS = {
 FIXED_REPORTS = {
     "table_row_counts": (7, (0,)),
     "key_constraint_report": (6, (0, 0, 0, 0, True, True)),
+    "redistribution_job": (4, (0, 0, None)),
     "write_evenly": (32, (0, 0)),
     "packed_total_job": (1, (0.0, 0)),
     "patients_accuracy_job": (1, (None, 0)),
