@@ -22,12 +22,14 @@ from fitloom.operators.gradient_fit import Loss, Spread
 from fitloom.operators.sorted_groups import groups_in
 from fitloom.solvers.sparse_rows import SparseRows
 
-# Every task holds a few vectors of one double per feature, which this keeps within 128 MB each.
+# Every task holds a few vectors of one double per feature of a `Vocabulary`, which this keeps within 128 MB each.
 MAX_FEATURES = 2**24
 
+_SEEDS = range(4)
+_SAME_NAMES = "feature names must be distinct, and atomic values or records of them"
 _SLICE_LENGTH = 2**16
-# Beyond this many numbers from all tasks together, slices of the vectors are added up by a shuffle.
-_MAX_COLLECTED_NUMBERS = 2**22
+# Beyond this many numbers from all tasks together, a shuffle adds up slices of the vectors, so only one is collected.
+_MAX_COLLECTED_NUMBERS = 2**19
 _BLOCK = {"labels": np.float64, "offsets": np.int64, "columns": np.int32, "values": np.float64}
 
 
@@ -78,52 +80,76 @@ class Vocabulary(NamedTuple):
     @classmethod
     def of(cls, table: DataFrame, *columns: str) -> tuple[Vocabulary, pa.Table]:
         """The vocabulary of a stored table with one row per `feature`, and its `columns` in that order."""
-        num_features, name_type = table.count(), table.schema["feature"].dataType
-        if num_features > MAX_FEATURES:
-            raise TooManyFeatures(f"there are {num_features} features, but tasks hold only {MAX_FEATURES}")
-        for seed in range(4):
+        _require_room(table.count())
+        name_type = table.schema["feature"].dataType
+        for seed in _SEEDS:
             hashed = table.select(_hash(F.col("feature"), name_type, seed).alias("hash"), *columns)
             in_order = hashed.toArrow().sort_by("hash")
             if np.diff(in_order["hash"].to_numpy()).all():
                 return cls(name_type, seed, in_order["hash"].to_numpy()), in_order
-        raise ValueError("feature names must be distinct, and atomic values or records of them")
+        raise ValueError(_SAME_NAMES)
+
+    @classmethod
+    def empty_for(cls, table: DataFrame) -> Vocabulary:
+        """No feature yet, under a seed that tells apart all those of the table. None of them is collected."""
+        name_type = table.schema["feature"].dataType
+        for seed in _SEEDS:
+            if table.groupBy(_hash(F.col("feature"), name_type, seed)).count().where("count > 1").isEmpty():
+                return cls(name_type, seed, np.zeros(0, np.int64))
+        raise ValueError(_SAME_NAMES)
+
+    def extended(self, hashes: np.ndarray) -> Vocabulary:
+        """This vocabulary and further features, given by their hashes under its seed."""
+        _require_room(len(self.hashes) + len(hashes))
+        return self._replace(hashes=np.sort(np.r_[self.hashes, hashes]))
+
+    def hash_cases(self, cases: DataFrame) -> DataFrame:
+        """The rows of `SparseFormula.cases` as `label`, `hashes` and `values`, with unknown features too."""
+        return cases.select("label", *self.hash_entries(F.col("entries"))).toDF("label", "hashes", "values")
 
     def hash_entries(self, entries: Column) -> list[Column]:
         """The hashes and the values of an array of entries, as two arrays."""
         return [F.transform(entries, lambda e: _hash(e["feature"], self.name_type, self.seed)), entries["value"]]
 
 
+def places_in(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The place of each hash among the ascending `known` ones, or -1."""
+    if not len(known):
+        return np.full(len(hashes), -1)
+    places = np.searchsorted(known[:-1], hashes)
+    return np.where(known[places] == hashes, places, -1)
+
+
 def weighted_sum(rows: DataFrame, entries: Column, vocabulary: Vocabulary, weights: np.ndarray) -> Column:
     """The values of `entries` times the weights of their features. Unknown features weigh 0, and null stays null."""
-    shared = rows.sparkSession.sparkContext.broadcast((np.r_[vocabulary.hashes, 0], np.r_[weights, 0.0]))
+    shared = rows.sparkSession.sparkContext.broadcast((vocabulary.hashes, np.r_[weights, 0.0]))
 
     def on_batch(hashes: pa.Array, values: pa.Array) -> pa.Array:
         (known, weights), matrix = shared.value, SparseRows.from_lists(hashes, values)
-        places = np.searchsorted(known[:-1], matrix.columns)
-        sums = matrix._replace(columns=np.where(known[places] == matrix.columns, places, -1)).times(weights)
+        sums = matrix._replace(columns=places_in(known, matrix.columns)).times(weights)
         return pa.array(sums, pa.float64(), mask=hashes.is_null().to_numpy(zero_copy_only=False))
 
     return F.arrow_udf(on_batch, "double")(*vocabulary.hash_entries(entries))
 
 
 class SparseCases:
-    """The rows of `SparseFormula.cases` as cached sparse matrices. Use it in a `with` block.
+    """The rows of `Vocabulary.hash_cases` as cached sparse matrices, with just the vocabulary's features.
 
-    The cache keeps its lineage, so blocks on a lost executor are rebuilt.
+    Use it in a `with` block. The cache keeps its lineage, so blocks on a lost executor are rebuilt.
     """
 
-    def __init__(self, cases: DataFrame, vocabulary: Vocabulary):
-        self._context, self._width = cases.sparkSession.sparkContext, len(vocabulary.hashes)
+    def __init__(self, hashed: DataFrame, vocabulary: Vocabulary):
+        self._context, self._width = hashed.sparkSession.sparkContext, len(vocabulary.hashes)
         known = self._context.broadcast(vocabulary.hashes)
 
         def to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for labels, hashes, values in (batch.columns for batch in batches):
                 matrix = SparseRows.from_lists(hashes, values)
-                matrix = matrix._replace(columns=np.searchsorted(known.value, matrix.columns)).without_repeats()
+                places = places_in(known.value, matrix.columns)
+                matrix = matrix._replace(columns=places).only(places >= 0).without_repeats()
                 arrays = zip(_BLOCK.items(), [labels.to_numpy(), *matrix])
                 yield pa.record_batch({name: [array.astype(kind).tobytes()] for (name, kind), array in arrays})
 
-        hashed = cases.select("label", *vocabulary.hash_entries(F.col("entries"))).toDF("label", "hashes", "values")
         self._blocks = hashed.mapInArrow(to_blocks, ", ".join(f"`{name}` binary" for name in _BLOCK))
         self._num_tasks = 0
 
@@ -179,6 +205,11 @@ class SparseCases:
         return total
 
 
+def _require_room(num_features: int) -> None:
+    if num_features > MAX_FEATURES:
+        raise TooManyFeatures(f"there are {num_features} features to weigh, but tasks hold only {MAX_FEATURES}")
+
+
 def _hash(name: Column, name_type: DataType, seed: int) -> Column:
     """Spark's hash passes over nulls, so it is also told which fields of a record are null."""
     name = name.cast(name_type)

@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.operators.gradient_fit import LOGISTIC, SQUARED, GradientFit, fit_by_gradients
-from fitloom.operators.sparse import SparseCases, SparseFormula, Vocabulary, weighted_sum
+from fitloom.operators.gradient_fit import LOGISTIC, SQUARED, GradientFit
+from fitloom.operators.sparse import SparseFormula, Vocabulary, weighted_sum
+from fitloom.operators.working_set import WorkingSet
 from fitloom.runtime import local_frame, stage
 from fitloom.solvers.descent import Optimiser
 from fitloom.solvers.penalised import Penalty
@@ -68,19 +69,18 @@ def fit_sparse_path(
     spark, usable, num_rows = rows.sparkSession, formula.cases(rows, binary), rows.count()
     listed = usable.selectExpr("explode(array_distinct(entries.feature)) AS feature")
     features = stage(listed.groupBy("feature").agg(F.count("*").alias("num_cases")))
-    vocabulary, _ = Vocabulary.of(features)
     method, loss = ("sparse_logregr", LOGISTIC) if binary else ("sparse_elastic_net", SQUARED)
 
-    with SparseCases(usable, vocabulary) as cases:
-        spread, fit, models = cases.spread(), None, []
-        counts = (len(vocabulary.hashes), num_rows, spread.num_rows, num_rows - spread.num_rows)
+    with WorkingSet(usable, features, selective=all(penalty.l1 > 0 for penalty in penalties)) as search:
+        spread, fit, models = search.spread, None, []
+        counts = (search.num_features, num_rows, spread.num_rows, num_rows - spread.num_rows)
         for penalty in penalties:
             if spread.deviations[0] if binary else spread.num_rows:
-                fit = fit_by_gradients(cases, spread, loss, penalty, optimiser, start_from=fit)
+                fit = search.fit(loss, penalty, optimiser, start_from=fit)
             settings = (method, formula.label, optimiser.method, penalty.lambda_value, penalty.alpha)
             outcome = (fit.loss, fit.num_rounds, fit.converged) if fit else (None, 0, None)
             summary = local_frame(spark, [(*settings, *counts, *outcome)], _SUMMARY)
-            models.append(SparseModel(_terms(features, vocabulary, fit, spread.num_rows), summary))
+            models.append(SparseModel(_terms(features, search.vocabulary, fit, spread.num_rows), summary))
     return models
 
 

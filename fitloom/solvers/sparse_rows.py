@@ -29,6 +29,10 @@ class SparseRows(NamedTuple):
         """The product with a dense vector."""
         return np.bincount(self.owners(), self.values * vector[self.columns], len(self.offsets) - 1)
 
+    def only(self, is_kept: np.ndarray) -> SparseRows:
+        """The same rows, with just the values that `is_kept` marks."""
+        return SparseRows(np.r_[0, np.cumsum(is_kept)][self.offsets], self.columns[is_kept], self.values[is_kept])
+
     def without_repeats(self) -> SparseRows:
         """The same matrix, with the values that a row lists for one column added up."""
         cells, places = np.unique(self.owners() << 32 | self.columns, return_inverse=True)
