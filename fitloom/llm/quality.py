@@ -23,7 +23,7 @@ from fitloom.llm.batches import text_pieces, text_slices
 from fitloom.llm.rows import attach, one_row_per_id, texts_of, with_ids, without_ids
 from fitloom.llm.text_features import FEATURES, text_features
 from fitloom.llm.usage import Usage
-from fitloom.runtime import stage
+from fitloom.runtime import Scratch, stage
 
 _BINS_PER_UNIT = 64
 _OPPONENTS = 8
@@ -205,7 +205,9 @@ def rate_documents(
     usage = Usage.of(texts)
     features = _measured(texts, usage)
     originals = stage(_drawn(_verdicts(labels).where("good"), max_decoys, seed).select("doc_id"))
-    decoys = _measured(shuffled_letters(with_ids(texts, originals)), usage)
+    # Two Python steps in one task would start a second worker for each core, which stays for all later jobs.
+    with Scratch(docs.sparkSession) as scratch:
+        decoys = _measured(scratch.stage(shuffled_letters(with_ids(texts, originals))), usage)
     model = train_quality_model(features, labels, decoys, reject_share=reject_share, seed=seed)
     return model.score(features, keep_from)
 

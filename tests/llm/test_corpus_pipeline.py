@@ -1,7 +1,9 @@
+import re
+
 import pytest
 
 import corpus_pipeline
-from fitloom.runtime import local_frame, stage
+from fitloom.runtime import Scratch, local_frame, stage
 from tests.llm.support import ODD_TEXTS, documents, prose, store
 from tests.support.compare import column, fetch
 
@@ -12,6 +14,15 @@ LONG_TEXT = prose(0, 30_000)
 UNTIDY_TEXTS = {1: None, 2: "", 3: " \t", 4: LONG_TEXT, 5: LONG_TEXT, 6: f"{LONG_TEXT} more", 7: "日本語 😀"}
 
 
+def python_steps(node):
+    """For each kind of task in a physical plan, the last one first, how many Python steps it runs."""
+    own, earlier = int(bool(re.search("Arrow|Pandas|Python", node.nodeName()))), []
+    for at in range(node.children().size()):
+        last, *others = python_steps(node.children().apply(at))
+        own, earlier = own + last, earlier + others
+    return [0, own, *earlier] if "Exchange" in node.nodeName() else [own, *earlier]
+
+
 @pytest.fixture
 def on_untidy_rows(spark, tmp_path):
     """Apply one stage alone, so that no earlier one clears the odd rows away."""
@@ -77,6 +88,23 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(docs.collect())
 
 
+def test_no_task_needs_more_than_one_python_worker(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    # The near copy and the junk are made up for the test.
+    texts = [*(prose(at, 60) for at in range(4)), prose(0, 60) + " more", "### $$$ " * 30]
+    store(documents(spark, [(at, text, None) for at, text in enumerate(texts)]), tmp_path, "documents")
+    folder = store(local_frame(spark, [(0, 1), (1, 1), (5, 0)], LABELS), tmp_path, "labels")
+    workers, write = [], Scratch.stage
+
+    def watched(scratch, rows):
+        workers.extend(python_steps(rows._jdf.queryExecution().executedPlan()))
+        return write(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "stage", watched)
+    assert corpus_pipeline.run(spark, folder).count() > 0
+    assert max(workers) == 1
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     store(documents(spark, []), tmp_path, "documents")
     assert corpus_pipeline.run(spark, store(local_frame(spark, [], LABELS), tmp_path, "labels")).collect() == []
