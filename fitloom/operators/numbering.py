custom_aggregate_job: pack earnings in the task that numbers them

Symptom: Every census row crossed the network twice, once to be numbered within its district and once more to be packed.
Evidence: On 3 million rows (46 MB) the job shuffled 108 MB: 73 to number, with a sort hash in every row, 23 to pack and 10 for aggregate states.
Fix: number_within_groups deals rows by district and by pieces that end on chunk limits, so pack finds each chunk in one task and the hash is computed after the shuffle; huge districts are still spread over many tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 445 -> 456 s, shuffle 0.98 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 67 MB; at 6 GB of input CPU 1582 -> 1552 s, shuffle 5.98 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.93 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 336 -> 504 MB; with hot keys, at 1 GB of input CPU 471 -> 443 s, shuffle 0.95 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 268 -> 67 MB.

@@ -12,17 +12,23 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.operators.joins import lookup
-from fitloom.runtime import Scratch, local_frame, stage
+from fitloom.runtime import Scratch, local_frame, shuffle_partitions, stage
 from fitloom.sources.layout import sort_rows
 
+PIECE = "_piece"
+
 _FILE = "xxhash64(_metadata.file_path) AS _file"
 _PLACE = "_metadata.row_index AS _place"
 _MAX_INLINED_FILES = 32
 _MAX_BROADCAST_FILES = 2_000_000
+_MAX_TASK_ROWS = 2_000_000
+# About one cell per piece is shuffled twice, so cells are small, as long as the table of them is small too.
+_CELLS_PER_PIECE = 10
+_MAX_CELLS = 200_000
 
 
 class Numbered(NamedTuple):
@@ -73,25 +79,57 @@ def cut_into_slices(numbered: Numbered, num_slices: int) -> DataFrame:
     return numbered.rows.withColumn("slice_no", slice_no).drop("rownum")
 
 
-def number_within_groups(table: DataFrame, by: Sequence[str], piece_rows: int = 50_000) -> DataFrame:
+def number_within_groups(
+    table: DataFrame, by: Sequence[str], piece_rows: int = 50_000, chunk_rows: int | None = None
+) -> DataFrame:
     """Add `rownum`, from 1 within each group and in no set order, to a table as read from Parquet.
 
-    A group of more than `piece_rows` rows is salted into pieces of about that size, each numbered
-    from where the one before it ends. The salt is a hash of the stored place, so it parts even
-    equal rows and is the same when a task runs again.
+    Rows are shuffled by group and piece, which is a run of `piece_rows` successive numbers. With
+    `chunk_rows`, pieces are rounded up to whole chunks and stay as column `PIECE`. Packing by group
+    and piece then finds each chunk in one task, and needs no shuffle of its own.
     """
+    if chunk_rows:
+        piece_rows += -piece_rows % chunk_rows
     placed = table.selectExpr("*", _FILE, _PLACE)
-    sizes = table.groupBy(*by).agg(F.expr(f"ceil(count(*) / {piece_rows}) AS _num_pieces"))
-    large = stage(sizes.where("_num_pieces > 1"))
-    if large.isEmpty():
-        return placed.select(_stored_rank(by).alias("rownum"), *table.columns)
-
-    piece = [*by, "_piece"]
-    pieced = lookup(placed, large, by).withColumn("_piece", F.expr("pmod(xxhash64(_file, _place), _num_pieces)"))
-    earlier_rows = F.sum("count").over(Window.partitionBy(*by).orderBy("_piece")) - F.col("count")
-    offsets = pieced.where("_piece IS NOT NULL").groupBy(*piece).count().select(*piece, earlier_rows.alias("_offset"))
-    rownum = _stored_rank(piece) + F.expr("coalesce(_offset, 0)")
-    return lookup(pieced, stage(offsets), piece).select(rownum.alias("rownum"), *table.columns)
+    sizes, is_large = stage(table.groupBy(*by).agg(F.count("*").alias("_size"))), f"_size > {piece_rows}"
+    [(num_rows, num_large_rows)] = sizes.selectExpr("sum(_size)", f"sum(_size) FILTER (WHERE {is_large})").collect()
+    num_tasks = _num_tasks(table.sparkSession, num_rows or 0, piece_rows)
+
+    if num_large_rows:
+        cell_rows = min(piece_rows, max(piece_rows / _CELLS_PER_PIECE, num_large_rows / _MAX_CELLS))
+        large = stage(sizes.where(is_large).select(*by, F.ceil(F.col("_size") / cell_rows).alias("_num_cells")))
+        numbered = _number_in_pieces(placed, large, by, piece_rows, num_tasks)
+    else:
+        numbered = placed.repartition(num_tasks, *by).withColumns({"rownum": _stored_rank(by), PIECE: F.expr("0L")})
+    return numbered.select("rownum", *([PIECE] if chunk_rows else []), *table.columns)
+
+
+def _number_in_pieces(
+    placed: DataFrame, large: DataFrame, by: Sequence[str], piece_rows: int, num_tasks: int
+) -> DataFrame:
+    """Salt each `large` group into cells, each numbered from where the one before it ends.
+
+    The salt is a hash of the stored place, so it parts even equal rows and is the same when a task
+    runs again. A cell that spans two pieces goes to both, and each keeps the numbers that are its own.
+    """
+    cell = [*by, "_cell"]
+    salted = lookup(placed, large, by).withColumn("_cell", F.expr("pmod(xxhash64(_file, _place), _num_cells)"))
+    sizes = salted.where("_cell IS NOT NULL").groupBy(*cell).agg(F.count("*").alias("_size"))
+    earlier_rows = F.sum("_size").over(Window.partitionBy(*by).orderBy("_cell")) - F.col("_size")
+    located = lookup(salted, stage(sizes.withColumn("_offset", earlier_rows)), cell).fillna({"_offset": 0, "_size": 1})
+
+    pieces = F.expr(f"explode(sequence(_offset div {piece_rows}, (_offset + _size - 1) div {piece_rows}))")
+    dealt = located.select(*placed.columns, "_offset", pieces.alias(PIECE)).repartition(num_tasks, *by, PIECE)
+    numbered = dealt.withColumn("rownum", F.col("_offset") + _stored_rank([*by, PIECE, "_offset"]))
+    return numbered.where(f"(rownum - 1) div {piece_rows} = {PIECE}")
+
+
+def _num_tasks(spark: SparkSession, num_rows: int, piece_rows: int) -> int:
+    """As many tasks as the session asks for, but fewer for a small table and more for a huge one.
+
+    Spark would size them by compressed bytes, and so give a task more to sort the better rows compress.
+    """
+    return min(max(shuffle_partitions(spark), num_rows // _MAX_TASK_ROWS + 1), num_rows // piece_rows + 1)
 
 
 def _stored_rank(keys: Sequence[str]) -> Column:

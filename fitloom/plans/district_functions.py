@@ -19,7 +19,7 @@ from fitloom.operators.group_functions import (
     apply_group_function,
     define_group_function,
 )
-from fitloom.operators.numbering import number_within_groups
+from fitloom.operators.numbering import PIECE, number_within_groups
 from fitloom.operators.packing import CHUNK_ROWS, PACKED_FILE_OPTIONS, pack
 from fitloom.operators.user_aggregates import Aggregate, apply_aggregate, define_aggregate
 from fitloom.sources.tables import load
@@ -108,8 +108,10 @@ def custom_aggregate_job(
     """Pack each district's earnings, and measure their inequality with an aggregate over all of its chunks."""
     record = "num_rows bigint, num_earners bigint, gini double, mode_earns int"
     define_aggregate(spark, "inequality", aggregate or Inequality(), "earns array<int>", record)
-    numbered = number_within_groups(load(spark, data_dir, "census").select(*DISTRICT, "earns"), DISTRICT)
-    chunks = pack(numbered, ["earns"], by=DISTRICT, chunk_rows=chunk_rows)
+    numbered = number_within_groups(
+        load(spark, data_dir, "census").select(*DISTRICT, "earns"), DISTRICT, chunk_rows=chunk_rows
+    )
+    chunks = pack(numbered, ["earns"], by=[*DISTRICT, PIECE], chunk_rows=chunk_rows).drop(PIECE)
     packed = Warehouse(spark, output_dir).replace("district_earnings_packed", chunks, options=PACKED_FILE_OPTIONS)
     return apply_aggregate(packed, "inequality", ["earns"], DISTRICT)
 

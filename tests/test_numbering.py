@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.operators import numbering
-from fitloom.operators.numbering import number_any, number_stored, number_within_groups
+from fitloom.operators.numbering import PIECE, number_any, number_stored, number_within_groups
 from fitloom.operators.packing import pack, pack_in_place, unnest
 from fitloom.runtime import local_frame, stage
 from fitloom.sources.layout import place_by_key, sort_rows
 from tests.support.compare import assert_full_chunks, assert_same_rows, column, fetch, grouped, unpacked
+from tests.support.plans import shuffles
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +63,30 @@ def test_groups_are_numbered_in_pieces_and_survive_packing(skewed, piece_rows):
     assert_same_rows(fetch(unnest(packed, ["value"], keep=["key"])), fetch(skewed))
 
 
+@pytest.mark.parametrize(
+    "piece_rows, chunk_rows, max_cells", [(64, 7, 1_000), (64, 7, 1), (3, 100, 1_000), (10_000, 7, 1_000)]
+)
+def test_pieces_of_whole_chunks_are_packed_in_one_shuffle(skewed, monkeypatch, piece_rows, chunk_rows, max_cells):
+    monkeypatch.setattr(numbering, "_MAX_CELLS", max_cells)
+    numbered = number_within_groups(skewed, ["key"], piece_rows, chunk_rows)
+    packed = pack(numbered, ["value"], by=["key", PIECE], chunk_rows=chunk_rows)
+    assert len(shuffles(packed)) == 1
+    chunks, rows = fetch(packed), fetch(skewed)
+    sizes = Counter(column(rows, "key"))
+    for key, own in grouped(chunks, "key").items():
+        assert_full_chunks(own, sizes[key], chunk_rows)
+    assert_same_rows(unpacked(chunks, ["value"], ["key"]), rows)
+
+
+def test_a_hot_group_is_numbered_by_many_tasks_and_alike_on_every_run(skewed, configure, monkeypatch):
+    monkeypatch.setattr(numbering, "_MAX_TASK_ROWS", 300)
+    first = fetch(number_within_groups(skewed, ["key"], 64, 8))
+    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.shuffle.partitions": "1"})
+    numbered = number_within_groups(skewed, ["key"], 64, 8)
+    assert_same_rows(fetch(numbered), first)
+    assert max(partition_sizes(numbered).values()) < 1_000
+
+
 def test_packing_keeps_the_order_of_the_positions(spark):
     rows = local_frame(spark, [(3, "c"), (1, None), (5, "e"), (2, "b"), (4, "d")], "rownum bigint, v string")
     packed = pack(rows, ["v"], chunk_rows=3, ordered=True)

@@ -10,9 +10,11 @@ from fitloom.operators.user_aggregates import Aggregate, apply_aggregate, define
 from fitloom.plans.district_functions import Inequality, custom_aggregate_job
 from fitloom.runtime import local_frame
 from fitloom.session import new_session
+from fitloom.sources.warehouse import Warehouse
 from tests.support.awkward import INT_MAX
-from tests.support.compare import assert_same_rows, column, fetch, grouped, pick, unpacked
+from tests.support.compare import assert_full_chunks, assert_same_rows, column, fetch, grouped, pick, unpacked
 from tests.support.plans import shuffles
+from tests.support.tables import Tables
 
 INEQUALITY = "num_rows bigint, num_earners bigint, gini double, mode_earns int"
 
@@ -58,6 +60,26 @@ def test_inequality_equals_a_sum_over_all_pairs_at_any_chunk_size(spark, awkward
     assert_same_rows(unpacked(chunks, ["earns"], ["district_id"]), pick(awkward.rows("census"), "district_id", "earns"))
 
 
+@pytest.mark.parametrize("num_copies", [0, 2, 20_000])
+def test_earnings_are_shuffled_once_to_be_packed_in_full_chunks(spark, warehouse, tmp_path, monkeypatch, num_copies):
+    def replace(self, name, rows, **options):
+        exchanges.extend(shuffles(rows))
+        return store(self, name, rows, **options)
+
+    exchanges, store = [], Warehouse.replace
+    monkeypatch.setattr(Warehouse, "replace", replace)
+    rows = [{"earns": earns} for earns in (None, 10, 30)] + [{"district_id": 4}]
+    tables = Tables.write(tmp_path / "input", census=rows * num_copies)
+    found = fetch(custom_aggregate_job(spark, tables.dir, warehouse.root, chunk_rows=700))
+    assert len(exchanges) == 1
+
+    records = [(None, 3 * num_copies, 2 * num_copies, 0.25, 10), (4, num_copies, 0, None, None)]
+    assert Counter(tuple(row.values()) for row in found) == Counter(records if num_copies else [])
+    packed = warehouse.read("district_earnings_packed")
+    assert packed.columns == ["district_id", "chunk_no", "num_rows", "earns"]
+    assert_full_chunks(fetch(packed.where("district_id IS NULL")), 3 * num_copies, 700)
+
+
 def test_a_state_in_many_parts_gives_the_same_record_through_a_deep_tree_and_in_sql(spark):
     define_aggregate(spark, "spread", Inequality(), "x array<int>", INEQUALITY)
     chunks = [*np.random.default_rng(0).integers(-9, INT_MAX, (40, 6)).tolist(), [INT_MAX, None, INT_MAX], [], None]
