@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.constraints import key_violations, stack_named
 from fitloom.operators.numbering import (
+    PIECE,
     cut_into_slices,
     deal_into_groups,
     number_any,
     number_stored,
     number_within_groups,
 )
-from fitloom.operators.packing import PACKED_FILE_OPTIONS, pack, pack_in_place
+from fitloom.operators.packing import CHUNK_ROWS, PACKED_FILE_OPTIONS, pack, pack_in_place
 from fitloom.runtime import Scratch, share_shuffle
 from fitloom.sources.layout import place_by_key, sort_rows
 from fitloom.sources.tables import load, load_all, series
@@ -111,5 +112,5 @@ def pack_columns(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def pack_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack each district's answers into aligned arrays, cutting large districts into chunks."""
-    numbered = number_within_groups(load(spark, data_dir, "census"), ["district_id"])
-    return pack(numbered, CENSUS_ANSWERS, by=["district_id"])
+    numbered = number_within_groups(load(spark, data_dir, "census"), ["district_id"], chunk_rows=CHUNK_ROWS)
+    return pack(numbered, CENSUS_ANSWERS, by=["district_id", PIECE]).drop(PIECE)

@@ -11,6 +11,7 @@ from fitloom.plans import tables as jobs
 from fitloom.plans.sql import statement
 from tests.support.brute_force import nulls_last
 from tests.support.compare import assert_full_chunks, assert_same_rows, column, fetch, grouped, pick, unpacked
+from tests.support.plans import shuffles
 from tests.support.tables import Tables
 
 
@@ -63,6 +64,20 @@ def test_packed_districts_unpack_to_the_table(spark, tables):
     assert_same_rows(unpacked(chunks, answers, ["district_id"]), pick(census, "district_id", *answers))
 
 
+@pytest.mark.parametrize("num_copies", [0, 2, 17_100])
+def test_districts_are_packed_in_one_shuffle_with_their_nulls_and_repeats(spark, tmp_path, num_copies):
+    rows = [{"earns": 10, "married": 1}, {"hours": 40, "bachelor": 0}, {}, {"district_id": 4, "earns": 30}]
+    tables = Tables.write(tmp_path, census=rows * num_copies)
+    packed, answers = jobs.pack_by_district(spark, tables.dir), jobs.CENSUS_ANSWERS
+    assert len(shuffles(packed)) == 1
+    assert packed.columns == ["district_id", "chunk_no", "num_rows", *answers]
+
+    chunks, census = fetch(packed), tables.rows("census")
+    assert_full_chunks(grouped(chunks, "district_id")[None], 3 * num_copies)
+    assert_full_chunks(grouped(chunks, "district_id")[4], num_copies)
+    assert_same_rows(unpacked(chunks, answers, ["district_id"]), pick(census, "district_id", *answers))
+
+
 @pytest.mark.parametrize(
     "job, table",
     [
