@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from fitloom.operators.formula import INTERCEPT, Formula
 from fitloom.operators.logistic import fit_by_passes, warn_if_unconverged
-from fitloom.operators.moments import moments, read_moments
+from fitloom.operators.moments import Totals, moments, read_moments
 from fitloom.operators.packing import unnest
 from fitloom.runtime import local_frame
 from fitloom.solvers.columnar import with_columns
@@ -33,15 +33,19 @@ _MODEL = (
 )
 
 
-def fit_elastic_net(rows: DataFrame, formula: Formula, *penalties: Penalty, by: Sequence[str] = ()) -> DataFrame:
+def fit_elastic_net(
+    rows: DataFrame, formula: Formula, *penalties: Penalty, by: Sequence[str] = (), totals: Totals | None = None
+) -> DataFrame:
     """One model per penalty and group, minimising RSS / 2n plus the penalty. All share one pass over the rows.
 
-    Each group is standardised by its own rows, and null is a group too.
+    Each group is standardised by its own rows, and null is a group too. Given the `totals` of the rows,
+    an ungrouped fit takes no pass.
     """
     _require_intercept(formula)
-    summed = moments(rows, formula, by)
     if not by:
-        return elastic_net_models(rows.sparkSession, read_moments(summed.toArrow(), formula), formula, penalties)
+        collected = totals.summed if totals else moments(rows, formula).toArrow()
+        return elastic_net_models(rows.sparkSession, read_moments(collected, formula), formula, penalties)
+    summed = moments(rows, formula, by)
     record = to_arrow_type(StructType.fromDDL(_MODEL))
 
     def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

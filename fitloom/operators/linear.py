@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.formula import Formula
 from fitloom.operators.models import store_model, term_report, with_score
-from fitloom.operators.moments import SUM_COLUMNS, moments, read_moments
+from fitloom.operators.moments import SUM_COLUMNS, Totals, moments, read_moments, total_moments
 from fitloom.operators.packing import unnest
 from fitloom.runtime import local_frame
 from fitloom.solvers.columnar import to_lists, with_columns
@@ -28,18 +28,24 @@ _STATISTICS = (
 )
 
 
-def fit_linear(rows: DataFrame, formula: Formula, by: Sequence[str] = (), exact_fit_share: float = 0.0) -> DataFrame:
+def fit_linear(
+    rows: DataFrame,
+    formula: Formula,
+    by: Sequence[str] = (),
+    exact_fit_share: float = 0.0,
+    totals: Totals | None = None,
+) -> DataFrame:
     """One model per group with a usable row; null is a group too.
 
     No group stops the fit. Collinear terms get the shortest coefficient vector, intercept included.
     Without residual degrees of freedom, `std_err`, `t_stats` and `p_values` are null. After an
     exact fit the errors are 0 and the tests null; residual squares below `exact_fit_share` of the
-    summed squared labels count as exact.
+    summed squared labels count as exact. Given the `totals` of the rows, an ungrouped fit takes no pass.
     """
-    summed = moments(rows, formula, by)
     if by:
-        return solve_moments(summed, formula, exact_fit_share).drop(*SUM_COLUMNS)
-    return model_of_moments(rows.sparkSession, summed.toArrow(), formula, exact_fit_share)
+        return solve_moments(moments(rows, formula, by), formula, exact_fit_share).drop(*SUM_COLUMNS)
+    summed = totals.summed if totals else moments(rows, formula).toArrow()
+    return model_of_moments(rows.sparkSession, summed, formula, exact_fit_share)
 
 
 def model_of_moments(
@@ -58,10 +64,16 @@ def train_linear(
     formula: Formula,
     by: Sequence[str] = (),
     exact_fit_share: float = 0.0,
+    totals: Totals | None = None,
 ) -> DataFrame:
-    """Fit, replace model table `name` and its summary, and give the model as stored."""
-    model = fit_linear(source, formula, by, exact_fit_share)
-    return store_model(warehouse, name, model, source, METHOD, formula, by)
+    """Fit, replace model table `name` and its summary, and give the model as stored.
+
+    An ungrouped model and its summary share one pass. Models of one source and formula can share `totals` too.
+    """
+    if not by and not totals:
+        totals = total_moments(source, formula)
+    model = fit_linear(source, formula, by, exact_fit_share, totals)
+    return store_model(warehouse, name, model, source, METHOD, formula, by, totals and totals.num_rows)
 
 
 def fit_linear_packed(packed: DataFrame, formula: Formula) -> DataFrame:

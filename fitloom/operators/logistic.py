@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,13 @@ _MAX_LOCAL_NUMBERS = 250_000
 _log = logging.getLogger(__name__)
 
 
+class CaseCounts(NamedTuple):
+    """One weighted case per combination of feature values in a table, and how many rows it has, usable or not."""
+
+    cases: np.ndarray
+    num_rows: int
+
+
 def fit_logistic(
     rows: DataFrame,
     formula: Formula,
@@ -43,11 +51,13 @@ def fit_logistic(
     max_iterations: int = MAX_ITERATIONS,
     discrete: bool = False,
     optimiser: Optimiser | None = None,
+    counts: CaseCounts | None = None,
 ) -> DataFrame:
     """The maximum-likelihood model as one row, or no row if there is nothing to learn from.
 
     Each iteration is one pass over the cached cases. If features are `discrete`, rows are first
-    counted per combination of values; a small table of counts then needs no further pass.
+    counted per combination of values; a small table of counts then needs no further pass. A caller
+    that has those `counts` already can give them instead.
 
     Newton's method sums an information matrix, whose cost grows with the square of the width. An
     `optimiser` takes more passes, up to its own limit, but sums only gradients. Its model therefore
@@ -56,20 +66,25 @@ def fit_logistic(
     spark, usable = rows.sparkSession, rows.where(formula.usable_binary())
     if optimiser:
         return local_frame(spark, _fit_by_gradients(usable, formula, optimiser), f"num_rows bigint, {STATISTICS}")
-    counts = _few_counts(usable, formula) if discrete else None
+    if discrete and counts is None:
+        counts = _few_counts(rows, formula)
     if counts is None:
         fit = fit_by_passes(usable, formula, max_iterations=max_iterations)
     else:
-        evaluate = partial(likelihood_sums, counts)
+        evaluate = partial(likelihood_sums, counts.cases)
         fit = maximise_likelihood(evaluate, 1, formula.width, max_iterations, intercept=formula.intercept)
     warn_if_unconverged(fit, formula)
     num_rows, [model] = int(np.rint(fit.num_rows[0])), pa.table(model_columns(fit, formula)).to_pylist()
     return local_frame(spark, [(num_rows, *model.values())] if num_rows else [], f"num_rows bigint, {STATISTICS}")
 
 
-def train_logistic(source: DataFrame, warehouse: Warehouse, name: str, formula: Formula, **options) -> DataFrame:
+def train_logistic(
+    source: DataFrame, warehouse: Warehouse, name: str, formula: Formula, *, discrete: bool = False, **options
+) -> DataFrame:
     """Fit with the options of `fit_logistic`, and replace model table `name` and its summary."""
-    return store_model(warehouse, name, fit_logistic(source, formula, **options), source, METHOD, formula)
+    counts = _few_counts(source, formula) if discrete and not options.get("optimiser") else None
+    model = fit_logistic(source, formula, counts=counts, **options)
+    return store_model(warehouse, name, model, source, METHOD, formula, num_source_rows=counts and counts.num_rows)
 
 
 def fit_by_passes(
@@ -151,16 +166,19 @@ def _case_vector(formula: Formula, group: str = "0", weight: str = "1") -> Colum
     return F.expr(formula.vector_sql(before=[group, weight, formula.label]))
 
 
-def _few_counts(usable: DataFrame, formula: Formula) -> np.ndarray | None:
+def _few_counts(rows: DataFrame, formula: Formula) -> CaseCounts | None:
     """One weighted case per combination of feature values, or None if there are too many."""
-    columns, plain = formula.evaluated()
+    plain, is_usable = formula.evaluated().formula, formula.usable_binary()
+    named = zip([formula.label, *formula.features], [plain.label, *plain.features])
+    # All rows that are not usable are counted as one further case, whose values are null.
     counts = (
-        usable.selectExpr(*columns)
+        rows.select(*[F.when(is_usable, F.expr(f"double({value})")).alias(name) for value, name in named])
         .groupBy(*plain.features)
         .agg(F.expr("count(*) AS _count"), F.expr(f"avg({plain.label}) AS {plain.label}"))
         .select(_case_vector(plain, weight="_count"))
-        .take(max_local_cases(formula) + 1)
+        .take(max_local_cases(formula) + 2)
     )
-    if len(counts) > max_local_cases(formula):
-        return None
-    return np.array([row[0] for row in counts]).reshape(-1, formula.width + 3)
+    counted = np.array([row[0] for row in counts], float).reshape(-1, formula.width + 3)
+    _, weights, labels = counted.T[:3]
+    cases = counted[~np.isnan(labels)]
+    return CaseCounts(cases, int(weights.sum())) if len(cases) <= max_local_cases(formula) else None

@@ -16,6 +16,7 @@ from fitloom.functions.sql_text import quoted, string_sql, strings_sql
 from fitloom.operators.formula import INTERCEPT, Formula
 from fitloom.operators.joins import lookup
 from fitloom.operators.packing import unnest
+from fitloom.sources.catalog import in_few_files
 from fitloom.sources.warehouse import Warehouse
 
 
@@ -26,13 +27,17 @@ def training_summary(
     formula: Formula | None = None,
     by: Sequence[str] = (),
     rows_used: str = "num_rows",
+    num_source_rows: int | None = None,
 ) -> DataFrame:
     """One row that describes a training run, with its groups and its rows read, used and skipped.
 
-    Rows used come from the model, so of the source only the row count is read.
+    Rows used come from the model, so the source is only counted, and not even that if `num_source_rows` is known.
     """
-    fitted = model.selectExpr("count(*) AS groups", f"sum({quoted(rows_used)}) AS used", "0L AS seen")
-    counts = fitted.union(source.selectExpr("0L", "0L", "count(*)"))
+    counts = in_few_files(model).selectExpr(
+        "count(*) AS groups", f"coalesce(sum({quoted(rows_used)}), 0) AS used", f"{num_source_rows or 0}L AS seen"
+    )
+    if num_source_rows is None:
+        counts = counts.union(source.selectExpr("0L", "0L", "count(*)"))
     return counts.selectExpr(
         f"{string_sql(method)} AS method",
         f"{string_sql(formula.label) if formula else 'string(NULL)'} AS label",
@@ -53,9 +58,12 @@ def store_model(
     method: str,
     formula: Formula,
     by: Sequence[str] = (),
+    num_source_rows: int | None = None,
 ) -> DataFrame:
     """Replace a model table and its summary in one step, and give the model as stored."""
-    summarise = partial(training_summary, source, method=method, formula=formula, by=by)
+    summarise = partial(
+        training_summary, source, method=method, formula=formula, by=by, num_source_rows=num_source_rows
+    )
     # A model that is still to be computed is summarised from its stored rows, so as to fit it once.
     return warehouse.replace(name, model, summary=summarise(model) if model.isLocal() else summarise)
 

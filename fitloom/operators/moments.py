@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import combinations_with_replacement
+from math import comb
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,41 +39,70 @@ _MAX_NATIVE_WIDTH = 5
 _MERGE_FAN_IN = 1_000
 
 
-def moments(rows: DataFrame, formula: Formula, by: Sequence[str] = ()) -> DataFrame:
-    """The moments of each group that has a usable row. Works on streams too, if all columns are integers."""
-    usable = rows.where(formula.usable())
+class Totals(NamedTuple):
+    """The collected moments of a whole table, and how many rows it has, usable or not."""
+
+    summed: pa.Table
+    num_rows: int
+
+
+def moments(rows: DataFrame, formula: Formula, by: Sequence[str] = (), *, count_all: bool = False) -> DataFrame:
+    """The moments of each group that has a usable row. Works on streams too, if all columns are integers.
+
+    Without groups, `count_all` adds the number of all rows as `num_rows_read`, even if none of them is usable.
+    """
+    if by and count_all:
+        raise ValueError("count_all takes no groups")
+    counted = rows if count_all else rows.where(formula.usable())
     if formula.width <= _MAX_NATIVE_WIDTH or rows.isStreaming:
         if {kind for _, kind in rows.selectExpr(formula.label, *formula.features).dtypes} <= _NATIVE_TYPES:
-            return _integer_moments(usable, formula, by)
+            return _integer_moments(counted, formula, by, count_all)
     if rows.isStreaming:
         raise ValueError("only integer columns are summed as stream state; give each batch to IncrementalModels")
     if by:
-        return _group_moments(usable, formula, by)
-    return weighted_moments(usable, formula, _weigh_equally).drop("groupnum")
+        return _group_moments(counted, formula, by)
+    return weighted_moments(counted, formula, _weigh_equally, count_all=count_all).drop("groupnum")
+
+
+def total_moments(rows: DataFrame, formula: Formula) -> Totals:
+    """All that the ungrouped models of a formula and their summaries need of `rows`, from one pass."""
+    summed = moments(rows, formula, count_all=True).toArrow()
+    learnable = summed.filter(summed["num_rows"].to_numpy() > 0)
+    return Totals(learnable.select(MOMENT_COLUMNS), sum(summed["num_rows_read"].to_pylist()))
 
 
 def weighted_moments(
-    usable: DataFrame,
+    rows: DataFrame,
     formula: Formula,
     weigh: Callable[[Iterable[pa.RecordBatch]], WeightedBatches],
     weigh_by: Sequence[str] = (),
+    *,
+    count_all: bool = False,
 ) -> DataFrame:
     """Moments per `groupnum` for a few groups that may overlap, such as folds or bootstrap bags.
 
     `weigh` sees the `weigh_by` columns and says how often each row counts in each group, so rows
-    are never copied per group.
+    are never copied per group. All `rows` must be usable, except with `count_all`: the others then
+    have null `_values` and no weights, and count only in `num_rows_read`.
     """
 
     def summarise_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = Extended(np.zeros((1, 1)))
+        sums, num_read = Extended(np.zeros((1, comb(formula.width + 3, 2)))), 0
         for batch, weights in weigh(batches):
-            sums += weighted_products(to_matrix(batch["_values"], formula.width + 1), weights)
-        groups = np.flatnonzero(sums.high[:, 0])
-        yield pa.record_batch({"groupnum": groups.astype(np.int32), **_moment_columns(sums[groups])})
-
-    inputs = usable.select(*weigh_by, _values(formula))
-    parts = inputs.mapInArrow(summarise_task, f"groupnum int, {_MOMENTS}")
-    return _merge_tasks(parts, ["groupnum"], inputs.rdd.getNumPartitions())
+            num_read += len(batch)
+            if weights.size:
+                sums += weighted_products(to_matrix(batch["_values"], formula.width + 1), weights)
+        groups = np.arange(len(sums)) if count_all else np.flatnonzero(sums.high[:, 0])
+        counts = {"groupnum": groups.astype(np.int32), "num_rows_read": np.full(len(groups), num_read)}
+        yield pa.record_batch({**counts, **_moment_columns(sums[groups])})
+
+    values, extra = _values(formula), []
+    if count_all:
+        values = F.when(formula.usable(), values).alias("_values")
+        extra = [F.expr("sum(num_rows_read) AS num_rows_read")]
+    inputs = rows.select(*weigh_by, values)
+    parts = inputs.mapInArrow(summarise_task, f"groupnum int, num_rows_read bigint, {_MOMENTS}")
+    return _merge_tasks(parts, ["groupnum"], inputs.rdd.getNumPartitions(), *extra)
 
 
 def merge_moments(parts: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
@@ -100,14 +131,18 @@ def read_moments(batch: pa.RecordBatch | pa.Table, formula: Formula) -> Extended
     return Extended.sum_of(*(to_matrix(batch[name], len(upper[0])) for name in SUM_COLUMNS))[:, cell]
 
 
-def _integer_moments(usable: DataFrame, formula: Formula, by: Sequence[str]) -> DataFrame:
+def _integer_moments(rows: DataFrame, formula: Formula, by: Sequence[str], count_all: bool) -> DataFrame:
     """Each product is summed as three digits of 21 bits, which cannot overflow before 2^42 rows."""
     names = [f"_z{at}" for at in range(formula.width + 1)]
-    columns = [f"bigint({value}) AS {name}" for value, name in zip([*formula.features, formula.label], names)]
+    values = [F.expr(f"bigint({value})") for value in [*formula.features, formula.label]]
+    num_usable, extra = "count(*)", []
+    if count_all:
+        values = [F.when(formula.usable(), value) for value in values]
+        num_usable, extra = f"count({names[0]})", [F.expr("count(*) AS num_rows_read")]
     digit = 2**21 - 1
     products = [f"{a} * {b}" for a, b in combinations_with_replacement(names, 2)]
     digit_sums = [
-        "array(count(*), 0L, 0L)",
+        f"array({num_usable}, 0L, 0L)",
         *[f"array(sum({z} & {digit}), sum(shiftright({z}, 21)), 0L)" for z in names],
         *[f"array(sum({z} & {digit}), sum(shiftright({z}, 21) & {digit}), sum(shiftright({z}, 42)))" for z in products],
     ]
@@ -117,13 +152,14 @@ def _integer_moments(usable: DataFrame, formula: Formula, by: Sequence[str]) ->
     upper = f"double(shiftright({top}, 10)) * {2**52}D"
     lower = f"double(shiftleft({top} & 1023, 42) + shiftleft({middle} & {digit}, 21) + (d[0] & {digit}))"
     return (
-        usable.selectExpr(*map(quoted, by), *columns)
+        rows.select(*map(quoted, by), *[value.alias(name) for value, name in zip(values, names)])
         .groupBy(*by)
         .agg(
-            F.expr("count(*) AS num_rows"),
+            *extra,
+            F.expr(f"{num_usable} AS num_rows"),
             F.expr(f"transform(array({', '.join(digit_sums)}), d -> array({upper}, {lower})) AS _cells"),
         )
-        .where("num_rows > 0")
+        .where("num_rows_read > 0" if count_all else "num_rows > 0")
         .selectExpr(
             "* EXCEPT (_cells)",
             "transform(_cells, c -> c[0] + c[1]) AS sums",
@@ -155,11 +191,11 @@ def _group_moments(usable: DataFrame, formula: Formula, by: Sequence[str]) -> Da
     return _merge_tasks(parts, by, inputs.rdd.getNumPartitions())
 
 
-def _merge_tasks(parts: DataFrame, by: Sequence[str], num_tasks: int) -> DataFrame:
+def _merge_tasks(parts: DataFrame, by: Sequence[str], num_tasks: int, *extra: Column) -> DataFrame:
     if num_tasks > _MERGE_FAN_IN:
         branches = parts.withColumn("_branch", F.expr(f"spark_partition_id() div {_MERGE_FAN_IN}"))
-        parts = merge_moments(branches, [*by, "_branch"])
-    return merge_moments(parts, by)
+        parts = merge_moments(branches, [*by, "_branch"], *extra)
+    return merge_moments(parts, by, *extra)
 
 
 def _values(formula: Formula) -> Column:
@@ -167,7 +203,7 @@ def _values(formula: Formula) -> Column:
 
 
 def _weigh_equally(batches: Iterable[pa.RecordBatch]) -> WeightedBatches:
-    return ((batch, np.ones((1, len(batch)))) for batch in batches)
+    return ((batch, np.ones((1, len(batch) - batch["_values"].null_count))) for batch in batches)
 
 
 def _moment_columns(sums: Extended) -> dict[str, pa.Array]:

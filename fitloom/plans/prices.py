@@ -11,6 +11,7 @@ from fitloom.operators.evaluation import error_summary
 from fitloom.operators.formula import Formula
 from fitloom.operators.influence import diagnose_linear
 from fitloom.operators.models import store_model, term_report, with_score
+from fitloom.operators.moments import Totals, total_moments
 from fitloom.operators.numbering import number_any
 from fitloom.operators.resampling import Bags
 from fitloom.operators.splitting import IS_TRAINING, split_by_key
@@ -38,20 +39,25 @@ _ESTIMATES = {
 _TESTED_ESTIMATES = {**_ESTIMATES, "pvalue": "p_values"}
 
 
-def train_price_model(houses: DataFrame, warehouse: Warehouse, name: str = PRICE_MODEL) -> DataFrame:
+def train_price_model(
+    houses: DataFrame, warehouse: Warehouse, name: str = PRICE_MODEL, totals: Totals | None = None
+) -> DataFrame:
     """Fit prices on all usable sales, and replace the stored model and its summary."""
-    return linear.train_linear(houses, warehouse, name, PRICE)
+    return linear.train_linear(houses, warehouse, name, PRICE, totals=totals)
 
 
-def train_bedroom_models(houses: DataFrame, warehouse: Warehouse) -> DataFrame:
+def train_bedroom_models(houses: DataFrame, warehouse: Warehouse, totals: Totals | None = None) -> DataFrame:
     """Fit prices per bedroom count, and replace the stored models and their summary."""
-    return linear.train_linear(houses, warehouse, BEDROOM_MODELS, PRICE, ["bedroom"], _EXACT_FIT_SHARE)
+    return linear.train_linear(houses, warehouse, BEDROOM_MODELS, PRICE, ["bedroom"], _EXACT_FIT_SHARE, totals)
 
 
-def train_penalised_price_model(houses: DataFrame, warehouse: Warehouse) -> DataFrame:
+def train_penalised_price_model(houses: DataFrame, warehouse: Warehouse, totals: Totals | None = None) -> DataFrame:
     """Fit prices with an elastic net, and replace the stored model and its summary."""
-    model = elastic_net.fit_elastic_net(houses, PRICE, PRICE_PENALTY)
-    return store_model(warehouse, PENALISED_PRICE_MODEL, model, houses, elastic_net.METHOD, PRICE)
+    totals = totals or total_moments(houses, PRICE)
+    model = elastic_net.fit_elastic_net(houses, PRICE, PRICE_PENALTY, totals=totals)
+    return store_model(
+        warehouse, PENALISED_PRICE_MODEL, model, houses, elastic_net.METHOD, PRICE, num_source_rows=totals.num_rows
+    )
 
 
 def houses_regression_job(

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators.constraints import stack_named
 from fitloom.operators.kmeans import TooFewPoints
+from fitloom.operators.moments import total_moments
 from fitloom.operators.numbering import number_stored
 from fitloom.plans import bootstrap, clusters, earnings, prices, risk, splits
-from fitloom.runtime import concurrently, local_frame
+from fitloom.runtime import concurrently, local_frame, once
 from fitloom.sources.tables import load_all
 from fitloom.sources.warehouse import Warehouse
 
@@ -32,11 +33,13 @@ def rebuild_all_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     sources = ["census", "houses", "patients", "point_samples", "xy_pairs"]
     census, houses, patients, samples, pairs = load_all(spark, data_dir, sources).values()
+    # Summed only when a price model asks, so that a restart which finds all three does not read the houses.
+    sales = once(partial(total_moments, houses, prices.PRICE))
     chains: list[Chain] = [
         {earnings.EARNINGS_MODEL: partial(earnings.train_earnings_model, census)},
-        {prices.PRICE_MODEL: partial(prices.train_price_model, houses)},
-        {prices.BEDROOM_MODELS: partial(prices.train_bedroom_models, houses)},
-        {prices.PENALISED_PRICE_MODEL: partial(prices.train_penalised_price_model, houses)},
+        {prices.PRICE_MODEL: lambda into: prices.train_price_model(houses, into, totals=sales())},
+        {prices.BEDROOM_MODELS: lambda into: prices.train_bedroom_models(houses, into, totals=sales())},
+        {prices.PENALISED_PRICE_MODEL: lambda into: prices.train_penalised_price_model(houses, into, totals=sales())},
         {
             risk.RISK_MODEL: partial(risk.train_risk_model, patients),
             risk.RISK_RESULTS: partial(risk.store_predictions, patients),

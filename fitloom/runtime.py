@@ -7,7 +7,9 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from functools import cache
 from pathlib import Path
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -133,3 +135,14 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> l
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def once[Result](action: Callable[[], Result]) -> Callable[[], Result]:
+    """Share an action among concurrent steps: the first to ask runs it, and the others wait for its result."""
+    lock, remembered = Lock(), cache(action)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

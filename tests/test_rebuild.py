@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from fitloom.plans import rebuild, risk
-from fitloom.sources.tables import SchemaMismatch
+from fitloom.sources.tables import SchemaMismatch, load_all
 from tests.support import brute_force as bf
 from tests.support.awkward import awkward_rows
 from tests.support.compare import grouped
@@ -40,6 +40,32 @@ def test_a_restart_builds_what_is_missing_and_a_rerun_builds_everything(spark, a
     assert rebuilt() == set(expected)
 
 
+def test_models_and_their_summaries_share_their_passes(spark, awkward, warehouse, monkeypatch):
+    def metered(table, meter):
+        def count(batches):
+            for batch in batches:
+                meter.add(len(batch))
+                yield batch
+
+        return table.mapInArrow(count, table.schema)
+
+    def load_metered(*arguments):
+        tables = load_all(*arguments)
+        return tables | {name: metered(tables[name], meter) for name, meter in meters.items()}
+
+    meters = {name: spark.sparkContext.accumulator(0) for name in ("census", "houses", "patients")}
+    monkeypatch.setattr(rebuild, "load_all", load_metered)
+    assert dict(rebuild.rebuild_all_job(spark, awkward.dir, warehouse.root).collect()) == expected_counts(awkward)
+    passes = {name: meter.value / len(awkward.rows(name)) for name, meter in meters.items()}
+    # Houses are summed overall and per bedroom count. Patients are fitted, scored and split.
+    assert passes == {"census": 1, "houses": 2, "patients": 3}
+
+    for name in ("census_linregr", "houses_linregr", "houses_linregr_bedroom", "houses_en", "patients_logregr"):
+        summary, num_rows = warehouse.read(name, "summary").first(), len(awkward.rows(name.partition("_")[0]))
+        assert summary.num_rows_used == sum(model.num_rows for model in warehouse.read(name).collect()) < num_rows
+        assert summary.num_rows == summary.num_rows_used + summary.num_rows_skipped == num_rows
+
+
 def test_tables_without_usable_input_do_not_stop_the_others(spark, awkward, tmp_path):
     lacking = {"patients": [(1, None, 0, 50)], "point_samples": [(1, [0.0] * 13)] * 2}
     tables = Tables.write(tmp_path, **awkward_rows() | lacking)
