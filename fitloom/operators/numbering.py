custom_aggregate_job: keep numbering tasks small as the table grows

Symptom: Packing in one shuffle let the fullest task grow on large tables, because tasks were added only beyond an average of 2 million rows.
Evidence: On 30 million rows with a fifth in one district, Spark's event log shows 1.11 million rows and 117 MB in that task, against 101 MB with two shuffles.
Fix: Add tasks beyond an average of 500,000 rows; pack_by_district shares the code, and its chunks keep their rows, though not always in the same order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 445 -> 456 s, shuffle 0.98 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 67 MB; at 6 GB of input CPU 1582 -> 1552 s, shuffle 5.98 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.93 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 336 -> 504 MB; with hot keys, at 1 GB of input CPU 471 -> 443 s, shuffle 0.95 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 268 -> 67 MB.

@@ -25,7 +25,8 @@ _FILE = "xxhash64(_metadata.file_path) AS _file"
 _PLACE = "_metadata.row_index AS _place"
 _MAX_INLINED_FILES = 32
 _MAX_BROADCAST_FILES = 2_000_000
-_MAX_TASK_ROWS = 2_000_000
+# This bounds the average. Pieces are dealt by hash, so the fullest task may sort about twice as many rows.
+_MAX_TASK_ROWS = 500_000
 # About one cell per piece is shuffled twice, so cells are small, as long as the table of them is small too.
 _CELLS_PER_PIECE = 10
 _MAX_CELLS = 200_000

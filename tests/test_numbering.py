@@ -87,6 +87,13 @@ def test_a_hot_group_is_numbered_by_many_tasks_and_alike_on_every_run(skewed, co
     assert max(partition_sizes(numbered).values()) < 1_000
 
 
+def test_a_growing_table_gets_more_tasks_and_not_larger_ones(spark, configure):
+    table = stage(spark.range(1_200_000).selectExpr("nullif(id % 1000, 0) AS key"))
+    configure({"spark.sql.shuffle.partitions": "1"})
+    sizes = partition_sizes(number_within_groups(table, ["key"])).values()
+    assert sum(sizes) == 1_200_000 and max(sizes) <= 500_000
+
+
 def test_packing_keeps_the_order_of_the_positions(spark):
     rows = local_frame(spark, [(3, "c"), (1, None), (5, "e"), (2, "b"), (4, "d")], "rownum bigint, v string")
     packed = pack(rows, ["v"], chunk_rows=3, ordered=True)
